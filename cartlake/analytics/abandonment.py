@@ -2,11 +2,12 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.declarations import ABANDONED, CART, COMPLETED, PENDING
 from cartlake.functions.numbers import finite, ratio, total
+from cartlake.functions.text import ascii_lower, blank_as_null
 from cartlake.functions.times import utc_day
 from cartlake.operators.dedup import first_rows, top_rows
 
@@ -27,15 +28,36 @@ def rate_by_department(events: DataFrame) -> DataFrame:
         )
     )
     # An order has only one row per department by now, however many events it had.
-    ended = order_departments.withColumn("order_status", F.max("last").over(Window.partitionBy("order_id")).order_status)
-    abandoned, completed = F.count_if(status == ABANDONED), F.count_if(status == COMPLETED)
-    return ended.groupBy("product_department").agg(
+    ended = order_departments.withColumn("outcome", F.max("last").over(Window.partitionBy("order_id"))["order_status"])
+    lost_value = total(F.when(F.col("outcome") == ABANDONED, F.col("added_value")))
+    return ended.groupBy("product_department").agg(*_outcome_counts(), lost_value.alias("lost_value"))
+
+
+def rate_by_referrer(events: DataFrame) -> DataFrame:
+    """Per site that sent the shopper, null if none did: the orders, and how many end abandoned or completed.
+
+    An order is credited to the first site that any of its events names.
+    """
+    host = blank_as_null(ascii_lower(F.regexp_extract("referrer", r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1)))
+    orders = (
+        events.withColumn("host", host)
+        .groupBy("order_id")
+        .agg(
+            F.min_by("host", F.when(F.isnotnull("host"), F.struct("order_date", "row_id"))).alias("referrer_host"),
+            F.max_by("order_status", F.struct("order_date", "row_id")).alias("outcome"),
+        )
+    )
+    return orders.groupBy("referrer_host").agg(*_outcome_counts())
+
+
+def _outcome_counts() -> list[Column]:
+    abandoned, completed = (F.count_if(F.col("outcome") == status) for status in (ABANDONED, COMPLETED))
+    return [
         F.count("*").alias("orders"),
         abandoned.alias("abandoned_orders"),
         completed.alias("completed_orders"),
         ratio(abandoned, abandoned + completed).alias("abandonment_rate"),
-        total(F.when(status == ABANDONED, F.col("added_value"))).alias("lost_value"),
-    )
+    ]
 
 
 def cube(events: DataFrame) -> DataFrame:

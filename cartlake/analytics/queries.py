@@ -24,6 +24,11 @@ def abandonment_rate_by_department(spark: SparkSession, data_dir: str) -> DataFr
     return abandonment.rate_by_department(valid_cart_events(spark, data_dir))
 
 
+def abandonment_rate_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abandoned against completed carts per site that sent the shopper."""
+    return abandonment.rate_by_referrer(valid_cart_events(spark, data_dir))
+
+
 def abandonment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandonment for every combination of department, month and device, with all subtotals."""
     return abandonment.cube(valid_cart_events(spark, data_dir))

@@ -120,7 +120,8 @@ SHARED_TABLES = {
         FROM (SELECT row_id, order_id, order_date, (row_number() OVER (ORDER BY row_id) - 1) // 5000 AS batch,
                      nullif(${label:product_department}, '') AS product_department,
                      ${label:order_status} AS order_status,
-                     nullif(item_price, 'NaN') + 0 AS item_price, nullif(cart_action_count, 'NaN') AS clicks
+                     nullif(item_price::VARCHAR, 'nan')::DOUBLE + 0 AS item_price,
+                     nullif(cart_action_count::VARCHAR, 'nan')::DOUBLE AS clicks
               FROM cart_archive)
         WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND coalesce(item_price, 0) >= 0
           AND coalesce(clicks = floor(clicks) AND clicks >= 0 AND clicks < 2 ** 63, true)

@@ -69,11 +69,10 @@ def read_values(rows: DataFrame, declaration: Declaration) -> DataFrame:
     typed_fields = tuple((field, source_types[field.name]) for field in declaration)
     prepared, values = _readers(rows.sparkSession.sparkContext, typed_fields)
     read = rows.withColumns(prepared).withColumns(values)
-    parsed = [field.name for field in declaration if field.type != "string"]
+    parsed = ", ".join(f"`{field.name}`" for field in declaration if field.type != "string")
     if not parsed:
         return read
-    pinned = read.withColumn("_parsed", F.array(F.struct(*parsed))).drop(*parsed)
-    return pinned.select("*", F.inline("_parsed")).drop("_parsed")
+    return read.selectExpr(f"* EXCEPT ({parsed})", f"inline(array(struct({parsed})))")
 
 
 def rules(rows: DataFrame, declaration: Declaration) -> tuple[Rule, ...]:
@@ -91,7 +90,7 @@ def validate(rows: DataFrame, declaration: Declaration) -> DataFrame:
 
 def valid_rows(rows: DataFrame, declaration: Declaration) -> DataFrame:
     """The rows that pass every check, with their values as read."""
-    return validate(rows, declaration).where(F.isnull(REASON)).select(*[f"`{name}`" for name in rows.columns])
+    return validate(rows, declaration).where(F.isnull(REASON)).selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
 def rejects(validated: DataFrame, declaration: Declaration, ids: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from cartlake.plans.file_drops import ingest_lines
 from cartlake.plans.incremental import ACTION_LAKE, merge_feed
 from cartlake.plans.job import run_load
 from cartlake.plans.load import LoadRun, Paths, audit_log, load, log_batches, publish, publish_metrics
-from cartlake.plans.maintenance import rename_departments
+from cartlake.plans.maintenance import inspect_lake, rename_departments
 from cartlake.plans.replay import replay
 from cartlake.settings import DEFAULT_SETTINGS, ORDER_EXPORT_SETTINGS, LoadSettings
 from cartlake.sources.inline import inline_table
@@ -189,6 +189,11 @@ def union_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_sources(sources).select("source", "row_id", *payload, REASON, STAGE, RUN_TIME)
 
 
+def lake_integrity_report(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
+    """Per department, whether a freshly loaded lake is masked, valid and in step with its metrics."""
+    return inspect_lake(load_table(spark, data_dir, "cart_events", secret).lake)
+
+
 def lake_department_read(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
     """Events and sessions per status for a few departments, from their folders alone."""
     events = load_table(spark, data_dir, "cart_events", secret).lake.events.read(DEPARTMENTS_OF_INTEREST)

@@ -8,7 +8,7 @@ from cartlake.declarations import CART
 from cartlake.operators.batches import number_batches
 from cartlake.operators.dedup import near_duplicates
 from cartlake.operators.validation import valid_rows
-from cartlake.quality import duplicates, plausibility, profiles, rejects, repairs, root_causes
+from cartlake.quality import duplicates, plausibility, profiles, rejects, repairs, root_causes, timeliness
 from cartlake.settings import DEFAULT_SETTINGS
 from cartlake.sources.shop import read_feed, read_for_parsing, read_table, valid_cart_events, valid_order_export
 
@@ -37,6 +37,11 @@ def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.mix_drift(history, feed, CART, ["product_department", "order_status"])
 
 
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long after they happened the live feed's events arrived."""
+    return timeliness.arrival_lag(valid_rows(read_feed(spark, data_dir), CART))
+
+
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's rejects per stage and reason."""
     return rejects.count_rejects(read_for_parsing(spark, data_dir, "cart_events"), CART)

@@ -51,13 +51,12 @@ class LoadSettings:
         if not self.group_by or set(self.group_by) - set(self.declaration.names):
             raise ValueError(f"Can't group by {list(self.group_by)} with the columns {self.declaration.names}")
 
-    @classmethod
-    def from_toml(cls, text: str) -> "LoadSettings":
-        """Settings from TOML: top-level keys are attributes, and each ``[[columns]]`` table is a ``Field``."""
-        given = {key: tuple(value) if isinstance(value, list) else value for key, value in tomllib.loads(text).items()}
+    def updated_from(self, toml: str) -> "LoadSettings":
+        """These settings with the ones in TOML text: its keys are attributes, and each ``[[columns]]`` a ``Field``."""
+        given = {key: tuple(value) if isinstance(value, list) else value for key, value in tomllib.loads(toml).items()}
         if "columns" in given:
             given["declaration"] = Declaration(tuple(Field(**column) for column in given.pop("columns")))
-        return cls(**given)
+        return replace(self, **given)
 
     @property
     def source_ids(self) -> tuple[str, ...]:

@@ -1,12 +1,12 @@
 """A folder of Parquet or CSV files with a fixed schema, optionally split into Hive-style folders."""
 
+import dataclasses
 import hashlib
 import json
 import logging
 import secrets
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ Layout = Callable[[DataFrame], DataFrame]
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -38,7 +39,7 @@ _STAND_IN_PREFIX = "~sha256~"
 _FOLDER_NAME_BYTES = 255
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Dataset:
     """Reads and writes one stored table.
 
@@ -122,15 +123,17 @@ class Dataset:
         if folders is not None and not folders:
             return
         self._journal.replace(rows)
-        files.write_text(self.spark, self._intent_path, json.dumps({"folders": folders}))
+        intent = {"folders": folders, "schema": self.schema.jsonValue(), "format": self.format}
+        files.write_text(self.spark, self._intent_path, json.dumps(intent))
         self._apply_journal(folders, layout)
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted, if there is one."""
+        """Finish a rewrite that was interrupted, if there is one, with the columns and the format that it had."""
         intent = self._pending()
         if intent is not None:
             log.warning("Finishing an interrupted rewrite of %s", self.path)
-            self._apply_journal(intent["folders"], None)
+            then = dataclasses.replace(self, schema=StructType.fromJson(intent["schema"]), format=intent["format"])
+            then._apply_journal(intent["folders"], None)
 
     @property
     def _journal(self) -> "Dataset":

@@ -27,8 +27,10 @@ class Lake:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, settings: LoadSettings = DEFAULT_SETTINGS) -> "Lake":
-        """An existing lake, with the id columns and the declared columns that its events in fact have."""
-        stored = cls(spark, root, settings)._stored_columns()
+        """An existing lake to work on, with the id columns and the declared columns that its events in fact have."""
+        assumed = cls(spark, root, settings)
+        assumed.events.recover()
+        stored = assumed._stored_columns()
         if not stored:
             raise FileNotFoundError(f"There are no events under {root}")
         ids = tuple(name for name in stored if name not in (*settings.declaration.names, IS_ABANDONED))
@@ -36,11 +38,10 @@ class Lake:
 
     def prepare(self) -> None:
         """Get ready to change stored rows: finish interrupted rewrites, and make sure no column would be lost."""
-        unknown = set(self._stored_columns()) - set(self.events.schema.names)
-        if unknown:
-            raise ValueError(f"The events under {self.root} have columns that the settings lack: {sorted(unknown)}")
         self.events.recover()
         self.metrics.recover()
+        if unknown := set(self._stored_columns()) - set(self.events.schema.names):
+            raise ValueError(f"The events under {self.root} have columns that the settings lack: {sorted(unknown)}")
 
     def write_metrics(self, metrics: DataFrame) -> None:
         """Replace the stored metrics."""

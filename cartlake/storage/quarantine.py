@@ -63,10 +63,14 @@ class Quarantine:
         return self._dataset(f"{self.settings.quarantine_name}_{utc_time(run_time):%Y%m%dT%H%M%S}")
 
     def datasets(self) -> list[Dataset]:
-        """The growing dataset and the snapshots that are stored, or that are in the middle of being rewritten."""
+        """The stored snapshots and the growing dataset, with any interrupted rewrite finished.
+
+        Each has the format and the columns that it was written with, which may differ from today's settings.
+        """
         ours = re.compile(rf"{re.escape(self.settings.quarantine_name)}(_\d{{8}}T\d{{6}})?")
         names = {*files.child_names(self.spark, self.root), *files.child_names(self.spark, f"{self.root}/{JOURNAL}")}
-        return [self._dataset(name) for name in sorted(names) if ours.fullmatch(name)]
+        stored = [self._as_stored(name) for name in sorted(names) if ours.fullmatch(name)]
+        return [dataset for dataset in stored if dataset]
 
     def write(self, rejects: DataFrame, run_time: datetime | None = None) -> int:
         """Store one run's rejects as the settings say, and return their number. No rejects, no files.
@@ -95,5 +99,19 @@ class Quarantine:
             if not rejects.isEmpty():
                 self.growing.append(stamp(rejects, run_time).hint("rebalance"))
 
+    def _as_stored(self, name: str) -> Dataset | None:
+        dataset = self._dataset(name)
+        dataset.recover()
+        suffixes = {child.rpartition(".")[2] for child in files.child_names(self.spark, dataset.path)}
+        formats = suffixes & {"csv", "parquet"}
+        if len(formats) > 1:
+            raise ValueError(f"{dataset.path} mixes CSV and Parquet files")
+        if not formats:
+            return None
+        (stored_as,) = formats
+        columns = self.spark.read.format(stored_as).option("header", True).load(dataset.path).columns
+        schema = StructType([StructField(n, LongType() if n in self.ids else StringType()) for n in columns])
+        return Dataset(self.spark, dataset.path, schema, format=stored_as)
+
     def _dataset(self, name: str) -> Dataset:
         return Dataset(self.spark, f"{self.root}/{name}", self._schema, format=self.settings.quarantine_format)
