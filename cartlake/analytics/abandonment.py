@@ -95,7 +95,8 @@ def daily_trend(events: DataFrame, baseline_days: int = 28, spike: Fraction = Fr
     )
     by_day = Window.partitionBy("product_department").orderBy(F.unix_date("day"))
     abandoned, closed = F.col("abandoned"), F.col("closed")
-    earlier_abandoned, earlier_closed = (F.sum(n).over(by_day.rangeBetween(-baseline_days, -1)) for n in (abandoned, closed))
+    earlier = by_day.rangeBetween(-baseline_days, -1)
+    earlier_abandoned, earlier_closed = F.sum(abandoned).over(earlier), F.sum(closed).over(earlier)
     today = abandoned.cast("decimal(19,0)") * earlier_closed * spike.denominator
     norm = closed.cast("decimal(19,0)") * earlier_abandoned * spike.numerator
     return days.select(

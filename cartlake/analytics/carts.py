@@ -1,5 +1,6 @@
 """The life of a cart: from its first item, through checkout, to payment, abandonment or recovery."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -137,15 +138,7 @@ def completion_chances(events: DataFrame) -> DataFrame:
     )
     for gone in _UNPAID_STATUSES:
         targets = tuple(target for target in targets if target != gone)
-        leaving = " + ".join(f"{gone}_{target}" for target in targets)
-        onward = {target: f"coalesce(try_divide({gone}_{target}, {leaving}), 0)" for target in targets}
-        chain = chain.withColumns(
-            {
-                f"{source}_{target}": F.expr(share if source == gone else f"{source}_{target} + {source}_{gone} * {share}")
-                for source in _UNPAID_STATUSES
-                for target, share in onward.items()
-            }
-        )
+        chain = _eliminate(chain, gone, targets)
     results = [
         f"struct('{status}' AS order_status, {status}_moves AS moves, "
         f"try_divide({status}_{COMPLETED}, {status}_{COMPLETED} + {status}_{_END}) AS completion_probability)"
@@ -154,6 +147,18 @@ def completion_chances(events: DataFrame) -> DataFrame:
     return chain.selectExpr("product_department", f"inline(array({', '.join(results)}))").where("moves > 0")
 
 
+def _eliminate(chain: DataFrame, gone: str, targets: Sequence[str]) -> DataFrame:
+    """Reroute the moves into one state, given a column ``<source>_<target>`` with the weight of each move."""
+    leaving = " + ".join(f"{gone}_{target}" for target in targets)
+    weights = {}
+    for target in targets:
+        onward = f"coalesce(try_divide({gone}_{target}, {leaving}), 0)"
+        for source in _UNPAID_STATUSES:
+            move = f"{source}_{target}"
+            weights[move] = F.expr(onward if source == gone else f"{move} + {source}_{gone} * {onward}")
+    return chain.withColumns(weights)
+
+
 def _count_moves(events: DataFrame) -> DataFrame:
     """Each order's number of moves from one status to another, under the department of its first row."""
     runs = _status_runs(_having(events, *_UNPAID_STATUSES, COMPLETED), "product_department")

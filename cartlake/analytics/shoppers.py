@@ -108,7 +108,7 @@ def identities(events: DataFrame, export: DataFrame, key: MaskingKey) -> DataFra
 
 
 def win_back(export: DataFrame, requests: DataFrame, key: MaskingKey) -> DataFrame:
-    """Shoppers to remind of the last cart they left: not those who have bought since, opted out or asked for erasure."""
+    """Shoppers to remind of the last cart they left, unless they have bought since or have objected."""
     objections = requested_sessions(requests, ERASE, OPT_OUT).selectExpr("session AS session_id", "true AS objected")
     rows = lookup(export.withColumn("shopper", _address()).dropna(subset="shopper"), objections, ["session_id"], "left")
     status, time = F.col("order_status"), F.col("order_timestamp")
@@ -121,7 +121,11 @@ def win_back(export: DataFrame, requests: DataFrame, key: MaskingKey) -> DataFra
     cart = F.struct("order_id", F.col("left.order_timestamp").alias("abandoned_at"), "products")
     return (
         orders.groupBy("shopper")
-        .agg(F.max_by(cart, "left").alias("cart"), F.max("bought_at").alias("bought_at"), F.max("objected").alias("objected"))
+        .agg(
+            F.max_by(cart, "left").alias("cart"),
+            F.max("bought_at").alias("bought_at"),
+            F.max("objected").alias("objected"),
+        )
         .where("cart IS NOT NULL AND objected IS NULL AND (bought_at IS NULL OR bought_at < cart.abandoned_at)")
         .select(key.digest("shopper").alias("shopper"), "cart.*")
     )

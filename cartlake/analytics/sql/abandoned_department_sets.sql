@@ -2,7 +2,8 @@ WITH RECURSIVE items AS (
     SELECT DISTINCT order_id, product_department AS department FROM valid_events
     WHERE order_status = 'ABANDONED' AND order_id <> 0 AND product_department IS NOT NULL
 ), sized AS (
-    SELECT *, (SELECT count(DISTINCT order_id) FROM items) AS all_carts, count(*) OVER (PARTITION BY department) AS alone
+    SELECT *, (SELECT count(DISTINCT order_id) FROM items) AS all_carts,
+           count(*) OVER (PARTITION BY department) AS alone
     FROM items
 ), grown AS (
     SELECT order_id, all_carts, [department] AS departments, alone / all_carts AS expected

@@ -42,7 +42,14 @@ _OPTIONS = {
     "fixes": {"required": True, "help": "the staff's corrections, as Parquet"},
     "requests": {"required": True, "help": "the shoppers' requests, as Parquet"},
     "crosswalk": {"required": True, "help": "a folder, apart from the lake, for the pairs of old and new digests"},
-    "name": {"required": True, "nargs": 2, "action": "append", "metavar": ("OLD", "NEW"), "help": "an empty NEW is null"},
+    "name": {
+        "required": True,
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("OLD", "NEW"),
+        "help": "one correction, which may be repeated; an empty NEW means no department",
+    },
+    "max-files": {"type": int, "default": 1000, "help": "the most files in one micro-batch (default: %(default)s)"},
     "landing": {"required": True, "help": "the folder in which the feed's Parquet files arrive"},
     "root": {"required": True, "help": "the folder for the stream's lake, quarantine and checkpoints"},
     "every": {"help": "keep running, with a micro-batch this often, such as '1 minute'; by default stop when drained"},
@@ -77,15 +84,17 @@ def _increment(spark: SparkSession, args: argparse.Namespace, settings: LoadSett
 def _merge_changes(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
     """Apply the source's change log to a lake that stores row_id."""
     key, lake = MaskingKey.from_environment(), Lake.open(spark, args.lake, settings)
-    quarantine = Quarantine(spark, args.quarantine, lake.settings, ids=MIRROR_LAKE.id_columns)
-    merge_changes(spark.read.parquet(args.changes), lake, quarantine, key)
+    of_changes = replace(lake.settings, id_columns=MIRROR_LAKE.id_columns, quarantine_name="rejected_changes")
+    merge_changes(spark.read.parquet(args.changes), lake, Quarantine(spark, args.quarantine, of_changes), key)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
-    """Apply corrections to the quarantine, and release the rows that now pass."""
+    """Apply corrections to the quarantined source rows, and release those that now pass."""
     key, lake = MaskingKey.from_environment(), Lake.open(spark, args.lake, settings)
-    for held in Quarantine(spark, args.quarantine, lake.settings).datasets():
-        _show(replay(held, spark.read.parquet(args.fixes), lake, key).groupBy("outcome").count())
+    quarantine, fixes = Quarantine(spark, args.quarantine, lake.settings), spark.read.parquet(args.fixes)
+    for held in quarantine.datasets():
+        if held.path.startswith(quarantine.growing.path):
+            _show(replay(held, fixes, lake, key).groupBy("outcome").count())
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
@@ -123,7 +132,7 @@ def _rotate_key(spark: SparkSession, args: argparse.Namespace, settings: LoadSet
 def _ingest(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
     """Load the feed's deliveries as their files arrive, resuming where the last run stopped."""
     job = DeliveryIngest(spark, args.root, MaskingKey.from_environment(), settings=settings)
-    feed = spark.readStream.schema(FEED_COLUMNS).parquet(args.landing)
+    feed = spark.readStream.schema(FEED_COLUMNS).option("maxFilesPerTrigger", args.max_files).parquet(args.landing)
     if args.every:
         job.start(feed, processingTime=args.every)
         spark.streams.awaitAnyTermination()
@@ -151,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "source table lake quarantine audit batch-size")
     add("increment", _increment, "source table lake quarantine", ACTION_LAKE)
     add("merge-changes", _merge_changes, "changes lake quarantine")
-    add("ingest", _ingest, "landing root every", FEED_SETTINGS)
+    add("ingest", _ingest, "landing root every max-files", FEED_SETTINGS)
     add("replay", _replay, "fixes lake quarantine")
     add("compact", _compact, "lake")
     add("rename", _rename, "lake name")

@@ -152,7 +152,8 @@ SHARED_TABLES = {
                   FROM order_export OFFSET 0) OFFSET 0)""",
     "valid_export": "FROM checked_export WHERE reason IS NULL",
     "standard_requests": """
-        SELECT request_id, ${label:request_type} AS kind, nullif(nullif(${trim:session_id}, ''), 's-guest') AS session_id
+        SELECT request_id, ${label:request_type} AS kind,
+               nullif(nullif(${trim:session_id}, ''), 's-guest') AS session_id
         FROM privacy_requests""",
 }
 

@@ -1 +1 @@
-"""Models that are learned from carts and judged on data they haven't seen."""
+"""Models that are learned from carts and tested on data they haven't seen."""

@@ -6,21 +6,19 @@ rare to have companions of their own, and for them the prior decides. Each cart
 others, so a large cart costs as much as it has items, not pairs.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.models.reports import report_quality
 from cartlake.operators.dedup import first_rows, last_rows, top_rows
 from cartlake.operators.events import union_sources
 from cartlake.operators.joins import lookup
 from cartlake.storage.dataset import Dataset
 from cartlake.storage.scratch import materialize, scratch_scope
 
-log = logging.getLogger(__name__)
-
 SUGGESTIONS = 5
 # One spare, because a cart's own first item may be on a list.
 _LISTED = SUGGESTIONS + 1
@@ -28,6 +26,7 @@ _LISTED = SUGGESTIONS + 1
 _PRIOR_CARTS = 500
 
 _PRODUCT, _DEPARTMENT, _SHOP = "product", "department", "shop"
+_LIST_COLUMNS = "level string, start string, products array<string>"
 
 
 def cart_items(export: DataFrame) -> DataFrame:
@@ -42,8 +41,9 @@ def cart_items(export: DataFrame) -> DataFrame:
 class Recommender:
     """Stored lists of the best companions: for each product, for each department, and for the whole shop."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.lists = Dataset(spark, path, StructType.fromDDL("level string, start string, products array<string>"))
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self.lists = Dataset(spark, f"{root}/lists", StructType.fromDDL(_LIST_COLUMNS))
 
     @scratch_scope()
     def train(self, items: DataFrame) -> None:
@@ -67,7 +67,7 @@ class Recommender:
         self.lists.replace(lists)
 
     def suggest(self, carts: DataFrame) -> DataFrame:
-        """Add ``suggestions`` for ``first_product``, and ``bestsellers``, which is what one would offer without a model."""
+        """Add ``suggestions`` for ``first_product``, and the ``bestsellers`` to compare them with."""
         lists = self.lists.read()
         for level, start in ((_PRODUCT, "first_product"), (_DEPARTMENT, "first_department")):
             table = lists.where(F.col("level") == level).select("start", "products").toDF(start, f"{level}_list")
@@ -126,19 +126,22 @@ def _product_scores(items: DataFrame, products: DataFrame, flows: DataFrame, by_
     return last_rows(observed.unionByName(likely), ["start", "product_id"], ["score"])
 
 
-def count_hits(suggested: DataFrame, items: DataFrame) -> tuple[int, int]:
+def count_hits(suggested: DataFrame, items: DataFrame) -> dict[str, int]:
     """The number of orders that turned out to hold a suggested product, and the same for the bestsellers."""
     matched = lookup(items, suggested.select("order_id", "suggestions", "bestsellers"), ["order_id"])
-    hits = (F.when(F.array_contains(name, F.col("product_id")), F.col("order_id")) for name in ("suggestions", "bestsellers"))
-    return tuple(matched.agg(*map(F.count_distinct, hits)).first())
+    hits = matched.selectExpr(
+        "count(DISTINCT order_id) FILTER (WHERE array_contains(suggestions, product_id)) AS hits",
+        "count(DISTINCT order_id) FILTER (WHERE array_contains(bestsellers, product_id)) AS baseline_hits",
+    )
+    return hits.first().asDict()
 
 
 def suggest_for_newer_orders(export: DataFrame, model: Recommender, cutoff: datetime) -> DataFrame:
-    """Train on the orders that start before ``cutoff``, suggest for the others, and log how well that went."""
+    """Train on the orders that start before ``cutoff``, suggest for the others, and report how well that went."""
     items = materialize(cart_items(export))
     model.train(items.where(F.col("started_at") < cutoff))
     newer = items.where(F.col("started_at") >= cutoff)
-    suggested = model.suggest(newer.where("product_id = first_product").select("order_id", "first_product", "first_department"))
-    suggested = materialize(suggested)
-    log.info("Orders with a suggested product: %d, against %d for the bestsellers", *count_hits(suggested, newer))
+    first_items = newer.where("product_id = first_product").select("order_id", "first_product", "first_department")
+    suggested = materialize(model.suggest(first_items))
+    report_quality(export.sparkSession, model.root, cutoff, **count_hits(suggested, newer))
     return suggested.select("order_id", "first_product", "suggestions")

@@ -1,6 +1,5 @@
 """Predict from the items put into a cart whether it will be abandoned."""
 
-import logging
 import math
 from collections.abc import Sequence
 from datetime import datetime
@@ -15,11 +14,10 @@ from pyspark.sql.types import StructType
 from cartlake.declarations import ABANDONED, COMPLETED, PENDING
 from cartlake.functions.numbers import finite
 from cartlake.functions.times import utc_wall_clock
+from cartlake.models.reports import report_quality
 from cartlake.sources.inline import inline_table
 from cartlake.storage.dataset import Dataset
 
-log = logging.getLogger(__name__)
-
 # SQL over the output of describe_orders. An unknown value counts as 0, beside a feature that says so.
 _FEATURES = {
     "price": "coalesce(log_price, 0)",
@@ -72,14 +70,16 @@ def _term(feature: str, department: str | None) -> Column:
 class RiskModel:
     """A logistic regression, stored as a small table of weights that people can read."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.weights = Dataset(spark, path, StructType.fromDDL(_MODEL_COLUMNS))
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self.weights = Dataset(spark, f"{root}/weights", StructType.fromDDL(_MODEL_COLUMNS))
 
     def train(self, orders: DataFrame) -> None:
         """Learn from the labelled orders, and store the model. Without both outcomes, it is just the base rate."""
         labelled = orders.dropna(subset="label")
         abandoned, paid = labelled.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-        weights = self._fit(labelled) if abandoned and paid else [(_INTERCEPT, None, math.log((abandoned + 1) / (paid + 1)))]
+        base_rate = [(_INTERCEPT, None, math.log((abandoned + 1) / (paid + 1)))]
+        weights = self._fit(labelled) if abandoned and paid else base_rate
         self.weights.replace(inline_table(orders.sparkSession, weights, _MODEL_COLUMNS).hint("rebalance"))
 
     def score(self, orders: DataFrame) -> DataFrame:
@@ -109,8 +109,8 @@ def area_under_roc(scored: DataFrame) -> float:
 
 
 def score_newer_orders(orders: DataFrame, model: RiskModel, cutoff: datetime) -> DataFrame:
-    """Train on the described orders that start before ``cutoff``, score the others, and log how well that went."""
+    """Train on the described orders that start before ``cutoff``, score the others, and report how well that went."""
     model.train(orders.where(F.col("started_at") < cutoff))
     scored = model.score(orders.where(F.col("started_at") >= cutoff)).select("order_id", "label", "risk")
-    log.info("Area under the ROC curve on orders from %s on: %.3f", cutoff.date(), area_under_roc(scored))
+    report_quality(orders.sparkSession, model.root, cutoff, area_under_roc=area_under_roc(scored))
     return scored

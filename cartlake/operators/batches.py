@@ -3,19 +3,19 @@
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.slices import cut_points, literal_array, slice_number
+from cartlake.operators.slices import cut_points, literal_array, with_slice_number
 
 BATCH_ID = "batch_id"
 BATCH_GROUP = "_batch_group"
 BATCH_ERROR = "_batch_error"
 
 # Looks at the raw rows of one batch, and raises to have the whole batch quarantined.
-BatchStep = Callable[[pd.DataFrame], object]
+BatchStep = Callable[[pa.Table], object]
 
 
 def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
@@ -28,11 +28,10 @@ def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
     The source must not change between the passes; land a live database table in files first.
     """
     starts = _group_starts(rows.select(F.col(row_id).cast("bigint").alias("id")), batch_size)
-    first_ids = literal_array([first_id for first_id, _ in starts], "bigint")
     first_batches = literal_array([1, *(batch for _, batch in starts)], "bigint")
     place = F.row_number().over(Window.partitionBy(BATCH_GROUP).orderBy(row_id)) - 1
     return (
-        rows.withColumn(BATCH_GROUP, slice_number(F.col(row_id), first_ids, len(starts)))
+        with_slice_number(rows, row_id, [first_id for first_id, _ in starts], BATCH_GROUP)
         .repartitionById(len(starts) + 1, BATCH_GROUP)
         .withColumn(BATCH_ID, F.get(first_batches, BATCH_GROUP) + F.call_function("div", place, F.lit(batch_size)))
     )
@@ -40,8 +39,8 @@ def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
 
 def _group_starts(ids: DataFrame, batch_size: int) -> list[tuple[int, int]]:
     """The first id and the number of the first batch that starts in each slice; at most ``MAX_SLICES`` pairs."""
-    cuts = [cut for (cut,) in cut_points(ids, [F.col("id")], slices_per_core=1)]
-    sliced = ids.withColumn("slice", slice_number(F.col("id"), literal_array(cuts, "bigint"), len(cuts)))
+    cuts = [cut for (cut,) in cut_points(ids, [F.col("id")])]
+    sliced = with_slice_number(ids, "id", cuts, "slice")
     sizes = dict(sliced.groupBy("slice").count().collect())
     if sum(sizes.values()) <= batch_size:
         return []
@@ -67,7 +66,7 @@ def failed_batches(
     def attempt(table):
         try:
             for step in steps:
-                step(table.select(shown).to_pandas(types_mapper=pd.ArrowDtype))
+                step(table.select(shown))
         except Exception as error:
             return pa.table([[table[batch][0].as_py()], [str(error)]], schema=schema)
         return schema.empty_table()
@@ -80,9 +79,9 @@ def failed_batches(
 def limit_length(code_points: int) -> BatchStep:
     """A step that fails a batch with over-long text, which is the mark of a shifted or corrupted extract."""
 
-    def check(batch: pd.DataFrame) -> None:
-        for name in batch.columns:
-            if pd.api.types.is_string_dtype(batch[name]) and (batch[name].str.len() > code_points).any():
-                raise ValueError("value too long")
+    def check(batch: pa.Table) -> None:
+        texts = [column for column in batch.columns if column.type in (pa.string(), pa.large_string())]
+        if any((pc.max(pc.utf8_length(column)).as_py() or 0) > code_points for column in texts):
+            raise ValueError("value too long")
 
     return check

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,23 @@ def _one_per_key(
     return kept.select(*columns, F.col("_n").alias(count_as)) if count_as else kept.select(*columns)
 
 
+def without_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row per key within each Arrow batch, with no shuffle and no state.
+
+    A streaming ``dropDuplicates`` has no partial step, and would send all copies of a row to one task. Put before it,
+    this lets through one copy for every few thousand rows read.
+    """
+    keys = list(keys)
+
+    def thin_out(batches):
+        for batch in batches:
+            placed = pa.Table.from_batches([batch]).select(keys).append_column("_place", [np.arange(len(batch))])
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Per key, the first ``count`` rows in ``order``, with their ``rank`` from 1.
 

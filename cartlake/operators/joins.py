@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.slices import cut_points, literal_array, slice_number
+from cartlake.operators.slices import busy_key_cuts, literal_array, with_slice_number
 from cartlake.storage.scratch import materialize
 
 _ID_BLOCK_BITS = 20
@@ -58,19 +58,14 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFr
 
     The salt is a hash of the row rather than a random number, so a task that is run again deals its rows alike.
     """
-    points = cut_points(like, [F.xxhash64(*keys), F.monotonically_increasing_id()], slices_per_core=4)
-    cuts_per_key = Counter(key_hash for key_hash, _ in points)
-    hashes = literal_array(cuts_per_key.keys(), "bigint")
-    salt_counts = literal_array([cuts + 1 for cuts in cuts_per_key.values()], "int")
-
-    def with_salt_count(side: DataFrame, key_columns: Sequence[str]) -> DataFrame:
-        key_hash, index = F.col("_key_hash"), F.col("_index")
-        return (
-            side.withColumn("_key_hash", F.xxhash64(*key_columns))
-            .withColumn("_index", slice_number(key_hash, hashes, len(cuts_per_key)) - 1)
-            .withColumn("_salts", F.when(F.get(hashes, index) == key_hash, F.get(salt_counts, index)).otherwise(1))
-            .drop("_key_hash", "_index")
-        )
+    cuts = Counter(key_hash for key_hash, _ in busy_key_cuts(like, keys, [F.monotonically_increasing_id()]))
+    hashes, salt_counts = literal_array(cuts, "bigint"), literal_array((count + 1 for count in cuts.values()), "int")
+
+    def with_salt_count(side: DataFrame, key_columns: Sequence[Column | str]) -> DataFrame:
+        hashed, index = side.withColumn("_key_hash", F.xxhash64(*key_columns)), F.col("_place") - 1
+        salts = F.when(F.get(hashes, index) == F.col("_key_hash"), F.get(salt_counts, index)).otherwise(1)
+        located = with_slice_number(hashed, "_key_hash", list(cuts), "_place")
+        return located.withColumn("_salts", salts).drop("_key_hash", "_place")
 
     types = dict(rows.dtypes)
     table_keys = [F.col(f"_table_{key}").cast(types[key]) for key in keys]

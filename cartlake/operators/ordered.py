@@ -2,7 +2,7 @@
 
 A window partitioned by session or order would sort a busy key, such as the guest session, in a single task. Here a
 busy key is cut into slices. Each slice is scanned alone, one summary row per slice carries the state across the
-cuts, and keys that weren't cut, which is nearly all of them, skip that second step.
+cuts, and all other keys skip that second step.
 
 For all functions: null keys match each other; the ``order`` columns are timestamps or finite numbers, never null,
 and unique within a key; and the rows are read several times, so they should be stored or cached.
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.operators.slices import cut_points, literal_array, slice_number
+from cartlake.operators.slices import busy_key_cuts, with_slice_number
 
-_PIECE = ["_key", "_slice"]
+_PIECE = ["_key", "_busy", "_slice"]
 
 
 def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -76,22 +76,17 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str,
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_key`` and ``_slice``, which is 0 for a key that isn't cut and otherwise rises with ``order``."""
+    """Add ``_key``, whether it is ``_busy``, and ``_slice``, which rises with ``order`` within a busy key."""
     types = dict(rows.dtypes)
-    position = [F.xxhash64(*keys), *(F.unix_micros(n) if types[n] == "timestamp" else F.col(n) for n in order)]
-    names = [f"_{index}" for index in range(len(position))]
-    placed = rows.withColumns(
-        {"_key": F.struct(*keys), "_position": F.struct(*(value.alias(n) for value, n in zip(position, names)))}
-    )
-    points = cut_points(rows, position, slices_per_core=4)
-    cuts = literal_array([dict(zip(names, point)) for point in points], dict(placed.dtypes)["_position"])
-    passed, key_hash = F.col("_passed"), F.col("_position._0")
-    is_cut = (F.get(cuts, passed - 1)["_0"] == key_hash) | (F.get(cuts, passed)["_0"] == key_hash)
-    return (
-        placed.withColumn("_passed", slice_number(F.col("_position"), cuts, len(points)))
-        .withColumn("_slice", F.when(is_cut, passed + 1).otherwise(0))
-        .drop("_position", "_passed")
-    )
+    place = [F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order]
+    points = busy_key_cuts(rows, keys, place)
+    fields = [f"col{index + 1}" for index in range(len(order) + 1)]
+    position = F.struct(*(value.alias(field) for value, field in zip([F.xxhash64(*keys), *place], fields)))
+    busy_hashes = ", ".join(f"{key_hash}L" for key_hash in dict.fromkeys(point[0] for point in points))
+    placed = rows.withColumns({"_key": F.struct(*keys), "_position": position})
+    placed = placed.withColumn("_busy", F.expr(f"_position.col1 IN ({busy_hashes})" if points else "false"))
+    cuts = [dict(zip(fields, point)) for point in points]
+    return with_slice_number(placed, "_position", cuts, "_slice").drop("_position")
 
 
 def _running(
@@ -107,7 +102,7 @@ def _running(
     so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier_slices = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where("_slice > 0")
+        sliced.where("_busy")
         .groupBy(*_PIECE)
         .agg(aggregate(value).alias("_whole"))
         .select(*_PIECE, aggregate("_whole").over(earlier_slices).alias("_carried"))
@@ -117,12 +112,12 @@ def _running(
 
 
 def _runs_across_cuts(scanned: DataFrame, breaks: Callable[[Column, Column], Column]) -> DataFrame:
-    """Per slice of a cut key: the rows on either side, and the number and start of the run its first row is in."""
+    """Per slice of a busy key: the rows on either side, and the number and start of the run its first row is in."""
     across = Window.partitionBy("_key").orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     before, first = F.col("_before"), F.col("first")
     summaries = (
-        scanned.where("_slice > 0")
+        scanned.where("_busy")
         .groupBy(*_PIECE)
         .agg(
             F.min("_this").alias("first"),

@@ -20,7 +20,7 @@ from cartlake.operators.validation import (
     rejects,
     validate,
 )
-from cartlake.operators.verdicts import judge, kept_rows
+from cartlake.operators.verdicts import classify, kept_rows
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
 from cartlake.sources.shop import SAMPLE_KEY, SAMPLE_RUN_TIME, read_for_parsing, read_table, valid_cart_events
 from cartlake.storage.dataset import Dataset
@@ -120,7 +120,7 @@ def pii_mask(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> Da
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows that stay when duplicates are dropped batch by batch."""
-    verdicts = judge(read_table(spark, data_dir, "cart_events"), DEFAULT_SETTINGS)
+    verdicts = classify(read_table(spark, data_dir, "cart_events"), DEFAULT_SETTINGS)
     return kept_rows(verdicts, DEFAULT_SETTINGS).select("row_id", BATCH_ID, *CART.names)
 
 

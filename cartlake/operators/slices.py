@@ -1,4 +1,4 @@
-"""Cut an ordering into slices of about equal size, so that ordered work can be spread over many tasks.
+"""Cut an ordering into slices of about equal size, so that work on it can be spread over many tasks.
 
 This is range partitioning with the boundaries written into the plan. They come from a sample, but any boundaries
 give the same results, and a task that is run again puts every row in the same slice.
@@ -6,7 +6,8 @@ give the same results, and a task that is run again puts every row in the same s
 
 import json
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
+_MIN_SAMPLES = 1024
 
 
-def cut_points(rows: DataFrame, position: Sequence[Column], slices_per_core: int) -> list[tuple]:
+def cut_points(rows: DataFrame, position: Sequence[Column], slices_per_core: int = 1) -> list[tuple]:
     """Ascending values of ``position``, a list of finite numbers, that cut the rows into even slices.
 
     The rows are read twice, so they should be stored or cached. However many there are, the sample that is
@@ -26,21 +28,34 @@ def cut_points(rows: DataFrame, position: Sequence[Column], slices_per_core: int
     count = positions.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(slices_per_core * cores, math.ceil(count / ROWS_PER_SLICE)))
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(count, 1))
+    fraction = min(1.0, max(_MIN_SAMPLES, slices * _SAMPLES_PER_SLICE) / max(count, 1))
     sample = sorted(tuple(row) for row in positions.sample(fraction, seed=0).collect())
     return sorted({sample[len(sample) * index // slices] for index in range(1, slices)}) if sample else []
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def busy_key_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> list[tuple]:
+    """Where to cut the keys that have more rows than one slice should: ascending (key hash, *order) values.
+
+    Slices are several to a core, so no key that stays whole takes up a large part of one.
+    """
+    points = cut_points(rows, [F.xxhash64(*keys), *order], slices_per_core=4)
+    cuts_per_key = Counter(point[0] for point in points)
+    return [point for point in points if cuts_per_key[point[0]] > 1]
+
+
+def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def slice_number(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the ascending ``cuts`` are at or below the position, found by binary search."""
-    strides = literal_array([1 << bit for bit in reversed(range(cut_count.bit_length()))], "int")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + stride) <= position, passed + stride).otherwise(passed)
+def with_slice_number(rows: DataFrame, position: str, cuts: Sequence, name: str) -> DataFrame:
+    """Add how many of the ascending ``cuts`` are at or below the value of the column ``position``.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    The binary search is unrolled into one projection per step, which keeps it in generated code. The result passes
+    through a one-row generator, or Catalyst would inline the steps into any filter on it, doubling it at each step.
+    """
+    searching = rows.withColumns({"_cuts": literal_array(cuts, dict(rows.dtypes)[position]), "_passed": F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        advance = f"if(get(_cuts, _passed + {stride - 1}) <= `{position}`, {stride}, 0)"
+        searching = searching.withColumn("_passed", F.expr(f"_passed + {advance}"))
+    return searching.selectExpr("* EXCEPT (_cuts, _passed)", f"explode(array(_passed)) AS `{name}`")

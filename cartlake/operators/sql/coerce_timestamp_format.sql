@@ -1 +1,2 @@
-SELECT row_id, order_timestamp, raw.order_timestamp IS NOT NULL AND order_timestamp IS NULL AS failed FROM checked_export
+SELECT row_id, order_timestamp, raw.order_timestamp IS NOT NULL AND order_timestamp IS NULL AS failed
+FROM checked_export

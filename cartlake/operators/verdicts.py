@@ -19,7 +19,9 @@ from cartlake.storage.scratch import materialize
 KEPT_ROW_ID = "kept_row_id"
 
 
-def judge(source: DataFrame, settings: LoadSettings, steps: Sequence[BatchStep] = (), numbered: bool = True) -> DataFrame:
+def classify(
+    source: DataFrame, settings: LoadSettings, steps: Sequence[BatchStep] = (), numbered: bool = True
+) -> DataFrame:
     """The output of ``validate`` with ``batch_id`` and ``kept_row_id``, the row that is loaded in this one's place.
 
     Args:

@@ -13,9 +13,9 @@ from cartlake.functions.masking import MaskingKey
 from cartlake.operators.batches import BatchStep
 from cartlake.operators.events import count_abandoned, to_events
 from cartlake.operators.validation import FAILED_COLUMNS, REASON, raw, rejects
-from cartlake.operators.verdicts import audit_batches, judge, kept_rows, row_counts
+from cartlake.operators.verdicts import audit_batches, classify, kept_rows, row_counts
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
-from cartlake.storage.dataset import Dataset
+from cartlake.storage.dataset import Dataset, as_given
 from cartlake.storage.lake import EVENTS, METRICS, Lake
 from cartlake.storage.quarantine import Quarantine, utc_time
 from cartlake.storage.scratch import cached, scratch_scope
@@ -83,7 +83,7 @@ def load(
         steps: The caller's own checks. A batch on which one raises is quarantined whole, and the run goes on.
     """
     settings = settings.fitted_to(source.columns)
-    verdicts = judge(source, settings, steps, numbered=paths.audit is not None)
+    verdicts = classify(source, settings, steps, numbered=paths.audit is not None)
     return publish(verdicts, paths, key, settings, run_time, on_written)
 
 
@@ -95,7 +95,7 @@ def publish(
     run_time: datetime | None = None,
     on_written: Listener | None = None,
 ) -> LoadRun:
-    """Store the outcome of ``judge``.
+    """Store the outcome of ``classify``.
 
     Rejects are written first, so they are kept even if the lake can't be. A dataset for which the run has no rows
     is left as it is, so that an empty extract can't wipe the lake.
@@ -107,13 +107,14 @@ def publish(
         with cached(without_unneeded_text(verdicts, settings)) as stored:
             summary = RunSummary(*stored.agg(*row_counts(settings)).first())
             quarantine.write(rejects(stored, settings.declaration, quarantine.ids), run_time)
-            events = to_events(kept_rows(stored, settings), settings, key)
+            kept = kept_rows(stored, settings)
             if summary.total_out:
-                lake.events.replace(events)
+                # Digests are long and don't compress, so rows are masked only after they are shuffled.
+                lake.events.replace(to_events(lake.events.balanced(kept), settings, key), as_given)
                 notify(EVENTS)
             else:
                 log.warning("No rows for %s: leaving it as it is", lake.events.path)
-            if publish_metrics(events, lake):
+            if publish_metrics(to_events(kept, settings, key), lake):
                 notify(METRICS)
             if paths.audit:
                 log_batches(stored, settings, paths.audit, run_time)

@@ -13,7 +13,7 @@ from cartlake.functions.numbers import total
 from cartlake.operators.batches import BATCH_ID, limit_length
 from cartlake.operators.events import ABANDONED_COUNT, to_events, union_sources
 from cartlake.operators.validation import REASON, STAGE, rejects, validate
-from cartlake.operators.verdicts import judge, kept_rows, outcomes
+from cartlake.operators.verdicts import classify, kept_rows, outcomes
 from cartlake.plans.changes import MIRROR_LAKE, merge_changes
 from cartlake.plans.file_drops import ingest_lines
 from cartlake.plans.incremental import ACTION_LAKE, merge_feed
@@ -45,7 +45,7 @@ def load_table(
 
 def _events(source: DataFrame, settings: LoadSettings, secret: str) -> DataFrame:
     settings = settings.fitted_to(source.columns)
-    return to_events(kept_rows(judge(source, settings), settings), settings, MaskingKey(secret))
+    return to_events(kept_rows(classify(source, settings), settings), settings, MaskingKey(secret))
 
 
 def _cart_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,19 +92,20 @@ def abandoned_metrics_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of what became of each batch of a run."""
     path, source = f"{new_folder(spark)}/audit", read_table(spark, data_dir, "cart_events")
-    log_batches(judge(source, DEFAULT_SETTINGS), DEFAULT_SETTINGS, path, SAMPLE_RUN_TIME)
+    log_batches(classify(source, DEFAULT_SETTINGS), DEFAULT_SETTINGS, path, SAMPLE_RUN_TIME)
     return audit_log(spark, path).read().drop("run_time")
 
 
 def row_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every source row: loaded, rejected for which columns, or dropped in favour of which row."""
-    return outcomes(judge(read_table(spark, data_dir, "cart_events"), DEFAULT_SETTINGS), DEFAULT_SETTINGS).drop("stage")
+    verdicts = classify(read_table(spark, data_dir, "cart_events"), DEFAULT_SETTINGS)
+    return outcomes(verdicts, DEFAULT_SETTINGS).drop("stage")
 
 
 def batch_fault_isolation(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
     """Load in batches of 500 with a step that fails on over-long values, and return each row's outcome."""
     key, settings = MaskingKey(secret), LoadSettings(batch_size=500)
-    verdicts = judge(read_table(spark, data_dir, "cart_events"), settings, steps=[limit_length(1000)])
+    verdicts = classify(read_table(spark, data_dir, "cart_events"), settings, steps=[limit_length(1000)])
     publish(verdicts, Paths.under(new_folder(spark)), key, settings, SAMPLE_RUN_TIME)
     return outcomes(verdicts, settings).select("row_id", BATCH_ID, "outcome", "stage")
 

@@ -1,48 +1,50 @@
 """How the choice of duplicate key and scope changes what a load keeps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.declarations import ABANDONED
 from cartlake.functions.numbers import total
-from cartlake.operators.batches import BATCH_ID
-from cartlake.sources.inline import inline_table
-
-_POLICIES = [(scope, key) for scope in ("batch", "global") for key in ("status_date", "session_status_date")]
+from cartlake.operators.batches import BATCH_GROUP, BATCH_ID
 
 
 def compare_dedup_policies(events: DataFrame) -> DataFrame:
-    """Rows kept and dropped under each scope and key, given valid rows with their ``batch_id``.
+    """Rows kept and dropped under each scope and key, given valid rows from ``number_batches``.
 
     ``dropped_other_session`` counts rows lost to another shopper's action, which is the price of leaving the session
-    out of the key. All four policies are evaluated in one pass.
+    out of the key.
     """
+    return _both_keys(events, "batch", [BATCH_GROUP, BATCH_ID]).union(_both_keys(events, "global", []))
 
-    def group_under(scope: str, key: str) -> Column:
-        return F.struct(
-            F.lit(scope).alias("scope"),
-            F.lit(key).alias("dedup_key"),
-            F.when(F.lit(scope == "batch"), F.col(BATCH_ID)).alias("in_batch"),
-            F.when(F.lit(key == "session_status_date"), F.col("session_id")).alias("of_session"),
-        )
 
-    group = ["scope", "dedup_key", "in_batch", "of_session", "order_status", "order_date"]
+def _both_keys(events: DataFrame, scope: str, within: Sequence[str]) -> DataFrame:
+    """Each group under the short key is a set of groups under the long one, so one chain of aggregates gives both."""
+    short_key = [*within, "order_status", "order_date"]
     groups = (
-        events.select("*", F.inline(F.array(*(group_under(*policy) for policy in _POLICIES))))
-        .groupBy(*group, "session_id")
+        events.groupBy(*short_key, "session_id")
         .agg(F.count("*").alias("size"), F.min("row_id").alias("first_row_id"))
-        .groupBy(*group)
-        .agg(F.sum("size").alias("size"), F.min_by("size", "first_row_id").alias("of_kept_session"))
-    )
-    policies = inline_table(events.sparkSession, _POLICIES, "scope string, dedup_key string")
-    size = F.col("size")
-    return (
-        groups.unionByName(policies, allowMissingColumns=True)
-        .groupBy("scope", "dedup_key")
+        .groupBy(*short_key)
         .agg(
-            F.count(size).alias("kept_rows"),
-            total(size - 1).alias("dropped_rows"),
-            total(size - F.col("of_kept_session")).alias("dropped_other_session"),
-            F.count_if(F.col("order_status") == ABANDONED).alias("abandoned_count"),
+            F.sum("size").alias("size"),
+            F.count("*").alias("sessions"),
+            F.min_by("size", "first_row_id").alias("of_first_session"),
         )
     )
+
+    def figures(dedup_key: str, kept: Column, lost_to_others: Column) -> Column:
+        return F.struct(
+            F.lit(scope).alias("scope"),
+            F.lit(dedup_key).alias("dedup_key"),
+            total(kept).alias("kept_rows"),
+            total(F.col("size") - kept).alias("dropped_rows"),
+            total(lost_to_others).alias("dropped_other_session"),
+            total(F.when(F.col("order_status") == ABANDONED, kept)).alias("abandoned_count"),
+        )
+
+    policies = F.array(
+        figures("status_date", F.lit(1), F.col("size") - F.col("of_first_session")),
+        figures("session_status_date", F.col("sessions"), F.lit(0)),
+    )
+    return groups.agg(policies.alias("policies")).select(F.inline("policies"))

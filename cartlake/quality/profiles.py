@@ -132,5 +132,5 @@ def mix_drift(history: DataFrame, feed: DataFrame, declaration: Declaration, dim
         ratio("history_rows", "history").alias("history_share"),
         ratio("feed_rows", "feed").alias("feed_share"),
     )
-    distances = shares.groupBy("dimension").agg(F.expr("sum(abs(history_share - feed_share)) / 2 AS dimension_distance"))
-    return shares.join(F.broadcast(distances), "dimension")
+    distance = F.expr("sum(abs(history_share - feed_share)) / 2 AS dimension_distance")
+    return shares.join(F.broadcast(shares.groupBy("dimension").agg(distance)), "dimension")

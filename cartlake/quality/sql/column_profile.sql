@@ -11,6 +11,7 @@ WITH columns AS (
 SELECT column_name, count(row_id) AS total_rows, count(row_id) - count(text) AS null_values,
        count(*) FILTER (${trim:text} = '') AS blank_values, count(*) FILTER (${trim:text} <> text) AS padded_values,
        count(*) FILTER (list_contains(unreadable, column_name)) AS unreadable_values,
-       count(DISTINCT text) AS distinct_raw, count(DISTINCT value) AS distinct_read, max(length(text))::INT AS max_length
+       count(DISTINCT text) AS distinct_raw, count(DISTINCT value) AS distinct_read,
+       max(length(text))::INT AS max_length
 FROM columns LEFT JOIN cells USING (place)
 GROUP BY column_name

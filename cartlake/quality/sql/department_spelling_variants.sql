@@ -14,4 +14,5 @@ SELECT product_department, suggested_department,
        variant_rows, suggested_rows
 FROM pairs
 WHERE distance <= 2
-QUALIFY row_number() OVER (PARTITION BY product_department ORDER BY distance, suggested_rows DESC, suggested_department) = 1
+QUALIFY row_number() OVER (PARTITION BY product_department
+                           ORDER BY distance, suggested_rows DESC, suggested_department) = 1

@@ -8,7 +8,8 @@ WITH sides AS (
     SELECT in_history, unnest(['product_department', 'order_status']), unnest([product_department, order_status])
     FROM sides WHERE reason IS NULL
 ), shares AS (
-    SELECT dimension, value, count(*) FILTER (in_history) AS history_rows, count(*) FILTER (NOT in_history) AS feed_rows,
+    SELECT dimension, value, count(*) FILTER (in_history) AS history_rows,
+           count(*) FILTER (NOT in_history) AS feed_rows,
            history_rows / nullif(sum(history_rows) OVER (PARTITION BY dimension), 0) AS history_share,
            feed_rows / nullif(sum(feed_rows) OVER (PARTITION BY dimension), 0) AS feed_share
     FROM facets

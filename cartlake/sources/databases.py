@@ -2,6 +2,7 @@
 
 import math
 import sqlite3
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from pathlib import Path
 
@@ -28,11 +29,24 @@ def read_sqlite(spark: SparkSession, database: str, table: str, row_id: str = "r
     with closing(sqlite3.connect(uri, uri=True)) as connection:
         stored = [column[0] for column in connection.execute(f"SELECT * FROM {source} LIMIT 0").description]
         pieces = _pieces(connection, table, spark.sparkContext.defaultParallelism)
-    names = [name for name in stored if name != row_id]
-    has_id = row_id in stored
-    selection = f"SELECT {_quoted(row_id) if has_id else 'NULL'}, {', '.join(map(_quoted, names))} FROM {source} "
+    names, has_id = [name for name in stored if name != row_id], row_id in stored
+    selection = f"SELECT {_quoted(row_id) if has_id else 'NULL'}, {', '.join(map(_quoted, names))} FROM {source}"
+    tasks = inline_table(
+        spark,
+        [(task, None if has_id else first, f"{selection} {clause}") for task, (first, clause) in enumerate(pieces)],
+        "task int, first_id bigint, statement string",
+    )
     fields = [f"c{index}" for index in range(len(names))]
-    fetch_size = _ROWS_PER_FETCH
+    schema = ", ".join(["id bigint", *(f"{field} binary" for field in fields)])
+    scanned = tasks.repartitionById(len(pieces), "task").mapInArrow(_scanner(uri, ["id", *fields]), schema)
+    return scanned.select("id", *(F.col(field).cast("string") for field in fields)).toDF(row_id, *names)
+
+
+def _scanner(uri: str, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What each task runs: it executes its statement, and numbers the rows if it was given a first id.
+
+    Values travel as bytes, so that text which isn't valid UTF-8 reaches validation instead of failing the scan.
+    """
 
     def as_bytes(values):
         try:
@@ -41,20 +55,17 @@ def read_sqlite(spark: SparkSession, database: str, table: str, row_id: str = "r
             return pa.array([repr(value) if isinstance(value, int | float) else value for value in values], pa.binary())
 
     def scan(assignments):
-        with closing(sqlite3.connect(uri, uri=True)) as reader:
-            reader.text_factory = bytes
-            for piece in (piece for batch in assignments for piece in batch.to_pylist()):
-                cursor, position = reader.execute(selection + piece["clause"]), piece["position"]
-                while rows := cursor.fetchmany(fetch_size):
+        with closing(sqlite3.connect(uri, uri=True)) as connection:
+            connection.text_factory = bytes
+            for task in (task for batch in assignments for task in batch.to_pylist()):
+                cursor, next_id = connection.execute(task["statement"]), task["first_id"]
+                while rows := cursor.fetchmany(_ROWS_PER_FETCH):
                     ids, *columns = zip(*rows)
-                    ids = pa.array(ids if has_id else range(position, position + len(rows)), pa.int64())
-                    position += len(rows)
-                    yield pa.record_batch([ids, *map(as_bytes, columns)], names=["id", *fields])
+                    if next_id is not None:
+                        ids, next_id = range(next_id, next_id + len(rows)), next_id + len(rows)
+                    yield pa.record_batch([pa.array(ids, pa.int64()), *map(as_bytes, columns)], names=names)
 
-    tasks = inline_table(spark, [(task, *piece) for task, piece in enumerate(pieces)], "task int, position bigint, clause string")
-    schema = ", ".join(["id bigint", *(f"{field} binary" for field in fields)])
-    scanned = tasks.repartitionById(len(pieces), "task").mapInArrow(scan, schema)
-    return scanned.select("id", *(F.col(field).cast("string") for field in fields)).toDF(row_id, *names)
+    return scan
 
 
 def _quoted(identifier: str) -> str:
@@ -79,9 +90,8 @@ def _pieces(connection: sqlite3.Connection, table: str, cores: int) -> list[tupl
     next_start = f"SELECT _rowid_ FROM {source} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET {size}"
     while len(starts) < len(offsets):
         starts += connection.execute(next_start, starts[-1:]).fetchone()
-    return [
-        (offset + 1, f"WHERE _rowid_ >= {start} ORDER BY _rowid_ LIMIT {size}") for offset, start in zip(offsets, starts)
-    ]
+    clauses = [f"WHERE _rowid_ >= {start} ORDER BY _rowid_ LIMIT {size}" for start in starts]
+    return [(offset + 1, clause) for offset, clause in zip(offsets, clauses)]
 
 
 def read_jdbc(

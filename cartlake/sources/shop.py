@@ -19,7 +19,7 @@ FEED_COLUMNS = f"event_id bigint, delivery_id bigint, arrived_at timestamp_ltz,
 CHANGE_COLUMNS = f"change_id bigint, row_id bigint, change_type string, changed_at timestamp_ltz, {_CART_TEXT}"
 
 _MIN_BYTES_PER_TASK = 256 * 1024
-_SPLITTABLE_BYTES_PER_CORE = 16 * 1024 * 1024
+_SPLITTABLE_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Where results are kept: datasets, the lake, the quarantine and scratch tables.
 
-Stored data is only ever replaced through Spark's overwrite modes. The one thing that this package deletes by
-itself is a scratch folder that it made in the same run.
+Stored data is replaced only through Spark's overwrite modes, and only in datasets that this package created. The one
+thing that it deletes by itself is a scratch folder that it made in the same run.
 """

@@ -7,11 +7,13 @@ import logging
 import secrets
 import uuid
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cartlake.operators.joins import estimated_bytes
 from cartlake.storage import files
 
 log = logging.getLogger(__name__)
@@ -32,11 +34,23 @@ _CSV = {
 # Spark reads any text equal to nullValue as null, quoted or not, so it gets a marker that no value equals.
 _CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
 
-# The folder, beside a dataset, in which its rewrites are staged.
-JOURNAL = "_journal"
+# The folder, beside a dataset, that holds its state file and in which its rewrites are staged.
+_JOURNAL = "_journal"
 
 _STAND_IN_PREFIX = "~sha256~"
 _FOLDER_NAME_BYTES = 255
+_SMALL_WRITE_BYTES = 32 * 1024 * 1024
+
+
+def dataset_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the datasets that were created directly inside a folder."""
+    state_files = [name for name in files.child_names(spark, f"{folder}/{_JOURNAL}") if name.endswith(".json")]
+    return [name.removesuffix(".json") for name in state_files]
+
+
+def as_given(rows: DataFrame) -> DataFrame:
+    """The layout for rows that are already divided as they should be written."""
+    return rows
 
 
 @dataclasses.dataclass(frozen=True)
@@ -46,7 +60,8 @@ class Dataset:
     Partition values come back exactly as written. Reading with the schema keeps ``007`` text. A value that can't
     be a folder name, because it is too long, empty or reserved, is filed under its hash and kept inside the files.
 
-    One job at a time may write to a dataset.
+    Only a folder that this class created is ever overwritten, so a mistaken path can't cost anyone their files. One
+    job at a time may write to a dataset.
     """
 
     spark: SparkSession
@@ -92,15 +107,24 @@ class Dataset:
             return None
         return [value for (value,) in rows.select(F.col(*self.partition_by).cast("string")).distinct().collect()]
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """The default layout of a write: a small folder gets one file, and a large one is split over tasks."""
+        if not self.partition_by:
+            return rows
+        if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+            return self.folder_by_folder(rows)
+        return rows.hint("rebalance", *map(F.col, self.partition_by))
+
+    def folder_by_folder(self, rows: DataFrame) -> DataFrame:
+        """The layout for few rows, where the cost lies in creating files and rebalancing would use one task."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make the dataset hold exactly these rows. They must not be read from it; for that, see ``rewrite``."""
+        self._require_own()
         if self._pending() is not None:
             self._close_journal()
-        self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
-
-    def replace_folders(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the folders that these rows belong in, and leave all others."""
-        self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._overwrite(rows, layout, "static")
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows in new files.
@@ -108,9 +132,10 @@ class Dataset:
         Each append stages under its own attempt number. With the default, Hadoop's committer would also publish
         whatever a killed earlier append left behind.
         """
+        self._claim_if_new()
         self.recover()
-        attempt = secrets.randbelow(2**31)
-        self._writer(rows, layout).mode("append").option("mapreduce.job.application.attempt.id", attempt).save(self.path)
+        writer = self._writer(rows, layout).option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.mode("append").save(self.path)
 
     def rewrite(self, rows: DataFrame, folders: Folders = None, layout: Layout | None = None) -> None:
         """Make the given folders hold exactly these rows, which may be computed from the dataset itself.
@@ -122,9 +147,10 @@ class Dataset:
             raise RuntimeError(f"An earlier rewrite of {self.path} was interrupted; call recover() first")
         if folders is not None and not folders:
             return
-        self._journal.replace(rows)
+        self._require_own()
+        self._journal._overwrite(rows, None, "static")
         intent = {"folders": folders, "schema": self.schema.jsonValue(), "format": self.format}
-        files.write_text(self.spark, self._intent_path, json.dumps(intent))
+        files.write_text(self.spark, self._state_file, json.dumps(intent))
         self._apply_journal(folders, layout)
 
     def recover(self) -> None:
@@ -135,26 +161,45 @@ class Dataset:
             then = dataclasses.replace(self, schema=StructType.fromJson(intent["schema"]), format=intent["format"])
             then._apply_journal(intent["folders"], None)
 
+    def replace_folders(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Replace the folders that these rows belong in, and leave all others."""
+        self._require_own()
+        self._overwrite(rows, layout, "dynamic")
+
     @property
     def _journal(self) -> "Dataset":
-        parent, _, name = self.path.rstrip("/").rpartition("/")
-        return Dataset(self.spark, f"{parent or '.'}/{JOURNAL}/{name}", self.schema)
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return Dataset(self.spark, f"{parent}{slash}{_JOURNAL}/{name}", self.schema)
 
     @property
-    def _intent_path(self) -> str:
+    def _state_file(self) -> str:
+        """A file that marks the dataset as created here, and holds the intent of a rewrite while one is under way."""
         return f"{self._journal.path}.json"
 
+    def _claim_if_new(self) -> bool:
+        """Whether the dataset was created here, which it now is if its folder has nothing in it yet."""
+        if files.exists(self.spark, self._state_file):
+            return True
+        if files.has_content(self.spark, self.path):
+            return False
+        files.write_text(self.spark, self._state_file, "")
+        return True
+
+    def _require_own(self) -> None:
+        if not self._claim_if_new():
+            raise FileExistsError(f"{self.path} holds files that were not written by cartlake; choose another folder")
+
     def _pending(self) -> dict | None:
         """The intent of an unfinished rewrite. An empty or half-written file means that there is none."""
         try:
-            return json.loads(files.read_text(self.spark, self._intent_path))
+            return json.loads(files.read_text(self.spark, self._state_file))
         except json.JSONDecodeError:
             return None
 
     def _apply_journal(self, folders: Folders, layout: Layout | None) -> None:
         rows = self._journal.read()
         if folders is None:
-            self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+            self._overwrite(rows, layout, "static")
         else:
             self.replace_folders(rows, layout)
             for emptied in set(folders) - set(self.folders_of(rows)):
@@ -162,8 +207,11 @@ class Dataset:
         self._close_journal()
 
     def _close_journal(self) -> None:
-        files.write_text(self.spark, self._intent_path, "")
-        self._journal.replace(self.empty())
+        files.write_text(self.spark, self._state_file, "")
+        self._journal._overwrite(self.empty(), None, "static")
+
+    def _overwrite(self, rows: DataFrame, layout: Layout | None, mode: Literal["static", "dynamic"]) -> None:
+        self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
 
     def _overwrite_with_nothing(self, folder: str | None) -> None:
         """Dynamic overwrite passes over a partition that gets no rows, so such a partition is named outright."""
@@ -203,14 +251,10 @@ class Dataset:
         return rows
 
     def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
-        """By default rows are rebalanced, which gives a small folder one file and splits a large one over tasks."""
         rows = rows.selectExpr(
             *[f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
         )
-        if layout is not None:
-            rows = layout(rows)
-        elif self.partition_by:
-            rows = rows.hint("rebalance", *[F.col(name) for name in self.partition_by])
+        rows = (layout or self.balanced)(rows)
         options = _CSV if self.format == "csv" else {"compression": self.compression}
         return self._filed(rows).write.format(self.format).options(**options).partitionBy(*self.partition_by)
 

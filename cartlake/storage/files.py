@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with anything in it."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if there is no such folder."""
     file_system, location = resolve(spark, path)

@@ -45,7 +45,8 @@ class Lake:
 
     def write_metrics(self, metrics: DataFrame) -> None:
         """Replace the stored metrics."""
-        self.metrics.replace(metrics, self._spread_folders if self._one_metric_per_folder else None)
+        one_row_per_folder = set(self.settings.group_by) == set(self.metrics.partition_by)
+        self.metrics.replace(metrics, self.metrics.folder_by_folder if one_row_per_folder else None)
 
     def refresh_metrics(self, folders: Folders = None) -> None:
         """Count the metrics again from the stored events, in the given folders or everywhere."""
@@ -58,14 +59,6 @@ class Lake:
         """A table in which a job remembers what it has done to this lake."""
         return Dataset(self.spark, f"{self.root}/bookkeeping/{name}", StructType.fromDDL(columns))
 
-    @property
-    def _one_metric_per_folder(self) -> bool:
-        return set(self.settings.group_by) == set(self.metrics.partition_by)
-
-    def _spread_folders(self, metrics: DataFrame) -> DataFrame:
-        """With one row per folder, the cost lies in creating files; merging by size would leave it to one task."""
-        return metrics.repartition(self.spark.sparkContext.defaultParallelism, *self.metrics.partition_by)
-
     def _dataset(self, name: str, types: dict[str, str]) -> Dataset:
         schema = StructType.fromDDL(", ".join(f"`{column}` {kind}" for column, kind in types.items()))
         partition_by = tuple(column for column in self.settings.partition_by if column in types)

@@ -4,7 +4,6 @@ Values are not masked, because they are there to be repaired. Restrict access to
 """
 
 import logging
-import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -16,7 +15,7 @@ from cartlake.operators.joins import not_yet_stored
 from cartlake.operators.validation import REASON, STAGE
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
 from cartlake.storage import files
-from cartlake.storage.dataset import JOURNAL, Dataset
+from cartlake.storage.dataset import Dataset, dataset_names
 from cartlake.storage.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -63,13 +62,11 @@ class Quarantine:
         return self._dataset(f"{self.settings.quarantine_name}_{utc_time(run_time):%Y%m%dT%H%M%S}")
 
     def datasets(self) -> list[Dataset]:
-        """The stored snapshots and the growing dataset, with any interrupted rewrite finished.
+        """Everything that was quarantined under the root, with any interrupted rewrite finished.
 
-        Each has the format and the columns that it was written with, which may differ from today's settings.
+        Each dataset has the format and the columns that it was written with, which may differ from today's settings.
         """
-        ours = re.compile(rf"{re.escape(self.settings.quarantine_name)}(_\d{{8}}T\d{{6}})?")
-        names = {*files.child_names(self.spark, self.root), *files.child_names(self.spark, f"{self.root}/{JOURNAL}")}
-        stored = [self._as_stored(name) for name in sorted(names) if ours.fullmatch(name)]
+        stored = [self._as_stored(name) for name in dataset_names(self.spark, self.root)]
         return [dataset for dataset in stored if dataset]
 
     def write(self, rejects: DataFrame, run_time: datetime | None = None) -> int:
@@ -109,8 +106,8 @@ class Quarantine:
         if not formats:
             return None
         (stored_as,) = formats
-        columns = self.spark.read.format(stored_as).option("header", True).load(dataset.path).columns
-        schema = StructType([StructField(n, LongType() if n in self.ids else StringType()) for n in columns])
+        found = self.spark.read.format(stored_as).option("header", True).load(dataset.path).schema
+        schema = StructType([self._schema[field.name] if field.name in self.ids else field for field in found])
         return Dataset(self.spark, dataset.path, schema, format=stored_as)
 
     def _dataset(self, name: str) -> Dataset:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartlake.declarations import ABANDONED, CART, OPEN_STATUSES, PENDING
 from cartlake.functions.masking import MaskingKey
 from cartlake.functions.numbers import finite, total
+from cartlake.operators.dedup import without_nearby_copies
 from cartlake.operators.validation import valid_rows
 from cartlake.storage.scratch import materialize
 from cartlake.streaming.job import StreamJob, each_batch, upserts
@@ -67,7 +68,8 @@ class HeldStock(StreamJob):
         super().__init__(spark, root)
         holding = "order_id bigint, product_department string, items bigint, value double"
         latest = "latest struct<order_date: timestamp, event_id: bigint, order_status: string>"
-        self.contents = KeyedTable(spark, f"{root}/contents", f"{holding}, {latest}", ["order_id", "product_department"])
+        keys = ["order_id", "product_department"]
+        self.contents = KeyedTable(spark, f"{root}/contents", f"{holding}, {latest}", keys)
         self.open_carts = Alternating(spark, f"{root}/open_carts", holding)
         self.view = self.dataset(
             "held_stock", "product_department string, open_orders bigint, held_items bigint, held_value double"
@@ -75,9 +77,9 @@ class HeldStock(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         events = valid_rows(stream, CART)
+        item = ["order_id", "product_department", "item_price", "order_date"]
         new_items = (
-            events.where(F.col("order_status") == PENDING)
-            .select("order_id", "product_department", "item_price", "order_date")
+            without_nearby_copies(events.where(F.col("order_status") == PENDING).select(*item), item)
             .dropDuplicates()
             .select("order_id", "product_department", F.lit(1).alias("items"), finite("item_price").alias("value"))
         )
@@ -99,7 +101,9 @@ class HeldStock(StreamJob):
         held = self.open_carts.write(batch_id, still_open.union(now_open.select(*still_open.columns)).hint("rebalance"))
         self.view.replace(
             held.groupBy("product_department").agg(
-                F.count("*").alias("open_orders"), F.sum("items").alias("held_items"), total("value").alias("held_value")
+                F.count("*").alias("open_orders"),
+                F.sum("items").alias("held_items"),
+                total("value").alias("held_value"),
             )
         )
 

@@ -34,7 +34,7 @@ class ChangeMetrics(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         is_abandoned = F.col("order_status").eqNullSafe(ABANDONED)
         self.rows.seed(self.initial.where(is_abandoned).withColumns({"change_id": F.lit(None), "counts": F.lit(True)}))
-        at_start = self.rows.seeded_rows().groupBy("product_department")
+        at_start = self.rows.read(before=0).groupBy("product_department")
         self.metrics.seed(at_start.agg(*(F.count("*").alias(name) for name in _COUNTS)))
         counts = (F.col("change_type") != DELETE) & F.isnull(REASON) & is_abandoned
         changes = validate(row_changes(stream), CART).withColumn("counts", counts).select(*self.rows.schema.names)
@@ -46,7 +46,8 @@ class ChangeMetrics(StreamJob):
     def _update(self, changes: DataFrame, batch_id: int) -> None:
         latest = materialize(last_rows(changes, ["row_id"], ["change_id"]))
         known = self.rows.rows_of(latest, before=batch_id).select("row_id", F.struct("*").alias("old"))
-        newer = materialize(latest.join(known, "row_id", "left").where("old.change_id IS NULL OR change_id > old.change_id"))
+        compared = latest.join(known, "row_id", "left")
+        newer = materialize(compared.where("old.change_id IS NULL OR change_id > old.change_id"))
         self.rows.write(batch_id, newer)
         gained = newer.where("counts").selectExpr("product_department", "1 AS abandoned_count")
         lost = newer.where("old.counts").selectExpr("old.product_department", "-1 AS abandoned_count")

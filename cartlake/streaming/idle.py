@@ -79,7 +79,9 @@ class IdleCarts(StreamJob):
 
     @staticmethod
     def _per_period(activity: DataFrame) -> DataFrame:
-        return activity.groupBy("order_id", "period").agg(F.min("first_at").alias("first_at"), F.max("last").alias("last"))
+        return activity.groupBy("order_id", "period").agg(
+            F.min("first_at").alias("first_at"), F.max("last").alias("last")
+        )
 
     @staticmethod
     def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartlake.declarations import ACTION_KEY, CART
 from cartlake.functions.masking import MaskingKey
 from cartlake.operators.batches import BatchStep, failed_batches
-from cartlake.operators.dedup import first_rows
+from cartlake.operators.dedup import first_rows, without_nearby_copies
 from cartlake.operators.events import ABANDONED_COUNT, count_abandoned, project, to_events
 from cartlake.operators.joins import lookup, near_ids, not_yet_stored
 from cartlake.operators.validation import REASON, rejects, valid_rows, validate
@@ -88,7 +88,8 @@ class DeliveryIngest(StreamJob):
     def _add_to_metrics(self, events: DataFrame) -> None:
         group_by = self.settings.group_by
         counts = self.lake.metrics.read().unionByName(count_abandoned(events, group_by))
-        self.lake.write_metrics(materialize(counts.groupBy(*group_by).agg(F.sum(ABANDONED_COUNT).alias(ABANDONED_COUNT))))
+        totals = counts.groupBy(*group_by).agg(F.sum(ABANDONED_COUNT).alias(ABANDONED_COUNT))
+        self.lake.write_metrics(materialize(totals))
 
 
 class DistinctActions(StreamJob):
@@ -110,7 +111,8 @@ class DistinctActions(StreamJob):
         return self.dataset("actions", columns)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        masked = valid_rows(stream, CART).withColumn("session_id", self.key.digest("session_id"))
+        events = without_nearby_copies(valid_rows(stream, CART), ACTION_KEY)
+        masked = events.withColumn("session_id", self.key.digest("session_id"))
         if self.redelivery_window is None:
             firsts = masked.dropDuplicates(list(ACTION_KEY))
         else:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartlake.declarations import CART
+from cartlake.operators.dedup import without_nearby_copies
 from cartlake.operators.validation import rejects, validate
 from cartlake.settings import LoadSettings
 from cartlake.storage.dataset import Dataset
@@ -76,9 +77,10 @@ class StreamJob(ABC):
 
     def once(self, feed: DataFrame) -> DataFrame:
         """The feed without redelivered events."""
+        thinned = without_nearby_copies(feed, ["event_id"])
         if self.redelivery_window is None:
-            return feed.dropDuplicates(["event_id"])
-        return feed.withWatermark("arrived_at", self.redelivery_window).dropDuplicates(["event_id", "arrived_at"])
+            return thinned.dropDuplicates(["event_id"])
+        return thinned.withWatermark("arrived_at", self.redelivery_window).dropDuplicates(["event_id", "arrived_at"])
 
     def quarantine_writer(self, feed: DataFrame) -> DataStreamWriter:
         """A query that adds each invalid event to the job's quarantine, once."""

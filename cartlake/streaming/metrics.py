@@ -62,8 +62,8 @@ class HourlyAbandonment(StreamJob):
     @cached_property
     def set_aside(self) -> Dataset:
         columns = (
-            "event_id bigint, arrived_at timestamp, order_id bigint, product_department string, order_status string, "
-            "order_date timestamp"
+            "event_id bigint, delivery_id bigint, arrived_at timestamp, order_id bigint, product_department string, "
+            "item_price double, cart_action_count bigint, order_status string, order_date timestamp"
         )
         return self.dataset("set_aside", columns)
 

@@ -13,15 +13,20 @@ from cartlake.streaming.ingest import DeliveryIngest, DistinctActions
 from cartlake.streaming.metrics import AbandonedValue, HourlyAbandonment, QualityAlerts
 from cartlake.streaming.recoveries import RecoveredCarts
 
+_MICROBATCH_BYTES = str(64 * 1024**3)
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "cart_feed", FEED_COLUMNS)
+    return stream_table(spark, data_dir, "cart_feed", FEED_COLUMNS, maxBytesPerTrigger=_MICROBATCH_BYTES)
 
 
 def microbatch_ingest(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
-    """The events that the continuous load stores, with deliveries that hold over-long values quarantined whole."""
+    """The events that the continuous load stores, with deliveries that hold over-long values quarantined whole.
+
+    A table's files may divide a delivery, so all files that are there are read together.
+    """
     job = DeliveryIngest(spark, new_folder(spark), MaskingKey(secret), steps=[limit_length(1000)])
-    return job.drain(_feed(spark, data_dir))
+    return job.drain(stream_table(spark, data_dir, "cart_feed", FEED_COLUMNS))
 
 
 def stream_dedup_actions(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
@@ -66,5 +71,5 @@ def stream_recovered_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_metrics_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abandoned items per department before and after the change log."""
-    job = ChangeMetrics(spark, new_folder(spark), valid_cart_events(spark, data_dir))
-    return job.drain(stream_table(spark, data_dir, "cart_changes", CHANGE_COLUMNS))
+    changes = stream_table(spark, data_dir, "cart_changes", CHANGE_COLUMNS, maxBytesPerTrigger=_MICROBATCH_BYTES)
+    return ChangeMetrics(spark, new_folder(spark), valid_cart_events(spark, data_dir)).drain(changes)

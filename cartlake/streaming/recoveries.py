@@ -32,7 +32,9 @@ class RecoveredCarts(StreamJob):
         super().__init__(spark, root)
         self.history, self.reach = history, micros(within)
         self.endings = BatchLog(spark, f"{root}/endings", "order_id bigint, at bigint, kind int, event_id bigint")
-        columns = "event_id bigint, order_id bigint, completed_at timestamp, abandoned_at timestamp, abandoned_in string"
+        columns = (
+            "event_id bigint, order_id bigint, completed_at timestamp, abandoned_at timestamp, abandoned_in string"
+        )
         self.recoveries = KeyedTable(spark, f"{root}/recoveries", columns, ["event_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

@@ -1,5 +1,6 @@
 WITH abandonments AS (
-    SELECT order_id, order_date AS abandoned_at, 'history' AS abandoned_in FROM valid_events WHERE order_status = 'ABANDONED'
+    SELECT order_id, order_date AS abandoned_at, 'history' AS abandoned_in
+    FROM valid_events WHERE order_status = 'ABANDONED'
     UNION
     SELECT order_id, order_date, 'feed' FROM valid_feed WHERE order_status = 'ABANDONED'
 )

@@ -49,20 +49,15 @@ class BatchLog:
         self._stored = Dataset(spark, path, stored_schema, (_MICROBATCH,))
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        first_column = self.schema.names[0]
-        self._folder(batch_id).replace(rows, lambda typed: typed.hint("rebalance").sortWithinPartitions(first_column))
+        self._store(batch_id, rows.select(*self.schema.names).hint("rebalance"))
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table has before the first micro-batch, unless an earlier start has done so."""
         marker = f"{self._stored.path}.seeded"
         if not files.exists(self._stored.spark, marker):
-            self._folder(_SEED).replace(rows, lambda typed: typed.sortWithinPartitions(self.schema.names[0]))
+            self._store(_SEED, rows)
             files.write_text(self._stored.spark, marker, "")
 
-    def seeded_rows(self) -> DataFrame:
-        """The rows of ``seed``, for as long as they haven't been folded."""
-        return self._folder(_SEED).read()
-
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a micro-batch."""
         return self._resolve(self._entries(before))
@@ -80,8 +75,9 @@ class BatchLog:
             folded = self.read(before=batch_id).withColumn(_MICROBATCH, F.lit(batch_id - 1))
             self._stored.rewrite(folded, layout=lambda rows: rows.orderBy(_MICROBATCH, *self.schema.names))
 
-    def _folder(self, batch_id: int) -> Dataset:
-        return Dataset(self._stored.spark, f"{self._stored.path}/{_MICROBATCH}={batch_id}", self.schema)
+    def _store(self, batch_id: int, rows: DataFrame) -> None:
+        filed, order = rows.withColumn(_MICROBATCH, F.lit(batch_id)), [_MICROBATCH, self.schema.names[0]]
+        self._stored.replace_folders(filed, lambda typed: typed.sortWithinPartitions(order))
 
     def _entries(self, before: int | None) -> DataFrame:
         entries = self._stored.read()

@@ -18,14 +18,18 @@ from cartlake.declarations import CART
 from tests.comparison import SHOP_TABLES
 
 DEPARTMENTS = [
-    *["Toys", " toys　", "Electronics", "Health/Beauty"] * 12,
+    *["Toys", " toys\u3000", "Electronics", "Health/Beauty"] * 12,
     *["Electronic", "Toy", "Tóys", "Home  & Garden", "null", "007", "1e5", "a%41", "..", "Fußball", "文具", "", None],
     "__HIVE_DEFAULT_PARTITION__",
     "Seasonal/" * 40,
 ]
-STATUSES = [*["Pending"] * 6, *["Checkout", " abandoned ", "ABANDONED", "Completed"] * 2, "Cancelled", "On_hold", "", None]
+STATUSES = [
+    *["Pending"] * 6,
+    *["Checkout", " abandoned ", "ABANDONED", "Completed"] * 2,
+    *["Cancelled", "On_hold", "", None],
+]
 PRICES = [*["5", "5.", "5.00", "19.99", "7.5"] * 3, "80", "80.01", "0.3125", "-0.0", "1e3", "inf", None]
-CORRUPT = ["", " ", "N/A", "\\N", "NaN", "-1", "2.5", 'a "b", c\r\nd\\', "\r", '""', "2023-02-29", "9223372036854775808", None]
+CORRUPT = ["", " ", "N/A", "\\N", "NaN", "-1", "2.5", 'a "b", c\r\nd\\', "\r", '""', "2023-02-29", str(2**63), None]
 GAPS = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 1, 2, 30, 60, 1800, 7200, 86400, 7 * 86400)]
 TIME_FORMS = ["%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S.%fZ", "\t%Y-%m-%d %H:%M:%S.%f+00:00 "]
 FIRST_ID = 2**60
@@ -59,8 +63,9 @@ class _AwkwardRows:
         return self.pick(["s-guest", " s-guest", "s-bot", *(f"s-{self.rng.randrange(self.size // 4)}" for _ in "abc")])
 
     def cart_row(self, start: datetime) -> dict:
+        orders = ["0", f"{self.rng.randrange(-3, self.size // 8)}", f"{self.rng.randrange(self.size)}.0"]
         row = {
-            "order_id": self.pick(["0", f"{self.rng.randrange(-3, self.size // 8)}", f"{self.rng.randrange(self.size)}.0"]),
+            "order_id": self.pick(orders),
             "session_id": self.session(),
             "product_department": self.pick(DEPARTMENTS),
             "item_price": self.pick(PRICES),
@@ -90,10 +95,10 @@ class _AwkwardRows:
         ]
 
     def cart_feed(self) -> list[dict]:
-        start = datetime(2024, 2, 2)
+        start, deliveries = datetime(2024, 2, 2), [-1, 900, 901]
         rows = [
-            {"event_id": FIRST_ID + index, "delivery_id": self.pick([-1, 900, 901]), "arrived_at": self.moment(start), **row}
-            for index, row in enumerate(self.cart_rows(self.size, start, start, datetime(2024, 2, 13, 23)))
+            {"event_id": FIRST_ID + n, "delivery_id": self.pick(deliveries), "arrived_at": self.moment(start), **row}
+            for n, row in enumerate(self.cart_rows(self.size, start, start, datetime(2024, 2, 13, 23)))
         ]
         poisoned = [rows[0] | {"event_id": -n, "delivery_id": 902, "session_id": "x" * (999 + n)} for n in (1, 2)]
         return self.with_repeats([*rows, *poisoned, rows[1] | {"event_id": -3, "order_date": "2099-01-01"}])
@@ -142,22 +147,23 @@ class _AwkwardRows:
     def order_export(self) -> list[dict]:
         def closed_item() -> dict:
             shopper = self.rng.randrange(self.size // 6)
-            moment = self.moment(datetime(2023, 12, 31))
+            addresses = [f"u{shopper}@shop.test", f" U{shopper}@SHOP.test", "É@shop.test", "", None]
+            moment, offsets = self.moment(datetime(2023, 12, 31)), ["Z", "Z", "+0200", "-00:30", "+18:00", ""]
             return self.cart_row(moment) | {
-                "customer_email": self.pick([f"u{shopper}@shop.test", f" U{shopper}@SHOP.test", "É@shop.test", "", None]),
+                "customer_email": self.pick(addresses),
                 "product_id": self.pick(["P1", "P1", " P1", "p1", f"P{self.rng.randrange(30)}", f"Q{shopper}", " "]),
                 "quantity": self.pick(["1", "2", "2.0", "9000000000000000000", "-1", None]),
                 "unit_price": self.pick(["1.005", "2.5", "2.50", "-0.004", "9999999999.994", "9999999999.995", None]),
                 "is_gift": self.pick(["TRUE", "false", "0", " 1", None, None, "yes"]),
                 "ship_date": self.pick([None] * 8 + ["2024-02-29", "2023-02-29", "2024-1-1"]),
-                "order_timestamp": f"{moment:%Y-%m-%d %H:%M:%S}" + self.pick(["Z", "Z", "+0200", "-00:30", "+18:00", ""]),
+                "order_timestamp": f"{moment:%Y-%m-%d %H:%M:%S}" + self.pick(offsets),
             }
 
         rows = self.with_repeats([closed_item() for _ in range(2 * self.size)])
         return [row | {"row_id": FIRST_ID + index} for index, row in enumerate(rows)]
 
     def quarantine_backlog(self) -> list[dict]:
-        tags = {"_quarantine_reason": 'error:"a",\nb', "_quarantine_stage": "batch_1", "_quarantine_ts": "2023-10-01T00:00:00"}
+        tags = {"_quarantine_reason": 'error:"a",\nb', "_quarantine_stage": "batch_1", "_quarantine_ts": "2023-10-01"}
         rows = self.cart_rows(self.size // 4, datetime(2023, 10, 1))
         return [{"row_id": FIRST_ID + self.rng.randrange(len(rows)), **row, **tags} for row in rows]
 

@@ -38,7 +38,8 @@ def write_parquet(path, *rows: dict) -> None:
 
 
 def test_the_life_of_a_lake(spark, run, tmp_path, capsys):
-    add_to_database(tmp_path, cart(1, order_id=1, item_price=2.5), cart(2, product_department="Toy"), cart(3, order_id="x"))
+    misspelled = cart(2, product_department="Toy")
+    add_to_database(tmp_path, cart(1, order_id=1, item_price=2.5), misspelled, cart(3, order_id="x"))
     (tmp_path / "lake.toml").write_text('id_columns = ["row_id"]')
     stores = "--lake @lake --quarantine @held"
     run(f"load --source @shop.db {stores} --audit @audit --batch-size 2 --settings @lake.toml --log-file @logs/run.log")
@@ -47,7 +48,7 @@ def test_the_life_of_a_lake(spark, run, tmp_path, capsys):
 
     fix = {"fix_id": 1, "row_id": 3, "column_name": "order_id", "new_value": "3", "fixed_at": datetime(2024, 1, 1)}
     write_parquet(tmp_path / "fixes", fix)
-    write_parquet(tmp_path / "changes", cart(2, change_id=1, change_type="UPDATE", product_department="Toy", item_price="4"))
+    write_parquet(tmp_path / "changes", misspelled | {"change_id": 1, "change_type": "UPDATE", "item_price": "4"})
     write_parquet(tmp_path / "requests", {"request_id": 1, "session_id": "S1", "request_type": "ERASE"})
     run(f"replay --fixes @fixes {stores}")
     run("compact --lake @lake")
@@ -57,7 +58,8 @@ def test_the_life_of_a_lake(spark, run, tmp_path, capsys):
     run(f"erase --requests @requests {stores}")
     run("rotate-key --source @shop.db --lake @lake --crosswalk @crosswalk")
     run("inspect --lake @lake")
-    assert rows_of(Lake.open(spark, f"{tmp_path}/lake").events.read(), "row_id", "session_id", "product_department", "item_price") == [
+    events = Lake.open(spark, f"{tmp_path}/lake").events.read()
+    assert rows_of(events, "row_id", "session_id", "product_department", "item_price") == [
         (2, digest("S2", NEXT_SECRET), "TOYS", 4.0),
         (3, digest("S3", NEXT_SECRET), "TOYS", 9.99),
     ]
@@ -99,4 +101,7 @@ def test_settings_from_toml():
         """
     )
     assert (settings.batch_size, settings.group_by) == (7, ("shelf",))
-    assert settings.declaration.fields == (Field("shelf", label=True), Field("seen", "timestamp", time_format="%d.%m.%Y"))
+    assert settings.declaration.fields == (
+        Field("shelf", label=True),
+        Field("seen", "timestamp", time_format="%d.%m.%Y"),
+    )

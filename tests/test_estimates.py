@@ -26,7 +26,8 @@ def data_dir(request, shop, samples) -> str:
 
 def test_rolling_sessions_are_within_five_percent(spark, data_dir):
     sessions = defaultdict(list)
-    statement = "SELECT order_date::DATE, product_department, session_id FROM valid_events WHERE order_status = 'ABANDONED'"
+    statement = """
+        SELECT order_date::DATE, product_department, session_id FROM valid_events WHERE order_status = 'ABANDONED'"""
     for day, department, session in fetch(data_dir, statement):
         sessions[day, False, department].append(session)
         sessions[day, True, None].append(session)
@@ -44,7 +45,8 @@ def test_price_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
         SELECT product_department, order_status IS NOT DISTINCT FROM 'ABANDONED', list(item_price ORDER BY item_price)
         FROM valid_events WHERE isfinite(item_price) GROUP BY ALL"""
     groups = {(department, abandoned): prices for department, abandoned, prices in fetch(data_dir, statement)}
-    for department, abandoned, count, lowest, highest, *quantiles in rows_of(queries.approx_price_quantiles(spark, data_dir)):
+    found = rows_of(queries.approx_price_quantiles(spark, data_dir))
+    for department, abandoned, count, lowest, highest, *quantiles in found:
         prices = groups.pop((department, abandoned))
         assert (count, lowest, highest) == (len(prices), prices[0], prices[-1])
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -55,7 +57,8 @@ def test_price_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
 
 def test_the_action_filter_misses_nothing_and_rarely_errs(spark, data_dir):
     history = set(fetch(data_dir, "SELECT session_id, order_status, order_date FROM valid_events"))
-    actions = {row[0]: row[1:] for row in fetch(data_dir, "SELECT event_id, session_id, order_status, order_date FROM valid_feed")}
+    arrivals = fetch(data_dir, "SELECT event_id, session_id, order_status, order_date FROM valid_feed")
+    actions = {row[0]: row[1:] for row in arrivals}
     answers = rows_of(queries.approx_seen_before(spark, data_dir))
     assert sorted(event_id for event_id, _ in answers) == sorted(actions)
     marked, cleared = ({actions[event_id] for event_id, seen in answers if seen is wanted} for wanted in (True, False))
@@ -108,4 +111,6 @@ def test_completion_probabilities_are_the_limit_of_the_chain(spark, data_dir):
         }
     found = {row[:2]: row[2:] for row in rows_of(queries.completion_probabilities(spark, data_dir))}
     assert 0 in chances.values()
-    assert found == {state: (moves[state].total(), pytest.approx(chance, rel=1e-9, abs=0)) for state, chance in chances.items()}
+    assert found == {
+        state: (moves[state].total(), pytest.approx(chance, rel=1e-9, abs=0)) for state, chance in chances.items()
+    }

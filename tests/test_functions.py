@@ -28,20 +28,23 @@ def evaluate(spark, function, values, kind="string") -> dict:
 def number_like_texts() -> list[str]:
     """Made-up near misses of numbers."""
     rng = random.Random(1)
-    digits = ["", "0", "00", "1", "5", "25", "005", "9" * 10, "9223372036854775807", "9223372036854775808", "0" * 30 + "1"]
-    parts = [["", "", "+", "-", "$"], digits, ["", ".", ".", ","], digits, ["", "", "e0", "E+2", "e-1", "e19", "e31", "e", "d"]]
-    return sorted({"".join(map(rng.choice, parts)) for _ in range(6000)} | {"１２", "0x10", "1_000", "NaN", "1\n", "\x011"})
+    digits = ["", "0", "00", "1", "5", "25", "005", "9" * 10, str(2**63 - 1), str(2**63), "0" * 30 + "1"]
+    endings = ["", "", "e0", "E+2", "e-1", "e19", "e31", "e", "d"]
+    parts = [["", "", "+", "-", "$"], digits, ["", ".", ".", ","], digits, endings]
+    others = {"１２", "0x10", "1_000", "NaN", "1\n", "\x011"}
+    return sorted({"".join(map(rng.choice, parts)) for _ in range(6000)} | others)
 
 
 def test_trimming_removes_what_python_strips(spark):
     assert set(text.WHITE_SPACE) == {char for char in map(chr, range(sys.maxunicode + 1)) if char.isspace()}
-    values = [f"{left}a b{right}" for left in ("", "​", "é", "~", *text.WHITE_SPACE) for right in ("", "\x85 ", "à")]
+    starts, ends = ["", "\u200b", "é", "~", *text.WHITE_SPACE], ["", "\x85 ", "à"]
+    values = [f"{start}a b{end}" for start in starts for end in ends]
     values += ["", text.WHITE_SPACE, "…"]
     assert evaluate(spark, text.trimmed, [*values, None]) == {None: None} | {value: value.strip() for value in values}
 
 
 def test_labels_follow_full_unicode_case_rules(spark):
-    values = [" Fußball ", "ﬁt", "istanbul", "café", "ŉ", "文具"]
+    values = [" Fußball ", "ﬁt", "istanbul", "cafe\u0301", "ŉ", "文具"]
     assert evaluate(spark, text.label, values) == {value: value.strip().upper() for value in values}
 
 
@@ -122,8 +125,14 @@ def test_text_that_is_no_time(spark):
                 **dict.fromkeys(["2024-01-02 03:04:05", "2024-01-02T03:04:05Z", "2024-1-2 03:04:05Z", "2024-01-02"]),
             },
         ),
-        ("%d %b '%Y at %I:%M %p", {"02 Jan '2024 at 03:04 pm": datetime(2024, 1, 2, 15, 4), "30 Feb '2024 at 03:04 pm": None}),
-        ("%d.%m.%YT%H%M%S.%f", {"02.01.2024T030405.12": datetime(2024, 1, 2, 3, 4, 5, 120000), "02x01.2024T030405.1": None}),
+        (
+            "%d %b '%Y at %I:%M %p",
+            {"02 Jan '2024 at 03:04 pm": datetime(2024, 1, 2, 15, 4), "30 Feb '2024 at 03:04 pm": None},
+        ),
+        (
+            "%d.%m.%YT%H%M%S.%f",
+            {"02.01.2024T030405.12": datetime(2024, 1, 2, 3, 4, 5, 120000), "02x01.2024T030405.1": None},
+        ),
         ("%Y%m%d", {"20240102": datetime(2024, 1, 2)}),
     ],
 )

@@ -12,7 +12,7 @@ from cartlake import CART, Declaration, Field, Lake, LoadSettings, Quarantine, R
 from cartlake.operators.batches import limit_length
 from cartlake.operators.events import mask_raw
 from cartlake.operators.validation import REASON, STAGE
-from cartlake.operators.verdicts import judge, outcomes
+from cartlake.operators.verdicts import classify, outcomes
 from cartlake.plans.load import audit_log
 from cartlake.plans.maintenance import inspect_lake
 from cartlake.sources.inline import inline_table
@@ -48,7 +48,7 @@ def source(spark):
 
 
 def test_each_row_gets_its_known_outcome(source):
-    found = dict(rows_of(outcomes(judge(source, IN_TENS), IN_TENS), "row_id", "outcome"))
+    found = dict(rows_of(outcomes(classify(source, IN_TENS), IN_TENS), "row_id", "outcome"))
     assert found == {row_id: row[-1] for row_id, row in enumerate(KNOWN_ROWS)}
 
 
@@ -59,7 +59,8 @@ def test_a_load_stores_events_metrics_rejects_and_its_log(spark, source, paths,
         (1, digest("S1"), "TOYS", 9.99, 2, "ABANDONED", digest("2024-01-01 10:00:00"), True)
     ]
     assert dict(rows_of(run.lake.metrics.read())) == {"TOYS": 2, "BOOKS": 1, None: 1}
-    assert folders(run.lake.events.path) == folders(run.lake.metrics.path) == {"TOYS", "BOOKS", "__HIVE_DEFAULT_PARTITION__"}
+    for dataset in (run.lake.events, run.lake.metrics):
+        assert folders(dataset.path) == {"TOYS", "BOOKS", "__HIVE_DEFAULT_PARTITION__"}
     assert all(name.endswith(".snappy.parquet") for name in stored_files(paths.lake))
     assert rows_of(run.quarantine.snapshot(RUN).read().where("row_id = 3"), *CART.names) == [KNOWN_ROWS[3][:-1]]
     assert rows_of(audit_log(spark, f"{tmp_path}/audit").read().drop("run_time")) == [
@@ -78,7 +79,7 @@ def test_a_load_stores_events_metrics_rejects_and_its_log(spark, source, paths,
 )
 def test_other_duplicate_policies(source, changes, dropped):
     settings = replace(IN_TENS, **changes)
-    duplicates = outcomes(judge(source, settings), settings).where("outcome = 'duplicate'")
+    duplicates = outcomes(classify(source, settings), settings).where("outcome = 'duplicate'")
     assert set(rows_of(duplicates, "row_id", "kept_row_id")) == {(row_id, 0) for row_id in dropped}
 
 
@@ -131,7 +132,7 @@ def test_another_table_by_settings_alone(spark, paths, key, partition_by):
 
 def test_a_failing_step_costs_only_its_own_batch(spark, source, paths, key):
     def refuse_late_orders(batch):
-        if "14" in set(batch["order_id"]):
+        if "14" in batch["order_id"].to_pylist():
             raise KeyError(f"{len(batch)} rows")
 
     run = load(source, paths, key, IN_TENS, RUN, steps=[limit_length(19), refuse_late_orders])
@@ -164,7 +165,8 @@ def test_inspection_finds_what_a_broken_run_leaves_and_a_restart_mends(spark, so
     load(source, paths, key, run_time=LATER)
     assert inspect_lake(lake).where("NOT sound").isEmpty()
 
-    lake.events.append(frame(spark, [cart(1, item_price="-1", product_department="TOYS")]).withColumn("is_abandoned", F.lit(False)))
+    unchecked = frame(spark, [cart(1, item_price="-1", product_department="TOYS")])
+    lake.events.append(unchecked.withColumn("is_abandoned", F.lit(False)))
     faults = inspect_lake(lake).where("NOT sound")
     assert rows_of(faults, "product_department", "unmasked_rows", "invalid_rows") == [("TOYS", 1, 1)]
 
@@ -181,7 +183,9 @@ def test_text_that_is_not_utf8_cannot_be_masked(spark, paths, key):
     assert rows_of(unmaskable, "row_id", REASON, STAGE) == expected
 
 
-@pytest.mark.parametrize("wrong", [{"batch_size": 0}, {"dedup_scope": "day"}, {"quarantine_format": "xml"}, {"group_by": ()}])
+@pytest.mark.parametrize(
+    "wrong", [{"batch_size": 0}, {"dedup_scope": "day"}, {"quarantine_format": "xml"}, {"group_by": ()}]
+)
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         LoadSettings(**wrong)

@@ -1,5 +1,6 @@
-"""Models are judged on data that they haven't seen, and can't look at it."""
+"""Models are tested on data that they haven't seen, and can't look at it."""
 
+import json
 import random
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
@@ -46,11 +47,16 @@ def test_risk_ranks_abandoned_orders_first(spark, samples, scale, least_area):
 
 
 def test_risk_is_repeatable_and_blind_to_how_a_scored_order_ended(spark, shop, tmp_path):
-    events, cutoff = materialize(valid_cart_events(spark, shop)), queries.HOLD_OUT_FROM
-    scores = rows_of(score_newer_orders(describe_orders(events), RiskModel(spark, f"{tmp_path}/a"), cutoff), "order_id", "risk")
-    unfinished = events.where(~F.col("order_id").isin([order for order, _ in scores]) | (F.col("order_status") == "PENDING"))
-    again = score_newer_orders(describe_orders(unfinished.repartition(5)), RiskModel(spark, f"{tmp_path}/b"), cutoff)
-    assert len(scores) > 100 and rows_of(again, "order_id", "risk") == scores
+    def scores_for(events):
+        model = RiskModel(spark, str(tmp_path))
+        return rows_of(score_newer_orders(describe_orders(events), model, queries.HOLD_OUT_FROM), "order_id", "risk")
+
+    events = materialize(valid_cart_events(spark, shop))
+    scores = scores_for(events)
+    is_scored = F.col("order_id").isin([order for order, _ in scores])
+    unfinished = events.where(~is_scored | (F.col("order_status") == "PENDING"))
+    assert 0 < json.loads((tmp_path / "quality.json").read_text())["area_under_roc"] < 1
+    assert len(scores) > 100 and scores_for(unfinished.repartition(5)) == scores
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -125,19 +131,20 @@ def test_nothing_to_learn_from_gives_no_rows(spark, empty_shop, query):
 
 
 def test_repairs_agree_with_held_out_corrections_about_as_often_as_they_claim(spark, samples):
-    backlog, fixes = (read_table(spark, f"{samples}/sf0.1", name) for name in ("quarantine_backlog", "quarantine_fixes"))
+    backlog = read_table(spark, f"{samples}/sf0.1", "quarantine_backlog")
+    fixes = read_table(spark, f"{samples}/sf0.1", "quarantine_fixes")
     hidden = F.pmod(F.hash("row_id"), F.lit(3)) == 0
     entered = {}
     for fix in records(fixes.where(hidden).dropna(subset="new_value")):
         entered.setdefault((fix["row_id"], fix["column_name"]), set()).add(fix["new_value"].strip())
-    judged = pd.DataFrame(
+    compared = pd.DataFrame(
         (row["confidence"], row["suggested_value"] in entered[row["row_id"], row["column_name"]])
         for row in records(suggest_repairs(backlog, fixes.where(~hidden)))
         if (row["row_id"], row["column_name"]) in entered
     ).set_axis(["confidence", "right"], axis=1)
-    confident = judged[judged.confidence > 0.5]
+    confident = compared[compared.confidence > 0.5]
     assert len(confident) >= 50 and confident.right.mean() >= 0.7
-    assert judged.right.mean() == pytest.approx(judged.confidence.mean(), abs=0.07)
+    assert compared.right.mean() == pytest.approx(compared.confidence.mean(), abs=0.07)
 
 
 def test_repairs_come_from_the_cart_from_past_fixes_and_from_the_text(spark):
@@ -148,7 +155,8 @@ def test_repairs_come_from_the_cart_from_past_fixes_and_from_the_text(spark):
         cart(4, cart_action_count="one", product_department="D"),
         cart(5, order_date="never", product_department="E"),
     ]
-    fixes = frame(spark, [{"fix_id": 1, "row_id": 3, "column_name": "cart_action_count", "new_value": "1.0"}], FIX_COLUMNS)
+    fix = {"fix_id": 1, "row_id": 3, "column_name": "cart_action_count", "new_value": "1.0"}
+    fixes = frame(spark, [fix], FIX_COLUMNS)
     assert rows_of(suggest_repairs(frame(spark, rows * 2), fixes), "row_id", "suggested_value", "method") == [
         (1, "1299.5", "tidied_text"),
         (2, "S1", "same_cart"),
@@ -164,7 +172,7 @@ def test_a_planted_surge_is_found_among_steady_dirt_and_a_rush(spark):
             if 60 <= hour < 64 and len(rows) % 2:
                 row["item_price"] = f"{rng.randrange(99)},50"
             elif rng.random() < 0.1:
-                row |= rng.choice([{"order_id": None}, {"order_id": None}, {"item_price": "free"}, {"item_price": "-1"}])
+                row |= rng.choice([{"order_id": None}] * 2 + [{"item_price": "free"}, {"item_price": "-1"}])
             rows.append(row)
     (cause,) = records(explain_surges(frame(spark, rows + rows[:500], FEED_COLUMNS), CART))
     assert (cause["column_name"], cause["value_pattern"], cause["rejected_rows"]) == ("item_price", "9,9", 40)

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 from statistics import median_low
 
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import ordered, slices
 from cartlake.operators.batches import BATCH_GROUP, BATCH_ID, number_batches
 from cartlake.operators.components import connected_components
+from cartlake.operators.dedup import without_nearby_copies
 from cartlake.operators.joins import lookup, near_ids, not_yet_stored
 from cartlake.operators.similarity import close_names
 from cartlake.sources.inline import inline_table
@@ -23,7 +24,8 @@ def skewed_rows(count: int = 3000) -> list[tuple]:
     """Rows of (key, place, value), where both a name and null are busy keys."""
     rng = random.Random(3)
     keys = [rng.choice(["busy", "busy", None, *(f"k{rng.randrange(200)}" for _ in range(3))]) for _ in range(count)]
-    return [(key, place, rng.choice([-1, 1, 1, 1, 5])) for key, place in zip(keys, rng.sample(range(-count, count), count))]
+    places = rng.sample(range(-count, count), count)
+    return [(key, place, rng.choice([-1, 1, 1, 1, 5])) for key, place in zip(keys, places)]
 
 
 def by_key(rows: list[tuple]) -> dict:
@@ -73,8 +75,8 @@ def test_lower_median_is_exact(skewed):
 
 
 def test_a_busy_key_is_scanned_in_many_pieces(skewed):
-    (largest,) = ordered._sliced(skewed, ["key"], ["place"]).groupBy("_key", "_slice").count().agg(F.max("count")).first()
-    assert largest < len(skewed_rows()) / 8
+    pieces = ordered._sliced(skewed, ["key"], ["place"]).groupBy("_key", "_slice").count()
+    assert max(piece["count"] for piece in pieces.collect()) < len(skewed_rows()) / 8
 
 
 @pytest.mark.parametrize("batch_size", [1, 7, 500, 5000])
@@ -115,6 +117,13 @@ def test_id_ranges_cover_every_wanted_id_and_reach_the_scan(spark):
     assert "PushedFilters: [Or(" in plan_of(narrowed)
 
 
+def test_nearby_copies_are_thinned_out_without_losing_a_key(spark):
+    rows = inline_table(spark, skewed_rows(), "key string, place bigint, value bigint").repartition(2)
+    thinned = rows_of(without_nearby_copies(rows, ["key"]))
+    assert set(thinned) <= set(skewed_rows()) and by_key(thinned).keys() == by_key(skewed_rows()).keys()
+    assert max(map(len, by_key(thinned).values())) == 2
+
+
 def test_not_yet_stored_matches_null_keys(spark):
     rows = inline_table(spark, [(1, None), (1, "a"), (2, None), (2, None)], "id int, part string")
     stored = inline_table(spark, [(1, None), (1, None), (3, "a")], "id int, part string")
@@ -126,7 +135,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark, request, broadcasts)
     if not broadcasts:
         request.getfixturevalue("no_broadcasts")
     groups = [range(120), range(1000, 1300), range(2000, 2002)]
-    edges = [*zip(groups[0], groups[0][1:]), *((node, 1299) for node in groups[1]), (2001, 2000), (2000, 2001), (7777, 7777)]
+    chain, star = zip(groups[0], groups[0][1:]), [(node, 1299) for node in groups[1]]
+    edges = [*chain, *star, (2001, 2000), (2000, 2001), (7777, 7777)]
     members = defaultdict(set)
     for node, component in rows_of(connected_components(inline_table(spark, edges, "a bigint, b bigint"))):
         members[component].add(node)
@@ -150,9 +160,9 @@ def test_close_names_finds_every_pair_within_two_edits(spark):
         return name
 
     rng, letters = random.Random(9), "ab文😀:"
-    targets = {"".join(rng.choices(letters, k=size)) for size in (1, 2, 3, 5, 30, 31, 32, 33, 34, 35, 36, 90) for _ in "xy"}
+    targets = {"".join(rng.choices(letters, k=size)) for size in (1, 2, 3, 5, *range(30, 37), 90) for _ in "xy"}
     names = {misspell(target) for target in sorted(targets) for _ in range(25)}
-    expected = {(name, target, distance(name, target)) for name in names for target in targets if distance(name, target) < 3}
+    expected = {(*pair, distance(*pair)) for pair in product(names, targets) if distance(*pair) < 3}
     found = close_names(
         inline_table(spark, [(name,) for name in names], "name string"),
         "name",

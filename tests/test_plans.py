@@ -8,7 +8,7 @@ from cartlake import CART, LoadSettings
 from cartlake.analytics import abandonment, carts, shoppers
 from cartlake.operators.events import to_events
 from cartlake.operators.validation import valid_rows
-from cartlake.operators.verdicts import audit_batches, judge, kept_rows
+from cartlake.operators.verdicts import audit_batches, classify, kept_rows
 from cartlake.quality import rejects
 from cartlake.sources.shop import read_table
 from tests.helpers import plan_of
@@ -22,7 +22,7 @@ def source(spark, shop):
 
 
 def test_numbering_validation_and_deduplication_share_one_shuffle(source, key):
-    verdicts = judge(source, SETTINGS)
+    verdicts = classify(source, SETTINGS)
     for result in (to_events(kept_rows(verdicts, SETTINGS), SETTINGS, key), audit_batches(verdicts, SETTINGS)):
         plan = plan_of(result)
         assert plan.count("Exchange") == 1
@@ -50,5 +50,6 @@ def test_rankings_are_cut_before_the_shuffle(source):
 
 def test_ordered_analyses_have_no_single_task_and_no_cross_join(source, key):
     events = valid_rows(source, CART)
-    for result in (shoppers.visits(events, key), shoppers.bursts(events, key), carts.open_peaks(events), abandonment.cube(events)):
+    by_session = [shoppers.visits(events, key), shoppers.bursts(events, key)]
+    for result in (*by_session, carts.open_peaks(events), abandonment.cube(events)):
         assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(result))

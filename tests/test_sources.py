@@ -16,7 +16,7 @@ from tests.helpers import records, rows_of
 # The table name is a made-up injection attempt.
 TABLE = 'odd "name"; DROP TABLE x --'
 QUOTED = '"odd ""name""; DROP TABLE x --"'
-VALUES = {None: None, "": "", " 007\n": " 007\n", "文" * 9000: "文" * 9000, 2**63 - 1: str(2**63 - 1), 0.1 + 0.2: repr(0.1 + 0.2)}
+VALUES = {None: None} | {value: str(value) for value in ("", " 007\n", "文" * 9000, 2**63 - 1, 0.1 + 0.2)}
 TWO_COLUMNS = CART.only(["order_id", "session_id"])
 
 
@@ -29,10 +29,13 @@ def database(tmp_path, definition: str, rows=(), extra: str = "") -> str:
     return path
 
 
-@pytest.mark.parametrize("kind", ["INTEGER PRIMARY KEY, value)", "INTEGER, value)", "PRIMARY KEY, value) WITHOUT ROWID"])
-def test_sqlite_rows_come_once_and_unchanged(spark, tmp_path, kind):
+@pytest.mark.parametrize(
+    "definition",
+    ["(row_id INTEGER PRIMARY KEY, value)", "(row_id INTEGER, value)", "(row_id PRIMARY KEY, value) WITHOUT ROWID"],
+)
+def test_sqlite_rows_come_once_and_unchanged(spark, tmp_path, definition):
     ids = [-(2**63), -5, 0, 1, 10**12, 2**63 - 1]
-    scanned = read_sqlite(spark, database(tmp_path, f"(row_id {kind}", zip(ids, VALUES)), TABLE)
+    scanned = read_sqlite(spark, database(tmp_path, definition, zip(ids, VALUES)), TABLE)
     assert sorted(rows_of(scanned)) == list(zip(ids, VALUES.values()))
     assert scanned.rdd.getNumPartitions() > 1
 
@@ -81,7 +84,7 @@ def test_csv_lines(spark):
         '1,"' + '""x' * 50_000 + '"': ("1", '"x' * 50_000),
         **dict.fromkeys(["1", "1,a,", '1,"a', '1,a"b', '1,"a"b', '1, "a"', '"1,a"']),
     }
-    assert split(spark, split_csv, [*expected, "", "　", "order_id,session_id"]) == expected
+    assert split(spark, split_csv, [*expected, "", "\u3000", "order_id,session_id"]) == expected
 
 
 def test_json_lines(spark):
@@ -94,16 +97,17 @@ def test_json_lines(spark):
         '{"order_id":{"a":1},"session_id":[1,"2"]}': ('{"a":1}', '[1,"2"]'),
         '{"order_id":1,"order_id":null,"session_id":"[5"}': (None, "[5"),
         '{"session_id":"' + r"\n1" * 50_000 + '","order_id":1}': ("1", "\n1" * 50_000),
-        **dict.fromkeys(["[]", "[{}]", "null", "7", '"a"', '""', '{"order_id":1', "{} x", "{}{}", "{},{}", "{}]", "{},"]),
-        **dict.fromkeys(["{'order_id':1}", '{"order_id":NaN}', '{"order_id":01}', '{"order_id":1,}', "{1:2}", '{"x":[1,]}']),
+        **dict.fromkeys(["[]", "[{}]", "null", "7", '"a"', '""', '{"order_id":1']),
+        **dict.fromkeys(["{} x", "{}{}", "{},{}", "{}]", "{},", "{1:2}", '{"x":[1,]}']),
+        **dict.fromkeys(["{'order_id':1}", '{"order_id":NaN}', '{"order_id":01}', '{"order_id":1,}']),
     }
     assert split(spark, split_json, [*expected, "", " \t"]) == expected
 
 
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     texts = ["1,S1,Toys,1,1,Pending,2024-01-01", "1,S1,Toys,-1,1,Pending,2024-01-01", ' "cut, off']
-    lines = inline_table(spark, [(n, "a.csv", text) for n, text in enumerate(texts)], f"line_id int, file_name string, {LINE} string")
-    ingest_lines(lines, "csv", str(tmp_path))
+    lines = [(line_id, "a.csv", text) for line_id, text in enumerate(texts)]
+    ingest_lines(inline_table(spark, lines, f"line_id int, file_name string, {LINE} string"), "csv", str(tmp_path))
     (snapshot,) = line_quarantine(spark, str(tmp_path)).datasets()
     assert rows_of(snapshot.read(), "line_id", LINE, REASON, STAGE) == [
         (1, texts[1], "negative_numeric_value", "check_negative_values"),

@@ -34,8 +34,8 @@ def tagged(spark, rows):
 
 
 def test_any_partition_value_comes_back_as_written(spark, dataset):
-    values = ["007", "1e5", "NULL", "null", None, "", "A/B=C%41", "..", "_x", "a\nb", "a\0b", "x._COPYING_", "[a]*", "文具"]
-    values += ["__HIVE_DEFAULT_PARTITION__", "~sha256~", "x" * 244, "x" * 245, "/" * 82, "文" * 100]
+    values = ["007", "1e5", "NULL", "null", None, "", "A/B=C%41", "..", "_x", "a\nb", "a\0b", "[a]*", "文具"]
+    values += ["x._COPYING_", "__HIVE_DEFAULT_PARTITION__", "~sha256~", "x" * 244, "x" * 245, "/" * 82, "文" * 100]
     dataset.replace(inline_table(spark, enumerate(values), COLUMNS))
     assert dict(rows_of(dataset.read())) == dict(enumerate(values))
     assert dict(rows_of(dataset.read(values[::2]))) == dict(list(enumerate(values))[::2])
@@ -56,6 +56,17 @@ def test_a_dataset_that_was_never_written_is_empty(spark, tmp_path):
     assert unwritten.read().isEmpty() and unwritten.data_files().isEmpty()
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, dataset, tmp_path):
+    foreign = Dataset(spark, f"{tmp_path}/theirs", dataset.schema, dataset.partition_by)
+    dataset.read().write.partitionBy("department").parquet(foreign.path)
+    foreign.append(dataset.read())
+    before = stored_files(foreign.path)
+    for overwrite in (foreign.replace, foreign.replace_folders, foreign.rewrite):
+        with pytest.raises(FileExistsError):
+            overwrite(dataset.read())
+    assert stored_files(foreign.path) == before
+
+
 def test_a_rewrite_touches_only_its_folders(dataset):
     untouched = {name for name in stored_files(dataset.path) if "=C" in name}
     chosen = ["A", "it's/B", None]
@@ -98,7 +109,7 @@ def test_an_append_does_not_publish_what_a_killed_one_left(spark, dataset):
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_the_quarantine_keeps_any_text(spark, tmp_path, file_format):
     # The text is corrupted on purpose, with everything that CSV readers tend to trip over.
-    rng, pieces = random.Random(2), [*' ,"\\\r\n\t#\0﻿a文', "\r\n", "\\N", '""', "null", "row_id"]
+    rng, pieces = random.Random(2), [*' ,"\\\r\n\t#\0\ufeffa文', "\r\n", "\\N", '""', "null", "row_id"]
 
     def text():
         return rng.choice([None, "", *("".join(rng.choices(pieces, k=size)) for size in (1, 1, 2, 3, 6))])

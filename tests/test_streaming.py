@@ -69,7 +69,8 @@ def run_roughly(spark, shop, tmp_path, monkeypatch):
         return for_each_batch(writer, run)
 
     def run(make_job, table="cart_feed", columns=FEED_COLUMNS, whole=None):
-        rows, rng, landing = pq.read_table(f"{shop}/{table}.parquet"), random.Random(4), Landing(spark, tmp_path, columns)
+        rows, rng = pq.read_table(f"{shop}/{table}.parquet"), random.Random(4)
+        landing = Landing(spark, tmp_path, columns)
         units = rows[whole].to_pylist() if whole else range(rows.num_rows)
         file_of = {unit: rng.randrange(3) for unit in units}
         parts = [rows.filter(pc.equal([file_of[unit] for unit in units], part)) for part in range(3)]
@@ -144,7 +145,8 @@ def test_recoveries(spark, shop, root, run_roughly):
 
 
 def test_metrics_under_changes(spark, shop, root, run_roughly):
-    job = run_roughly(lambda: ChangeMetrics(spark, root, valid_cart_events(spark, shop)), "cart_changes", CHANGE_COLUMNS)
+    initial = valid_cart_events(spark, shop)
+    job = run_roughly(lambda: ChangeMetrics(spark, root, initial), "cart_changes", CHANGE_COLUMNS)
     assert_matches_sql(job.result(), shop, sql_for(queries.stream_metrics_from_changes))
 
 
@@ -156,7 +158,8 @@ def test_deliveries(spark, shop, root, key, run_roughly):
     poisoned = "SELECT delivery_id FROM cart_feed WHERE greatest(length(session_id), length(item_price)) > 1000"
     assert_matches_sql(held.select("event_id"), shop, f"{INVALID_EVENTS} OR delivery_id IN ({poisoned})")
     tags = ("unhandled_batch_error:value too long", "batch_902")
-    assert rows_of(held.where("delivery_id = 902"), "session_id", REASON, STAGE) == [("x" * n, *tags) for n in (1000, 1001)]
+    failed = rows_of(held.where("delivery_id = 902"), "session_id", REASON, STAGE)
+    assert failed == [("x" * n, *tags) for n in (1000, 1001)]
 
 
 def test_a_write_error_stops_the_ingest(spark, tmp_path, root, key):
