@@ -11,7 +11,9 @@ from cartlake.functions.times import utc_day
 from cartlake.storage.scratch import materialize
 
 _BASELINE_DAYS = 28
-_PROFILE_DAYS = 56
+_PROFILE_DAYS = 91
+# Daily counts are skewed: their median, which has the least absolute error, lies about this far below their mean.
+_MEDIAN_BELOW_MEAN = 0.5
 
 
 def _days(first: date, last: date) -> Column:
@@ -21,7 +23,7 @@ def _days(first: date, last: date) -> Column:
 def forecast_abandonment(events: DataFrame, first_day: date, last_day: date, horizon_days: int = 14) -> DataFrame:
     """Learn from ``first_day`` to ``last_day``, and set the following days' forecast against what happened.
 
-    The shop's total on each weekday is the median of the last eight weeks, which sales and outages hardly move. It
+    The shop's total on each weekday is the median of the last quarter, which sales and outages hardly move. It
     is then divided by the departments' recent shares, since a small department has too few items for a weekly
     pattern of its own. ``baseline``, the figure to beat, is the department's mean over the last four weeks.
     """
@@ -49,6 +51,7 @@ def forecast_abandonment(events: DataFrame, first_day: date, last_day: date, hor
         total(F.when(day >= profile_start, count)).alias("recent_items"),
     )
     share = F.zeroifnull(ratio("recent_items", recent.agg(F.sum(count)).scalar()))
+    expected = F.coalesce(share * F.col("shop_total"), "baseline")
     # There are seven weekdays to broadcast.
     return (
         departments.select("*", _days(*ahead))
@@ -59,6 +62,6 @@ def forecast_abandonment(events: DataFrame, first_day: date, last_day: date, hor
             "day",
             F.zeroifnull(count).alias("actual"),
             "baseline",
-            F.coalesce(share * F.col("shop_total"), "baseline").alias("forecast"),
+            F.greatest(expected - _MEDIAN_BELOW_MEAN, F.lit(0.0)).alias("forecast"),
         )
     )

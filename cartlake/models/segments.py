@@ -51,7 +51,7 @@ class Segments:
             scales = [1 / deviation if deviation > _CONSTANT_BELOW else 0.0 for deviation in deviations]
             features = array_to_vector(F.array(*map(F.expr, _standardized(means, scales)))).alias("features")
             with cached(sessions.select(features)) as points:
-                fits = [KMeans(k=count, seed=seed, maxIter=50, tol=0.005).fit(points) for seed in range(starts)]
+                fits = [KMeans(k=count, seed=seed, maxIter=50, tol=0.02).fit(points) for seed in range(starts)]
             best = min(fits, key=lambda fit: fit.summary.trainingCost)
             centres = sorted(centre.tolist() for centre in best.clusterCenters())
             model = [(segment, centre, means, scales) for segment, centre in enumerate(centres)]

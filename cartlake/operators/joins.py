@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.sizing import fits_broadcast
 from cartlake.operators.slices import busy_key_cuts, literal_array, with_slice_number
 from cartlake.storage.scratch import materialize
 
@@ -16,17 +17,6 @@ _MAX_ID_BLOCKS = 4096
 _MAX_ID_RANGES = 32
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the rows' size. For a stored table it follows from the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
@@ -56,7 +46,8 @@ def lookup(
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A key gets one more salt for each cut that falls among its rows, so the table grows by ``MAX_SLICES`` at most.
 
-    The salt is a hash of the row rather than a random number, so a task that is run again deals its rows alike.
+    The salt follows the input partition. That spreads even identical rows, and unlike a random number it is the
+    same when a task is run again.
     """
     cuts = Counter(key_hash for key_hash, _ in busy_key_cuts(like, keys, [F.monotonically_increasing_id()]))
     hashes, salt_counts = literal_array(cuts, "bigint"), literal_array((count + 1 for count in cuts.values()), "int")
@@ -69,7 +60,7 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFr
 
     types = dict(rows.dtypes)
     table_keys = [F.col(f"_table_{key}").cast(types[key]) for key in keys]
-    salted_rows = with_salt_count(rows, keys).withColumn("_salt", F.pmod(F.hash(*rows.columns), "_salts"))
+    salted_rows = with_salt_count(rows, keys).withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
     copies = with_salt_count(table, table_keys).withColumn("_table_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return salted_rows.drop("_salts"), copies.drop("_salts")
 

@@ -99,6 +99,13 @@ def rejects(validated: DataFrame, declaration: Declaration, ids: Sequence[str])
     return validated.where(F.isnotnull(REASON)).selectExpr(*[f"`{name}`" for name in ids], *originals, REASON, STAGE)
 
 
+def without_unneeded_text(validated: DataFrame, declaration: Declaration) -> DataFrame:
+    """Keep the original text for rejects only, which halves what has to be cached or staged."""
+    originals = [raw(name) for name in declaration.names]
+    slimmed = {name: F.expr(f"CASE WHEN {REASON} IS NOT NULL THEN `{name}` END") for name in originals}
+    return validated.withColumns(slimmed).drop(FAILED_COLUMNS)
+
+
 def values_if_valid(declaration: Declaration) -> list[Column]:
     """Columns over the output of ``validate``: each value as read, or null throughout a rejected row."""
     return [F.expr(f"CASE WHEN {REASON} IS NULL THEN `{name}` END AS `{name}`") for name in declaration.names]

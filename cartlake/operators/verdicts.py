@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.operators.batches import BATCH_ERROR, BATCH_GROUP, BATCH_ID, BatchStep, failed_batches, number_batches
 from cartlake.operators.events import project
 from cartlake.operators.joins import lookup
+from cartlake.operators.sizing import spread_if_small
 from cartlake.operators.validation import FAILED_COLUMNS, REASON, STAGE, validate
 from cartlake.settings import LoadSettings
 from cartlake.storage.scratch import materialize
@@ -32,6 +33,8 @@ def classify(
     rows = project(source, settings)
     if numbered or steps or (settings.dedup_key and settings.dedup_scope == "batch"):
         rows = number_batches(rows, settings.row_id, settings.batch_size)
+    else:
+        rows = spread_if_small(rows, by=settings.row_id)
     validated = validate(rows, settings.declaration)
     if steps:
         failures = failed_batches(rows, BATCH_ID, settings.declaration.names, steps, part=BATCH_GROUP)

@@ -16,8 +16,9 @@ from cartlake.functions.masking import MaskingKey
 from cartlake.operators.dedup import first_rows
 from cartlake.operators.events import project, to_events
 from cartlake.operators.joins import not_yet_stored
-from cartlake.operators.validation import REASON, rejects, validate
-from cartlake.plans.load import Listener, without_unneeded_text
+from cartlake.operators.sizing import spread_if_small
+from cartlake.operators.validation import REASON, rejects, validate, without_unneeded_text
+from cartlake.plans.load import Listener
 from cartlake.settings import LoadSettings
 from cartlake.sources.inline import inline_table
 from cartlake.storage.lake import EVENTS, METRICS, Lake
@@ -72,7 +73,8 @@ def merge_feed(
 
 def _staged(rows: DataFrame, settings: LoadSettings) -> DataFrame:
     """Read the source once, so that all later steps see the same rows even while it grows."""
-    return materialize(without_unneeded_text(validate(project(rows, settings), settings.declaration), settings))
+    validated = validate(spread_if_small(project(rows, settings), by=settings.row_id), settings.declaration)
+    return materialize(without_unneeded_text(validated, settings.declaration))
 
 
 def _add_unknown(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from cartlake.functions.masking import MaskingKey
 from cartlake.operators.batches import BatchStep
 from cartlake.operators.events import count_abandoned, to_events
-from cartlake.operators.validation import FAILED_COLUMNS, REASON, raw, rejects
+from cartlake.operators.validation import rejects, without_unneeded_text
 from cartlake.operators.verdicts import audit_batches, classify, kept_rows, row_counts
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
 from cartlake.storage.dataset import Dataset, as_given
@@ -104,7 +104,7 @@ def publish(
     lake, quarantine = Lake(spark, paths.lake, settings), Quarantine(spark, paths.quarantine, settings)
     notify = on_written or (lambda dataset: None)
     try:
-        with cached(without_unneeded_text(verdicts, settings)) as stored:
+        with cached(without_unneeded_text(verdicts, settings.declaration)) as stored:
             summary = RunSummary(*stored.agg(*row_counts(settings)).first())
             quarantine.write(rejects(stored, settings.declaration, quarantine.ids), run_time)
             kept = kept_rows(stored, settings)
@@ -125,13 +125,6 @@ def publish(
     return LoadRun(summary, lake, quarantine)
 
 
-def without_unneeded_text(validated: DataFrame, settings: LoadSettings) -> DataFrame:
-    """Keep the original text for rejects only, which halves what has to be cached or staged."""
-    originals = [raw(name) for name in settings.declaration.names]
-    slimmed = {name: F.expr(f"CASE WHEN {REASON} IS NOT NULL THEN `{name}` END") for name in originals}
-    return validated.withColumns(slimmed).drop(FAILED_COLUMNS)
-
-
 def publish_metrics(events: DataFrame, lake: Lake) -> bool:
     """Replace the lake's metrics with the counts of these events, unless none is abandoned. Returns whether it did."""
     with cached(count_abandoned(events, lake.settings.group_by)) as metrics:

@@ -41,11 +41,15 @@ _NUMERIC = ("order_id", "item_price", "cart_action_count")
 _CELL = ["row_id", "column_name", "raw_value"]
 _BALLOT = ["column_name", "method", "context"]
 _TRACK_RECORD = ["column_name", "method", "undisputed"]
+# The confidence of a method that has no track record. It also counts as two trials in every record.
+_UNTRIED = 0.25
 
 
-def suggest_repairs(quarantined: DataFrame, fixes: DataFrame) -> DataFrame:
+def suggest_repairs(quarantined: DataFrame, fixes: DataFrame, min_confidence: float = 0.2) -> DataFrame:
     """The best proposal for each faulty cell that has no valid correction yet. Every proposal passes validation.
 
+    A cell gets none if even the best has a confidence below ``min_confidence``.
+
     Returns:
         The cell (``row_id``, ``column_name``, ``raw_value``), the ``suggested_value`` as text, its ``method``, the
         number of ``supporting_rows``, and ``confidence``: the estimated chance that staff would enter that value.
@@ -59,12 +63,14 @@ def suggest_repairs(quarantined: DataFrame, fixes: DataFrame) -> DataFrame:
     track_record = (
         proposals.where(F.isnotnull("known"))
         .groupBy(*_TRACK_RECORD)
-        .agg(F.expr("(count_if(proposal = known) + 0.5D) / (count(*) + 2) AS confidence"))
+        .agg(F.expr(f"(count_if(proposal = known) + 2 * {_UNTRIED}D) / (count(*) + 2) AS confidence"))
     )
     # The track record has at most two rows for each column and method.
     rated = proposals.where(F.isnull("known")).join(F.broadcast(track_record), _TRACK_RECORD, "left")
-    best = last_rows(rated.fillna({"confidence": 0.25}), _CELL, ["confidence", "votes", "method", "proposal"])
-    return best.selectExpr(*_CELL, "proposal AS suggested_value", "method", "votes AS supporting_rows", "confidence")
+    best = last_rows(rated.fillna({"confidence": _UNTRIED}), _CELL, ["confidence", "votes", "method", "proposal"])
+    return best.where(F.col("confidence") >= min_confidence).selectExpr(
+        *_CELL, "proposal AS suggested_value", "method", "votes AS supporting_rows", "confidence"
+    )
 
 
 def _acceptable(rows: DataFrame, prefix: str) -> dict[str, Column]:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.declarations import CART, ORDER_EXPORT
-from cartlake.operators.joins import estimated_bytes
+from cartlake.operators.sizing import spread_if_small
 from cartlake.operators.validation import valid_rows
 
 # Defaults that make the ready-made queries repeatable. The key is public and protects nothing: the jobs themselves
@@ -18,9 +18,6 @@ _CART_TEXT = ", ".join(f"{name} string" for name in CART.names)
 FEED_COLUMNS = f"event_id bigint, delivery_id bigint, arrived_at timestamp_ltz, {_CART_TEXT}"
 CHANGE_COLUMNS = f"change_id bigint, row_id bigint, change_type string, changed_at timestamp_ltz, {_CART_TEXT}"
 
-_MIN_BYTES_PER_TASK = 256 * 1024
-_SPLITTABLE_BYTES_PER_CORE = 2 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table as it is stored."""
@@ -38,13 +35,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, columns: str, **
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table, dealt over the cores if it is too small for Spark to split. A large table is not shuffled."""
+    """A raw table in enough partitions to keep every core busy reading its values."""
     table = read_table(spark, data_dir, name)
-    size, cores = estimated_bytes(table), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _SPLITTABLE_BYTES_PER_CORE:
-        return table
-    return table.repartition(tasks, table.columns[0])
+    return spread_if_small(table, by=table.columns[0])
 
 
 def valid_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cartlake.operators.joins import estimated_bytes
+from cartlake.operators.sizing import estimated_bytes
 from cartlake.storage import files
 
 log = logging.getLogger(__name__)

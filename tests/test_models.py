@@ -93,7 +93,7 @@ def test_the_forecast_follows_the_week_and_ignores_sales_and_the_future(spark):
     rows += [cart(1, order_date="2024-01-29", product_department="New"), cart(1, product_department=None)]
     found = sorted(rows_of(forecast_abandonment(valid_rows(frame(spark, rows), CART), first, last, 7)))
     ahead = [last + timedelta(n) for n in range(1, 8)]
-    assert found == [("TOYS", day, counts.get(day, 0), 100 / 28, 6 if day.weekday() == 5 else 2) for day in ahead]
+    assert found == [("TOYS", day, counts.get(day, 0), 100 / 28, 5.5 if day.weekday() == 5 else 1.5) for day in ahead]
 
 
 @pytest.mark.parametrize(("scale", "least_gain"), [("sf0.001", 0), ("sf0.1", 1.25)])

@@ -102,8 +102,9 @@ def test_a_salted_lookup_equals_the_plain_join(spark, no_broadcasts, how):
     assert "Broadcast" not in plan_of(joined)
 
 
-def test_a_salted_lookup_spreads_a_busy_key_over_tasks(spark, no_broadcasts):
-    rows = spark.range(400_000).selectExpr("if(id % 3 = 0, 0L, id) AS key", "sha2(string(id), 256) AS payload")
+def test_a_salted_lookup_spreads_copies_of_one_row_over_tasks(spark, no_broadcasts):
+    keys = spark.range(400_000).selectExpr("if(id % 3 = 0, 0L, id) AS key")
+    rows = keys.selectExpr("key", "sha2(string(key), 256) AS payload")
     joined = lookup(rows, spark.range(10).toDF("key"), ["key"], "left").withColumn("task", F.spark_partition_id())
     tasks = joined.groupBy("task").agg(F.count_if(F.col("key") == 0).alias("busy"), F.max("payload")).collect()
     assert sum(task.busy > 0 for task in tasks) > 1
