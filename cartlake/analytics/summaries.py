@@ -4,7 +4,6 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.declarations import ABANDONED, ACTION_KEY
 from cartlake.functions.numbers import finite
@@ -24,7 +23,7 @@ class SessionSketches:
 
     def __init__(self, spark: SparkSession, path: str):
         columns = "day date, product_department string, abandoned_count bigint, sketch binary"
-        self.dataset = Dataset(spark, path, StructType.fromDDL(columns))
+        self.dataset = Dataset(spark, path, columns)
 
     def write(self, events: DataFrame) -> None:
         self.dataset.replace(
@@ -56,7 +55,7 @@ class ActionFilter:
     """A stored Bloom filter of past actions: a few bytes each, and nothing in clear."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.dataset = Dataset(spark, path, StructType.fromDDL(FILTER_COLUMNS))
+        self.dataset = Dataset(spark, path, FILTER_COLUMNS)
 
     def write(self, history: DataFrame) -> None:
         with cached(with_fingerprint(history, ACTION_KEY).drop(*history.columns)) as fingerprints:

@@ -1,5 +1,6 @@
 """What a source table is expected to hold: its columns, their types and the rules on them."""
 
+import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ PLACEHOLDER_ORDER = 0
 # The columns that identify one action of one shopper. Rows that agree on them are retries of each other.
 ACTION_KEY = ("session_id", "order_status", "order_date")
 
+# A load adds these columns, and others that start with an underscore.
+_DERIVED_COLUMNS = ("batch_id", "failed_columns", "kept_row_id", "is_abandoned")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -43,8 +47,8 @@ class Field:
     time_format: str | None = None
 
     def __post_init__(self):
-        if not self.name or set(self.name) & set(".`"):
-            raise ValueError(f"A column name must be non-empty and free of dots and backticks: {self.name!r}")
+        if not re.fullmatch(r"[^_.`][^.`]*", self.name) or self.name in _DERIVED_COLUMNS:
+            raise ValueError(f"Rename column {self.name!r}: it has a dot or a backtick, or its name is reserved")
         if self.time_format and self.type != "timestamp":
             raise ValueError(f"Column {self.name} has a time format but is no timestamp")
         if (self.label or self.blank_is_null) and self.type != "string":

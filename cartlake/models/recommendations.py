@@ -10,7 +10,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.models.reports import report_quality
 from cartlake.operators.dedup import first_rows, last_rows, top_rows
@@ -43,7 +42,7 @@ class Recommender:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.lists = Dataset(spark, f"{root}/lists", StructType.fromDDL(_LIST_COLUMNS))
+        self.lists = Dataset(spark, f"{root}/lists", _LIST_COLUMNS)
 
     @scratch_scope()
     def train(self, items: DataFrame) -> None:

@@ -9,12 +9,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.declarations import ABANDONED, COMPLETED, PENDING
 from cartlake.functions.numbers import finite
 from cartlake.functions.times import utc_wall_clock
 from cartlake.models.reports import report_quality
+from cartlake.operators.sizing import rebalanced
 from cartlake.sources.inline import inline_table
 from cartlake.storage.dataset import Dataset
 
@@ -72,7 +72,7 @@ class RiskModel:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.weights = Dataset(spark, f"{root}/weights", StructType.fromDDL(_MODEL_COLUMNS))
+        self.weights = Dataset(spark, f"{root}/weights", _MODEL_COLUMNS)
 
     def train(self, orders: DataFrame) -> None:
         """Learn from the labelled orders, and store the model. Without both outcomes, it is just the base rate."""
@@ -80,7 +80,7 @@ class RiskModel:
         abandoned, paid = labelled.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
         base_rate = [(_INTERCEPT, None, math.log((abandoned + 1) / (paid + 1)))]
         weights = self._fit(labelled) if abandoned and paid else base_rate
-        self.weights.replace(inline_table(orders.sparkSession, weights, _MODEL_COLUMNS).hint("rebalance"))
+        self.weights.replace(inline_table(orders.sparkSession, weights, _MODEL_COLUMNS), rebalanced)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``risk``, the stored model's probability that the order is abandoned."""

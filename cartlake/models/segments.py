@@ -4,10 +4,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.declarations import ABANDONED, GUEST_SESSION
 from cartlake.functions.numbers import finite
+from cartlake.operators.sizing import rebalanced
 from cartlake.sources.inline import inline_table
 from cartlake.storage.dataset import Dataset
 from cartlake.storage.scratch import cached
@@ -40,7 +40,7 @@ class Segments:
     """K-means centres, stored with the means and scales that standardise a session for them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.centres = Dataset(spark, path, StructType.fromDDL(_MODEL_COLUMNS))
+        self.centres = Dataset(spark, path, _MODEL_COLUMNS)
 
     def train(self, sessions: DataFrame, count: int = 4, starts: int = 3) -> None:
         """Find and store the centres. K-means can settle in a poor optimum, so the best of several starts is kept."""
@@ -55,7 +55,7 @@ class Segments:
             best = min(fits, key=lambda fit: fit.summary.trainingCost)
             centres = sorted(centre.tolist() for centre in best.clusterCenters())
             model = [(segment, centre, means, scales) for segment, centre in enumerate(centres)]
-        self.centres.replace(inline_table(sessions.sparkSession, model, _MODEL_COLUMNS).hint("rebalance"))
+        self.centres.replace(inline_table(sessions.sparkSession, model, _MODEL_COLUMNS), rebalanced)
 
     def assign(self, sessions: DataFrame) -> DataFrame:
         """Add ``segment``, the nearest of the stored centres."""

@@ -27,7 +27,7 @@ def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
 
     The source must not change between the passes; land a live database table in files first.
     """
-    starts = _group_starts(rows.select(F.col(row_id).cast("bigint").alias("id")), batch_size)
+    starts = _group_starts(rows.select(F.col(row_id).cast("bigint").alias("id")).dropna(), batch_size)
     first_batches = literal_array([1, *(batch for _, batch in starts)], "bigint")
     place = F.row_number().over(Window.partitionBy(BATCH_GROUP).orderBy(row_id)) - 1
     return (

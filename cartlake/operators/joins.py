@@ -80,14 +80,21 @@ def near_ids(stored: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     gaps = [(low, high) for low, high in zip(blocks, blocks[1:]) if high - low > 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_ID_RANGES - 1])
     ranges = zip([blocks[0], *(high for _, high in widest)], [*(low for low, _ in widest), blocks[-1]])
-    tests = [F.col(id_column).between(low << _ID_BLOCK_BITS, (high + 1 << _ID_BLOCK_BITS) - 1) for low, high in ranges]
+    size = 1 << _ID_BLOCK_BITS
+    tests = [F.col(id_column).between(low * size, (high + 1) * size - 1) for low, high in ranges]
     return stored.where(reduce(or_, tests))
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key isn't in a far larger stored table.
 
-    An anti join would shuffle every stored key. Looking the few new keys up in it first leaves it where it is.
+    An anti join would shuffle every stored key. Here the new keys are looked up in the table instead, which leaves it
+    where it is if they can be broadcast. Text keys that are too many for that are first narrowed down to those whose
+    hash is stored, so that only eight bytes per stored row are shuffled.
     """
-    known = lookup(stored.select(*keys), rows.select(*keys).distinct(), keys, "left_semi").distinct()
-    return lookup(rows, known, keys, "left_anti")
+    stored = stored.select(*keys)
+    sought = rows.select(*(F.col(key).cast(kind) for key, kind in stored.dtypes)).distinct()
+    if "string" in dict(stored.dtypes).values() and not fits_broadcast(sought):
+        stored_hashes = stored.select(F.xxhash64(*keys).alias("_stored_hash")).distinct()
+        sought = sought.join(stored_hashes, F.xxhash64(*keys) == F.col("_stored_hash"), "left_semi")
+    return lookup(rows, lookup(stored, sought, keys, "left_semi").distinct(), keys, "left_anti")

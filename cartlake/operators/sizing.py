@@ -1,6 +1,7 @@
 """Decisions that depend on how large a DataFrame is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MIN_BYTES_PER_TASK = 256 * 1024
 _SPLITTABLE_BYTES_PER_CORE = 2 * 1024 * 1024
@@ -17,6 +18,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
+    """Rows in partitions of a good size for files, with equal values of ``by`` together unless there are too many.
+
+    That takes adaptive execution. Where it is off, as in stateful streams, the rows stay as they are.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *map(F.col, by)) if adaptive else rows
+
+
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Deal rows over the cores if their files are too small for Spark to split. A large table is not shuffled."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

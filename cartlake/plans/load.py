@@ -7,11 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.functions.masking import MaskingKey
 from cartlake.operators.batches import BatchStep
 from cartlake.operators.events import count_abandoned, to_events
+from cartlake.operators.sizing import rebalanced
 from cartlake.operators.validation import rejects, without_unneeded_text
 from cartlake.operators.verdicts import audit_batches, classify, kept_rows, row_counts
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
@@ -53,6 +53,10 @@ class RunSummary:
     quarantined: int
     duplicates: int
 
+    def __post_init__(self):
+        if self.total_in != self.total_out + self.quarantined + self.duplicates:
+            raise ValueError(f"Some rows are unaccounted for, as happens where a row id is null: {self}")
+
 
 @dataclass(frozen=True)
 class LoadRun:
@@ -137,10 +141,10 @@ def publish_metrics(events: DataFrame, lake: Lake) -> bool:
 
 def audit_log(spark: SparkSession, path: str) -> Dataset:
     """The log with one row for each batch of each run."""
-    return Dataset(spark, path, StructType.fromDDL(_AUDIT_COLUMNS))
+    return Dataset(spark, path, _AUDIT_COLUMNS)
 
 
 def log_batches(verdicts: DataFrame, settings: LoadSettings, path: str, run_time: datetime) -> None:
     """Add a run's batches to the audit log."""
     batches = audit_batches(verdicts, settings).withColumn("run_time", F.lit(utc_time(run_time).isoformat()))
-    audit_log(verdicts.sparkSession, path).append(batches.hint("rebalance"))
+    audit_log(verdicts.sparkSession, path).append(batches, rebalanced)

@@ -48,6 +48,8 @@ class LoadSettings:
             raise ValueError(f"dedup_scope must be 'batch' or 'global', not {self.dedup_scope!r}")
         if self.quarantine_format not in ("csv", "parquet"):
             raise ValueError(f"quarantine_format must be 'csv' or 'parquet', not {self.quarantine_format!r}")
+        if set(self.source_ids) & set(self.declaration.names):
+            raise ValueError(f"The id columns {self.source_ids} can't also be declared; copy one under another name")
         if not self.group_by or set(self.group_by) - set(self.declaration.names):
             raise ValueError(f"Can't group by {list(self.group_by)} with the columns {self.declaration.names}")
 

@@ -1,28 +1,27 @@
 """A folder of Parquet or CSV files with a fixed schema, optionally split into Hive-style folders."""
 
-import dataclasses
-import hashlib
-import json
 import logging
 import secrets
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cartlake.operators.sizing import estimated_bytes
-from cartlake.storage import files
+from cartlake.operators.sizing import estimated_bytes, rebalanced
+from cartlake.storage import files, folder_names
+from cartlake.storage.journal import Journal
 
 log = logging.getLogger(__name__)
 
 # Values of the partition column, as text. None in place of the list stands for the whole dataset.
 Folders = Sequence[str | None] | None
+# Divides rows over the tasks that write them.
 Layout = Callable[[DataFrame], DataFrame]
 
-# RFC 4180 files in which null is an empty field and empty text is "", with all white space kept.
+# RFC 4180 files in which null is an empty field and empty text is "", with every character kept.
 _CSV = {
     "header": True,
     "escape": '"',
@@ -34,69 +33,63 @@ _CSV = {
 # Spark reads any text equal to nullValue as null, quoted or not, so it gets a marker that no value equals.
 _CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
 
-# The folder, beside a dataset, that holds its state file and in which its rewrites are staged.
-_JOURNAL = "_journal"
-
-_STAND_IN_PREFIX = "~sha256~"
-_FOLDER_NAME_BYTES = 255
 _SMALL_WRITE_BYTES = 32 * 1024 * 1024
 
 
-def dataset_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the datasets that were created directly inside a folder."""
-    state_files = [name for name in files.child_names(spark, f"{folder}/{_JOURNAL}") if name.endswith(".json")]
-    return [name.removesuffix(".json") for name in state_files]
-
-
 def as_given(rows: DataFrame) -> DataFrame:
     """The layout for rows that are already divided as they should be written."""
     return rows
 
 
-@dataclasses.dataclass(frozen=True)
 class Dataset:
-    """Reads and writes one stored table.
-
-    Partition values come back exactly as written. Reading with the schema keeps ``007`` text. A value that can't
-    be a folder name, because it is too long, empty or reserved, is filed under its hash and kept inside the files.
+    """Reads and writes one stored table. Its values, those of partition columns included, come back as written.
 
     Only a folder that this class created is ever overwritten, so a mistaken path can't cost anyone their files. One
     job at a time may write to a dataset.
+
+    Args:
+        schema: The columns, as a ``StructType`` or in DDL. Rows are cast to them, and other columns are left out.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
-    format: str = "parquet"
-    compression: str = "snappy"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        file_format: Literal["parquet", "csv"] = "parquet",
+        compression: str = "snappy",
+    ):
+        self.spark, self.path = spark, path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by, self.file_format, self.compression = tuple(partition_by), file_format, compression
+        self._text_partitions = [name for name in partition_by if self.schema[name].dataType == StringType()]
+        self._journal = Journal(spark, path)
+
+    # Reading
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
     def empty(self) -> DataFrame:
         """No rows, with the dataset's columns."""
-        return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+        return self.spark.range(1).where("false").select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
 
     def read(self, folders: Folders = None) -> DataFrame:
-        """The stored rows, none if nothing was ever written. With ``folders``, no other folder's file is opened."""
-        if not self.exists():
-            return self.empty()
-        stored = self._scan()
+        """The stored rows, none if nothing was ever written. With ``folders``, no other folder is even listed."""
         if folders is None:
-            return stored.select(self._restored_columns())
-        (name,) = self.partition_by
-        stand_ins = [_stand_in(value) for value in folders if value is not None]
-        pruned = stored.where(_one_of(name, [*folders, *stand_ins]))
-        return pruned.select(self._restored_columns()).where(_one_of(name, folders))
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [f"{self.path}/{name}" for name in self._stored_folders(folders)]
+        return self._scan(paths).select(self._restored_columns()) if paths else self.empty()
 
     def data_files(self) -> DataFrame:
         """One row per file that holds rows: its partition values, ``file_path`` and ``file_size``."""
-        if not self.exists():
-            nothing = self.empty().withColumns({"file_path": F.lit(""), "file_size": F.lit(0).cast("bigint")})
-            return nothing.select(*self.partition_by, "file_path", "file_size")
-        stored = self._scan().select(*self._restored_columns(), "_metadata.file_path", "_metadata.file_size")
-        return stored.select(*self.partition_by, "file_path", "file_size").distinct()
+        if self.exists():
+            stored = self._scan([self.path]).select(*self._restored_columns(), "_metadata")
+        else:
+            stored = self.empty().selectExpr("*", "struct('' AS file_path, 0L AS file_size) AS _metadata")
+        return stored.select(*self.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
 
     def folders_of(self, rows: DataFrame) -> Folders:
         """The folders that the rows belong in, or None unless there is exactly one partition column.
@@ -107,24 +100,21 @@ class Dataset:
             return None
         return [value for (value,) in rows.select(F.col(*self.partition_by).cast("string")).distinct().collect()]
 
+    # Layouts
+
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """The default layout of a write: a small folder gets one file, and a large one is split over tasks."""
+        """The default layout: a small folder gets one file, and a large one is split over tasks."""
         if not self.partition_by:
             return rows
         if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
             return self.folder_by_folder(rows)
-        return rows.hint("rebalance", *map(F.col, self.partition_by))
+        return rebalanced(rows, *self.partition_by)
 
     def folder_by_folder(self, rows: DataFrame) -> DataFrame:
         """The layout for few rows, where the cost lies in creating files and rebalancing would use one task."""
         return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Make the dataset hold exactly these rows. They must not be read from it; for that, see ``rewrite``."""
-        self._require_own()
-        if self._pending() is not None:
-            self._close_journal()
-        self._overwrite(rows, layout, "static")
+    # Writing
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows in new files.
@@ -132,83 +122,60 @@ class Dataset:
         Each append stages under its own attempt number. With the default, Hadoop's committer would also publish
         whatever a killed earlier append left behind.
         """
-        self._claim_if_new()
+        self._journal.claim_if_new()
         self.recover()
         writer = self._writer(rows, layout).option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.mode("append").save(self.path)
 
+    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Make the dataset hold exactly these rows. They must not be read from it; for that, see ``rewrite``."""
+        self._journal.require_own()
+        if self._journal.pending():
+            self._end_rewrite()
+        self._overwrite(rows, layout, "static")
+
+    def replace_folders(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Replace the folders that these rows belong in, and leave all others."""
+        self._journal.require_own()
+        self._overwrite(rows, layout, "dynamic")
+
     def rewrite(self, rows: DataFrame, folders: Folders = None, layout: Layout | None = None) -> None:
         """Make the given folders hold exactly these rows, which may be computed from the dataset itself.
 
-        The rows first go to a journal beside the dataset. If the job stops before the journal is complete, the
-        dataset is unchanged; if it stops later, ``recover`` finishes the work. Call that before reading the rows.
+        The rows are first staged beside the dataset. If the job stops before that is complete, the dataset is
+        unchanged; if it stops later, ``recover`` finishes the work. Call that before reading the rows.
         """
-        if self._pending() is not None:
+        if self._journal.pending():
             raise RuntimeError(f"An earlier rewrite of {self.path} was interrupted; call recover() first")
         if folders is not None and not folders:
             return
-        self._require_own()
-        self._journal._overwrite(rows, None, "static")
-        intent = {"folders": folders, "schema": self.schema.jsonValue(), "format": self.format}
-        files.write_text(self.spark, self._state_file, json.dumps(intent))
-        self._apply_journal(folders, layout)
+        self._journal.require_own()
+        self._staging()._overwrite(rows, None, "static")
+        form = {"partition_by": self.partition_by, "file_format": self.file_format, "compression": self.compression}
+        self._journal.open({"folders": folders, "schema": self.schema.jsonValue(), "form": form})
+        self._move_in(folders, layout)
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted, if there is one, with the columns and the format that it had."""
-        intent = self._pending()
-        if intent is not None:
+        """Finish a rewrite that was interrupted, if there is one, with the columns and in the form that it had."""
+        if intent := self._journal.pending():
             log.warning("Finishing an interrupted rewrite of %s", self.path)
-            then = dataclasses.replace(self, schema=StructType.fromJson(intent["schema"]), format=intent["format"])
-            then._apply_journal(intent["folders"], None)
-
-    def replace_folders(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the folders that these rows belong in, and leave all others."""
-        self._require_own()
-        self._overwrite(rows, layout, "dynamic")
+            as_it_was = Dataset(self.spark, self.path, StructType.fromJson(intent["schema"]), **intent["form"])
+            as_it_was._move_in(intent["folders"], None)
 
-    @property
-    def _journal(self) -> "Dataset":
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return Dataset(self.spark, f"{parent}{slash}{_JOURNAL}/{name}", self.schema)
-
-    @property
-    def _state_file(self) -> str:
-        """A file that marks the dataset as created here, and holds the intent of a rewrite while one is under way."""
-        return f"{self._journal.path}.json"
-
-    def _claim_if_new(self) -> bool:
-        """Whether the dataset was created here, which it now is if its folder has nothing in it yet."""
-        if files.exists(self.spark, self._state_file):
-            return True
-        if files.has_content(self.spark, self.path):
-            return False
-        files.write_text(self.spark, self._state_file, "")
-        return True
-
-    def _require_own(self) -> None:
-        if not self._claim_if_new():
-            raise FileExistsError(f"{self.path} holds files that were not written by cartlake; choose another folder")
-
-    def _pending(self) -> dict | None:
-        """The intent of an unfinished rewrite. An empty or half-written file means that there is none."""
-        try:
-            return json.loads(files.read_text(self.spark, self._state_file))
-        except json.JSONDecodeError:
-            return None
+    def _staging(self) -> "Dataset":
+        return Dataset(self.spark, self._journal.staging_path, self.schema)
 
-    def _apply_journal(self, folders: Folders, layout: Layout | None) -> None:
-        rows = self._journal.read()
-        if folders is None:
-            self._overwrite(rows, layout, "static")
-        else:
-            self.replace_folders(rows, layout)
-            for emptied in set(folders) - set(self.folders_of(rows)):
+    def _move_in(self, folders: Folders, layout: Layout | None) -> None:
+        rows = self._staging().read()
+        self._overwrite(rows, layout, "static" if folders is None else "dynamic")
+        if folders is not None:
+            for emptied in self._stored_folders(set(folders) - set(self.folders_of(rows))).values():
                 self._overwrite_with_nothing(emptied)
-        self._close_journal()
+        self._end_rewrite()
 
-    def _close_journal(self) -> None:
-        files.write_text(self.spark, self._state_file, "")
-        self._journal._overwrite(self.empty(), None, "static")
+    def _end_rewrite(self) -> None:
+        self._journal.close()
+        self._staging()._overwrite(self.empty(), None, "static")
 
     def _overwrite(self, rows: DataFrame, layout: Layout | None, mode: Literal["static", "dynamic"]) -> None:
         self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
@@ -216,67 +183,34 @@ class Dataset:
     def _overwrite_with_nothing(self, folder: str | None) -> None:
         """Dynamic overwrite passes over a partition that gets no rows, so such a partition is named outright."""
         (name,) = self.partition_by
-        stored = self._scan()
-        if stored.isEmpty():
-            return
-        (filed_under,) = self.spark.range(1).select(_folder_value(name, F.lit(folder).cast("string"))).first()
         self.spark.sql(
             f"INSERT OVERWRITE {{stored}} PARTITION (`{name}` = :folder) SELECT * FROM {{nothing}}",
-            args={"folder": filed_under},
-            stored=stored,
+            args={"folder": folder},
+            stored=self._scan([self.path]),
             nothing=self._filed(self.empty()).drop(name),
         )
 
-    @property
-    def _text_partitions(self) -> list[str]:
-        return [name for name in self.partition_by if self.schema[name].dataType == StringType()]
-
-    def _scan(self) -> DataFrame:
-        in_full = [StructField(_full_value(name), StringType()) for name in self._text_partitions]
-        reader = self.spark.read.format(self.format).schema(StructType([*self.schema, *in_full]))
-        options = _CSV_READ if self.format == "csv" else {}
-        return reader.options(partitionOverwriteMode="static", **options).load(self.path)
-
-    def _restored_columns(self) -> list[Column | str]:
-        return [
-            F.coalesce(_full_value(name), name).alias(name) if name in self._text_partitions else name
-            for name in self.schema.names
-        ]
+    def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
+        casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
+        arranged = self._filed((layout or self.balanced)(rows.selectExpr(*casts)))
+        options = _CSV if self.file_format == "csv" else {"compression": self.compression}
+        return arranged.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         for name in self._text_partitions:
-            value = F.col(name)
-            folder = _folder_value(name, value)
-            rows = rows.withColumns({name: folder, _full_value(name): F.when(folder != value, value)})
+            rows = folder_names.with_stand_ins(rows, name)
         return rows
 
-    def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
-        rows = rows.selectExpr(
-            *[f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
-        )
-        rows = (layout or self.balanced)(rows)
-        options = _CSV if self.format == "csv" else {"compression": self.compression}
-        return self._filed(rows).write.format(self.format).options(**options).partitionBy(*self.partition_by)
-
-
-def _one_of(name: str, values: Sequence[str | None]) -> Column:
-    listed = F.col(name).cast("string").isin([value for value in values if value is not None])
-    return listed | F.isnull(name) if None in values else listed
-
-
-def _full_value(name: str) -> str:
-    return f"_{name}_in_full"
-
-
-def _stand_in(value: str) -> str:
-    return _STAND_IN_PREFIX + hashlib.sha256(value.encode()).hexdigest()
+    def _stored_folders(self, values: Collection[str | None]) -> dict[str, str | None]:
+        (name,) = self.partition_by
+        return folder_names.folders_holding(values, name, files.child_names(self.spark, self.path))
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """Giving the schema keeps Spark from guessing the types of partition values, and ``007`` from becoming 7."""
+        extra = [StructField(folder_names.full_value_column(name), StringType()) for name in self._text_partitions]
+        reader = self.spark.read.format(self.file_format).schema(StructType([*self.schema, *extra]))
+        options = _CSV_READ if self.file_format == "csv" else {}
+        return reader.options(basePath=self.path, partitionOverwriteMode="static", **options).load(paths)
 
-def _folder_value(name: str, value: Column) -> Column:
-    """The value itself where it makes a usable folder name. Escaping turns a special character into three bytes."""
-    room = _FOLDER_NAME_BYTES - len(f"{name}=".encode())
-    escaped = F.regexp_replace(value, r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", "%%%")
-    too_long = (F.octet_length(value) > room // 3) & (F.octet_length(escaped) > room)
-    reserved = value.isin("", "__HIVE_DEFAULT_PARTITION__") | value.startswith(_STAND_IN_PREFIX)
-    unusable = too_long | reserved | value.contains("\0") | value.endswith("._COPYING_")
-    return F.when(unusable, F.concat(F.lit(_STAND_IN_PREFIX), F.sha2(value, 256))).otherwise(value)
+    def _restored_columns(self) -> list[Column | str]:
+        return [folder_names.restored(name) if name in self._text_partitions else name for name in self.schema.names]

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cartlake.operators.events import ABANDONED_COUNT, IS_ABANDONED, count_abandoned
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
@@ -57,10 +56,10 @@ class Lake:
 
     def bookkeeping(self, name: str, columns: str) -> Dataset:
         """A table in which a job remembers what it has done to this lake."""
-        return Dataset(self.spark, f"{self.root}/bookkeeping/{name}", StructType.fromDDL(columns))
+        return Dataset(self.spark, f"{self.root}/bookkeeping/{name}", columns)
 
     def _dataset(self, name: str, types: dict[str, str]) -> Dataset:
-        schema = StructType.fromDDL(", ".join(f"`{column}` {kind}" for column, kind in types.items()))
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in types.items())
         partition_by = tuple(column for column in self.settings.partition_by if column in types)
         return Dataset(self.spark, f"{self.root}/{name}", schema, partition_by, compression=self.settings.compression)
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartlake.operators.joins import not_yet_stored
+from cartlake.operators.sizing import rebalanced
 from cartlake.operators.validation import REASON, STAGE
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
 from cartlake.storage import files
-from cartlake.storage.dataset import Dataset, dataset_names
+from cartlake.storage.dataset import Dataset
+from cartlake.storage.journal import dataset_names
 from cartlake.storage.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -94,7 +96,7 @@ class Quarantine:
             rejects = not_yet_stored(rejects, self.growing.read(), self.ids)
         with cached(rejects):
             if not rejects.isEmpty():
-                self.growing.append(stamp(rejects, run_time).hint("rebalance"))
+                self.growing.append(stamp(rejects, run_time), rebalanced)
 
     def _as_stored(self, name: str) -> Dataset | None:
         dataset = self._dataset(name)
@@ -108,7 +110,7 @@ class Quarantine:
         (stored_as,) = formats
         found = self.spark.read.format(stored_as).option("header", True).load(dataset.path).schema
         schema = StructType([self._schema[field.name] if field.name in self.ids else field for field in found])
-        return Dataset(self.spark, dataset.path, schema, format=stored_as)
+        return Dataset(self.spark, dataset.path, schema, file_format=stored_as)
 
     def _dataset(self, name: str) -> Dataset:
-        return Dataset(self.spark, f"{self.root}/{name}", self._schema, format=self.settings.quarantine_format)
+        return Dataset(self.spark, f"{self.root}/{name}", self._schema, file_format=self.settings.quarantine_format)

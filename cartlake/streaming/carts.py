@@ -98,7 +98,7 @@ class HeldStock(StreamJob):
         status = F.max("latest").over(Window.partitionBy("order_id"))["order_status"]
         now_open = contents.withColumn("is_open", status.isin(*OPEN_STATUSES)).where("is_open AND items > 0")
         still_open = self.open_carts.before(batch_id).join(news, "order_id", "left_anti")
-        held = self.open_carts.write(batch_id, still_open.union(now_open.select(*still_open.columns)).hint("rebalance"))
+        held = self.open_carts.write(batch_id, still_open.union(now_open.select(*still_open.columns)))
         self.view.replace(
             held.groupBy("product_department").agg(
                 F.count("*").alias("open_orders"),

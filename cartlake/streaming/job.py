@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from cartlake.declarations import CART
 from cartlake.operators.dedup import without_nearby_copies
@@ -69,7 +68,7 @@ class StreamJob(ABC):
         return self.result()
 
     def dataset(self, name: str, columns: str) -> Dataset:
-        return Dataset(self.spark, f"{self.root}/{name}", StructType.fromDDL(columns))
+        return Dataset(self.spark, f"{self.root}/{name}", columns)
 
     @property
     def quarantine(self) -> Quarantine:

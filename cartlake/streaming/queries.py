@@ -1,4 +1,7 @@
-"""Ready-made streaming jobs. Each reads a shop table as a stream of files until it has drained, in a scratch folder."""
+"""Ready-made streaming jobs. Each reads a shop table as a stream of files until it has drained.
+
+A job starts afresh in a scratch folder. Given a ``root``, it keeps its state there, and the next call resumes from it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,56 +23,63 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "cart_feed", FEED_COLUMNS, maxBytesPerTrigger=_MICROBATCH_BYTES)
 
 
-def microbatch_ingest(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
+def microbatch_ingest(
+    spark: SparkSession, data_dir: str, root: str | None = None, secret: str = SAMPLE_KEY
+) -> DataFrame:
     """The events that the continuous load stores, with deliveries that hold over-long values quarantined whole.
 
     A table's files may divide a delivery, so all files that are there are read together.
     """
-    job = DeliveryIngest(spark, new_folder(spark), MaskingKey(secret), steps=[limit_length(1000)])
+    job = DeliveryIngest(spark, root or new_folder(spark), MaskingKey(secret), steps=[limit_length(1000)])
     return job.drain(stream_table(spark, data_dir, "cart_feed", FEED_COLUMNS))
 
 
-def stream_dedup_actions(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
+def stream_dedup_actions(
+    spark: SparkSession, data_dir: str, root: str | None = None, secret: str = SAMPLE_KEY
+) -> DataFrame:
     """The feed's distinct actions."""
-    return DistinctActions(spark, new_folder(spark), MaskingKey(secret)).drain(_feed(spark, data_dir))
+    return DistinctActions(spark, root or new_folder(spark), MaskingKey(secret)).drain(_feed(spark, data_dir))
 
 
-def stream_abandoned_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_abandoned_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The feed's abandoned items and their value per department."""
-    return AbandonedValue(spark, new_folder(spark)).drain(_feed(spark, data_dir))
+    return AbandonedValue(spark, root or new_folder(spark)).drain(_feed(spark, data_dir))
 
 
-def stream_hourly_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_abandonment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The feed's on-time events per hour and department."""
-    return HourlyAbandonment(spark, new_folder(spark)).drain(_feed(spark, data_dir))
+    return HourlyAbandonment(spark, root or new_folder(spark)).drain(_feed(spark, data_dir))
 
 
-def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The feed's reject rate in sliding hours."""
-    return QualityAlerts(spark, new_folder(spark)).drain(_feed(spark, data_dir))
+    return QualityAlerts(spark, root or new_folder(spark)).drain(_feed(spark, data_dir))
 
 
-def stream_order_state(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
+def stream_order_state(
+    spark: SparkSession, data_dir: str, root: str | None = None, secret: str = SAMPLE_KEY
+) -> DataFrame:
     """The present state of each order in the feed."""
-    return OrderState(spark, new_folder(spark), MaskingKey(secret)).drain(_feed(spark, data_dir))
+    return OrderState(spark, root or new_folder(spark), MaskingKey(secret)).drain(_feed(spark, data_dir))
 
 
-def stream_held_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_held_stock(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stock that the feed's open carts hold per department."""
-    return HeldStock(spark, new_folder(spark)).drain(_feed(spark, data_dir))
+    return HeldStock(spark, root or new_folder(spark)).drain(_feed(spark, data_dir))
 
 
-def stream_idle_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_idle_carts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The standing alerts for open carts that fell silent for 30 minutes."""
-    return IdleCarts(spark, new_folder(spark)).drain(_feed(spark, data_dir))
+    return IdleCarts(spark, root or new_folder(spark)).drain(_feed(spark, data_dir))
 
 
-def stream_recovered_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recovered_carts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The feed's payments that recover a cart left in the week before, in the feed or in the history."""
-    return RecoveredCarts(spark, new_folder(spark), valid_cart_events(spark, data_dir)).drain(_feed(spark, data_dir))
+    job = RecoveredCarts(spark, root or new_folder(spark), valid_cart_events(spark, data_dir))
+    return job.drain(_feed(spark, data_dir))
 
 
-def stream_metrics_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metrics_from_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The abandoned items per department before and after the change log."""
     changes = stream_table(spark, data_dir, "cart_changes", CHANGE_COLUMNS, maxBytesPerTrigger=_MICROBATCH_BYTES)
-    return ChangeMetrics(spark, new_folder(spark), valid_cart_events(spark, data_dir)).drain(changes)
+    return ChangeMetrics(spark, root or new_folder(spark), valid_cart_events(spark, data_dir)).drain(changes)

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cartlake.operators.dedup import last_rows
 from cartlake.operators.joins import lookup, near_ids, not_yet_stored
+from cartlake.operators.sizing import rebalanced
 from cartlake.storage import files
 from cartlake.storage.dataset import Dataset
 
@@ -33,7 +34,7 @@ class AppendOnce:
             self.dataset.recover()
             if self.dataset.exists():
                 rows = not_yet_stored(rows, near_ids(self.dataset.read(), rows, self.id_column), [self.id_column])
-        self.dataset.append(rows if self.dataset.partition_by else rows.hint("rebalance"))
+        self.dataset.append(rows, None if self.dataset.partition_by else rebalanced)
         self.may_repeat = False
 
 
@@ -49,7 +50,7 @@ class BatchLog:
         self._stored = Dataset(spark, path, stored_schema, (_MICROBATCH,))
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        self._store(batch_id, rows.select(*self.schema.names).hint("rebalance"))
+        self._store(batch_id, rebalanced(rows.select(*self.schema.names)))
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table has before the first micro-batch, unless an earlier start has done so."""
@@ -102,12 +103,12 @@ class Alternating:
     """A table that each micro-batch derives anew from the one before. Two copies take turns, so the input stays."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
-        self.copies = [Dataset(spark, f"{path}/{name}", StructType.fromDDL(columns)) for name in ("even", "odd")]
+        self.copies = [Dataset(spark, f"{path}/{name}", columns) for name in ("even", "odd")]
 
     def before(self, batch_id: int) -> DataFrame:
         return self.copies[(batch_id - 1) % 2].read()
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the table as of this micro-batch, and read it back."""
-        self.copies[batch_id % 2].replace(rows)
+        self.copies[batch_id % 2].replace(rows, rebalanced)
         return self.before(batch_id + 1)

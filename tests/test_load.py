@@ -183,8 +183,21 @@ def test_text_that_is_not_utf8_cannot_be_masked(spark, paths, key):
     assert rows_of(unmaskable, "row_id", REASON, STAGE) == expected
 
 
+def test_a_null_row_id_fails_the_run_before_anything_is_written(spark, paths, key, tmp_path):
+    with pytest.raises(ValueError, match="row id is null"):
+        load(frame(spark, [cart(1), cart(2, row_id=None)]), paths, key)
+    assert not stored_files(tmp_path)
+
+
+@pytest.mark.parametrize("name", ["", "a.b", "_raw", "batch_id"])
+def test_unusable_column_names_are_refused(name):
+    with pytest.raises(ValueError, match="Rename"):
+        Field(name)
+
+
 @pytest.mark.parametrize(
-    "wrong", [{"batch_size": 0}, {"dedup_scope": "day"}, {"quarantine_format": "xml"}, {"group_by": ()}]
+    "wrong",
+    [{"batch_size": 0}, {"dedup_scope": "day"}, {"quarantine_format": "xml"}, {"group_by": ()}, {"row_id": "order_id"}],
 )
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError):

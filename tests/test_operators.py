@@ -125,9 +125,12 @@ def test_nearby_copies_are_thinned_out_without_losing_a_key(spark):
     assert max(map(len, by_key(thinned).values())) == 2
 
 
-def test_not_yet_stored_matches_null_keys(spark):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_not_yet_stored_matches_null_keys(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
     rows = inline_table(spark, [(1, None), (1, "a"), (2, None), (2, None)], "id int, part string")
-    stored = inline_table(spark, [(1, None), (1, None), (3, "a")], "id int, part string")
+    stored = inline_table(spark, [(1, None), (1, None), (3, "a")], "id bigint, part string")
     assert rows_of(not_yet_stored(rows, stored, ["id", "part"])) == [(1, "a"), (2, None), (2, None)]
 
 

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake import CART, LoadSettings, Quarantine
 from cartlake.operators.validation import REASON, STAGE
@@ -24,7 +23,7 @@ RUN = datetime(2024, 2, 1)
 
 @pytest.fixture
 def dataset(spark, tmp_path) -> Dataset:
-    stored = Dataset(spark, f"{tmp_path}/table", StructType.fromDDL(COLUMNS), ("department",))
+    stored = Dataset(spark, f"{tmp_path}/table", COLUMNS, ("department",))
     stored.replace(inline_table(spark, [(1, "A"), (2, "A"), (3, "it's/B"), (4, None), (5, "C")], COLUMNS))
     return stored
 
@@ -48,10 +47,11 @@ def test_reading_some_folders_opens_no_other_file(dataset):
     for other in Path(dataset.path, "department=C").glob("part-*"):
         other.write_text("corrupted on purpose, so that reading it would fail")
     assert rows_of(dataset.read(["it's/B", None])) == [(3, "it's/B"), (4, None)]
+    assert len(dataset.read(["A", "absent"]).inputFiles()) == 1
 
 
 def test_a_dataset_that_was_never_written_is_empty(spark, tmp_path):
-    unwritten = Dataset(spark, f"{tmp_path}/none", StructType.fromDDL(COLUMNS), ("department",))
+    unwritten = Dataset(spark, f"{tmp_path}/none", COLUMNS, ("department",))
     assert unwritten.read().dtypes == [("id", "bigint"), ("department", "string")]
     assert unwritten.read().isEmpty() and unwritten.data_files().isEmpty()
 
@@ -84,7 +84,7 @@ def test_a_rewrite_that_fails_while_computing_changes_nothing(dataset):
     assert stored_files(dataset.path) == before
 
 
-@pytest.mark.parametrize("step", ["replace_folders", "_overwrite_with_nothing", "_close_journal"])
+@pytest.mark.parametrize("step", ["_move_in", "_overwrite_with_nothing", "_end_rewrite"])
 def test_a_rewrite_that_is_stopped_later_is_finished_by_recovery(dataset, monkeypatch, step):
     def stop(*_):
         raise InterruptedError
