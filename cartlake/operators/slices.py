@@ -51,11 +51,13 @@ def literal_array(values: Iterable, element_type: str) -> Column:
 def with_slice_number(rows: DataFrame, position: str, cuts: Sequence, name: str) -> DataFrame:
     """Add how many of the ascending ``cuts`` are at or below the value of the column ``position``.
 
-    The binary search is unrolled into one projection per step, which keeps it in generated code. The result passes
-    through a one-row generator, or Catalyst would inline the steps into any filter on it, doubling it at each step.
+    The binary search is unrolled into one projection per level of its tree, which keeps it in generated code; the
+    turns taken are the bits of the result. That passes through a one-row generator, or Catalyst would inline the
+    levels into any filter on it, doubling the filter's size with each.
     """
-    searching = rows.withColumns({"_cuts": literal_array(cuts, dict(rows.dtypes)[position]), "_passed": F.lit(0)})
+    kind, value, left_child = dict(rows.dtypes)[position], F.col(position), F.expr("2 * _node")
+    searching = rows.withColumn("_node", F.lit(0))
     for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        advance = f"if(get(_cuts, _passed + {stride - 1}) <= `{position}`, {stride}, 0)"
-        searching = searching.withColumn("_passed", F.expr(f"_passed + {advance}"))
-    return searching.selectExpr("* EXCEPT (_cuts, _passed)", f"explode(array(_passed)) AS `{name}`")
+        level = literal_array(cuts[stride - 1 :: 2 * stride], kind)
+        searching = searching.withColumn("_node", left_child + F.when(F.get(level, "_node") <= value, 1).otherwise(0))
+    return searching.selectExpr("* EXCEPT (_node)", f"explode(array(_node)) AS `{name}`")

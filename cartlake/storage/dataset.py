@@ -91,6 +91,11 @@ class Dataset:
             stored = self.empty().selectExpr("*", "struct('' AS file_path, 0L AS file_size) AS _metadata")
         return stored.select(*self.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
 
+    def leftovers(self) -> list[str]:
+        """The work folders of killed writes. Readers ignore them, but they may hold copies of rows."""
+        names = files.child_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith(("_temporary", ".spark-staging"))]
+
     def folders_of(self, rows: DataFrame) -> Folders:
         """The folders that the rows belong in, or None unless there is exactly one partition column.
 
@@ -169,7 +174,7 @@ class Dataset:
         rows = self._staging().read()
         self._overwrite(rows, layout, "static" if folders is None else "dynamic")
         if folders is not None:
-            for emptied in self._stored_folders(set(folders) - set(self.folders_of(rows))).values():
+            for emptied in set(self._stored_folders(folders).values()) - set(self.folders_of(self._filed(rows))):
                 self._overwrite_with_nothing(emptied)
         self._end_rewrite()
 
@@ -198,7 +203,7 @@ class Dataset:
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         for name in self._text_partitions:
-            rows = folder_names.with_stand_ins(rows, name)
+            rows = folder_names.with_stand_ins(rows, name, files.names_must_be_ascii(self.spark, self.path))
         return rows
 
     def _stored_folders(self, values: Collection[str | None]) -> dict[str, str | None]:

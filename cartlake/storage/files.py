@@ -20,6 +20,13 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and len(file_system.listStatus(location)) > 0
 
 
+def names_must_be_ascii(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a local disk and the JVM was started without a UTF-8 locale, as in many containers."""
+    file_system, _ = resolve(spark, path)
+    encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding", "UTF-8")
+    return encoding != "UTF-8" and file_system.getUri().getScheme() == "file"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if there is no such folder."""
     file_system, location = resolve(spark, path)

@@ -1,8 +1,8 @@
 """Hive-style folder names for any text.
 
-Some values can't be a folder name: they are too long, or Spark would read them back as null or not at all. One such
-department would fail a load or change in it. Its rows are filed under a stand-in made from its hash, and the value
-itself is kept in an extra column of the files, which is null everywhere else.
+Some values can't be a folder name: the file system refuses them, or Spark would read them back as null or not at all.
+One such department would fail a load or change in it. Its rows are filed under a stand-in made from its hash, and the
+value itself is kept in an extra column of the files, which is null everywhere else.
 """
 
 import hashlib
@@ -23,12 +23,13 @@ def full_value_column(name: str) -> str:
     return f"_{name}_in_full"
 
 
-def with_stand_ins(rows: DataFrame, name: str) -> DataFrame:
+def with_stand_ins(rows: DataFrame, name: str, ascii_only: bool) -> DataFrame:
     """Rows ready to be partitioned by a text column."""
     value, size, room = F.col(name), F.octet_length(name), _MAX_NAME_BYTES - len(f"{name}=".encode())
     too_long = (size > room // 3) & (F.octet_length(F.regexp_replace(value, _ESCAPED, "%%%")) > room)
     reserved = value.isin("", _NULL_NAME) | value.startswith(_STAND_IN_PREFIX) | value.endswith("._COPYING_")
-    full_value = F.when(too_long | reserved | value.contains("\0"), value)
+    unwritable = value.rlike(r"[^\x01-\x7f]") if ascii_only else value.contains("\0")
+    full_value = F.when(too_long | reserved | unwritable, value)
     stand_in = F.concat(F.lit(_STAND_IN_PREFIX), F.sha2(full_value, 256))
     return rows.withColumns({name: F.coalesce(stand_in, value), full_value_column(name): full_value})
 

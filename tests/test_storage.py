@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlake import CART, LoadSettings, Quarantine
 from cartlake.operators.validation import REASON, STAGE
 from cartlake.sources.inline import inline_table
+from cartlake.storage import files
 from cartlake.storage.dataset import Dataset
 from cartlake.storage.quarantine import RUN_TIME
 from cartlake.storage.scratch import materialize, new_folder, scratch_scope, shared_root
@@ -43,6 +44,15 @@ def test_any_partition_value_comes_back_as_written(spark, dataset):
     assert folders(dataset.path) == {"007"}
 
 
+def test_a_disk_that_takes_only_ascii_names_still_holds_any_department(spark, dataset, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "names_must_be_ascii", lambda *_: True)
+        dataset.append(inline_table(spark, [(6, "CAFÉ")], COLUMNS))
+    assert all(name.isascii() for name in folders(dataset.path))
+    dataset.rewrite(dataset.read(["CAFÉ"]), ["CAFÉ"])
+    assert rows_of(dataset.read().where("id = 6")) == [(6, "CAFÉ")]
+
+
 def test_reading_some_folders_opens_no_other_file(dataset):
     for other in Path(dataset.path, "department=C").glob("part-*"):
         other.write_text("corrupted on purpose, so that reading it would fail")
