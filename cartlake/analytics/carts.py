@@ -91,7 +91,7 @@ def open_peaks(events: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"))
         .withColumn("day", utc_day("at"))
     )
-    levels = running_sum(changes, ["day"], ["at"], "step", "open").where("open > 0")
+    levels = running_sum(changes, ["day"], ["at"], open="step").where("open > 0")
     return levels.groupBy("day").agg(
         F.max("open").alias("peak_open_carts"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at")
     )

@@ -8,7 +8,7 @@ For all functions: null keys match each other; the ``order`` columns are timesta
 and unique within a key; and the rows are read several times, so they should be stored or cached.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +19,14 @@ from cartlake.operators.slices import busy_key_cuts, with_slice_number
 _PIECE = ["_key", "_busy", "_slice"]
 
 
-def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of ``value``, which is never null, over the key's rows up to and including this one."""
-    return _running(rows, keys, order, value, name, F.sum, lambda inner, carried: inner + F.zeroifnull(carried))
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
+    """For each ``name=column``, add the sum of the column, which is never null, over the key's rows so far."""
+    return _running(rows, keys, order, totals, F.sum, lambda inner, carried: inner + F.zeroifnull(carried))
 
 
-def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the largest non-null ``value`` among the key's rows up to and including this one."""
-    return _running(rows, keys, order, value, name, F.max, F.greatest)
+def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **maxima: str) -> DataFrame:
+    """For each ``name=column``, add the column's largest non-null value among the key's rows so far."""
+    return _running(rows, keys, order, maxima, F.max, F.greatest)
 
 
 def number_runs(
@@ -69,7 +69,7 @@ def number_runs(
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
     """Per key, the exact value at place ceil(n/2), given each distinct value once with its number of occurrences."""
-    reached = running_sum(rows, keys, [value], weight, "_reached")
+    reached = running_sum(rows, keys, [value], _reached=weight)
     sizes = rows.groupBy(*keys).agg(F.sum(weight).alias("_size"))
     upper_half = lookup(reached, sizes, keys, like=rows).where("2 * _reached >= _size")
     return upper_half.groupBy(*keys).agg(F.min(value).alias(name))
@@ -93,22 +93,22 @@ def _running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str,
-    name: str,
+    sources: Mapping[str, str],
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     sliced = _sliced(rows, keys, order)
     so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier_slices = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    inner = sliced.withColumns({name: aggregate(source).over(so_far) for name, source in sources.items()})
     carried = (
         sliced.where("_busy")
         .groupBy(*_PIECE)
-        .agg(aggregate(value).alias("_whole"))
-        .select(*_PIECE, aggregate("_whole").over(earlier_slices).alias("_carried"))
+        .agg(*(aggregate(source).alias(name) for name, source in sources.items()))
+        .select(*_PIECE, *(aggregate(name).over(earlier_slices).alias(f"_carried_{name}") for name in sources))
     )
-    joined = sliced.withColumn("_inner", aggregate(value).over(so_far)).join(carried, _PIECE, "left")
-    return joined.select(*rows.columns, combine(F.col("_inner"), F.col("_carried")).alias(name))
+    results = [combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name in sources]
+    return inner.join(carried, _PIECE, "left").select(*rows.columns, *results)
 
 
 def _runs_across_cuts(scanned: DataFrame, breaks: Callable[[Column, Column], Column]) -> DataFrame:

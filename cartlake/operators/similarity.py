@@ -1,6 +1,8 @@
 """Find names within a small edit distance of each other by equi-join, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_DISTANCE = 2
@@ -9,31 +11,46 @@ MAX_DISTANCE = 2
 _SHORT = 32
 
 
-def _deletion_keys(name: str) -> str:
-    """Two names within two edits become equal once each has lost at most two characters."""
-    without_one = "transform(sequence(0, length({0})), {1} -> concat(left({0}, {1}), substr({0}, {1} + 2)))"
-    return f"flatten(transform({without_one.format(name, 'i')}, once -> {without_one.format('once', 'j')}))"
+def close_names(names: DataFrame, name: str, targets: DataFrame, target: str) -> DataFrame:
+    """Every pair of a name and a target within ``MAX_DISTANCE`` edits of single code points, with its ``distance``."""
+    candidates = _keyed(names, name, slack=MAX_DISTANCE).join(_keyed(targets, target, slack=0), "_key").drop("_key")
+    distance = F.levenshtein(name, target, MAX_DISTANCE)
+    return candidates.withColumn("distance", distance).where("distance >= 0").distinct()
 
 
-def _segment_keys(name: str, slack: int) -> str:
-    """Two edits leave one third of a target untouched, and shift it by two places at most.
+def _keyed(rows: DataFrame, name: str, slack: int) -> DataFrame:
+    """One row per join key. With no slack they are a target's own keys; with slack, those a close target could have."""
+    text, nothing = F.col(name), F.array().cast("array<string>")
+    short = F.when(F.length(text) <= _SHORT + slack, _deletion_variants(text, MAX_DISTANCE)).otherwise(nothing)
+    long = F.when(F.length(text) > _SHORT - slack, _segments(text, slack)).otherwise(nothing)
+    return rows.withColumn("_key", F.explode(F.array_union(short, long)))
 
-    With no slack these are a target's own thirds; with slack, every piece of a name that could be one.
-    """
-    piece = f"substr({name}, part * size div 3 + shift + 1, (part + 1) * size div 3 - part * size div 3)"
-    shifts = f"transform(sequence({-slack}, {slack}), shift -> concat_ws(':', string(size), string(part), {piece}))"
-    parts = f"flatten(transform(sequence(0, 2), part -> {shifts}))"
-    return f"flatten(transform(sequence(length({name}) - {slack}, length({name}) + {slack}), size -> {parts}))"
 
+def _for_each(first: Column | int, last: Column | int, keys_of: Callable[[Column], Column]) -> Column:
+    """The arrays that a function gives for each number from ``first`` to ``last``, joined together."""
+    return F.flatten(F.transform(F.sequence(F.lit(first), F.lit(last)), keys_of))
 
-def _keyed(rows: DataFrame, name: str, slack: int) -> DataFrame:
-    short = f"if(length({name}) <= {_SHORT + slack}, {_deletion_keys(name)}, array())"
-    long = f"if(length({name}) > {_SHORT - slack}, {_segment_keys(name, slack)}, array())"
-    return rows.withColumn("_key", F.expr(f"explode(array_distinct(concat({short}, {long})))"))
 
+def _deletion_variants(text: Column, deletions: int) -> Column:
+    """The text with up to so many characters deleted. Names within that many edits have a variant in common."""
+    if not deletions:
+        return F.array(text)
 
-def close_names(names: DataFrame, name: str, targets: DataFrame, target: str) -> DataFrame:
-    """Every pair of a name and a target within ``MAX_DISTANCE`` edits of single code points, with its ``distance``."""
-    candidates = _keyed(names, name, MAX_DISTANCE).join(_keyed(targets, target, 0), "_key").drop("_key")
-    distance = F.levenshtein(name, target, MAX_DISTANCE)
-    return candidates.withColumn("distance", distance).where("distance >= 0").distinct()
+    def deleting(index: Column) -> Column:
+        return _deletion_variants(F.concat(F.left(text, index), F.substr(text, index + 2)), deletions - 1)
+
+    return _for_each(0, F.length(text), deleting)
+
+
+def _segments(text: Column, slack: int) -> Column:
+    """The thirds of a target, tagged with its length. Two edits leave one untouched, and move it by two at most."""
+    parts = MAX_DISTANCE + 1
+
+    def segment(size: Column, part: int, shift: Column) -> Column:
+        start, end = F.floor(size * part / parts), F.floor(size * (part + 1) / parts)
+        return F.format_string(f"%d:{part}:%s", size, F.substr(text, start + shift + 1, end - start))
+
+    def of_length(size: Column) -> Column:
+        return _for_each(-slack, slack, lambda shift: F.array(*(segment(size, part, shift) for part in range(parts))))
+
+    return _for_each(F.length(text) - slack, F.length(text) + slack, of_length)

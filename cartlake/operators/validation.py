@@ -34,7 +34,7 @@ class Check:
     stage: str
 
 
-# In the order in which they are applied.
+# The checks in the order in which they are applied, with the reasons and stages that readers of a quarantine rely on.
 UNREADABLE = Check("unreadable", "schema_dtype_mismatch", "validate_schema")
 MISSING = Check("missing", "missing_required_identifier", "check_missing_identifiers")
 NEGATIVE = Check("negative", "negative_numeric_value", "check_negative_values")

@@ -10,34 +10,42 @@ Cells that staff have corrected are treated the same way, with their own correct
 right on those is its confidence on the others.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.declarations import CART, GUEST_SESSION, PLACEHOLDER_ORDER
-from cartlake.functions.times import utc_day
 from cartlake.operators.dedup import last_rows, top_rows
 from cartlake.operators.events import canonical_text
 from cartlake.operators.joins import lookup
-from cartlake.operators.validation import raw, read_values, rules
+from cartlake.operators.validation import read_values, rules
 from cartlake.plans.replay import apply_fixes
 from cartlake.storage.scratch import materialize
 
-# For each column, the contexts in which other rows tend to have the same value.
+# For each column that can be faulty, the contexts in which other rows tend to have the same value.
 _CONTEXTS = {
-    "order_id": {"same_session_and_time": ("session", "order_date"), "same_session_and_day": ("session", "day")},
+    "order_id": {"same_session_and_time": ("session", "time"), "same_session_and_day": ("session", "day")},
     "session_id": {"same_cart": ("cart",)},
-    "item_price": {
-        "same_cart_and_department": ("cart", "product_department"),
-        "same_department": ("product_department",),
-    },
+    "item_price": {"same_cart_and_department": ("cart", "department"), "same_department": ("department",)},
     "cart_action_count": {
-        "same_cart_and_price": ("cart", "item_price"),
-        "same_cart_and_department": ("cart", "product_department"),
-        "same_department": ("product_department",),
+        "same_cart_and_price": ("cart", "price"),
+        "same_cart_and_department": ("cart", "department"),
+        "same_department": ("department",),
     },
-    "order_date": {"same_cart_and_status": ("cart", "order_status"), "same_cart": ("cart",)},
+    "order_date": {"same_cart_and_status": ("cart", "status"), "same_cart": ("cart",)},
 }
-_NUMERIC = ("order_id", "item_price", "cart_action_count")
+# The parts of a context, as SQL over a row's known values. The ids that many carts share say nothing.
+_CONTEXT_PARTS = {
+    "cart": f"nullif(known.order_id, '{PLACEHOLDER_ORDER}')",
+    "session": f"nullif(known.session_id, '{GUEST_SESSION}')",
+    "department": "known.product_department",
+    "price": "known.item_price",
+    "status": "known.order_status",
+    "time": "known.order_date",
+    "day": "split_part(known.order_date, ' ', 1)",
+}
+
 _CELL = ["row_id", "column_name", "raw_value"]
 _BALLOT = ["column_name", "method", "context"]
 _TRACK_RECORD = ["column_name", "method", "undisputed"]
@@ -55,16 +63,12 @@ def suggest_repairs(quarantined: DataFrame, fixes: DataFrame, min_confidence: fl
         number of ``supporting_rows``, and ``confidence``: the estimated chance that staff would enter that value.
     """
     cells = materialize(_cells(quarantined, fixes))
-    faulty = cells.where("faulty")
-    tidied = faulty.where(F.isnotnull("tidied")).selectExpr(
+    tidied = cells.where("faulty AND tidied IS NOT NULL").selectExpr(
         *_CELL, "known", "'tidied_text' AS method", "tidied AS proposal", "1L AS votes", "true AS undisputed"
     )
     proposals = materialize(_voted(cells).unionByName(tidied))
-    track_record = (
-        proposals.where(F.isnotnull("known"))
-        .groupBy(*_TRACK_RECORD)
-        .agg(F.expr(f"(count_if(proposal = known) + 2 * {_UNTRIED}D) / (count(*) + 2) AS confidence"))
-    )
+    confidence = (F.count_if(F.col("proposal") == F.col("known")) + 2 * _UNTRIED) / (F.count("*") + 2)
+    track_record = proposals.where(F.isnotnull("known")).groupBy(*_TRACK_RECORD).agg(confidence.alias("confidence"))
     # The track record has at most two rows for each column and method.
     rated = proposals.where(F.isnull("known")).join(F.broadcast(track_record), _TRACK_RECORD, "left")
     best = last_rows(rated.fillna({"confidence": _UNTRIED}), _CELL, ["confidence", "votes", "method", "proposal"])
@@ -73,57 +77,48 @@ def suggest_repairs(quarantined: DataFrame, fixes: DataFrame, min_confidence: fl
     )
 
 
-def _acceptable(rows: DataFrame, prefix: str) -> dict[str, Column]:
-    """Over the output of ``read_values``: each value as canonical text, or null if it breaks a rule."""
-    values = {name: canonical_text(CART[name]) for name in _CONTEXTS}
-    for rule in rules(rows, CART):
-        values[rule.column] = F.when(~rule.broken, values[rule.column])
-    return {f"{prefix}_{name}": value for name, value in values.items()}
+def _cells(quarantined: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Every cell, read three ways: corrected by staff (``known``), as it came, and ``tidied``."""
+    rows = quarantined.select("row_id", *CART.names).distinct().withColumn("text", F.struct(*CART.names))
+    rows = _with_reading(apply_fixes(rows, fixes, CART), "known", F.col)
+    rows = _with_reading(rows, "original", lambda name: F.col("text")[name])
+    rows = _with_reading(rows, "tidied", _tidied_text)
+    return rows.select("row_id", F.inline(F.array(*map(_cell, _CONTEXTS))))
 
 
-def _cells(quarantined: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Every cell, with its contexts and its ``known`` value: the original if that is sound, else a valid correction."""
-    rows = quarantined.select("row_id", *CART.names).distinct()
-    originals = {name: F.col(raw(name)) for name in CART.names}
-    faults = dict.fromkeys(_CONTEXTS, F.lit(False))
+def _with_reading(rows: DataFrame, reading: str, text_of: Callable[[str], Column]) -> DataFrame:
+    """Read a text for each cart column. Add a struct of the sound values in canonical form, and one of the faults."""
+    faults = dict.fromkeys(CART.names, F.lit(False))
     for rule in rules(rows, CART):
         faults[rule.column] |= rule.broken
-    noted = read_values(rows, CART).withColumns(
-        {f"faulty_{name}": broken for name, broken in faults.items()}
-        | {f"text_{name}": text for name, text in originals.items()}
-    )
-    tidy = noted.withColumns(originals | {name: _tidy_number(originals[name]) for name in _NUMERIC})
-    restored = read_values(tidy, CART).withColumns(
-        _acceptable(rows, "tidied") | {name: F.col(f"text_{name}") for name in CART.names}
-    )
-    corrected = read_values(apply_fixes(materialize(restored), fixes, CART), CART).withColumns(
-        {
-            **_acceptable(rows, "known"),
-            "cart": F.nullif("order_id", F.lit(PLACEHOLDER_ORDER)),
-            "session": F.when(~F.col("session_id").isin("", GUEST_SESSION), F.col("session_id")),
-            "day": utc_day("order_date"),
-        }
+    values = [F.when(~faults[field.name], canonical_text(field)).alias(field.name) for field in CART]
+    return read_values(rows.withColumns({name: text_of(name) for name in CART.names}), CART).select(
+        *(name for name in rows.columns if name not in CART.names),
+        F.struct(*values).alias(reading),
+        F.struct(*(fault.alias(name) for name, fault in faults.items())).alias(f"{reading}_faults"),
     )
-    return corrected.select("row_id", F.inline(F.array(*map(_cell, _CONTEXTS))))
 
 
-def _tidy_number(text: Column) -> Column:
-    """Read a comma before the last one or two digits as a point, and drop signs, symbols and words."""
+def _tidied_text(name: str) -> Column:
+    """For a number: a comma before the last one or two digits read as a point, and signs, symbols and words dropped."""
+    text = F.col("text")[name]
+    if CART[name].type not in ("bigint", "double"):
+        return text
     with_point = F.regexp_replace(text, r",(\d\d?)\D*\z", ".$1")
-    return F.regexp_extract(F.replace(with_point, F.lit(",")), r"^\D*?(\d*\.?\d+)\D*\z", 1)
+    return F.regexp_extract(F.replace(with_point, F.lit(",")), r"^[^\d.]*+([\d.]++)\D*+\z", 1)
 
 
 def _cell(name: str) -> Column:
-    contexts = {
-        method: f"CASE WHEN {' AND '.join(f'{part} IS NOT NULL' for part in parts)} "
-        f"THEN to_json(struct({', '.join('known_order_date' if part == 'order_date' else part for part in parts)})) END"
-        for method, parts in _CONTEXTS[name].items()
-    }
-    contexts["same_faulty_text"] = f"CASE WHEN faulty_{name} THEN text_{name} END"
-    entries = ", ".join(f"'{method}', {context}" for method, context in contexts.items())
-    return F.expr(
-        f"struct('{name}' AS column_name, text_{name} AS raw_value, faulty_{name} AS faulty, "
-        f"tidied_{name} AS tidied, known_{name} AS known, map({entries}) AS contexts)"
+    contexts = {method: [_CONTEXT_PARTS[part] for part in parts] for method, parts in _CONTEXTS[name].items()}
+    contexts["same_faulty_text"] = [f"if(original_faults.{name}, text.{name}, NULL)"]
+    entries = ", ".join(f"'{method}', array({', '.join(parts)})" for method, parts in contexts.items())
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.col(f"text.{name}").alias("raw_value"),
+        F.col(f"original_faults.{name}").alias("faulty"),
+        F.col(f"tidied.{name}").alias("tidied"),
+        F.col(f"known.{name}").alias("known"),
+        F.expr(f"map({entries})").alias("contexts"),
     )
 
 
@@ -132,21 +127,21 @@ def _voted(cells: DataFrame) -> DataFrame:
 
     That is always one of the two commonest, so a busy context is reduced to a single row before the join.
     """
+
+    def without_own_vote(leader: Column) -> Column:
+        return leader.withField("votes", leader["votes"] - leader["proposal"].eqNullSafe(F.col("known")).cast("int"))
+
     placed = cells.select(*_CELL, "faulty", "known", F.explode("contexts").alias("method", "context"))
-    placed = placed.where(F.isnotnull("context"))
-    votes = placed.where(F.isnotnull("known")).groupBy(*_BALLOT, F.col("known").alias("proposal")).count()
+    placed = placed.where(F.forall("context", F.isnotnull))
+    ballots = placed.where(F.isnotnull("known")).groupBy(*_BALLOT, F.col("known").alias("proposal"))
     leaders = (
-        top_rows(votes, _BALLOT, [F.desc("count"), F.desc("proposal")], 2)
+        top_rows(ballots.agg(F.count("*").alias("votes")), _BALLOT, [F.desc("votes"), F.desc("proposal")], 2)
         .groupBy(*_BALLOT)
-        .agg(F.collect_list(F.struct("count", "proposal")).alias("leaders"))
-    )
-    others_votes = (
-        "filter(transform(leaders, x -> struct(x.count - int(x.proposal <=> known) AS votes, x.proposal AS proposal)), "
-        "x -> x.votes > 0)"
+        .agg(F.collect_list(F.struct("votes", "proposal")).alias("leaders"))
     )
     return (
         lookup(placed.where("faulty"), leaders, _BALLOT)
-        .withColumn("leaders", F.expr(others_votes))
+        .withColumn("leaders", F.filter(F.transform("leaders", without_own_vote), lambda leader: leader["votes"] > 0))
         .where("size(leaders) > 0")
         .withColumn("winner", F.array_max("leaders"))
         .selectExpr(*_CELL, "known", "method", "winner.proposal", "winner.votes", "size(leaders) = 1 AS undisputed")

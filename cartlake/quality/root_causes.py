@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.declarations import Declaration
-from cartlake.functions.numbers import ratio
+from cartlake.functions.numbers import ratio, total
 from cartlake.functions.text import shape
 from cartlake.functions.times import period_start
 from cartlake.operators.dedup import last_rows
 from cartlake.operators.joins import lookup
 from cartlake.operators.ordered import running_sum
-from cartlake.operators.validation import raw, read_values, rules
+from cartlake.operators.validation import Rule, raw, read_values, rules
 from cartlake.storage.scratch import materialize
 
 _HOUR = timedelta(hours=1)
+# The search is tuned to stretches in which a fault is at least this many times as common as it is overall.
 _SURGE_FACTOR = 4.0
+# What is counted per hour: the rows with one kind of fault, all rejects, and all rows.
+_MEASURES = ("hits", "rejects", "rows")
 
 
 def explain_surges(feed: DataFrame, declaration: Declaration, min_evidence: float = 12.0) -> DataFrame:
@@ -36,13 +39,12 @@ def explain_surges(feed: DataFrame, declaration: Declaration, min_evidence: floa
         ``share_of_rejects`` in that stretch, and the ``evidence``.
     """
     counts = materialize(_count_faults(feed.dropDuplicates(["event_id"]), declaration))
-    hours = materialize(_traffic(counts))
-    (all_rows,) = hours.agg(F.sum("rows")).first()
-    surges = _surges(counts, hours, all_rows or 1).where(F.col("evidence") >= min_evidence)
+    all_rows = counts.agg(F.sum("count")).first()[0] or 1
+    surges = _weigh(_stretches(_timeline(counts), all_rows), all_rows).where(F.col("evidence") >= min_evidence)
     surge_hours = surges.withColumn("hour", F.explode(F.sequence("started_at", "last_hour", F.lit(_HOUR))))
     figures = ["rejected_rows", "expected_rows", "share_of_rejects", "evidence"]
     return (
-        lookup(counts, surge_hours, ["fault", "hour"])
+        lookup(counts, materialize(surge_hours), ["fault", "hour"])
         .groupBy("fault", "started_at", (F.col("last_hour") + _HOUR).alias("ended_at"), *figures)
         .agg(
             F.count_distinct("delivery_id").alias("deliveries"),
@@ -55,71 +57,71 @@ def explain_surges(feed: DataFrame, declaration: Declaration, min_evidence: floa
 
 def _count_faults(feed: DataFrame, declaration: Declaration) -> DataFrame:
     """Rows per hour, delivery and fault, which is null for valid rows."""
-    faults = [
-        F.when(
-            rule.broken,
-            F.struct(
-                F.lit(rule.reason).alias("reason"),
-                F.lit(rule.column).alias("column_name"),
-                F.col(raw(rule.column)).alias("value_pattern"),
-            ),
-        )
-        for rule in rules(feed, declaration)
-    ]
-    rows = read_values(feed, declaration).withColumn("fault", F.coalesce(*faults))
+
+    def fault(rule: Rule) -> Column:
+        reason, column = F.lit(rule.reason).alias("reason"), F.lit(rule.column).alias("column_name")
+        return F.when(rule.broken, F.struct(reason, column, F.col(raw(rule.column)).alias("value_pattern")))
+
+    rows = read_values(feed, declaration).withColumn("fault", F.coalesce(*map(fault, rules(feed, declaration))))
     kind = F.col("fault").withField("value_pattern", shape("fault.value_pattern"))
     return rows.groupBy(period_start("arrived_at", _HOUR).alias("hour"), "delivery_id", kind.alias("fault")).count()
 
 
-def _traffic(counts: DataFrame) -> DataFrame:
-    """Per hour: its rows and rejects, and both summed up to its end."""
-    hours = counts.groupBy("hour").agg(
-        F.sum("count").alias("rows"), F.sum(F.when(F.isnull("fault"), 0).otherwise(F.col("count"))).alias("rejects")
+def _timeline(counts: DataFrame) -> DataFrame:
+    """Per fault and hour in which it occurs: each measure in that hour and ``_so_far``, and the fault's ``all_hits``.
+
+    The windows over a fault hold one row per hour, so the calendar bounds them whatever the traffic.
+    """
+    is_reject = F.isnotnull("fault")
+    hours = counts.groupBy(F.lit("all").alias("traffic"), "hour").agg(
+        F.sum("count").alias("rows"), total(F.when(is_reject, F.col("count"))).alias("rejects")
     )
-    tallies = materialize(hours.unpivot("hour", ["rows", "rejects"], "measure", "amount"))
-    summed = running_sum(tallies, ["measure"], ["hour"], "amount", "so_far")
-    return summed.groupBy("hour").agg(
-        *(
-            F.max(F.when(F.col("measure") == measure, F.col(value))).alias(measure + suffix)
-            for measure in ("rows", "rejects")
-            for value, suffix in (("amount", ""), ("so_far", "_so_far"))
-        )
+    traffic = running_sum(materialize(hours), ["traffic"], ["hour"], rows_so_far="rows", rejects_so_far="rejects")
+    hits = counts.where(is_reject).groupBy("fault", "hour").agg(F.sum("count").alias("hits"))
+    of_fault = Window.partitionBy("fault")
+    return lookup(hits, traffic, ["hour"]).withColumns(
+        {"hits_so_far": F.sum("hits").over(of_fault.orderBy("hour")), "all_hits": F.sum("hits").over(of_fault)}
     )
 
 
-def _surges(counts: DataFrame, hours: DataFrame, all_rows: int) -> DataFrame:
-    """Each fault's best stretches, from a low point of its cumulative score to the peak that follows.
+def _stretches(timeline: DataFrame, all_rows: int) -> DataFrame:
+    """Each fault's candidate stretches, with the measures summed over them.
 
-    The windows hold one row per hour, so the calendar bounds them whatever the traffic.
+    A fault's score rises with each of its rows and sinks with the traffic. A stretch runs from a low point of the
+    score to the highest point before the next low one.
     """
-    of_fault = Window.partitionBy("fault")
-    so_far = of_fault.orderBy("hour")
-    hourly = counts.where(F.isnotnull("fault")).groupBy("fault", "hour").agg(F.sum("count").alias("hits"))
-    timeline = lookup(hourly, hours, ["hour"]).withColumns(
-        {"hits_so_far": F.sum("hits").over(so_far), "all_hits": F.sum("hits").over(of_fault)}
+
+    def point(sums: dict[str, Column]) -> Column:
+        usual_hits = F.col("all_hits") / all_rows * sums["rows"]
+        score = math.log(_SURGE_FACTOR) * sums["hits"] - (_SURGE_FACTOR - 1) * usual_hits
+        return F.struct(score.alias("score"), "hour", *(value.alias(name) for name, value in sums.items()))
+
+    hour_start = point({name: F.col(f"{name}_so_far") - F.col(name) for name in _MEASURES})
+    hour_end = point({name: F.col(f"{name}_so_far") for name in _MEASURES})
+    low = F.min(hour_start).over(Window.partitionBy("fault").orderBy("hour"))
+    climbs = timeline.select("fault", "all_hits", low.alias("low"), hour_end.alias("high"))
+    return last_rows(climbs.where("high.score > low.score"), ["fault", "low"], ["high"]).selectExpr(
+        "fault",
+        "all_hits",
+        "low.hour AS started_at",
+        "high.hour AS last_hour",
+        *(f"high.{name} - low.{name} AS {name}" for name in _MEASURES),
     )
 
-    def mark(hits: Column, rows: Column, rejects: Column) -> Column:
-        score = math.log(_SURGE_FACTOR) * hits - (_SURGE_FACTOR - 1) * F.col("all_hits") / all_rows * rows
-        return F.struct(score.alias("score"), "hour", hits.alias("hits"), rows.alias("rows"), rejects.alias("rejects"))
 
-    measures = ("hits", "rows", "rejects")
-    at_start = mark(*(F.col(f"{name}_so_far") - F.col(name) for name in measures))
-    at_end = mark(*(F.col(f"{name}_so_far") for name in measures))
-    stretches = timeline.select("fault", "all_hits", F.min(at_start).over(so_far).alias("low"), at_end.alias("high"))
-    hits, rows, rejects = (F.col(f"high.{name}") - F.col(f"low.{name}") for name in measures)
-    other_hits, other_rows = F.col("all_hits") - hits, all_rows - rows
+def _weigh(stretches: DataFrame, all_rows: int) -> DataFrame:
+    """Add how much better two rates, one inside the stretch and one outside, explain the fault than a single one."""
 
-    def fit(count: Column, exposure: Column) -> Column:
+    def log_likelihood(count: Column, exposure: Column) -> Column:
         return F.when(count > 0, count * F.log(ratio(count, exposure))).otherwise(0.0)
 
-    best = last_rows(stretches.withColumn("started_at", F.col("low.hour")), ["fault", "started_at"], ["high"])
-    return best.where("high.score > low.score").select(
-        "fault",
-        "started_at",
-        F.col("high.hour").alias("last_hour"),
-        hits.alias("rejected_rows"),
-        (rows * ratio(other_hits, other_rows)).alias("expected_rows"),
-        ratio(hits, rejects).alias("share_of_rejects"),
-        (fit(hits, rows) + fit(other_hits, other_rows) - fit(F.col("all_hits"), F.lit(all_rows))).alias("evidence"),
+    hits, rows, all_hits = F.col("hits"), F.col("rows"), F.col("all_hits")
+    two_rates = log_likelihood(hits, rows) + log_likelihood(all_hits - hits, all_rows - rows)
+    return stretches.withColumns(
+        {
+            "rejected_rows": hits,
+            "expected_rows": rows * ratio(all_hits - hits, all_rows - rows),
+            "share_of_rejects": ratio(hits, "rejects"),
+            "evidence": two_rates - log_likelihood(all_hits, F.lit(all_rows)),
+        }
     )

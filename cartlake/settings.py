@@ -23,6 +23,7 @@ class LoadSettings:
         dedup_scope: Whether duplicates are sought within each batch or over the whole source.
         group_by: The keys of the abandonment count.
         partition_by: The columns that become Hive-style folders.
+        quarantine_name: The name of the growing quarantine, and what the name of each snapshot starts with.
         quarantine_append: Add rejects to one growing quarantine instead of a new snapshot per run.
     """
 

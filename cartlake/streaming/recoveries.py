@@ -66,7 +66,7 @@ class RecoveredCarts(StreamJob):
         )
         abandonment = F.when(F.col("kind") != _PAID, F.struct("at", "kind"))
         marked = materialize(nearby.withColumn("abandonment", abandonment).distinct())
-        matched = running_max(marked, ["order_id"], ["at", "kind", "event_id"], "abandonment", "latest")
+        matched = running_max(marked, ["order_id"], ["at", "kind", "event_id"], latest="abandonment")
         recovered = matched.where(f"kind = {_PAID} AND at >= earliest_new AND at - latest.at <= {self.reach}")
         self.recoveries.write(
             batch_id,

@@ -87,6 +87,7 @@ class _AwkwardRows:
 
     def cart_events(self) -> list[dict]:
         rows = self.cart_rows(3 * self.size, datetime(2023, 12, 30, 23, 30), datetime(2024, 1, 26))
+        rows += self.cart_rows(20, datetime(1001, 1, 2), datetime(1969, 12, 31, 23), datetime(9999, 12, 1))
         ids = [-(2**63), 2**63 - 1, *range(-40, 0), *range(FIRST_ID, FIRST_ID + 3 * len(rows), 3)]
         referrers = [None, "", "https://me@Shop.example:80/a", "https://find.example/?q=x", "no url"]
         return [
@@ -96,9 +97,10 @@ class _AwkwardRows:
 
     def cart_feed(self) -> list[dict]:
         start, deliveries = datetime(2024, 2, 2), [-1, 900, 901]
+        others = [datetime(2024, 2, 13, 23)] * 3 + [datetime(1001, 1, 2)]
         rows = [
             {"event_id": FIRST_ID + n, "delivery_id": self.pick(deliveries), "arrived_at": self.moment(start), **row}
-            for n, row in enumerate(self.cart_rows(self.size, start, start, datetime(2024, 2, 13, 23)))
+            for n, row in enumerate(self.cart_rows(self.size, *[start] * 6, *others))
         ]
         poisoned = [rows[0] | {"event_id": -n, "delivery_id": 902, "session_id": "x" * (999 + n)} for n in (1, 2)]
         return self.with_repeats([*rows, *poisoned, rows[1] | {"event_id": -3, "order_date": "2099-01-01"}])

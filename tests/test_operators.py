@@ -48,9 +48,9 @@ def test_running_sum_and_max(skewed):
         sums |= zip(places, accumulate(values))
         rare = [place if place % 97 == 0 else None for place in places]
         maxima |= zip(places, accumulate(rare, lambda best, place: best if place is None else place))
-    assert dict(rows_of(ordered.running_sum(skewed, ["key"], ["place"], "value", "sum"), "place", "sum")) == sums
+    assert dict(rows_of(ordered.running_sum(skewed, ["key"], ["place"], sum="value"), "place", "sum")) == sums
     sparse = skewed.withColumn("value", F.expr("if(place % 97 = 0, place, NULL)"))
-    assert dict(rows_of(ordered.running_max(sparse, ["key"], ["place"], "value", "max"), "place", "max")) == maxima
+    assert dict(rows_of(ordered.running_max(sparse, ["key"], ["place"], max="value"), "place", "max")) == maxima
 
 
 @pytest.mark.parametrize("gap", [0, 12, 10**6], ids=["single_rows", "short_runs", "one_run"])
