@@ -49,6 +49,8 @@ class Field:
     def __post_init__(self):
         if not re.fullmatch(r"[^_.`][^.`]*", self.name) or self.name in _DERIVED_COLUMNS:
             raise ValueError(f"Rename column {self.name!r}: it has a dot or a backtick, or its name is reserved")
+        if self.type != self.type.lower() or self.type in ("byte", "short", "integer", "long", "real", "timestamp_ltz"):
+            raise ValueError(f"Name the type of column {self.name} as Spark prints it, for example bigint")
         if self.time_format and self.type != "timestamp":
             raise ValueError(f"Column {self.name} has a time format but is no timestamp")
         if (self.label or self.blank_is_null) and self.type != "string":

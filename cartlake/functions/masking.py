@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import as_column
+from cartlake.functions.columns import as_column
 
 KEY_VARIABLE = "PII_SALT"
 _BLOCK_BYTES = 64

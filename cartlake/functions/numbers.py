@@ -7,7 +7,8 @@ and a failed cast costs an exception, so every cast here stands behind a pattern
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import as_column, matches
+from cartlake.functions.columns import as_column
+from cartlake.functions.text import matches
 
 _FINITE = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _INFINITE = r"[+-]?(?i:inf|infinity)"

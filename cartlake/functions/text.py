@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartlake.functions.columns import as_column
+
 # The Unicode White_Space characters and the separators U+001C to U+001F, in code point order.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -13,11 +15,6 @@ WHITE_SPACE = (
 )
 
 
-def as_column(column: Column | str) -> Column:
-    """A column, given either as such or by name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def trimmed(text: Column | str) -> Column:
     """Text without outer white space. Spark's own ``trim`` removes only the space character.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.declarations import Declaration, Field
+from cartlake.functions.columns import case_when
 from cartlake.functions.masking import MaskingKey
 from cartlake.functions.text import label, trimmed
 from cartlake.functions.times import utc_text
@@ -53,10 +54,7 @@ def mask_raw(rows: DataFrame, declaration: Declaration, key: MaskingKey) -> tupl
         The masked rows, and as rejects those with a value that can't be masked because it isn't valid UTF-8.
     """
     personal = declaration.personal
-    reason = F.when(F.lit(False), "")
-    for rule in rules(rows, personal):
-        if rule.check == UNMASKABLE:
-            reason = reason.when(rule.broken, rule.reason)
+    reason = case_when((rule.broken, rule.reason) for rule in rules(rows, personal) if rule.check == UNMASKABLE)
     read = read_values(rows, personal).withColumns({REASON: reason, STAGE: F.lit(UNMASKABLE.stage)})
     digests = {
         field.name: key.digest(F.coalesce(canonical_text(field), trimmed(raw(field.name)))) for field in personal

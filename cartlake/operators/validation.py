@@ -5,9 +5,10 @@ the declaration pass through.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlake.declarations import Declaration, Field
 from cartlake.functions import numbers, times
+from cartlake.functions.columns import case_when
 from cartlake.functions.text import blank_as_null, trimmed
 
 REASON = "_quarantine_reason"
@@ -114,10 +116,10 @@ def values_if_valid(declaration: Declaration) -> list[Column]:
 def coerce(rows: DataFrame, declaration: Declaration) -> DataFrame:
     """Read the declared columns without rejecting any row; ``failed_columns`` names the unreadable values."""
     unreadable = [rule for rule in rules(rows, declaration) if rule.check == UNREADABLE]
-    return read_values(rows, declaration).select(*rows.columns, broken_columns(unreadable).alias(FAILED_COLUMNS))
+    return read_values(rows, declaration).select(*rows.columns, _broken_columns(unreadable).alias(FAILED_COLUMNS))
 
 
-def broken_columns(candidates: Sequence[Rule]) -> Column:
+def _broken_columns(candidates: Iterable[Rule]) -> Column:
     """The columns of those rules that the row breaks, as an array."""
     names = F.array(*[F.when(rule.broken, rule.column) for rule in candidates])
     return F.array_except(names.cast("array<string>"), F.array(F.lit(None).cast("string")))
@@ -195,11 +197,8 @@ def _rules(_: SparkContext, declaration: Declaration) -> tuple[Rule, ...]:
 @lru_cache(maxsize=64)
 def _verdict(context: SparkContext, declaration: Declaration) -> dict[str, Column]:
     ordered = _rules(context, declaration)
-    reason = stage = F.when(F.lit(False), "")
-    failed = F.when(F.lit(False), broken_columns([]))
-    for rule in ordered:
-        reason = reason.when(rule.broken, rule.reason)
-        stage = stage.when(rule.broken, rule.check.stage)
-    for check in dict.fromkeys(rule.check for rule in ordered):
-        failed = failed.when(stage == check.stage, broken_columns([rule for rule in ordered if rule.check == check]))
-    return {REASON: reason, STAGE: stage, FAILED_COLUMNS: failed.otherwise(broken_columns([]))}
+    reason = case_when((rule.broken, rule.reason) for rule in ordered)
+    stage = case_when((rule.broken, rule.check.stage) for rule in ordered)
+    by_check = groupby(ordered, key=lambda rule: rule.check)
+    failed = [(stage == check.stage, _broken_columns(its_rules)) for check, its_rules in by_check]
+    return {REASON: reason, STAGE: stage, FAILED_COLUMNS: case_when(failed, otherwise=_broken_columns([]))}

@@ -33,10 +33,10 @@ _AUDIT_COLUMNS = (
 
 @dataclass(frozen=True)
 class Paths:
-    """Where a load writes. Without ``audit``, no log of its batches is kept."""
+    """Where a load writes. Without ``quarantine`` rejects are only counted; without ``audit`` no batch is logged."""
 
     lake: str
-    quarantine: str
+    quarantine: str | None
     audit: str | None = None
 
     @classmethod
@@ -64,7 +64,7 @@ class LoadRun:
 
     summary: RunSummary
     lake: Lake
-    quarantine: Quarantine
+    quarantine: Quarantine | None
 
 
 @scratch_scope()
@@ -105,12 +105,14 @@ def publish(
     is left as it is, so that an empty extract can't wipe the lake.
     """
     spark, run_time = verdicts.sparkSession, utc_time(run_time)
-    lake, quarantine = Lake(spark, paths.lake, settings), Quarantine(spark, paths.quarantine, settings)
+    lake = Lake(spark, paths.lake, settings)
+    quarantine = None if paths.quarantine is None else Quarantine(spark, paths.quarantine, settings)
     notify = on_written or (lambda dataset: None)
     try:
         with cached(without_unneeded_text(verdicts, settings.declaration)) as stored:
             summary = RunSummary(*stored.agg(*row_counts(settings)).first())
-            quarantine.write(rejects(stored, settings.declaration, quarantine.ids), run_time)
+            if quarantine:
+                quarantine.write(rejects(stored, settings.declaration, quarantine.ids), run_time)
             kept = kept_rows(stored, settings)
             if summary.total_out:
                 # Digests are long and don't compress, so rows are masked only after they are shuffled.

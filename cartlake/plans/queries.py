@@ -43,6 +43,12 @@ def load_table(
     return load(read_table(spark, data_dir, table), Paths.under(new_folder(spark)), key, settings, SAMPLE_RUN_TIME)
 
 
+def starting_lake(spark: SparkSession, data_dir: str, secret: str) -> Lake:
+    """A lake of ``cart_events`` for a job to work on. No rejects are stored, so nothing is written in clear."""
+    key = MaskingKey(secret)
+    return load(read_table(spark, data_dir, "cart_events"), Paths(new_folder(spark), quarantine=None), key).lake
+
+
 def _events(source: DataFrame, settings: LoadSettings, secret: str) -> DataFrame:
     settings = settings.fitted_to(source.columns)
     return to_events(kept_rows(classify(source, settings), settings), settings, MaskingKey(secret))
@@ -192,12 +198,12 @@ def union_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_integrity_report(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
     """Per department, whether a freshly loaded lake is masked, valid and in step with its metrics."""
-    return inspect_lake(load_table(spark, data_dir, "cart_events", secret).lake)
+    return inspect_lake(starting_lake(spark, data_dir, secret))
 
 
 def lake_department_read(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
     """Events and sessions per status for a few departments, from their folders alone."""
-    events = load_table(spark, data_dir, "cart_events", secret).lake.events.read(DEPARTMENTS_OF_INTEREST)
+    events = starting_lake(spark, data_dir, secret).events.read(DEPARTMENTS_OF_INTEREST)
     return events.groupBy(DEPARTMENT, "order_status").agg(
         F.count("*").alias("event_rows"), F.count_distinct("session_id").alias("sessions")
     )
@@ -205,7 +211,7 @@ def lake_department_read(spark: SparkSession, data_dir: str, secret: str = SAMPL
 
 def lake_department_backfill(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
     """Correct three department names in a stored lake, and count each department afterwards."""
-    lake = load_table(spark, data_dir, "cart_events", secret).lake
+    lake = starting_lake(spark, data_dir, secret)
     received = rename_departments(lake, DEPARTMENT_CORRECTIONS)
     figures = {
         "event_rows": lake.events.read().groupBy(DEPARTMENT).agg(F.count("*").alias("event_rows")),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.declarations import CART
 from cartlake.functions.masking import MaskingKey
-from cartlake.plans.queries import load_table
+from cartlake.plans.queries import load_table, starting_lake
 from cartlake.privacy.anonymity import singling_out_risk
 from cartlake.privacy.requests import AccessExport, erase_sessions
 from cartlake.privacy.rotation import crosswalk_at, rotate_key
@@ -38,7 +38,7 @@ def pii_key_rotation(
     spark: SparkSession, data_dir: str, old_secret: str = SAMPLE_KEY, new_secret: str = f"{SAMPLE_KEY}-2"
 ) -> DataFrame:
     """Move a lake to a new key; return the crosswalk, with the number of rewritten events that carry each digest."""
-    lake = load_table(spark, data_dir, "cart_events", old_secret).lake
+    lake = starting_lake(spark, data_dir, old_secret)
     crosswalk = crosswalk_at(spark, f"{new_folder(spark)}/crosswalk")
     source = read_for_parsing(spark, data_dir, "cart_events")
     rotate_key(source, lake, crosswalk, MaskingKey(old_secret), MaskingKey(new_secret))
