@@ -51,7 +51,7 @@ def _add(pairs: np.ndarray, target: int, following: np.ndarray, preceding: np.nd
 
 def _gains(pairs: np.ndarray, following: np.ndarray, preceding: np.ndarray, itself: float) -> np.ndarray:
     """For each class, what the likelihood gains if a word that is in none joins it."""
-    current, totals, within = _f(pairs), pairs.sum(axis=1), pairs.diagonal()
+    current, totals, within = _f(pairs), pairs.sum(axis=1) + preceding, pairs.diagonal()
     across = _f(pairs + following) - current + _f(pairs.T + preceding) - current.T
     np.fill_diagonal(across, _f(within + following + preceding + itself) - _f(within))
     return across.sum(axis=1) - 2 * (_f(totals + following.sum() + itself) - _f(totals))
