@@ -18,6 +18,8 @@ from typing import Self
 
 from cartlake.llm.html_tree import TEXT, Element, Run
 
+_LONG_TEXT = 100
+
 
 @dataclass(eq=False)
 class Wrapper:
@@ -30,7 +32,7 @@ class Wrapper:
         chars: The length of all texts seen here.
         linked: How much of that lay in links.
         text: The checksum of the text, as long as it has always been the same.
-        story: The checksum of the page's longest text, as long as that has. Copies of a page prove no constant.
+        story: The checksum of the page's long texts, as long as they have. Copies of a page prove no constant.
     """
 
     label: str = "body"
@@ -44,7 +46,9 @@ class Wrapper:
 
     def add_page(self, page: Element) -> None:
         """Generalise the expression so that it matches this page as well."""
-        self._add(page, _checksum(max(_texts(page), key=len, default="")))
+        texts = list(_texts(page))
+        long = min(_LONG_TEXT, max(map(len, texts), default=0))
+        self._add(page, _checksum("".join(text for text in texts if len(text) >= long)))
 
     def merge(self, other: Self) -> None:
         """Generalise the expression so that it matches all pages of another."""
