@@ -4,7 +4,8 @@ A tree lives in one task, so the corpus is first dealt into tiles such that any
 
 1. Shingles are ordered from rare to frequent. Two similar sets share one of the first few of each, their prefixes.
 2. Every shingle has a leader, the first document seen with it. A document joins the *block* of each leader of its
-   prefix. The many shingles of one passage have few leaders, so a text is copied only a few times.
+   prefix. The many shingles of one passage have few leaders, so a text is copied only a few times. Prefixes are a
+   little longer than they need be, which lets a document skip the blocks that only a stray phrase ties it to.
 3. A large block is cut into parts, and a *tile* is one part, or one against another.
 
 Within a tile the tree bounds overlaps, and the pairs that survive are verified on the sets themselves.
@@ -31,6 +32,8 @@ from cartlake.llm.words import Words
 from cartlake.operators.joins import lookup
 
 _FREQUENT_IN_SLICE = 3
+# A set may give up ``size * percent / _SPARE_DIVISOR`` shingles of its prefix: a fiftieth of the least overlap.
+_SPARE_DIVISOR = 5000
 _BYTES_PER_EXTRA_SEAT = 16_384
 _ONE_GUEST_IN = 16
 _TILE = ["block", "probe_part", "index_part"]
@@ -69,7 +72,7 @@ class JaccardJoin:
             census = self._census(docs)
             originals = _originals(census)
             members = self._members(docs, census, originals)
-            copies = originals.where("doc_id != original_id").toDF("node", "root")
+            copies = originals.where("doc_id != original_id").select("doc_id", "original_id")
             roots = smallest_reachable(self._spanning_links(_single_parts(members)).union(copies))
             divided = members.where("parts > 1")
             if not divided.isEmpty():
@@ -94,7 +97,7 @@ class JaccardJoin:
             members = self._members(docs, census, originals)
             tiles = _against_all_parts(members, members)
             links = map_groups(tiles, _TILE, self._all_links, "doc_id long, other_id long, overlap long, union long")
-            return keep(links.distinct()), originals
+            return keep(links.distinct()), originals.drop("n_shingles")
 
     def _census(self, docs: DataFrame) -> DataFrame:
         columns = "doc_id long, n_shingles long, set_digest binary, led array<long>, led_counts array<long>"
@@ -114,38 +117,47 @@ class JaccardJoin:
         return [batch["doc_id"], np.diff(bounds), digests, lists(shingles[firsts]), lists(counts)]
 
     def _members(self, docs: DataFrame, census: DataFrame, originals: DataFrame) -> DataFrame:
-        """The texts of each block, without exact copies, and into how many ``parts`` the block is cut."""
+        """The texts of each block, and into how many ``parts`` the block is cut."""
         named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+        members = named.join(stored(self._seats(named, census, originals)).hint("shuffle_hash"), "doc_id")
+        weight = 1 + F.floor(F.octet_length("text") / _BYTES_PER_EXTRA_SEAT)
+        members = stored(members.withColumn("share", weight / self.part_size))
+        divided = lookup(members, _part_counts(members, "parts").where("parts > 1"), ["block"], "left")
+        return divided.fillna({"parts": 1}).withColumn("label", F.col("doc_id"))
+
+    def _seats(self, named: DataFrame, census: DataFrame, originals: DataFrame) -> DataFrame:
+        """The blocks that each document joins, unless it is an exact copy."""
         counted = census.selectExpr("coalesce(doc_id, 0) AS doc_id", "inline(arrays_zip(led, led_counts))")
         totals = counted.groupBy("led").agg(F.sum("led_counts").alias("total"), F.min("doc_id").alias("leader"))
         frequent = totals.orderBy(F.desc("total"), "led").limit(self.frequent_limit).toArrow()
         rising, leaders = (frequent[name].to_numpy()[::-1] for name in ("led", "leader"))
         ranking = partial(self._prefixes, pd.Index(rising), leaders)
-        postings = map_batches(named, ranking, "shingle long, doc_id long, leader long")
+        postings = map_batches(named, ranking, "shingle long, doc_id long, leader long, ties long")
         sharing = Window.partitionBy("shingle")
         leader = F.coalesce("leader", F.when(F.count("*").over(sharing) > 1, F.min("doc_id").over(sharing)))
-        seats = postings.select("doc_id", leader.alias("block")).dropna().distinct()
-        seats = seats.join(originals.where("doc_id = original_id"), "doc_id", "left_semi")
-        weight = 1 + F.floor(F.octet_length("text") / _BYTES_PER_EXTRA_SEAT)
-        members = named.join(stored(seats).hint("shuffle_hash"), "doc_id")
-        members = stored(members.withColumn("share", weight / self.part_size))
-        divided = lookup(members, _part_counts(members, "parts").where("parts > 1"), ["block"], "left")
-        return divided.fillna({"parts": 1}).withColumn("label", F.col("doc_id"))
+        ties = postings.withColumn("block", leader).where("block IS NOT NULL").groupBy("doc_id", "block")
+        ties = ties.agg(F.sum(F.coalesce("ties", F.lit(1))).alias("ties"))
+        sizes = originals.where("doc_id = original_id").groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
+        given_up = F.sum("ties").over(Window.partitionBy("doc_id").orderBy("ties", "block"))
+        needed = given_up * _SPARE_DIVISOR > F.col("size") * self.percent
+        return ties.join(sizes, "doc_id").withColumn("needed", needed).where("needed").select("doc_id", "block")
 
     def _prefixes(self, frequent: pd.Index, leaders: np.ndarray, batch: pa.RecordBatch) -> list:
         """The rare shingles of each prefix, and the leaders of its frequent ones.
 
         A frequent shingle isn't shuffled, as it would be a busy key. Its leader travels under the document's own id.
+        A prefix is longer by as many shingles as its set and the largest possible partner may give up, so that they
+        still have one in common.
         """
         shingles, bounds = Words.between_spaces(batch["text"]).shingle_sets(self.width)
         sizes, owner, rank = np.diff(bounds), owners(bounds), frequent.get_indexer(shingles)
-        prefix_sizes = sizes * (100 - self.percent) // 100 + 1
+        prefix_sizes = sizes * (100 - self.percent) // 100 + 1 + sizes * (self.percent + 100) // _SPARE_DIVISOR
         rare_first = np.argsort(owner * (len(frequent) + 1) + rank, kind="stable")
         prefix = rare_first[places(bounds) < np.repeat(prefix_sizes, sizes)]
         doc_ids, rank = batch["doc_id"].to_numpy()[owner[prefix]], rank[prefix]
         rare = pa.table({"shingle": shingles[prefix[rank < 0]], "doc_id": doc_ids[rank < 0]})
         led = pa.table({"doc_id": doc_ids[rank >= 0], "leader": leaders[rank[rank >= 0]]})
-        led = led.group_by(led.column_names, use_threads=False).aggregate([])
+        led = led.group_by(led.column_names, use_threads=False).aggregate([([], "count_all")])
         both = pa.concat_tables([rare, led.append_column("shingle", led["doc_id"])], promote_options="default")
         return [column.combine_chunks() for column in both.columns]
 
@@ -212,9 +224,9 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
 
 def _originals(census: DataFrame) -> DataFrame:
-    sets = census.where("doc_id IS NOT NULL AND n_shingles > 0").select("doc_id", "set_digest")
+    sets = census.where("doc_id IS NOT NULL AND n_shingles > 0").select("doc_id", "n_shingles", "set_digest")
     firsts = stored(sets.groupBy("set_digest").agg(F.min("doc_id").alias("original_id")))
-    return stored(sets.join(firsts, "set_digest").select("doc_id", "original_id"))
+    return stored(sets.join(firsts, "set_digest").drop("set_digest"))
 
 
 def _part_counts(members: DataFrame, name: str) -> DataFrame:

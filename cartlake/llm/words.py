@@ -1,7 +1,7 @@
 """Split a batch of texts into words and hash them, without making a Python object for any word.
 
-Words and shingles are known by 64-bit hashes from here on. Two of a billion distinct ones share a hash with a chance
-of about 3%, and two within a pair of documents practically never.
+Words and shingles are known by 64-bit hashes from here on. Two of a billion distinct words share a hash with a chance
+of about 3%, and two shingles within a pair of documents practically never.
 """
 
 import string
@@ -72,7 +72,8 @@ class Words:
     def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct runs of ``width`` words as ascending signed hashes, and the bounds between the texts.
 
-        A text with fewer words has its whole sequence as its only shingle, and a text without words has none.
+        A text with fewer words has its whole sequence as its only shingle, and a text without words has none. A hash
+        starts with the shingle's length, negated, so that long ones, which are seldom equal by chance, come first.
         """
         hashes, counts = self.hashes(), np.diff(self.bounds)
         short = ((counts > 0) & (counts < width)).nonzero()[0]
@@ -84,6 +85,8 @@ class Words:
         rolling[self.bounds[short]] = of_short
         sizes = np.minimum(counts, np.maximum(counts - width + 1, 1))
         bounds = bounds_of(sizes)
-        shingles = mix(rolling[np.repeat(self.bounds[:-1], sizes) + places(bounds)])
-        distinct, _, bounds = distinct_per_list(shingles.view(np.int64), bounds)
+        firsts, bytes_before = np.repeat(self.bounds[:-1], sizes) + places(bounds), bounds_of(self.lengths)
+        lengths = bytes_before[firsts + np.repeat(np.minimum(counts, width), sizes)] - bytes_before[firsts]
+        shingles = (mix(rolling[firsts]) >> 7).view(np.int64) - (np.minimum(lengths // 2, 63) << 57)
+        distinct, _, bounds = distinct_per_list(shingles, bounds)
         return distinct, bounds
