@@ -117,12 +117,12 @@ def article_of(page: Element, wrapper: Wrapper) -> str:
 
 
 def _blocks(elements: tuple[Element, ...], parts: tuple[Wrapper, ...], furniture: bool = False) -> Iterator[_Block]:
-    """The texts that aren't announced as furniture. A headline in the header of an article is none."""
+    """The texts that aren't announced as furniture. A headline is none if it varies or lies within the content."""
     for child in elements[-1].children:
         part = parts[-1].children[child.label]
         if child.label != TEXT:
             yield from _blocks((*elements, child), (*parts, part), furniture or child.furniture)
-        elif not furniture or (elements[-1].tag.name == "h1" and _is_marked(elements)):
+        elif not furniture or (elements[-1].tag.name == "h1" and (part.text is None or _is_marked(elements))):
             yield _Block(child.text, part, elements, parts)
 
 

@@ -23,7 +23,8 @@ LAYOUTS = {
     "{body}<aside>{short}</aside><footer>{short}</footer></article><section id=comments>{comments}</section></main>"
     "<form><p>{long}<input></form><footer>{legal}</footer>",
     "named": "<div class='page has-sidebar'><div id=topNav>{menu}</div><div class=cookie-notice>{legal}</div>"
-    "<div class='post post-{number}'><h1>{title}</h1><div class=ad>{short}</div><div class=entry>{body}</div></div>"
+    "<div class='post post-{number}'><div class=post-header><h1>{title}</h1>by {short}</div>"
+    "<div class=ad>{short}</div><div class=entry>{body}</div></div>"
     "<div class=sidebar><p>{long}</div><div class=comment-list>{comments}</div></div>",
     "obscure": "<div class=qa>{menu}</div><div class=qb><p>{legal}</div><div class=qc><h1>{title}</h1>{body}"
     "<div class=qd>Share this story</div><ul class=qe>{menu}</ul><div class=qf>{comments}</div></div>"
