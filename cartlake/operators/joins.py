@@ -2,19 +2,19 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.sizing import fits_broadcast
+from cartlake.operators.sizing import fits_broadcast, is_stored, looks_small
 from cartlake.operators.slices import busy_key_cuts, literal_array, with_slice_number
 from cartlake.storage.scratch import materialize
 
-_ID_BLOCK_BITS = 20
-_MAX_ID_BLOCKS = 4096
-_MAX_ID_RANGES = 32
+_ID_BLOCK_BITS = range(4, 64, 4)
+_MAX_ID_BLOCKS = 16_384
+_MAX_ID_RANGES = 128
+# Ranges that are closer than this are read as one, since they mostly lie in the same pages of a file anyway.
+_LEAST_ID_GAP = 1024
 
 
 def lookup(
@@ -22,16 +22,15 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key. Null keys match each other.
 
-    A table that is small, by estimate or else once it is stored, is broadcast. Beyond that size the join is salted:
-    the rows of each busy key are dealt over as many tasks as its share calls for, and only its table row is copied.
-    Spark's own skew handling isn't relied on, as it passes over joins that have an aggregate on the key below or
-    above them.
+    A table whose rows are measured and found small is broadcast. Beyond that size the join is salted: the rows of each
+    busy key are dealt over as many tasks as its share calls for, and only its table row is copied. Spark's own skew
+    handling isn't relied on, as it passes over joins that have an aggregate on the key below or above them.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         like: Rows with the same keys that are cheaper to read than ``rows``, in which to look for the busy ones.
     """
-    if not fits_broadcast(table):
+    if not looks_small(table) and not is_stored(table):
         table = materialize(table)
     table = table.withColumnsRenamed({key: f"_table_{key}" for key in keys})
     same_key = [F.col(key).eqNullSafe(F.col(f"_table_{key}")) for key in keys]
@@ -39,7 +38,7 @@ def lookup(
         joined = rows.join(F.broadcast(table), same_key, how)
     else:
         rows, table = _salted(rows, table, keys, rows if like is None else like)
-        joined = rows.join(table, [*same_key, F.col("_salt") == F.col("_table_salt")], how)
+        joined = rows.join(table.hint("merge"), [*same_key, F.col("_salt") == F.col("_table_salt")], how)
     return joined.drop("_salt", "_table_salt", *(f"_table_{key}" for key in keys))
 
 
@@ -68,21 +67,23 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFr
 def near_ids(stored: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """Narrow a large stored table to a few ranges of an integer id that cover all of the wanted ids.
 
-    The ranges reach the Parquet scan, which then skips the row groups outside them. The result still has to be
-    joined to the wanted ids. If they are too scattered for ranges to help, the table is returned as it is.
+    The ranges reach the Parquet scan, which then skips the row groups and pages outside them. The result still has to
+    be joined to the wanted ids. Few ids are taken one by one, and more in the finest blocks of which there are few.
     """
-    distinct_blocks = wanted.select(F.shiftright(id_column, _ID_BLOCK_BITS)).dropna().distinct()
-    blocks = sorted(block for (block,) in distinct_blocks.take(_MAX_ID_BLOCKS + 1))
+    ids, bits = wanted.select(F.col(id_column).cast("bigint").alias("id")).dropna(), 0
+    blocks = ids.distinct().limit(_MAX_ID_BLOCKS + 1).toArrow()
+    if len(blocks) > _MAX_ID_BLOCKS:
+        counts = ids.selectExpr(*(f"approx_count_distinct(id >> {bits}, 0.2)" for bits in _ID_BLOCK_BITS)).first()
+        bits = next(bits for bits, count in zip(_ID_BLOCK_BITS, counts) if count <= _MAX_ID_BLOCKS)
+        blocks = ids.select(F.shiftright("id", bits)).distinct().toArrow()
+    blocks = sorted(blocks[0].to_pylist())
     if not blocks:
         return stored.limit(0)
-    if len(blocks) > _MAX_ID_BLOCKS:
-        return stored
-    gaps = [(low, high) for low, high in zip(blocks, blocks[1:]) if high - low > 1]
+    gaps = [(low, high) for low, high in zip(blocks, blocks[1:]) if (high - low - 1) << bits >= _LEAST_ID_GAP]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_ID_RANGES - 1])
     ranges = zip([blocks[0], *(high for _, high in widest)], [*(low for low, _ in widest), blocks[-1]])
-    size = 1 << _ID_BLOCK_BITS
-    tests = [F.col(id_column).between(low * size, (high + 1) * size - 1) for low, high in ranges]
-    return stored.where(reduce(or_, tests))
+    ends = ((low << bits, ((high + 1) << bits) - 1) for low, high in ranges)
+    return stored.where(" OR ".join(f"(`{id_column}` >= {low}L AND `{id_column}` <= {high}L)" for low, high in ends))
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,7 +95,7 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     """
     stored = stored.select(*keys)
     sought = rows.select(*(F.col(key).cast(kind) for key, kind in stored.dtypes)).distinct()
-    if "string" in dict(stored.dtypes).values() and not fits_broadcast(sought):
+    if "string" in dict(stored.dtypes).values() and not looks_small(sought):
         stored_hashes = stored.select(F.xxhash64(*keys).alias("_stored_hash")).distinct()
         sought = sought.join(stored_hashes, F.xxhash64(*keys) == F.col("_stored_hash"), "left_semi")
     return lookup(rows, lookup(stored, sought, keys, "left_semi").distinct(), keys, "left_anti")

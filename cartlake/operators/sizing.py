@@ -12,10 +12,33 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are just some rows and columns of files, a cache or constants, and so cheap to read again."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Compressed files can deceive it."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether the rows look small, and the widths of their values in fact add up to no more than that limit."""
+    if not looks_small(rows):
+        return False
+    widths = [str(8 * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            widths.append(f"zeroifnull(octet_length(string(`{name}`)))")
+    (size,) = rows.selectExpr(f"zeroifnull(sum({' + '.join(widths)}))").first()
+    return size <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def rebalanced(rows: DataFrame, *by: str) -> DataFrame:

@@ -15,6 +15,7 @@ from cartlake.operators.components import connected_components
 from cartlake.operators.dedup import without_nearby_copies
 from cartlake.operators.joins import lookup, near_ids, not_yet_stored
 from cartlake.operators.similarity import close_names
+from cartlake.operators.sizing import looks_small
 from cartlake.sources.inline import inline_table
 from cartlake.storage.scratch import materialize
 from tests.helpers import plan_of, records, rows_of
@@ -110,6 +111,19 @@ def test_a_salted_lookup_spreads_copies_of_one_row_over_tasks(spark, no_broadcas
     assert sum(task.busy > 0 for task in tasks) > 1
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    keys = spark.range(2000).toDF("key")
+    wide, narrow = (materialize(keys.withColumn("text", F.repeat(F.lit("x"), width))) for width in (10_000, 10))
+    assert looks_small(wide) and "Broadcast" not in plan_of(lookup(keys, wide, ["key"]))
+    assert "Broadcast" in plan_of(lookup(keys, narrow, ["key"]))
+
+
+def test_many_wanted_ids_are_covered_by_blocks(spark):
+    wanted = spark.range(40_000).selectExpr("id + if(id % 2 = 0, 0, 500000) AS id")
+    narrowed = near_ids(spark.range(1_000_000), wanted, "id")
+    assert wanted.exceptAll(narrowed).isEmpty() and narrowed.count() < 100_000
+
+
 def test_id_ranges_cover_every_wanted_id_and_reach_the_scan(spark):
     wanted = [-(2**63), -1, 2**63 - 1, *(index**3 << 21 for index in range(50))]
     stored = materialize(inline_table(spark, [(id_,) for id_ in [*wanted, 2**50, -(2**50)]], "id bigint"))
