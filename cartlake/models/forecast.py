@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.declarations import ABANDONED
@@ -11,9 +11,6 @@ from cartlake.functions.times import utc_day
 from cartlake.storage.scratch import materialize
 
 _BASELINE_DAYS = 28
-_PROFILE_DAYS = 91
-# Daily counts are skewed: their median, which has the least absolute error, lies about this far below their mean.
-_MEDIAN_BELOW_MEAN = 0.5
 
 
 def _days(first: date, last: date) -> Column:
@@ -21,47 +18,42 @@ def _days(first: date, last: date) -> Column:
 
 
 def forecast_abandonment(events: DataFrame, first_day: date, last_day: date, horizon_days: int = 14) -> DataFrame:
-    """Learn from ``first_day`` to ``last_day``, and set the following days' forecast against what happened.
+    """Learn from all days from ``first_day`` to ``last_day``, and set the next days' forecast against what happened.
 
-    The shop's total on each weekday is the median of the last quarter, which sales and outages hardly move. It
-    is then divided by the departments' recent shares, since a small department has too few items for a weekly
-    pattern of its own. ``baseline``, the figure to beat, is the department's mean over the last four weeks.
+    The shop's total on each weekday is its median, which sales and outages hardly move. It is then divided by the
+    departments' shares, since a small department has too few items for a weekly pattern of its own. Daily counts are
+    skewed, so each department's forecast is moved by its median error over the days learned, which makes the absolute
+    error least. ``baseline``, the figure to beat, is the department's mean over the last four weeks.
     """
-    day, count = F.col("day"), F.col("count")
-    ahead = last_day + timedelta(days=1), last_day + timedelta(days=horizon_days)
-    profile_start = max(first_day, last_day - timedelta(days=_PROFILE_DAYS - 1))
+    day, count, department = F.col("day"), F.col("count"), "product_department"
+    final_day = last_day + timedelta(days=horizon_days)
     daily = materialize(
-        events.where((F.col("order_status") == ABANDONED) & F.isnotnull("product_department"))
-        .groupBy("product_department", utc_day("order_date").alias("day"))
+        events.where((F.col("order_status") == ABANDONED) & F.isnotnull(department))
+        .groupBy(department, utc_day("order_date").alias("day"))
         .count()
-        .where(day.between(first_day, ahead[1]))
+        .where(day.between(first_day, final_day))
     )
     known = daily.where(day <= last_day)
-    recent = known.where(day >= profile_start)
-    calendar = events.sparkSession.range(1).select(_days(profile_start, last_day))
+    calendar = events.sparkSession.range(1).select(_days(first_day, last_day))
     weekdays = (
-        recent.unionByName(calendar, allowMissingColumns=True)
+        known.unionByName(calendar, allowMissingColumns=True)
         .groupBy(day)
         .agg(total(count).alias("count"))
         .groupBy(F.weekday(day).alias("weekday"))
         .agg(F.median(count).alias("shop_total"))
     )
-    departments = known.groupBy("product_department").agg(
+    departments = known.groupBy(department).agg(
         (total(F.when(day > last_day - timedelta(days=_BASELINE_DAYS), count)) / _BASELINE_DAYS).alias("baseline"),
-        total(F.when(day >= profile_start, count)).alias("recent_items"),
+        total(count).alias("items"),
     )
-    share = F.zeroifnull(ratio("recent_items", recent.agg(F.sum(count)).scalar()))
-    expected = F.coalesce(share * F.col("shop_total"), "baseline")
-    # There are seven weekdays to broadcast.
-    return (
-        departments.select("*", _days(*ahead))
+    expected = ratio("items", known.agg(F.sum(count)).scalar()) * F.col("shop_total")
+    # There are seven weekdays to broadcast, and a department has one row per day.
+    days = (
+        departments.select("*", _days(first_day, final_day))
         .join(F.broadcast(weekdays), F.weekday(day) == F.col("weekday"), "left")
-        .join(daily, ["product_department", "day"], "left")
-        .select(
-            "product_department",
-            "day",
-            F.zeroifnull(count).alias("actual"),
-            "baseline",
-            F.greatest(expected - _MEDIAN_BELOW_MEAN, F.lit(0.0)).alias("forecast"),
-        )
+        .join(daily, [department, "day"], "left")
+        .withColumns({"actual": F.zeroifnull(count), "expected": F.coalesce(expected, "baseline")})
     )
+    usual_error = F.median(F.when(day <= last_day, F.expr("actual - expected"))).over(Window.partitionBy(department))
+    forecast = F.greatest(F.col("expected") + usual_error, F.lit(0.0))
+    return days.select(department, "day", "actual", "baseline", forecast.alias("forecast")).where(day > last_day)

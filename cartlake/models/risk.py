@@ -1,7 +1,6 @@
 """Predict from the items put into a cart whether it will be abandoned."""
 
 import math
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,9 +13,11 @@ from cartlake.declarations import ABANDONED, COMPLETED, PENDING
 from cartlake.functions.numbers import finite
 from cartlake.functions.times import utc_wall_clock
 from cartlake.models.reports import report_quality
+from cartlake.operators.joins import lookup
 from cartlake.operators.sizing import rebalanced
 from cartlake.sources.inline import inline_table
 from cartlake.storage.dataset import Dataset
+from cartlake.storage.scratch import materialize, scratch_scope
 
 # SQL over the output of describe_orders. An unknown value counts as 0, beside a feature that says so.
 _FEATURES = {
@@ -32,8 +33,8 @@ _FEATURES = {
 _DEPARTMENT, _INTERCEPT = "department", "intercept"
 _MODEL_COLUMNS = "feature string, product_department string, weight double"
 
-# The commonest departments get a weight of their own; the others share the intercept.
-_WEIGHTED_DEPARTMENTS = 32
+# Each department's record is joined by so many orders with the shop's overall rate, which steadies the small ones.
+_PRIOR_ORDERS = 20
 # Tasks finish in any order, which changes the last bits of a sum. Cutting the weights here makes reruns agree.
 _WEIGHT_DIGITS = 6
 
@@ -61,45 +62,52 @@ def describe_orders(events: DataFrame) -> DataFrame:
     ).where("items > 0")
 
 
-def _term(feature: str, department: str | None) -> Column:
-    if feature == _DEPARTMENT:
-        return F.col("product_department").eqNullSafe(department).cast("double")
+def _term(feature: str) -> Column:
     return F.expr("1D" if feature == _INTERCEPT else f"double({_FEATURES[feature]})")
 
 
 class RiskModel:
-    """A logistic regression, stored as a small table of weights that people can read."""
+    """A logistic regression, stored as a table of weights that people can read.
+
+    Every department has a weight: its log odds against the shop's, times one coefficient that is fitted with the rest.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.weights = Dataset(spark, f"{root}/weights", _MODEL_COLUMNS)
 
+    @scratch_scope()
     def train(self, orders: DataFrame) -> None:
         """Learn from the labelled orders, and store the model. Without both outcomes, it is just the base rate."""
         labelled = orders.dropna(subset="label")
         abandoned, paid = labelled.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-        base_rate = [(_INTERCEPT, None, math.log((abandoned + 1) / (paid + 1)))]
-        weights = self._fit(labelled) if abandoned and paid else base_rate
-        self.weights.replace(inline_table(orders.sparkSession, weights, _MODEL_COLUMNS), rebalanced)
+        if abandoned and paid:
+            weights = self._fit(labelled, abandoned / (abandoned + paid))
+        else:
+            base_rate = [(_INTERCEPT, None, math.log((abandoned + 1) / (paid + 1)))]
+            weights = inline_table(orders.sparkSession, base_rate, _MODEL_COLUMNS)
+        self.weights.replace(weights, rebalanced)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``risk``, the stored model's probability that the order is abandoned."""
-        odds = sum(weight * _term(feature, department) for feature, department, weight in self._stored_weights())
-        return orders.withColumn("risk", 1 / (1 + F.exp(-odds)))
-
-    def _stored_weights(self) -> Sequence[tuple]:
-        return sorted(self.weights.read().collect(), key=lambda row: (row.feature, row.product_department or ""))
+        weights, of_department = self.weights.read(), F.col("feature") == _DEPARTMENT
+        shared = sorted(weights.where(~of_department).select("feature", "weight").collect())
+        matched = lookup(orders, weights.where(of_department).drop("feature"), ["product_department"], "left")
+        odds = F.zeroifnull("weight") + sum(weight * _term(feature) for feature, weight in shared)
+        return matched.withColumn("risk", 1 / (1 + F.exp(-odds))).drop("weight")
 
     @staticmethod
-    def _fit(labelled: DataFrame) -> list[tuple]:
-        sizes = labelled.groupBy("product_department").count().orderBy(F.desc("count"), "product_department")
-        terms = [(name, None) for name in _FEATURES]
-        terms += [(_DEPARTMENT, department) for department, _ in sizes.take(_WEIGHTED_DEPARTMENTS)]
-        features = array_to_vector(F.array(*(_term(*term) for term in terms)))
-        examples = labelled.select(F.col("label").cast("double"), features.alias("features"))
+    def _fit(labelled: DataFrame, rate: float) -> DataFrame:
+        abandoned, paid = F.count_if("label") / rate, F.count_if(~F.col("label")) / (1 - rate)
+        log_odds = F.log((abandoned + _PRIOR_ORDERS) / (paid + _PRIOR_ORDERS))
+        departments = materialize(labelled.groupBy("product_department").agg(log_odds.alias("log_odds")))
+        features = array_to_vector(F.array(*map(_term, _FEATURES), "log_odds")).alias("features")
+        examples = lookup(labelled, departments, ["product_department"]).select(F.col("label").cast("double"), features)
         model = LogisticRegression(regParam=0.01, maxIter=50).fit(examples)
-        fitted = zip([(_INTERCEPT, None), *terms], [model.intercept, *model.coefficients.toArray()])
-        return [(*term, round(float(weight), _WEIGHT_DIGITS)) for term, weight in fitted]
+        *shared, scale = (round(float(weight), _WEIGHT_DIGITS) for weight in [model.intercept, *model.coefficients])
+        rows = [(feature, None, weight) for feature, weight in zip([_INTERCEPT, *_FEATURES], shared)]
+        own = departments.select(F.lit(_DEPARTMENT), "product_department", scale * F.col("log_odds"))
+        return inline_table(labelled.sparkSession, rows, _MODEL_COLUMNS).union(own)
 
 
 def area_under_roc(scored: DataFrame) -> float:

@@ -68,6 +68,12 @@ def quarantine_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFra
     return repairs.suggest_repairs(backlog, fixes)
 
 
+def quarantine_repairs_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same proposals, also drawing on the rows of the backlog's carts and sessions that were never rejected."""
+    names = "quarantine_backlog", "quarantine_fixes", "backlog_context"
+    return repairs.suggest_repairs(*(read_table(spark, data_dir, name) for name in names))
+
+
 def reject_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults, time ranges and deliveries behind the live feed's surges of rejects."""
     return root_causes.explain_surges(read_feed(spark, data_dir), CART)

@@ -53,16 +53,22 @@ _TRACK_RECORD = ["column_name", "method", "undisputed"]
 _UNTRIED = 0.25
 
 
-def suggest_repairs(quarantined: DataFrame, fixes: DataFrame, min_confidence: float = 0.2) -> DataFrame:
+def suggest_repairs(quarantined: DataFrame, fixes: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """The best proposal for each faulty cell that has no valid correction yet. Every proposal passes validation.
 
-    A cell gets none if even the best has a confidence below ``min_confidence``.
+    Every such cell is returned, with a null proposal and a confidence of 0 if no method has one.
+
+    Args:
+        context: Raw rows that were not rejected, such as the other rows of the same carts. They vote too.
 
     Returns:
         The cell (``row_id``, ``column_name``, ``raw_value``), the ``suggested_value`` as text, its ``method``, the
         number of ``supporting_rows``, and ``confidence``: the estimated chance that staff would enter that value.
     """
-    cells = materialize(_cells(quarantined, fixes))
+    cells = _cells(quarantined, fixes)
+    if context is not None:
+        cells = cells.union(_cells(context, fixes.limit(0)).withColumn("faulty", F.lit(False)))
+    cells = materialize(cells)
     tidied = cells.where("faulty AND tidied IS NOT NULL").selectExpr(
         *_CELL, "known", "'tidied_text' AS method", "tidied AS proposal", "1L AS votes", "true AS undisputed"
     )
@@ -71,10 +77,10 @@ def suggest_repairs(quarantined: DataFrame, fixes: DataFrame, min_confidence: fl
     track_record = proposals.where(F.isnotnull("known")).groupBy(*_TRACK_RECORD).agg(confidence.alias("confidence"))
     # The track record has at most two rows for each column and method.
     rated = proposals.where(F.isnull("known")).join(F.broadcast(track_record), _TRACK_RECORD, "left")
-    best = last_rows(rated.fillna({"confidence": _UNTRIED}), _CELL, ["confidence", "votes", "method", "proposal"])
-    return best.where(F.col("confidence") >= min_confidence).selectExpr(
-        *_CELL, "proposal AS suggested_value", "method", "votes AS supporting_rows", "confidence"
-    )
+    unanswered = cells.where("faulty AND known IS NULL").selectExpr(*_CELL, "0D AS confidence", "0L AS votes")
+    options = rated.fillna({"confidence": _UNTRIED}).unionByName(unanswered, allowMissingColumns=True)
+    best = last_rows(options, _CELL, ["confidence", "votes", "method", "proposal"])
+    return best.selectExpr(*_CELL, "proposal AS suggested_value", "method", "votes AS supporting_rows", "confidence")
 
 
 def _cells(quarantined: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -19,15 +19,17 @@ SHOP_TABLES = (
     "quarantine_backlog",
     "quarantine_fixes",
     "privacy_requests",
+    "backlog_context",
+    "stored_events",
+    "stored_metrics",
 )
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement, which may use the shared tables and expressions, over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SHOP_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(expand(statement)))
 
 

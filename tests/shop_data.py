@@ -39,7 +39,7 @@ def build_shop(sample_dir: str, target: Path, seed: int = 7, size: int = 900) ->
     added = _AwkwardRows(random.Random(seed), size)
     for name in SHOP_TABLES:
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")
-        extra = pa.Table.from_pylist(getattr(added, name)(), sample.schema)
+        extra = pa.Table.from_pylist(getattr(added, name, list)(), sample.schema)
         pq.write_table(pa.concat_tables([extra, sample]), target / f"{name}.parquet")
     return str(target)
 
@@ -51,7 +51,7 @@ def build_empty_shop(sample_dir: str, target: Path) -> str:
 
 
 class _AwkwardRows:
-    """Has one method for each table, which returns the rows to add to it."""
+    """Has one method for each table that gets added rows, which returns them."""
 
     def __init__(self, rng: random.Random, size: int):
         self.rng, self.size, self.pick = rng, size, rng.choice

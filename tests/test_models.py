@@ -18,6 +18,7 @@ from cartlake.operators.validation import valid_rows
 from cartlake.quality.queries import quarantine_repair_suggestions, reject_root_causes
 from cartlake.quality.repairs import suggest_repairs
 from cartlake.quality.root_causes import explain_surges
+from cartlake.sources.inline import inline_table
 from cartlake.sources.shop import FEED_COLUMNS, read_table, valid_cart_events
 from cartlake.storage.scratch import materialize
 from tests.comparison import plain, run_sql
@@ -59,6 +60,17 @@ def test_risk_is_repeatable_and_blind_to_how_a_scored_order_ended(spark, shop, t
     assert len(scores) > 100 and scores_for(unfinished.repartition(5)) == scores
 
 
+def test_every_department_bears_on_the_risk_of_its_carts(spark, tmp_path):
+    ended = [(f"D{number}", outcome) for number in range(32) for outcome in [True, False] * 20]
+    ended += [("ALWAYS", True), ("NEVER", False)] * 30
+    alike = {"hour": F.lit(12), "items": F.lit(1), "log_price": F.lit(1.0), "log_clicks": F.lit(1.0)}
+    orders = inline_table(spark, ended, "product_department string, label boolean").withColumns(alike)
+    model = RiskModel(spark, str(tmp_path))
+    model.train(orders)
+    risks = dict(rows_of(model.score(orders), "product_department", "risk"))
+    assert risks["NEVER"] < 0.2 and risks["D0"] == pytest.approx(0.5) and risks["ALWAYS"] > 0.8
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_settled(spark, samples, scale):
     sessions = queries.session_segments(spark, f"{samples}/{scale}").toArrow().to_pandas().sort_values("session_id")
@@ -93,7 +105,7 @@ def test_the_forecast_follows_the_week_and_ignores_sales_and_the_future(spark):
     rows += [cart(1, order_date="2024-01-29", product_department="New"), cart(1, product_department=None)]
     found = sorted(rows_of(forecast_abandonment(valid_rows(frame(spark, rows), CART), first, last, 7)))
     ahead = [last + timedelta(n) for n in range(1, 8)]
-    assert found == [("TOYS", day, counts.get(day, 0), 100 / 28, 5.5 if day.weekday() == 5 else 1.5) for day in ahead]
+    assert found == [("TOYS", day, counts.get(day, 0), 100 / 28, 6 if day.weekday() == 5 else 2) for day in ahead]
 
 
 @pytest.mark.parametrize(("scale", "least_gain"), [("sf0.001", 0), ("sf0.1", 1.25)])
@@ -161,7 +173,11 @@ def test_repairs_come_from_the_cart_from_past_fixes_and_from_the_text(spark):
         (1, "1299.5", "tidied_text"),
         (2, "S1", "same_cart"),
         (4, "1", "same_faulty_text"),
+        (5, None, None),
     ]
+    context = frame(spark, [cart(5, order_date="2024-01-02", item_price="x")])
+    in_context = suggest_repairs(frame(spark, rows), fixes, context)
+    assert rows_of(in_context.where("row_id = 5"), "suggested_value") == [("2024-01-02 00:00:00",)]
 
 
 def test_a_planted_surge_is_found_among_steady_dirt_and_a_rush(spark):
