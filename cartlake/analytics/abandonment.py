@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.declarations import ABANDONED, CART, COMPLETED, PENDING
 from cartlake.functions.numbers import finite, ratio, total
-from cartlake.functions.text import ascii_lower, blank_as_null
+from cartlake.functions.text import ascii_lower, blank_as_null, trimmed
 from cartlake.functions.times import utc_day
 from cartlake.operators.dedup import first_rows, top_rows
 
@@ -38,7 +38,8 @@ def rate_by_referrer(events: DataFrame) -> DataFrame:
 
     An order is credited to the first site that any of its events names.
     """
-    host = blank_as_null(ascii_lower(F.regexp_extract("referrer", r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1)))
+    named = F.regexp_extract(trimmed("referrer"), r"^\w+://(?:[^/?#@]*@)?(\[[^/?#\]]*\]|[^/?#:]+)", 1)
+    host = blank_as_null(ascii_lower(named))
     orders = (
         events.withColumn("host", host)
         .groupBy("order_id")

@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT *, nullif(lower(regexp_extract(referrer, '^\w+://(?:[^/?#@]*@)?([^/?#:]+)', 1)), '') AS host
+    SELECT *, nullif(lower(regexp_extract(${trim:referrer}, '^\w+://(?:[^/?#@]*@)?(\[[^/?#\]]*\]|[^/?#:]+)', 1)), '')
+                  AS host
     FROM valid_events
 ), orders AS (
     SELECT first(host ORDER BY order_date, row_id) FILTER (host IS NOT NULL) AS referrer_host,

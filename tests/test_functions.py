@@ -12,10 +12,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake import MaskingKey
+from cartlake import CART, MaskingKey
+from cartlake.analytics.abandonment import rate_by_referrer
 from cartlake.functions import numbers, text, times
+from cartlake.operators.validation import valid_rows
 from cartlake.sources.inline import inline_table
-from tests.helpers import plan_of, records
+from tests.helpers import RAW_CART_COLUMNS, cart, frame, plan_of, records, rows_of
 
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
@@ -184,3 +186,10 @@ def test_an_empty_key_is_refused(environ):
         MaskingKey.from_environment(environ)
     with pytest.raises(ValueError, match="empty"):
         MaskingKey("")
+
+
+def test_a_referring_host_may_be_padded_or_in_brackets(spark):
+    urls = [" https://Shop.example/a\n", "http://[2001:db8::1]:80/", "not a link"]
+    rows = [cart(number, referrer=url) for number, url in enumerate(urls)]
+    events = valid_rows(frame(spark, rows, f"row_id bigint, {RAW_CART_COLUMNS}, referrer string"), CART)
+    assert set(rows_of(rate_by_referrer(events), "referrer_host")) == {("shop.example",), ("[2001:db8::1]",), (None,)}
