@@ -5,7 +5,9 @@ spark-defaults.conf.
 """
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
@@ -13,23 +15,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.masking import KEY_VARIABLE, MaskingKey
+from cartlake.operators.sizing import rebalanced
 from cartlake.plans.changes import MIRROR_LAKE, merge_changes
-from cartlake.plans.incremental import ACTION_LAKE, load_increment
+from cartlake.plans.incremental import ACTION_LAKE, load_increment, loaded_up_to
 from cartlake.plans.job import DEFAULT_TABLE, open_source, run_load
 from cartlake.plans.load import Paths
 from cartlake.plans.maintenance import compact, inspect_lake, rename_departments
-from cartlake.plans.replay import replay
+from cartlake.plans.replay import fixes_as_rows, replay
 from cartlake.privacy.requests import erase_sessions
 from cartlake.privacy.rotation import crosswalk_at, rotate_key
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
+from cartlake.sources.lines import LINE
 from cartlake.sources.shop import FEED_COLUMNS
+from cartlake.storage.dataset import Dataset
 from cartlake.storage.lake import Lake
 from cartlake.storage.quarantine import Quarantine
 from cartlake.streaming.ingest import DeliveryIngest
 from cartlake.streaming.job import FEED_SETTINGS
 
 NEXT_KEY_VARIABLE = f"{KEY_VARIABLE}_NEXT"
-_SHOWN_ROWS = 1000
 
 _OPTIONS = {
     "source": {"required": True, "help": "a SQLite file (.db, .sqlite), a JDBC URL or a Parquet path"},
@@ -38,6 +42,13 @@ _OPTIONS = {
     "lake": {"required": True, "help": "the lake's folder"},
     "quarantine": {"required": True, "help": "the quarantine's folder"},
     "audit": {"help": "a folder in which to log every batch"},
+    "report": {"help": "a folder to add the report to, as CSV; by default it is printed"},
+    "also": {
+        "action": "append",
+        "default": [],
+        "metavar": "PATH",
+        "help": "a feed, change log or table of corrections, as Parquet, that has also fed the lake; may be repeated",
+    },
     "changes": {"required": True, "help": "the change log, as Parquet"},
     "fixes": {"required": True, "help": "the staff's corrections, as Parquet"},
     "requests": {"required": True, "help": "the shoppers' requests, as Parquet"},
@@ -76,7 +87,7 @@ def _load(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings)
 def _increment(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
     """Add the source rows that are new since the last run."""
     key = MaskingKey.from_environment()
-    source = open_source(spark, args.source, args.table, settings.row_id)
+    source = open_source(spark, args.source, args.table, settings, after=loaded_up_to(Lake(spark, args.lake, settings)))
     settings = settings.fitted_to(source.columns)
     load_increment(source, Lake(spark, args.lake, settings), Quarantine(spark, args.quarantine, settings), key)
 
@@ -93,13 +104,13 @@ def _replay(spark: SparkSession, args: argparse.Namespace, settings: LoadSetting
     key, lake = MaskingKey.from_environment(), Lake.open(spark, args.lake, settings)
     quarantine, fixes = Quarantine(spark, args.quarantine, lake.settings), spark.read.parquet(args.fixes)
     for held in quarantine.datasets():
-        if held.path.startswith(quarantine.growing.path):
-            _show(replay(held, fixes, lake, key).groupBy("outcome").count())
+        if held.path.startswith(quarantine.growing.path) and LINE not in held.schema.names:
+            _report(replay(held, fixes, lake, key).groupBy("outcome").count(), args.report)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
     """Merge the small files in each folder of the events."""
-    _show(compact(Lake.open(spark, args.lake, settings).events))
+    _report(compact(Lake.open(spark, args.lake, settings).events), args.report)
 
 
 def _rename(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
@@ -111,7 +122,7 @@ def _inspect(spark: SparkSession, args: argparse.Namespace, settings: LoadSettin
     """Check that the stored events obey their declaration, and that the metrics agree with them."""
     faults = inspect_lake(Lake.open(spark, args.lake, settings)).where("NOT sound")
     if not faults.isEmpty():
-        _show(faults)
+        _report(faults, args.report)
         raise SystemExit(f"The lake at {args.lake} is not sound")
 
 
@@ -119,14 +130,16 @@ def _erase(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings
     """Erase the sessions that asked for it from a lake and its quarantine."""
     key, lake = MaskingKey.from_environment(), Lake.open(spark, args.lake, settings)
     quarantine = Quarantine(spark, args.quarantine, lake.settings)
-    _show(erase_sessions(spark.read.parquet(args.requests), lake, quarantine, key))
+    _report(erase_sessions(spark.read.parquet(args.requests), lake, quarantine, key), args.report)
 
 
 def _rotate_key(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
     """Move a lake from the key in PII_SALT to the key in PII_SALT_NEXT."""
     keys = MaskingKey.from_environment(), MaskingKey.from_environment(variable=NEXT_KEY_VARIABLE)
-    source = open_source(spark, args.source, args.table, settings.row_id)
-    rotate_key(source, Lake.open(spark, args.lake, settings), crosswalk_at(spark, args.crosswalk), *keys)
+    sources = [open_source(spark, args.source, args.table, settings)]
+    for rows in map(spark.read.parquet, args.also):
+        sources.append(fixes_as_rows(rows, settings.declaration) if "new_value" in rows.columns else rows)
+    rotate_key(sources, Lake.open(spark, args.lake, settings), crosswalk_at(spark, args.crosswalk), *keys)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
@@ -140,8 +153,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, settings: LoadSetting
         job.drain(feed)
 
 
-def _show(report: DataFrame) -> None:
-    report.show(_SHOWN_ROWS, truncate=False)
+def _report(rows: DataFrame, path: str | None) -> None:
+    """Store or print every row."""
+    if path:
+        Dataset(rows.sparkSession, path, rows.schema, file_format="csv").append(rows, rebalanced)
+    else:
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows(rows.toLocalIterator())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -161,12 +180,12 @@ def _parser() -> argparse.ArgumentParser:
     add("increment", _increment, "source table lake quarantine", ACTION_LAKE)
     add("merge-changes", _merge_changes, "changes lake quarantine")
     add("ingest", _ingest, "landing root every max-files", FEED_SETTINGS)
-    add("replay", _replay, "fixes lake quarantine")
-    add("compact", _compact, "lake")
+    add("replay", _replay, "fixes lake quarantine report")
+    add("compact", _compact, "lake report")
     add("rename", _rename, "lake name")
-    add("inspect", _inspect, "lake")
-    add("erase", _erase, "requests lake quarantine")
-    add("rotate-key", _rotate_key, "source table lake crosswalk")
+    add("inspect", _inspect, "lake report")
+    add("erase", _erase, "requests lake quarantine report")
+    add("rotate-key", _rotate_key, "source table also lake crosswalk")
     return parser
 
 

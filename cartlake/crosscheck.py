@@ -98,6 +98,7 @@ EXPRESSIONS = {
     "masked_values": """
         @.order_id, ${digest:@.session_id} AS session_id, @.product_department, @.item_price, @.cart_action_count,
         @.order_status, ${digest:${time_text:@.order_date}} AS order_date""",
+    "fixed": "if(map_contains(fixes, '@'), fixes['@'], @) AS @",
     "event": "${masked_values:@}, @.order_status IS NOT DISTINCT FROM 'ABANDONED' AS is_abandoned",
 }
 
@@ -114,6 +115,21 @@ SHARED_TABLES = {
         FROM ${checked:(SELECT DISTINCT * FROM cart_changes)}
         WHERE row_id IS NOT NULL AND change_type IN ('INSERT', 'UPDATE', 'DELETE')
         QUALIFY change_id = max(change_id) OVER (PARTITION BY row_id)""",
+    "winning_fixes": """
+        SELECT row_id, map_from_entries(list((column_name, new_value))) AS fixes
+        FROM (FROM quarantine_fixes
+              WHERE column_name IN ('order_id', 'session_id', 'product_department', 'item_price', 'cart_action_count',
+                                    'order_status', 'order_date')
+              QUALIFY row_number() OVER (
+                  PARTITION BY row_id, column_name ORDER BY fixed_at DESC NULLS LAST, fix_id DESC) = 1)
+        GROUP BY row_id""",
+    "corrected_backlog": """
+        SELECT row_id, coalesce(cardinality(fixes), 0)::INT AS fixed_columns, ${fixed:order_id}, ${fixed:session_id},
+               ${fixed:product_department}, ${fixed:item_price}, ${fixed:cart_action_count}, ${fixed:order_status},
+               ${fixed:order_date}
+        FROM (SELECT DISTINCT row_id, ${cart_values:b} FROM quarantine_backlog b)
+        LEFT JOIN winning_fixes USING (row_id)""",
+    "fixed_backlog": "FROM ${checked:corrected_backlog}",
     "kept_archive": """
         SELECT row_id, order_id, NULL::VARCHAR AS session_id, product_department, item_price,
                clicks::BIGINT AS cart_action_count, order_status, order_date

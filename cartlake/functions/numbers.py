@@ -72,3 +72,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 def total(values: Column | str) -> Column:
     """An aggregate sum that is zero, not null, where there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def binary_parts(number: Column) -> tuple[Column, Column]:
+    """A double that isn't negative as integers ``(power, multiple)``, so that it is exactly ``multiple * 2**power``."""
+    is_infinite = number == float("inf")
+    power = F.greatest(F.floor(F.log2(number)) - 54, F.lit(-1074))
+    multiple = (number / F.pow(F.lit(2), power)).cast("bigint")
+    return F.when(is_infinite, 1024).otherwise(power).cast("int"), F.when(is_infinite, 1).otherwise(multiple)

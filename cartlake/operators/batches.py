@@ -5,7 +5,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.slices import cut_points, literal_array, with_slice_number
@@ -13,6 +13,7 @@ from cartlake.operators.slices import cut_points, literal_array, with_slice_numb
 BATCH_ID = "batch_id"
 BATCH_GROUP = "_batch_group"
 BATCH_ERROR = "_batch_error"
+_TOO_LONG = "value too long"
 
 # Looks at the raw rows of one batch, and raises to have the whole batch quarantined.
 BatchStep = Callable[[pa.Table], object]
@@ -76,12 +77,18 @@ def failed_batches(
     return errors.groupBy(batch).agg(F.min(BATCH_ERROR).alias(BATCH_ERROR))
 
 
+def length_error(texts: Sequence[str], code_points: int) -> Column:
+    """The error with which a row fails its batch if one of these columns is over-long, or else null."""
+    longest = F.array_max(F.array(*(F.when(F.octet_length(name) > code_points, F.length(name)) for name in texts)))
+    return F.when(longest > code_points, _TOO_LONG)
+
+
 def limit_length(code_points: int) -> BatchStep:
-    """A step that fails a batch with over-long text, which is the mark of a shifted or corrupted extract."""
+    """The setting ``max_length`` as a step, for use in a given order among other steps."""
 
     def check(batch: pa.Table) -> None:
         texts = [column for column in batch.columns if column.type in (pa.string(), pa.large_string())]
         if any((pc.max(pc.utf8_length(column)).as_py() or 0) > code_points for column in texts):
-            raise ValueError("value too long")
+            raise ValueError(_TOO_LONG)
 
     return check

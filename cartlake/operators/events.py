@@ -45,20 +45,21 @@ def mask(rows: DataFrame, declaration: Declaration, key: MaskingKey) -> DataFram
     return rows.withColumns({field.name: key.digest(canonical_text(field)) for field in declaration.personal})
 
 
+def raw_digest(field: Field, key: MaskingKey) -> Column:
+    """Over ``read_values``: a readable value's digest as in the lake, or else that of its trimmed text."""
+    return key.digest(F.coalesce(canonical_text(field), trimmed(raw(field.name))))
+
+
 def mask_raw(rows: DataFrame, declaration: Declaration, key: MaskingKey) -> tuple[DataFrame, DataFrame]:
     """Mask rows that were never validated, such as rejects, so that they can be shared and still be matched.
 
-    A readable value gets the digest that it has in the lake; an unreadable one that of its trimmed text.
-
     Returns:
         The masked rows, and as rejects those with a value that can't be masked because it isn't valid UTF-8.
     """
     personal = declaration.personal
     reason = case_when((rule.broken, rule.reason) for rule in rules(rows, personal) if rule.check == UNMASKABLE)
     read = read_values(rows, personal).withColumns({REASON: reason, STAGE: F.lit(UNMASKABLE.stage)})
-    digests = {
-        field.name: key.digest(F.coalesce(canonical_text(field), trimmed(raw(field.name)))) for field in personal
-    }
+    digests = {field.name: raw_digest(field, key) for field in personal}
     others = [name for name in rows.columns if name not in personal.names]
     return read.where(F.isnull(REASON)).withColumns(digests).select(*rows.columns), rejects(read, personal, others)
 
@@ -70,11 +71,24 @@ def flag_abandoned(rows: DataFrame, settings: LoadSettings) -> DataFrame:
     return rows.withColumn(IS_ABANDONED, F.col(settings.status_column).eqNullSafe(settings.abandoned_status))
 
 
-def to_events(rows: DataFrame, settings: LoadSettings, key: MaskingKey) -> DataFrame:
+def blank_unless_abandoned(source: DataFrame, settings: LoadSettings) -> DataFrame:
+    """Empty the raw rows that can't bear on the metrics, so that they only hold their place in their batch.
+
+    A row with another status bears on them only if the status is no part of the duplicate key.
+    """
+    status = settings.status_column
+    if status not in settings.dedup_key or dict(source.dtypes).get(status) != "string":
+        return source
+    abandoned = label(status) == settings.abandoned_status.upper()
+    declared = settings.declaration.only(source.columns).names
+    return source.withColumns({name: F.when(abandoned, F.col(name)) for name in declared})
+
+
+def to_events(rows: DataFrame, settings: LoadSettings, key: MaskingKey, carried: Sequence[str] = ()) -> DataFrame:
     """Valid rows in the form in which a lake stores them: flagged, masked and in their declared output types."""
     masked = mask(flag_abandoned(rows, settings), settings.declaration, key)
     typed = [f"CAST(`{field.name}` AS {field.stored_type}) AS `{field.name}`" for field in settings.declaration]
-    return masked.selectExpr(*(f"`{name}`" for name in settings.id_columns), *typed, IS_ABANDONED)
+    return masked.selectExpr(*(f"`{name}`" for name in settings.id_columns), *typed, IS_ABANDONED, *carried)
 
 
 def count_abandoned(events: DataFrame, group_by: Sequence[str]) -> DataFrame:

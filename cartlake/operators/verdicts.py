@@ -9,15 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.batches import BATCH_ERROR, BATCH_GROUP, BATCH_ID, BatchStep, failed_batches, number_batches
+from cartlake.operators.batches import (
+    BATCH_ERROR,
+    BATCH_GROUP,
+    BATCH_ID,
+    BatchStep,
+    failed_batches,
+    length_error,
+    number_batches,
+)
 from cartlake.operators.events import project
 from cartlake.operators.joins import lookup
 from cartlake.operators.sizing import spread_if_small
-from cartlake.operators.validation import FAILED_COLUMNS, REASON, STAGE, validate
+from cartlake.operators.validation import FAILED_COLUMNS, REASON, STAGE, raw, validate
 from cartlake.settings import LoadSettings
 from cartlake.storage.scratch import materialize
 
 KEPT_ROW_ID = "kept_row_id"
+CLEAN, DUPLICATE, BATCH_FAILED = "clean", "duplicate", "unhandled_batch_error"
 
 
 def classify(
@@ -31,11 +40,16 @@ def classify(
         numbered: If false, rows get a ``batch_id`` only where the verdicts depend on it, which saves a shuffle.
     """
     rows = project(source, settings)
-    if numbered or steps or (settings.dedup_key and settings.dedup_scope == "batch"):
+    limited = settings.max_length is not None
+    if numbered or steps or limited or (settings.dedup_key and settings.dedup_scope == "batch"):
         rows = number_batches(rows, settings.row_id, settings.batch_size)
     else:
         rows = spread_if_small(rows, by=settings.row_id)
     validated = validate(rows, settings.declaration)
+    if limited:
+        error = length_error([raw(name) for name in settings.declaration.names], settings.max_length)
+        in_batch = F.max(error).over(Window.partitionBy(BATCH_ID, BATCH_GROUP))
+        validated = _with_batch_errors(validated.withColumn(BATCH_ERROR, in_batch), BATCH_ID)
     if steps:
         failures = failed_batches(rows, BATCH_ID, settings.declaration.names, steps, part=BATCH_GROUP)
         validated = reject_batches(validated, materialize(failures), BATCH_ID)
@@ -44,12 +58,16 @@ def classify(
 
 def reject_batches(validated: DataFrame, failures: DataFrame, batch: str) -> DataFrame:
     """Give every row of a failed batch, valid or not, the batch's error as its one reason."""
+    return _with_batch_errors(lookup(validated, failures, [batch], "left"), batch)
+
+
+def _with_batch_errors(validated: DataFrame, batch: str) -> DataFrame:
     error = F.col(BATCH_ERROR)
     tags = {
-        REASON: F.coalesce(F.concat(F.lit("unhandled_batch_error:"), error), REASON),
+        REASON: F.coalesce(F.concat(F.lit(f"{BATCH_FAILED}:"), error), REASON),
         STAGE: F.when(error.isNull(), F.col(STAGE)).otherwise(F.concat(F.lit("batch_"), F.col(batch).cast("string"))),
     }
-    return lookup(validated, failures, [batch], "left").withColumns(tags).drop(BATCH_ERROR)
+    return validated.withColumns(tags).drop(BATCH_ERROR)
 
 
 def _mark_duplicates(validated: DataFrame, settings: LoadSettings) -> DataFrame:
@@ -72,9 +90,19 @@ def kept_rows(verdicts: DataFrame, settings: LoadSettings) -> DataFrame:
 
 def outcomes(verdicts: DataFrame, settings: LoadSettings) -> DataFrame:
     """Per source row: ``clean``, ``duplicate`` or the reason for rejecting it, with the evidence."""
-    fate = F.when(F.col(KEPT_ROW_ID) == F.col(settings.row_id), "clean").otherwise("duplicate")
-    outcome, stage = F.coalesce(REASON, fate).alias("outcome"), F.col(STAGE).alias("stage")
-    return verdicts.select(settings.row_id, BATCH_ID, outcome, stage, FAILED_COLUMNS, KEPT_ROW_ID)
+    return verdicts.select(settings.row_id, BATCH_ID, *_outcome_and_stage(settings), FAILED_COLUMNS, KEPT_ROW_ID)
+
+
+def outcome_counts(verdicts: DataFrame, settings: LoadSettings) -> DataFrame:
+    """The ``row_count`` per ``batch_id``, ``outcome`` and ``stage``. A valid row without an id has no outcome."""
+    batch = F.col(BATCH_ID) if BATCH_ID in verdicts.columns else F.lit(None).cast("bigint").alias(BATCH_ID)
+    return verdicts.groupBy(batch, *_outcome_and_stage(settings)).agg(F.count("*").alias("row_count"))
+
+
+def _outcome_and_stage(settings: LoadSettings) -> tuple[Column, Column]:
+    is_kept = F.col(KEPT_ROW_ID) == F.col(settings.row_id)
+    fate = F.when(is_kept, CLEAN).when(~is_kept, DUPLICATE)
+    return F.coalesce(REASON, fate).alias("outcome"), F.col(STAGE).alias("stage")
 
 
 def row_counts(settings: LoadSettings) -> list[Column]:

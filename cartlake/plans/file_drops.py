@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.validation import REASON, STAGE, validate, values_if_valid
+from cartlake.operators.validation import REASON, STAGE, raw, validate, values_if_valid
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
 from cartlake.sources.lines import LINE, WELL_FORMED, split_csv, split_json
 from cartlake.storage.quarantine import Quarantine
@@ -36,14 +36,18 @@ def ingest_lines(
         }
     )
     rejected_text = F.when(F.isnotnull(REASON), F.col(LINE)).alias(LINE)
+    personal = {name: raw(name) for name in declaration.personal.names}
+    parsed = [F.when(F.isnotnull(REASON) & well_formed, F.col(name)).alias(name) for name in personal.values()]
     checked = materialize(
-        validated.select("line_id", "file_name", rejected_text, REASON, STAGE, *values_if_valid(declaration))
+        validated.select("line_id", "file_name", rejected_text, *parsed, REASON, STAGE, *values_if_valid(declaration))
     )
-    line_quarantine(lines.sparkSession, quarantine_path, settings).write(checked.where(F.isnotnull(REASON)), run_time)
+    rejected = checked.where(F.isnotnull(REASON)).withColumns({name: F.col(text) for name, text in personal.items()})
+    line_quarantine(lines.sparkSession, quarantine_path, settings).write(rejected, run_time)
     outcome = F.coalesce(REASON, F.lit("valid")).alias("outcome")
     return checked.select("line_id", "file_name", outcome, *declaration.names)
 
 
 def line_quarantine(spark: SparkSession, path: str, settings: LoadSettings = DEFAULT_SETTINGS) -> Quarantine:
-    """A quarantine that holds whole lines instead of declared columns."""
-    return Quarantine(spark, path, settings, ids=["line_id"], payload=["file_name", LINE])
+    """A quarantine of whole lines. The personal values of the well-formed ones stand beside them, for erasure."""
+    payload = ["file_name", LINE, *settings.declaration.personal.names]
+    return Quarantine(spark, path, settings, ids=["line_id"], payload=payload)

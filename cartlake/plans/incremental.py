@@ -1,7 +1,7 @@
 """Add to a stored lake only what it doesn't have: new source rows, or the events of another feed.
 
-Both jobs compare against the stored, masked rows on the lake's ``dedup_key``, over the whole lake. That also makes
-them safe to run again after a stop at any point.
+Both jobs compare against an index of the lake's ``dedup_key``, over the whole lake. That also makes them safe to run
+again after a stop at any point.
 """
 
 import logging
@@ -15,12 +15,12 @@ from cartlake.declarations import ACTION_KEY
 from cartlake.functions.masking import MaskingKey
 from cartlake.operators.dedup import first_rows
 from cartlake.operators.events import project, to_events
-from cartlake.operators.joins import not_yet_stored
 from cartlake.operators.sizing import spread_if_small
 from cartlake.operators.validation import REASON, rejects, validate, without_unneeded_text
 from cartlake.plans.load import Listener
-from cartlake.settings import LoadSettings
+from cartlake.settings import USUAL_IDS_PER_FOLDER, LoadSettings
 from cartlake.sources.inline import inline_table
+from cartlake.storage.indexes import WEEK, ActionIndex, RejectIndex
 from cartlake.storage.lake import EVENTS, METRICS, Lake
 from cartlake.storage.quarantine import Quarantine, utc_time
 from cartlake.storage.scratch import materialize, scratch_scope
@@ -28,9 +28,16 @@ from cartlake.storage.scratch import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 # Settings for a lake that holds each action of each shopper once.
-ACTION_LAKE = LoadSettings(id_columns=("row_id",), dedup_key=ACTION_KEY, dedup_scope="global")
+ACTION_LAKE = LoadSettings(
+    id_columns=("row_id",), dedup_key=ACTION_KEY, dedup_scope="global", ids_per_folder=USUAL_IDS_PER_FOLDER
+)
 
-_PROGRESS_COLUMNS = "run_time string, source_rows bigint, last_row_id bigint"
+_PROGRESS, _PROGRESS_COLUMNS = "increments", "run_time string, source_rows bigint, last_row_id bigint"
+
+
+def loaded_up_to(lake: Lake) -> int | None:
+    """The highest row id that increments have processed since the last full load."""
+    return lake.bookkeeping(_PROGRESS, _PROGRESS_COLUMNS).read().agg(F.max("last_row_id")).first()[0]
 
 
 @scratch_scope()
@@ -46,15 +53,14 @@ def load_increment(
 
     The filter on the row id reaches the source's scan. Progress is recorded last, once everything else is stored.
     """
-    row_id, progress = lake.settings.row_id, lake.bookkeeping("increments", _PROGRESS_COLUMNS)
-    (loaded_up_to,) = progress.read().agg(F.max("last_row_id")).first()
-    new_rows = source if loaded_up_to is None else source.where(F.col(row_id) > loaded_up_to)
+    row_id, done = lake.settings.row_id, loaded_up_to(lake)
+    new_rows = source if done is None else source.where(F.col(row_id) > done)
     validated = _staged(new_rows, lake.settings)
     count, last_row_id = validated.agg(F.count("*"), F.max(row_id)).first()
     if count:
         _add_unknown(validated, lake.settings, lake, quarantine, key, run_time, on_written)
         entry = (utc_time(run_time).isoformat(), count, last_row_id)
-        progress.append(inline_table(lake.spark, [entry], _PROGRESS_COLUMNS))
+        lake.bookkeeping(_PROGRESS, _PROGRESS_COLUMNS).append(inline_table(lake.spark, [entry], _PROGRESS_COLUMNS))
     log.info("Processed %d new source rows", count)
     return count
 
@@ -90,12 +96,13 @@ def _add_unknown(
         raise ValueError("Adding to a lake needs a dedup_key with global scope")
     notify = on_written or (lambda dataset: None)
     lake.prepare()
-    quarantine.add_once(rejects(validated, settings.declaration, quarantine.ids), run_time)
+    actions, held = ActionIndex(lake), RejectIndex(lake, quarantine)
+    held.add_once(rejects(validated, settings.declaration, quarantine.ids), settings.row_id, run_time)
     firsts = first_rows(project(validated.where(F.isnull(REASON)), settings), settings.dedup_key, [settings.row_id])
-    events = to_events(firsts, settings, key)
-    if lake.events.exists():
-        events = not_yet_stored(materialize(events), lake.events.read(), settings.dedup_key)
-    lake.events.append(events)
-    notify(EVENTS)
-    lake.refresh_metrics()
+    events = actions.unknown(materialize(to_events(firsts.withColumn(WEEK, actions.week(key)), settings, key, [WEEK])))
+    with lake.changing(gained=events):
+        lake.events.append(events)
+        notify(EVENTS)
+        actions.add(events)
+    lake.mark_in_step(actions.dataset, held.dataset)
     notify(METRICS)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from cartlake.sources.databases import read_jdbc, read_sqlite
 from cartlake.storage.scratch import materialize, scratch_scope
 
 DEFAULT_TABLE = "cart_events"
+RUN_LOG = "run_log"
 _SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
 
@@ -20,11 +22,24 @@ def is_database(source: str) -> bool:
     return source.startswith("jdbc:") or source.lower().endswith(_SQLITE_SUFFIXES)
 
 
-def open_source(spark: SparkSession, source: str, table: str = DEFAULT_TABLE, row_id: str = "row_id") -> DataFrame:
-    """The raw rows behind a JDBC URL, a SQLite file or a Parquet path. ``table`` applies to the first two."""
-    if not is_database(source):
-        return spark.read.parquet(source)
-    return (read_jdbc if source.startswith("jdbc:") else read_sqlite)(spark, source, table, row_id)
+def open_source(
+    spark: SparkSession,
+    source: str,
+    table: str = DEFAULT_TABLE,
+    settings: LoadSettings = DEFAULT_SETTINGS,
+    after: int | None = None,
+) -> DataFrame:
+    """The raw rows behind a JDBC URL, a SQLite file or a Parquet path, or those with a row id above ``after``.
+
+    ``table`` applies to the first two. From SQLite, only the columns that the settings use are read.
+    """
+    if source.startswith("jdbc:"):
+        return read_jdbc(spark, source, table, settings.row_id, after=after)
+    if is_database(source):
+        columns = [*settings.source_ids, *settings.declaration.names]
+        return read_sqlite(spark, source, table, settings.row_id, columns, after)
+    rows = spark.read.parquet(source)
+    return rows if after is None else rows.where(rows[settings.row_id] > after)
 
 
 @scratch_scope()
@@ -40,7 +55,9 @@ def run_load(
     """Load a source into a lake under the masking key in ``PII_SALT``. Without the key, nothing is read.
 
     A database table is first landed in files: it is then queried only once, and can't change under the load.
+    The run is added to the run log, which lies in the lake's folder unless ``paths`` names another place.
     """
     key = MaskingKey.from_environment(environ)
-    rows = open_source(spark, source, table, settings.row_id)
+    rows = open_source(spark, source, table, settings)
+    paths = replace(paths, run_log=paths.run_log or f"{paths.lake}/{RUN_LOG}")
     return load(materialize(rows) if is_database(source) else rows, paths, key, settings, run_time)

@@ -1,6 +1,7 @@
 """The full load: from a raw table to events, metrics and a quarantine, with every row accounted for."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,7 +14,15 @@ from cartlake.operators.batches import BatchStep
 from cartlake.operators.events import count_abandoned, to_events
 from cartlake.operators.sizing import rebalanced
 from cartlake.operators.validation import rejects, without_unneeded_text
-from cartlake.operators.verdicts import audit_batches, classify, kept_rows, row_counts
+from cartlake.operators.verdicts import (
+    BATCH_FAILED,
+    CLEAN,
+    DUPLICATE,
+    audit_batches,
+    classify,
+    kept_rows,
+    outcome_counts,
+)
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
 from cartlake.storage.dataset import Dataset, as_given
 from cartlake.storage.lake import EVENTS, METRICS, Lake
@@ -29,15 +38,17 @@ _AUDIT_COLUMNS = (
     "run_time string, batch_id bigint, first_row_id bigint, last_row_id bigint, "
     "rows_in bigint, rows_out bigint, quarantined bigint, duplicates bigint"
 )
+_RUN_LOG_COLUMNS = "run_number int, run_time string, batch_id bigint, outcome string, stage string, row_count bigint"
 
 
 @dataclass(frozen=True)
 class Paths:
-    """Where a load writes. Without ``quarantine`` rejects are only counted; without ``audit`` no batch is logged."""
+    """Where a load writes. Without ``quarantine`` rejects are only counted. For the two logs, see their functions."""
 
     lake: str
     quarantine: str | None
     audit: str | None = None
+    run_log: str | None = None
 
     @classmethod
     def under(cls, root: str) -> "Paths":
@@ -87,7 +98,7 @@ def load(
         steps: The caller's own checks. A batch on which one raises is quarantined whole, and the run goes on.
     """
     settings = settings.fitted_to(source.columns)
-    verdicts = classify(source, settings, steps, numbered=paths.audit is not None)
+    verdicts = classify(source, settings, steps, numbered=bool(paths.audit or paths.run_log))
     return publish(verdicts, paths, key, settings, run_time, on_written)
 
 
@@ -110,13 +121,16 @@ def publish(
     notify = on_written or (lambda dataset: None)
     try:
         with cached(without_unneeded_text(verdicts, settings.declaration)) as stored:
-            summary = RunSummary(*stored.agg(*row_counts(settings)).first())
+            counts = outcome_counts(stored, settings)
+            summary = _summarise(counts)
             if quarantine:
                 quarantine.write(rejects(stored, settings.declaration, quarantine.ids), run_time)
             kept = kept_rows(stored, settings)
             if summary.total_out:
+                lake.start_afresh()
                 # Digests are long and don't compress, so rows are masked only after they are shuffled.
                 lake.events.replace(to_events(lake.events.balanced(kept), settings, key), as_given)
+                log.info("Wrote %d rows to %s", summary.total_out, lake.events.path)
                 notify(EVENTS)
             else:
                 log.warning("No rows for %s: leaving it as it is", lake.events.path)
@@ -124,6 +138,8 @@ def publish(
                 notify(METRICS)
             if paths.audit:
                 log_batches(stored, settings, paths.audit, run_time)
+            if paths.run_log:
+                _log_run(counts, run_log_at(spark, paths.run_log), run_time)
     except Exception:
         log.error("The run of %s failed", run_time.isoformat())
         raise
@@ -134,13 +150,38 @@ def publish(
 def publish_metrics(events: DataFrame, lake: Lake) -> bool:
     """Replace the lake's metrics with the counts of these events, unless none is abandoned. Returns whether it did."""
     with cached(count_abandoned(events, lake.settings.group_by)) as metrics:
-        if metrics.isEmpty():
+        if not (groups := metrics.count()):
             log.warning("No rows for %s: leaving it as it is", lake.metrics.path)
             return False
         lake.write_metrics(metrics)
+        log.info("Wrote %d rows to %s", groups, lake.metrics.path)
         return True
 
 
+def _summarise(counts: DataFrame) -> RunSummary:
+    """Add up a run's outcomes, and log the rejects per stage and reason. Failed batches count as one reason."""
+    failed = F.col("outcome").startswith(BATCH_FAILED)
+    kinds = F.when(failed, BATCH_FAILED).otherwise(F.col("outcome")), F.when(failed, "batch").otherwise(F.col("stage"))
+    totals, quarantined = Counter(), 0
+    for outcome, stage, count in sorted(counts.groupBy(*kinds).sum("row_count").collect(), key=str):
+        totals[outcome] += count
+        if stage:
+            quarantined += count
+            log.warning("Rejected %d rows at the stage %s: %s", count, stage, outcome)
+    return RunSummary(totals.total(), totals[CLEAN], quarantined, totals[DUPLICATE])
+
+
+def run_log_at(spark: SparkSession, path: str) -> Dataset:
+    """The log of how many rows of each batch of each finished run were clean, duplicates, or rejected for what."""
+    return Dataset(spark, path, _RUN_LOG_COLUMNS)
+
+
+def _log_run(counts: DataFrame, run_log: Dataset, run_time: datetime) -> None:
+    (last,) = run_log.read().agg(F.zeroifnull(F.max("run_number"))).first()
+    run = {"run_number": F.lit(last + 1), "run_time": F.lit(run_time.isoformat())}
+    run_log.append(counts.withColumns(run), rebalanced)
+
+
 def audit_log(spark: SparkSession, path: str) -> Dataset:
     """The log with one row for each batch of each run."""
     return Dataset(spark, path, _AUDIT_COLUMNS)

@@ -1,6 +1,7 @@
 """Ready-made loads and lake jobs over the shop's tables. Each works in a scratch folder and returns what it stored."""
 
 import logging
+import os
 from dataclasses import astuple, replace
 from datetime import timedelta
 
@@ -11,15 +12,15 @@ from cartlake.declarations import CART, ORDER_EXPORT
 from cartlake.functions.masking import KEY_VARIABLE, MaskingKey
 from cartlake.functions.numbers import total
 from cartlake.operators.batches import BATCH_ID, limit_length
-from cartlake.operators.events import ABANDONED_COUNT, to_events, union_sources
+from cartlake.operators.events import ABANDONED_COUNT, blank_unless_abandoned, to_events, union_sources
 from cartlake.operators.validation import REASON, STAGE, rejects, validate
 from cartlake.operators.verdicts import classify, kept_rows, outcomes
 from cartlake.plans.changes import MIRROR_LAKE, merge_changes
 from cartlake.plans.file_drops import ingest_lines
 from cartlake.plans.incremental import ACTION_LAKE, merge_feed
-from cartlake.plans.job import run_load
-from cartlake.plans.load import LoadRun, Paths, audit_log, load, log_batches, publish, publish_metrics
-from cartlake.plans.maintenance import inspect_lake, rename_departments
+from cartlake.plans.job import RUN_LOG, run_load
+from cartlake.plans.load import LoadRun, Paths, audit_log, load, log_batches, publish, publish_metrics, run_log_at
+from cartlake.plans.maintenance import inspect_lake, inspect_tables, rename_departments
 from cartlake.plans.replay import replay
 from cartlake.settings import DEFAULT_SETTINGS, ORDER_EXPORT_SETTINGS, LoadSettings
 from cartlake.sources.inline import inline_table
@@ -58,6 +59,10 @@ def _cart_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(validate(read_for_parsing(spark, data_dir, "cart_events"), CART), CART, ["row_id"])
 
 
+def _with_key(secret: str) -> dict[str, str]:
+    return {KEY_VARIABLE: os.environ.get(KEY_VARIABLE) or secret}
+
+
 def cart_lake_load(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
     """The events that the full load stores for ``cart_events``."""
     return load_table(spark, data_dir, "cart_events", secret).lake.events.read()
@@ -74,19 +79,29 @@ def archive_load(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -
 
 
 def run_summary(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
-    """Run the scheduled job, and account for every source row in one line."""
+    """Run the scheduled job, and account for every source row in one line. ``secret`` stands in for an unset key."""
     source, paths = f"{data_dir}/cart_events.parquet", Paths.under(new_folder(spark))
-    summary = run_load(spark, source, paths, environ={KEY_VARIABLE: secret}).summary
+    summary = run_load(spark, source, paths, environ=_with_key(secret)).summary
     columns = "total_in bigint, total_out bigint, quarantined bigint, duplicates bigint"
     return inline_table(spark, [astuple(summary)], columns)
 
 
+def run_log(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
+    """The log of two runs of the scheduled job: one by default, one in small batches with a limit on length."""
+    source, paths = f"{data_dir}/cart_events.parquet", Paths.under(new_folder(spark))
+    for day, settings in enumerate([DEFAULT_SETTINGS, LoadSettings(batch_size=500, max_length=1000)]):
+        run_time = SAMPLE_RUN_TIME + timedelta(days=day)
+        run_load(spark, source, paths, settings, run_time=run_time, environ=_with_key(secret))
+    return run_log_at(spark, f"{paths.lake}/{RUN_LOG}").read().drop("run_time")
+
+
 def abandoned_metrics(
     spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_SETTINGS, secret: str = SAMPLE_KEY
 ) -> DataFrame:
     """The stored count of abandoned items per department, straight from the raw table."""
     lake = Lake(spark, new_folder(spark), settings)
-    publish_metrics(_events(read_table(spark, data_dir, "cart_events"), settings, secret), lake)
+    source = blank_unless_abandoned(read_table(spark, data_dir, "cart_events"), settings)
+    publish_metrics(_events(source, settings, secret), lake)
     return lake.metrics.read()
 
 
@@ -201,6 +216,12 @@ def lake_integrity_report(spark: SparkSession, data_dir: str, secret: str = SAMP
     return inspect_lake(starting_lake(spark, data_dir, secret))
 
 
+def stored_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same check, per load and department, on the events and metrics that another loader has stored."""
+    events, metrics = (read_table(spark, data_dir, name) for name in ("stored_events", "stored_metrics"))
+    return inspect_tables(events, metrics, CART, ["load_id", DEPARTMENT])
+
+
 def lake_department_read(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
     """Events and sessions per status for a few departments, from their folders alone."""
     events = starting_lake(spark, data_dir, secret).events.read(DEPARTMENTS_OF_INTEREST)

@@ -1,25 +1,3 @@
-WITH winners AS (
-    FROM quarantine_fixes
-    WHERE column_name IN ('order_id', 'session_id', 'product_department', 'item_price', 'cart_action_count',
-                          'order_status', 'order_date')
-    QUALIFY row_number() OVER (PARTITION BY row_id, column_name ORDER BY fixed_at DESC NULLS LAST, fix_id DESC) = 1
-), corrected AS (
-    SELECT row_id, coalesce(cardinality(fixes), 0)::INT AS fixed_columns,
-           if(map_contains(fixes, 'order_id'), fixes['order_id'], order_id) AS order_id,
-           if(map_contains(fixes, 'session_id'), fixes['session_id'], session_id) AS session_id,
-           if(map_contains(fixes, 'product_department'), fixes['product_department'], product_department)
-               AS product_department,
-           if(map_contains(fixes, 'item_price'), fixes['item_price'], item_price) AS item_price,
-           if(map_contains(fixes, 'cart_action_count'), fixes['cart_action_count'], cart_action_count)
-               AS cart_action_count,
-           if(map_contains(fixes, 'order_status'), fixes['order_status'], order_status) AS order_status,
-           if(map_contains(fixes, 'order_date'), fixes['order_date'], order_date) AS order_date
-    FROM (SELECT DISTINCT row_id, ${cart_values:b} FROM quarantine_backlog b)
-    LEFT JOIN (SELECT row_id, map_from_entries(list((column_name, new_value))) AS fixes FROM winners GROUP BY row_id)
-        USING (row_id)
-), rechecked AS (
-    FROM ${checked:corrected}
-)
-SELECT row_id, fixed_columns, 'recovered' AS outcome, ${masked_values:r} FROM rechecked r WHERE reason IS NULL
+SELECT row_id, fixed_columns, 'recovered' AS outcome, ${masked_values:r} FROM fixed_backlog r WHERE reason IS NULL
 UNION ALL BY NAME
-SELECT row_id, fixed_columns, reason AS outcome FROM rechecked WHERE reason IS NOT NULL
+SELECT row_id, fixed_columns, reason AS outcome FROM fixed_backlog WHERE reason IS NOT NULL

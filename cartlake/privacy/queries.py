@@ -1,21 +1,41 @@
 """Ready-made privacy jobs over the shop's tables. Those that change a lake first load one into a scratch folder."""
 
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.declarations import CART
 from cartlake.functions.masking import MaskingKey
+from cartlake.plans.changes import MIRROR_LAKE, merge_changes
+from cartlake.plans.load import Paths, load
+from cartlake.plans.maintenance import compact
 from cartlake.plans.queries import load_table, starting_lake
+from cartlake.plans.replay import fixes_as_rows, replay
 from cartlake.privacy.anonymity import singling_out_risk
 from cartlake.privacy.requests import AccessExport, erase_sessions
+from cartlake.privacy.retention import apply_retention, with_masked_rows
 from cartlake.privacy.rotation import crosswalk_at, rotate_key
-from cartlake.sources.shop import SAMPLE_KEY, read_feed, read_for_parsing, read_table, valid_cart_events
+from cartlake.settings import USUAL_IDS_PER_FOLDER, LoadSettings
+from cartlake.sources.shop import (
+    SAMPLE_KEY,
+    SAMPLE_RUN_TIME,
+    read_feed,
+    read_for_parsing,
+    read_table,
+    valid_cart_events,
+)
+from cartlake.storage.quarantine import Quarantine
 from cartlake.storage.scratch import new_folder
 
+_NEXT_SAMPLE_KEY = f"{SAMPLE_KEY}-2"
+
 
 def privacy_erasure(spark: SparkSession, data_dir: str, secret: str = SAMPLE_KEY) -> DataFrame:
     """Erase the sessions that asked for it, and count each department's events before and after."""
-    run = load_table(spark, data_dir, "cart_events", secret)
+    in_ranges = LoadSettings(id_columns=("row_id",), ids_per_folder=USUAL_IDS_PER_FOLDER)
+    run = load_table(spark, data_dir, "cart_events", secret, in_ranges)
     return erase_sessions(read_table(spark, data_dir, "privacy_requests"), run.lake, run.quarantine, MaskingKey(secret))
 
 
@@ -35,7 +55,7 @@ def privacy_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pii_key_rotation(
-    spark: SparkSession, data_dir: str, old_secret: str = SAMPLE_KEY, new_secret: str = f"{SAMPLE_KEY}-2"
+    spark: SparkSession, data_dir: str, old_secret: str = SAMPLE_KEY, new_secret: str = _NEXT_SAMPLE_KEY
 ) -> DataFrame:
     """Move a lake to a new key; return the crosswalk, with the number of rewritten events that carry each digest."""
     lake = starting_lake(spark, data_dir, old_secret)
@@ -47,6 +67,42 @@ def pii_key_rotation(
     return crosswalk.read().join(counts, ["column_name", "new_digest"]).select(*crosswalk.schema.names, "event_rows")
 
 
+def quarantine_retention(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = datetime(2023, 11, 5, 2, tzinfo=UTC),
+    mask_after: timedelta = timedelta(days=14),
+    remove_after: timedelta = timedelta(days=28),
+    secret: str = SAMPLE_KEY,
+) -> DataFrame:
+    """A quarantine that starts as the backlog, after its older rows are masked and its oldest removed."""
+    quarantine = Quarantine(spark, new_folder(spark), LoadSettings(quarantine_format="parquet"))
+    quarantine.growing.append(read_table(spark, data_dir, "quarantine_backlog"))
+    apply_retention(quarantine, MaskingKey(secret), mask_after, remove_after, now)
+    return with_masked_rows(quarantine, quarantine.growing)
+
+
+def lake_upkeep_cycle(
+    spark: SparkSession, data_dir: str, old_secret: str = SAMPLE_KEY, new_secret: str = _NEXT_SAMPLE_KEY
+) -> DataFrame:
+    """One lake's distinct events after a load and a merge, both again, a replay, erasure, rotation and compaction."""
+    key, paths = MaskingKey(old_secret), Paths.under(new_folder(spark))
+    names = "cart_events", "cart_changes", "quarantine_backlog", "quarantine_fixes", "privacy_requests"
+    source, changes, backlog, fixes, requests = (read_table(spark, data_dir, name) for name in names)
+    settings = replace(MIRROR_LAKE, quarantine_format="parquet")
+    for run_time in (SAMPLE_RUN_TIME, SAMPLE_RUN_TIME + timedelta(days=1)):
+        run = load(source, paths, key, settings, run_time)
+        merge_changes(changes, run.lake, run.quarantine, key, run_time)
+    held = Quarantine(spark, paths.quarantine, replace(settings, quarantine_name="backlog"), ids=["row_id"]).growing
+    held.append(backlog)
+    replay(held, fixes, run.lake, key, run_time)
+    erase_sessions(requests, run.lake, run.quarantine, key)
+    origins = [read_for_parsing(spark, data_dir, "cart_events"), changes, backlog, fixes_as_rows(fixes, CART)]
+    rotate_key(origins, run.lake, crosswalk_at(spark, f"{new_folder(spark)}/crosswalk"), key, MaskingKey(new_secret))
+    compact(run.lake.events)
+    return run.lake.events.read().drop("change_id").distinct()
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events could still be singled out by the columns that masking leaves in clear."""
     return singling_out_risk(valid_cart_events(spark, data_dir))

@@ -23,6 +23,10 @@ class LoadSettings:
         dedup_scope: Whether duplicates are sought within each batch or over the whole source.
         group_by: The keys of the abandonment count.
         partition_by: The columns that become Hive-style folders.
+        ids_per_folder: Split each folder of events again, by ranges of so many ids. Changing a row, erasing it or
+            compacting then rewrites one range and not a whole department.
+        max_length: Quarantine a batch whole if a raw value in it has more code points than this, which is the mark of
+            a shifted or corrupted extract.
         quarantine_name: The name of the growing quarantine, and what the name of each snapshot starts with.
         quarantine_append: Add rejects to one growing quarantine instead of a new snapshot per run.
     """
@@ -37,6 +41,8 @@ class LoadSettings:
     abandoned_status: str = ABANDONED
     group_by: tuple[str, ...] = ("product_department",)
     partition_by: tuple[str, ...] = ("product_department",)
+    ids_per_folder: int | None = None
+    max_length: int | None = None
     compression: str = "snappy"
     quarantine_format: Literal["csv", "parquet"] = "csv"
     quarantine_name: str = "null_product_ids"
@@ -49,6 +55,8 @@ class LoadSettings:
             raise ValueError(f"dedup_scope must be 'batch' or 'global', not {self.dedup_scope!r}")
         if self.quarantine_format not in ("csv", "parquet"):
             raise ValueError(f"quarantine_format must be 'csv' or 'parquet', not {self.quarantine_format!r}")
+        if self.ids_per_folder is not None and (self.ids_per_folder < 1 or not self.id_columns):
+            raise ValueError("ids_per_folder must be positive, and needs id_columns")
         if set(self.source_ids) & set(self.declaration.names):
             raise ValueError(f"The id columns {self.source_ids} can't also be declared; copy one under another name")
         if not self.group_by or set(self.group_by) - set(self.declaration.names):
@@ -88,6 +96,9 @@ class LoadSettings:
 
 DEFAULT_SETTINGS = LoadSettings()
 
+# A range of ids that gives a large department a few full-size files, if the ids have few gaps.
+USUAL_IDS_PER_FOLDER = 20_000_000
+
 ORDER_EXPORT_SETTINGS = LoadSettings(
     declaration=ORDER_EXPORT,
     id_columns=("row_id",),

@@ -1,10 +1,18 @@
-"""Parallel scans of a database table: SQLite files, and any database with a JDBC connector."""
+"""Parallel scans of a database table: SQLite files, and any database with a JDBC connector.
 
+A table is cut into ranges of an integer key. The ranges are counted in parallel, and dense ones are cut again, so the
+tasks get even shares however the keys are spread.
+"""
+
+import logging
 import math
 import sqlite3
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import closing
+from functools import reduce
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +20,37 @@ from pyspark.sql import functions as F
 
 from cartlake.sources.inline import inline_table
 
+log = logging.getLogger(__name__)
+
 _ROWS_PER_TASK = 1_000_000
 _ROWS_PER_FETCH = 10_000
 
 
-def read_sqlite(spark: SparkSession, database: str, table: str, row_id: str = "row_id") -> DataFrame:
-    """Every row of a table or view in a SQLite file, which all executors must see at the same path.
+class KeyRange(NamedTuple):
+    """How many rows have a key from ``low`` to ``high``, both included."""
+
+    low: int
+    high: int
+    rows: int
+
+
+def read_sqlite(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    row_id: str = "row_id",
+    columns: Collection[str] | None = None,
+    after: int | None = None,
+) -> DataFrame:
+    """The rows of a table or view in a SQLite file, which all executors must see at the same path.
 
     A SQLite column can mix types, so values come as text and are left to validation. Only ``row_id`` is an integer;
-    if the table has no such column, one is added that follows the stored order.
+    if the table has no such column, one is added that follows the stored order. A view without it has no key at all,
+    and is read by one task.
+
+    Args:
+        columns: Read only those of these that the table has.
+        after: Read only the rows with a higher ``row_id``.
 
     Raises:
         sqlite3.Error: If the file or the table can't be read.
@@ -28,18 +58,131 @@ def read_sqlite(spark: SparkSession, database: str, table: str, row_id: str = "r
     uri, source = f"{Path(database).absolute().as_uri()}?mode=ro", _quoted(table)
     with closing(sqlite3.connect(uri, uri=True)) as connection:
         stored = [column[0] for column in connection.execute(f"SELECT * FROM {source} LIMIT 0").description]
-        pieces = _pieces(connection, table, spark.sparkContext.defaultParallelism)
-    names, has_id = [name for name in stored if name != row_id], row_id in stored
-    selection = f"SELECT {_quoted(row_id) if has_id else 'NULL'}, {', '.join(map(_quoted, names))} FROM {source}"
-    tasks = inline_table(
-        spark,
-        [(task, None if has_id else first, f"{selection} {clause}") for task, (first, clause) in enumerate(pieces)],
-        "task int, first_id bigint, statement string",
-    )
-    fields = [f"c{index}" for index in range(len(names))]
+        own_id = _quoted(row_id) if row_id in stored else None
+        key = "_rowid_" if _goes_by_stored_order(connection, table, row_id) else own_id
+        wanted = f"{source} WHERE " + (f"{own_id} > {after:d}" if own_id and after is not None else "1")
+        ends = f"SELECT min({key}) FROM {wanted if key == own_id else source}", f"SELECT max({key}) FROM {source}"
+        low, high = [connection.execute(end).fetchone()[0] if key else None for end in ends]
+    names = [name for name in stored if name != row_id and (columns is None or name in columns)]
+    if unread := [name for name in stored if name not in (row_id, *names)]:
+        log.warning("Not reading the columns: %s", ", ".join(unread))
+
+    def measure(ranges: list[tuple[int, int]]) -> list:
+        counts = [(None, f"SELECT count(*), min({key}), max({key}) FROM {wanted} {_within(key, at)}") for at in ranges]
+        return _execute(spark, uri, counts, ["rows", "low", "high"]).select(*KeyRange._fields).collect()
+
+    cores, skipped = spark.sparkContext.defaultParallelism, max(after or 0, 0)
+    if not key:
+        pieces = [(skipped + 1, f"LIMIT -1 OFFSET {skipped}")]
+    elif not own_id:
+        pieces = list(_numbered_pieces(key, even_ranges(low, high, cores, measure), skipped))
+    elif low is not None and int(high) - int(low) < cores * _ROWS_PER_TASK:
+        pieces = [(None, _within(key, at)) for at in _cut(int(low), int(high), cores)]
+    else:
+        pieces = [(None, _within(key, at)) for at in even_ranges(low, high, cores, measure)]
+    if (own_id and key == own_id) or not pieces:
+        pieces.append((None, f"AND {key} IS NULL"))
+    selection = f"SELECT {', '.join([own_id or 'NULL', *map(_quoted, names)])} FROM {wanted}"
+    return _execute(spark, uri, [(first, f"{selection} {clauses}") for first, clauses in pieces], [row_id, *names])
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    row_id: str = "row_id",
+    connections: int = 16,
+    after: int | None = None,
+    **options: str,
+) -> DataFrame:
+    """The rows of a table, or those with a ``row_id`` above ``after``, read over several connections.
+
+    ``table`` is one identifier, in the connection's default schema. ``options`` go to Spark's JDBC source.
+    """
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    source, key = dialect.quoteIdentifier(table), dialect.quoteIdentifier(row_id)
+    options = {"fetchsize": str(_ROWS_PER_FETCH), **options}
+
+    def ask(figures: str, condition: str) -> DataFrame:
+        statement = f"SELECT min({key}) AS lowest, max({key}) AS highest{figures} FROM {source} WHERE {condition}"
+        return spark.read.format("jdbc").options(url=url, query=statement, **options).load()
+
+    def measure(ranges: list[tuple[int, int]]) -> list:
+        counts = (ask(", count(*) AS total", f"{key} BETWEEN {first} AND {last}") for first, last in ranges)
+        return reduce(DataFrame.union, counts).coalesce(connections).collect()
+
+    low, high = ask("", "1 = 1" if after is None else f"{key} > {after:d}").first()
+    ranges = even_ranges(low, high, connections, measure, rows_per_task=math.inf)
+    predicates = [f"{key} BETWEEN {first} AND {last}" for first, last, _ in ranges] or ["1 = 0"]
+    if after is None:
+        predicates[0] += f" OR {key} IS NULL"
+    return spark.read.jdbc(url, source, predicates=predicates, properties=options)
+
+
+def even_ranges(
+    low: int | None,
+    high: int | None,
+    tasks: int,
+    measure: Callable[[list[tuple[int, int]]], Sequence[Sequence]],
+    rows_per_task: float = _ROWS_PER_TASK,
+) -> list[KeyRange]:
+    """Cut the keys from ``low`` to ``high`` into ``tasks`` ranges of about equal size, or more if they'd be too large.
+
+    ``measure`` gives the lowest key, the highest key and the number of rows within each of some ranges.
+    """
+    if low is None:
+        return []
+    settled, unmeasured, total = [], _cut(int(low), int(high), tasks), 0
+    while unmeasured:
+        measured = [KeyRange(*map(int, found)) for found in measure(unmeasured) if found[2]]
+        total = sum(found.rows for found in (*settled, *measured))
+        tasks, unmeasured = max(tasks, math.ceil(total / rows_per_task)), []
+        for found in measured:
+            if found.low < found.high and found.rows * tasks > 1.25 * total:
+                unmeasured += _cut(found.low, found.high, math.ceil(2 * found.rows * tasks / total))
+            else:
+                settled.append(found)
+    merged, before = {}, 0
+    for found in sorted(settled):
+        task = (before + found.rows // 2) * tasks // total
+        first, _, rows = merged.get(task, (found.low, None, 0))
+        merged[task], before = KeyRange(first, found.high, rows + found.rows), before + found.rows
+    return list(merged.values())
+
+
+def _cut(low: int, high: int, count: int) -> list[tuple[int, int]]:
+    edges = sorted({low + (high + 1 - low) * number // count for number in range(count + 1)})
+    return [(first, following - 1) for first, following in pairwise(edges)]
+
+
+def _within(key: str, keys: Sequence[int]) -> str:
+    return f"AND {key} BETWEEN {keys[0]} AND {keys[1]}"
+
+
+def _numbered_pieces(key: str, ranges: list[KeyRange], skipped: int) -> Iterator[tuple[int, str]]:
+    """The position of each range's first row and its SQL clauses, leaving out the first ``skipped`` rows of all."""
+    before = 0
+    for keys in ranges:
+        if (offset := max(skipped - before, 0)) < keys.rows:
+            yield before + offset + 1, f"{_within(key, keys)} ORDER BY {key} LIMIT -1 OFFSET {offset}"
+        before += keys.rows
+
+
+def _goes_by_stored_order(connection: sqlite3.Connection, table: str, row_id: str) -> bool:
+    """Whether the table has SQLite's own row ids, and no primary key that starts with ``row_id``."""
+    kind = connection.execute("SELECT type, wr FROM pragma_table_list(?)", (table,)).fetchone()
+    leading = connection.execute("SELECT name FROM pragma_table_info(?) WHERE pk = 1", (table,)).fetchone()
+    return kind == ("table", 0) and leading != (row_id,)
+
+
+def _execute(spark: SparkSession, uri: str, statements: list[tuple[int | None, str]], names: list[str]) -> DataFrame:
+    """Run each statement in a task of its own. It selects an integer, and then values that are read as text."""
+    numbered = [(task, *statement) for task, statement in enumerate(statements)]
+    tasks = inline_table(spark, numbered, "task int, first_id bigint, statement string")
+    fields = [f"c{index}" for index in range(len(names) - 1)]
     schema = ", ".join(["id bigint", *(f"{field} binary" for field in fields)])
-    scanned = tasks.repartitionById(len(pieces), "task").mapInArrow(_scanner(uri, ["id", *fields]), schema)
-    return scanned.select("id", *(F.col(field).cast("string") for field in fields)).toDF(row_id, *names)
+    scanned = tasks.repartitionById(len(statements), "task").mapInArrow(_scanner(uri, ["id", *fields]), schema)
+    return scanned.select("id", *(F.col(field).cast("string") for field in fields)).toDF(*names)
 
 
 def _scanner(uri: str, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -70,42 +213,3 @@ def _scanner(uri: str, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]],
 
 def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
-
-
-def _pieces(connection: sqlite3.Connection, table: str, cores: int) -> list[tuple[int, str]]:
-    """Divide the table into pieces with equal numbers of rows: the first position of each, and its SQL clause.
-
-    A piece is a range of SQLite's own row ids, which a task can seek to. Views and tables without them are paged.
-    """
-    source = _quoted(table)
-    (count,) = connection.execute(f"SELECT count(*) FROM {source}").fetchone()
-    if not count:
-        return [(1, "")]
-    size = min(_ROWS_PER_TASK, math.ceil(count / cores))
-    offsets = range(0, count, size)
-    kind = connection.execute("SELECT type, wr FROM pragma_table_list(?)", (table,)).fetchone()
-    if kind != ("table", 0):
-        return [(offset + 1, f"LIMIT {size} OFFSET {offset}") for offset in offsets]
-    starts = list(connection.execute(f"SELECT min(_rowid_) FROM {source}").fetchone())
-    next_start = f"SELECT _rowid_ FROM {source} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET {size}"
-    while len(starts) < len(offsets):
-        starts += connection.execute(next_start, starts[-1:]).fetchone()
-    clauses = [f"WHERE _rowid_ >= {start} ORDER BY _rowid_ LIMIT {size}" for start in starts]
-    return [(offset + 1, clause) for offset, clause in zip(offsets, clauses)]
-
-
-def read_jdbc(
-    spark: SparkSession, url: str, table: str, row_id: str = "row_id", connections: int = 16, **options: str
-) -> DataFrame:
-    """Every row of a table, read over several connections that each take a range of ``row_id``.
-
-    ``table`` is one identifier, in the connection's default schema. ``options`` go to Spark's JDBC source.
-    """
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-    source, key = dialect.quoteIdentifier(table), dialect.quoteIdentifier(row_id)
-    options = {"url": url, "fetchsize": _ROWS_PER_FETCH, **options}
-    bounds = f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {source}"
-    lowest, highest = spark.read.format("jdbc").options(query=bounds, **options).load().first()
-    if lowest is not None:
-        options |= {"partitionColumn": row_id, "lowerBound": int(lowest), "upperBound": int(highest)}
-    return spark.read.format("jdbc").options(dbtable=source, numPartitions=connections, **options).load()

@@ -1,18 +1,20 @@
 """A folder of Parquet or CSV files with a fixed schema, optionally split into Hive-style folders."""
 
 import logging
+import re
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartlake.operators.sizing import estimated_bytes, rebalanced
 from cartlake.storage import files, folder_names
-from cartlake.storage.journal import Journal
+from cartlake.storage.journal import Journal, dataset_names
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +35,32 @@ _CSV = {
 # Spark reads any text equal to nullValue as null, quoted or not, so it gets a marker that no value equals.
 _CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
 
+PART = "_part"
+
 _SMALL_WRITE_BYTES = 32 * 1024 * 1024
+_RANGE_PREFIX = "id_div_"
+_SPARK_STAGING = ".spark-staging"
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """A last level of folders, each for ``width`` consecutive values of the first of ``ids`` that isn't null."""
+
+    ids: tuple[str, ...]
+    width: int
+
+    @classmethod
+    def width_among(cls, columns: Sequence[str]) -> int | None:
+        """The width that the name of one of a dataset's stored columns shows, if any does."""
+        return next((int(name.removeprefix(_RANGE_PREFIX)) for name in columns if name.startswith(_RANGE_PREFIX)), None)
+
+    @property
+    def name(self) -> str:
+        return f"{_RANGE_PREFIX}{self.width}"
+
+    @property
+    def number(self) -> Column:
+        return F.call_function("div", F.coalesce(*self.ids).cast("bigint"), F.lit(self.width))
 
 
 def as_given(rows: DataFrame) -> DataFrame:
@@ -45,10 +72,11 @@ class Dataset:
     """Reads and writes one stored table. Its values, those of partition columns included, come back as written.
 
     Only a folder that this class created is ever overwritten, so a mistaken path can't cost anyone their files. One
-    job at a time may write to a dataset.
+    job at a time may write to a dataset. The innermost folders, its *parts*, are the least that Spark can replace.
 
     Args:
         schema: The columns, as a ``StructType`` or in DDL. Rows are cast to them, and other columns are left out.
+        ranges: Keeps the parts small however large a partition grows.
     """
 
     def __init__(
@@ -59,11 +87,13 @@ class Dataset:
         partition_by: Sequence[str] = (),
         file_format: Literal["parquet", "csv"] = "parquet",
         compression: str = "snappy",
+        ranges: IdRanges | None = None,
     ):
-        self.spark, self.path = spark, path
+        self.spark, self.path, self.ranges = spark, path, ranges
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by, self.file_format, self.compression = tuple(partition_by), file_format, compression
         self._text_partitions = [name for name in partition_by if self.schema[name].dataType == StringType()]
+        self._levels = [*partition_by, ranges.name] if ranges else list(partition_by)
         self._journal = Journal(spark, path)
 
     # Reading
@@ -83,18 +113,29 @@ class Dataset:
             paths = [f"{self.path}/{name}" for name in self._stored_folders(folders)]
         return self._scan(paths).select(self._restored_columns()) if paths else self.empty()
 
+    def located(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows with the ``PART`` that holds each: all of them, or those under some paths within the dataset."""
+        if paths is None:
+            paths = [""] if self.exists() else []
+        if not paths:
+            return self.empty().withColumn(PART, F.lit(""))
+        stored = self._scan([f"{self.path}/{path}" for path in paths])
+        return stored.select(*self._restored_columns(), self._part())
+
     def data_files(self) -> DataFrame:
-        """One row per file that holds rows: its partition values, ``file_path`` and ``file_size``."""
-        if self.exists():
-            stored = self._scan([self.path]).select(*self._restored_columns(), "_metadata")
-        else:
-            stored = self.empty().selectExpr("*", "struct('' AS file_path, 0L AS file_size) AS _metadata")
-        return stored.select(*self.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
+        """One row per file, with its ``PART``, ``file_name`` and ``file_size``. The files are listed, not opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = listing.load([self.path] if self.exists() else [])
+        return listed.select(self._part(), "_metadata.file_name", "_metadata.file_size")
 
     def leftovers(self) -> list[str]:
         """The work folders of killed writes. Readers ignore them, but they may hold copies of rows."""
         names = files.child_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith(("_temporary", ".spark-staging"))]
+        return [f"{self.path}/{name}" for name in names if name.startswith(("_temporary", _SPARK_STAGING))]
+
+    def abandoned_staging(self) -> list[str]:
+        """The staging folder, if a rewrite stopped while it was filling it."""
+        return [self._journal.staging_path] if self._journal.is_staging() and self._staging().exists() else []
 
     def folders_of(self, rows: DataFrame) -> Folders:
         """The folders that the rows belong in, or None unless there is exactly one partition column.
@@ -109,15 +150,16 @@ class Dataset:
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """The default layout: a small folder gets one file, and a large one is split over tasks."""
-        if not self.partition_by:
+        if not self._levels:
             return rows
         if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
             return self.folder_by_folder(rows)
-        return rebalanced(rows, *self.partition_by)
+        return rebalanced(self._ranged(rows), *self._levels).select(*rows.columns)
 
     def folder_by_folder(self, rows: DataFrame) -> DataFrame:
         """The layout for few rows, where the cost lies in creating files and rebalancing would use one task."""
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        tasks = self.spark.sparkContext.defaultParallelism
+        return self._ranged(rows).repartition(tasks, *self._levels).select(*rows.columns)
 
     # Writing
 
@@ -150,72 +192,153 @@ class Dataset:
         The rows are first staged beside the dataset. If the job stops before that is complete, the dataset is
         unchanged; if it stops later, ``recover`` finishes the work. Call that before reading the rows.
         """
-        if self._journal.pending():
-            raise RuntimeError(f"An earlier rewrite of {self.path} was interrupted; call recover() first")
+        self._require_settled()
         if folders is not None and not folders:
             return
         self._journal.require_own()
+        self._journal.start_staging()
         self._staging()._overwrite(rows, None, "static")
         form = {"partition_by": self.partition_by, "file_format": self.file_format, "compression": self.compression}
-        self._journal.open({"folders": folders, "schema": self.schema.jsonValue(), "form": form})
+        ranges = self.ranges and [self.ranges.ids, self.ranges.width]
+        self._journal.open({"folders": folders, "schema": self.schema.jsonValue(), "form": form, "ranges": ranges})
         self._move_in(folders, layout)
 
+    def revise(self, parts: Sequence[str], change: Layout, layout: Layout | None = None) -> None:
+        """Replace the rows of some parts by what ``change`` makes of them, which must leave each row in its part.
+
+        The rows are encoded once, and Spark then swaps the parts one by one. After a stop and ``recover`` each part is
+        either wholly old or wholly new, so the change must be one that can be made again.
+        """
+        self._require_settled()
+        if not parts:
+            return
+        self._journal.require_own()
+        if not self._levels:
+            self.rewrite(change(self.located()), layout=layout)
+            return
+        self._journal.open({"parts": list(parts), "leftovers": self.leftovers()})
+        self._swap(parts, change(self.located(parts)), layout, in_place=True)
+        self._journal.close()
+
     def recover(self) -> None:
         """Finish a rewrite that was interrupted, if there is one, with the columns and in the form that it had."""
-        if intent := self._journal.pending():
-            log.warning("Finishing an interrupted rewrite of %s", self.path)
-            as_it_was = Dataset(self.spark, self.path, StructType.fromJson(intent["schema"]), **intent["form"])
-            as_it_was._move_in(intent["folders"], None)
+        if not (intent := self._journal.pending()):
+            return
+        log.warning("Finishing an interrupted rewrite of %s", self.path)
+        if "parts" in intent:
+            self._restore(intent["parts"], set(self.leftovers()) - set(intent["leftovers"]))
+        else:
+            schema, ranges = StructType.fromJson(intent["schema"]), intent["ranges"] and IdRanges(*intent["ranges"])
+            Dataset(self.spark, self.path, schema, **intent["form"], ranges=ranges)._move_in(intent["folders"], None)
+
+    def _require_settled(self) -> None:
+        if self._journal.pending():
+            raise RuntimeError(f"An earlier rewrite of {self.path} was interrupted; call recover() first")
+
+    def _restore(self, parts: Sequence[str], work_folders: Collection[str]) -> None:
+        """A swap that is killed between removing a part and moving its successor in leaves that in Spark's folder."""
+        for folder in work_folders:
+            for part in parts:
+                if files.exists(self.spark, f"{folder}/{part}") and not files.exists(self.spark, f"{self.path}/{part}"):
+                    files.copy(self.spark, f"{folder}/{part}", f"{self.path}/{part}")
+        self._journal.close()
 
     def _staging(self) -> "Dataset":
         return Dataset(self.spark, self._journal.staging_path, self.schema)
 
     def _move_in(self, folders: Folders, layout: Layout | None) -> None:
-        rows = self._staging().read()
-        self._overwrite(rows, layout, "static" if folders is None else "dynamic")
-        if folders is not None:
-            for emptied in set(self._stored_folders(folders).values()) - set(self.folders_of(self._filed(rows))):
-                self._overwrite_with_nothing(emptied)
+        if folders is None:
+            self._overwrite(self._staging().read(), layout, "static")
+        else:
+            parts = self._stored_folders(folders)
+            if self.ranges:
+                parts = [f"{name}/{inner}" for name in parts for inner in self._names_in(name)]
+            self._swap(parts, self._staging().read(), layout)
         self._end_rewrite()
 
+    def _swap(self, parts: Sequence[str], rows: DataFrame, layout: Layout | None, in_place: bool = False) -> None:
+        """Overwrite the parts with the rows. One whose files are afterwards the same as before got none."""
+        before = {part: self._names_in(part) for part in parts}
+        self._overwrite(rows, layout, "dynamic", in_place)
+        for folder in parts:
+            if self._names_in(folder) == before[folder]:
+                while "/" in folder and len(self._names_in(parent := folder.rpartition("/")[0])) == 1:
+                    folder = parent
+                self._overwrite_with_nothing(folder)
+
     def _end_rewrite(self) -> None:
-        self._journal.close()
+        self._journal.start_staging()
         self._staging()._overwrite(self.empty(), None, "static")
+        self._journal.close()
 
-    def _overwrite(self, rows: DataFrame, layout: Layout | None, mode: Literal["static", "dynamic"]) -> None:
-        self._writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
+    def _overwrite(
+        self, rows: DataFrame, layout: Layout | None, mode: Literal["static", "dynamic"], in_place: bool = False
+    ) -> None:
+        self._writer(rows, layout, in_place).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
 
-    def _overwrite_with_nothing(self, folder: str | None) -> None:
+    def _overwrite_with_nothing(self, folder: str) -> None:
         """Dynamic overwrite passes over a partition that gets no rows, so such a partition is named outright."""
-        (name,) = self.partition_by
+        named, stored = dict(map(folder_names.parsed, folder.split("/"))), self._scan([self.path])
+        values = {f"value{number}": value for number, value in enumerate(named.values())}
+        levels = [f"`{name}` = :{marker}" for name, marker in zip(named, values)]
+        levels += [f"`{name}`" for name in self._levels[len(named) :]]
         self.spark.sql(
-            f"INSERT OVERWRITE {{stored}} PARTITION (`{name}` = :folder) SELECT * FROM {{nothing}}",
-            args={"folder": folder},
-            stored=self._scan([self.path]),
-            nothing=self._filed(self.empty()).drop(name),
+            f"INSERT OVERWRITE {{stored}} PARTITION ({', '.join(levels)}) SELECT * FROM {{nothing}}",
+            args=values,
+            stored=stored,
+            nothing=self._filed(self.empty()).select(*(name for name in stored.columns if name not in named)),
         )
 
-    def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, layout: Layout | None, in_place: bool = False) -> DataFrameWriter:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
-        arranged = self._filed((layout or self.balanced)(rows.selectExpr(*casts)))
+        arranged = self._filed((layout or self.balanced)(rows.selectExpr([*casts, PART] if in_place else casts)))
         options = _CSV if self.file_format == "csv" else {"compression": self.compression}
-        return arranged.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
+        return arranged.write.format(self.file_format).options(**options).partitionBy(*self._levels)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
+        """Rows that name their ``PART`` go back to it, even if it was named under another locale."""
         for name in self._text_partitions:
-            rows = folder_names.with_stand_ins(rows, name, files.names_must_be_ascii(self.spark, self.path))
-        return rows
+            if PART in rows.columns:
+                ascii_only = folder_names.has_stand_in(F.split(PART, "/")[self._levels.index(name)])
+            else:
+                ascii_only = F.lit(files.names_must_be_ascii(self.spark, self.path))
+            rows = folder_names.with_stand_ins(rows, name, ascii_only)
+        return self._ranged(rows).drop(PART)
+
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.ranges.name, self.ranges.number) if self.ranges else rows
+
+    def _part(self) -> Column:
+        folders = F.slice(F.split("_metadata.file_path", "/"), -len(self._levels) - 1, len(self._levels))
+        return F.url_decode(F.replace(F.array_join(folders, "/"), F.lit("+"), F.lit("%2B"))).alias(PART)
+
+    def _names_in(self, folder: str) -> list[str]:
+        return files.child_names(self.spark, f"{self.path}/{folder}")
 
-    def _stored_folders(self, values: Collection[str | None]) -> dict[str, str | None]:
+    def _stored_folders(self, values: Collection[str | None]) -> list[str]:
         (name,) = self.partition_by
         return folder_names.folders_holding(values, name, files.child_names(self.spark, self.path))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         """Giving the schema keeps Spark from guessing the types of partition values, and ``007`` from becoming 7."""
         extra = [StructField(folder_names.full_value_column(name), StringType()) for name in self._text_partitions]
+        extra += [StructField(self.ranges.name, LongType())] if self.ranges else []
         reader = self.spark.read.format(self.file_format).schema(StructType([*self.schema, *extra]))
         options = _CSV_READ if self.file_format == "csv" else {}
-        return reader.options(basePath=self.path, partitionOverwriteMode="static", **options).load(paths)
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return reader.options(basePath=self.path, partitionOverwriteMode="static", **options).load(literal)
 
     def _restored_columns(self) -> list[Column | str]:
         return [folder_names.restored(name) if name in self._text_partitions else name for name in self.schema.names]
+
+
+def parts_of(rows: DataFrame) -> list[str]:
+    """The parts that some located rows or listed files lie in. That is less than Spark keeps to list the dataset."""
+    return sorted(part for (part,) in rows.select(PART).distinct().collect())
+
+
+def require_no_leftovers(spark: SparkSession, *roots: str) -> None:
+    """Fail if a killed write has left files in a dataset under one of the folders, where no job sees their rows."""
+    datasets = [Dataset(spark, f"{root}/{name}", StructType()) for root in roots for name in dataset_names(spark, root)]
+    if leftovers := [path for dataset in datasets for path in [*dataset.leftovers(), *dataset.abandoned_staging()]]:
+        raise RuntimeError(f"Killed writes left files that may hold personal data. Remove {leftovers}, and run again")

@@ -35,6 +35,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a folder to a path at which there is nothing yet."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*resolve(spark, source), *resolve(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is no such file."""
     file_system, location = resolve(spark, path)

@@ -23,30 +23,36 @@ def full_value_column(name: str) -> str:
     return f"_{name}_in_full"
 
 
-def with_stand_ins(rows: DataFrame, name: str, ascii_only: bool) -> DataFrame:
+def with_stand_ins(rows: DataFrame, name: str, ascii_only: Column) -> DataFrame:
     """Rows ready to be partitioned by a text column."""
     value, size, room = F.col(name), F.octet_length(name), _MAX_NAME_BYTES - len(f"{name}=".encode())
     too_long = (size > room // 3) & (F.octet_length(F.regexp_replace(value, _ESCAPED, "%%%")) > room)
     reserved = value.isin("", _NULL_NAME) | value.startswith(_STAND_IN_PREFIX) | value.endswith("._COPYING_")
-    unwritable = value.rlike(r"[^\x01-\x7f]") if ascii_only else value.contains("\0")
+    unwritable = value.contains("\0") | (ascii_only & value.rlike(r"[^\x01-\x7f]"))
     full_value = F.when(too_long | reserved | unwritable, value)
     stand_in = F.concat(F.lit(_STAND_IN_PREFIX), F.sha2(full_value, 256))
     return rows.withColumns({name: F.coalesce(stand_in, value), full_value_column(name): full_value})
 
 
+def has_stand_in(folder: Column) -> Column:
+    """Whether a folder's name shows a stand-in."""
+    return folder.contains(f"={_STAND_IN_PREFIX}")
+
+
 def restored(name: str) -> Column:
     """A text partition column as it was before it was written."""
     return F.coalesce(full_value_column(name), name).alias(name)
 
 
-def folders_holding(values: Collection[str | None], name: str, folder_names: Iterable[str]) -> dict[str, str | None]:
-    """Those of the folders that hold the given values of a column, each with the value that its name shows."""
+def parsed(folder: str) -> tuple[str, str | None]:
+    """The column and the value that a folder's name shows."""
+    column, _, text = (unquote(part) for part in folder.partition("="))
+    return column, None if text == _NULL_NAME else text
+
+
+def folders_holding(values: Collection[str | None], name: str, folder_names: Iterable[str]) -> list[str]:
+    """Those of the folders that hold the given values of a column."""
     wanted = {value for value in values if value is None or not value.startswith(_STAND_IN_PREFIX)}
     wanted |= {_STAND_IN_PREFIX + hashlib.sha256(value.encode()).hexdigest() for value in values if value is not None}
-    found = {}
-    for folder in folder_names:
-        column, _, text = (unquote(part) for part in folder.partition("="))
-        shown = None if text == _NULL_NAME else text
-        if column == name and shown in wanted:
-            found[folder] = shown
-    return found
+    shown = {(name, value) for value in wanted}
+    return [folder for folder in folder_names if parsed(folder) in shown]

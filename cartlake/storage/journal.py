@@ -8,6 +8,7 @@ from cartlake.storage import files
 
 _FOLDER = "_journal"
 _STATE_SUFFIX = ".json"
+_STAGING = "{}"
 
 
 def dataset_names(spark: SparkSession, folder: str) -> list[str]:
@@ -19,8 +20,8 @@ def dataset_names(spark: SparkSession, folder: str) -> list[str]:
 class Journal:
     """A dataset's state file, and the place where the rows of a rewrite are staged.
 
-    That the file exists marks the dataset as this library's. It is empty, except from the moment a rewrite's rows are
-    all staged until they are all in place, when it holds the rewrite's intent.
+    That the file exists marks the dataset as this library's. From the moment a rewrite's rows are all staged until they
+    are all in place, it holds the rewrite's intent. Just before and after, it only says that rows may be staged.
     """
 
     def __init__(self, spark: SparkSession, dataset_path: str):
@@ -45,6 +46,12 @@ class Journal:
     def open(self, intent: dict) -> None:
         files.write_text(self.spark, self._state_file, json.dumps(intent))
 
+    def start_staging(self) -> None:
+        files.write_text(self.spark, self._state_file, _STAGING)
+
+    def is_staging(self) -> bool:
+        return files.read_text(self.spark, self._state_file) == _STAGING
+
     def close(self) -> None:
         files.write_text(self.spark, self._state_file, "")
 

@@ -1,51 +1,106 @@
 """The lake: masked ``events`` and the ``abandoned_metrics`` counted from them."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.operators.events import ABANDONED_COUNT, IS_ABANDONED, count_abandoned
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
-from cartlake.storage.dataset import Dataset, Folders
+from cartlake.storage import files
+from cartlake.storage.dataset import Dataset, Folders, IdRanges
+from cartlake.storage.scratch import materialize
 
 EVENTS = "events"
 METRICS = "abandoned_metrics"
 
 
 class Lake:
-    """The two Hive-partitioned Parquet datasets under one root, with the columns that the settings give them."""
+    """The two Hive-partitioned Parquet datasets under one root, with the columns that the settings give them.
+
+    The lake notes which of the tables derived from its events are *in step* with them. A job takes that note away
+    before it writes, and puts it back for the tables that it has updated. So after a stop, whatever is in doubt is
+    derived afresh, and otherwise a job costs only as much as it changes.
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: LoadSettings = DEFAULT_SETTINGS):
         self.spark, self.root, self.settings = spark, root, settings
         declared = {field.name: field.stored_type for field in settings.declaration}
         ids = dict.fromkeys(settings.id_columns, "bigint")
         groups = {name: declared[name] for name in settings.group_by}
-        self.events = self._dataset(EVENTS, {**ids, **declared, IS_ABANDONED: "boolean"})
+        ranges = IdRanges(settings.id_columns, settings.ids_per_folder) if settings.ids_per_folder else None
+        self.events = self._dataset(EVENTS, {**ids, **declared, IS_ABANDONED: "boolean"}, ranges)
         self.metrics = self._dataset(METRICS, {**groups, ABANDONED_COUNT: "bigint"})
+        self._generation_file, self._in_step_file = f"{root}/bookkeeping/generation", f"{root}/bookkeeping/in_step"
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, settings: LoadSettings = DEFAULT_SETTINGS) -> "Lake":
-        """An existing lake to work on, with the id columns and the declared columns that its events in fact have."""
+        """An existing lake to work on, with the columns and the id ranges that its events in fact have."""
         assumed = cls(spark, root, settings)
         assumed.events.recover()
-        stored = assumed._stored_columns()
+        stored, width = assumed._stored_form()
         if not stored:
             raise FileNotFoundError(f"There are no events under {root}")
         ids = tuple(name for name in stored if name not in (*settings.declaration.names, IS_ABANDONED))
-        return cls(spark, root, replace(settings, declaration=settings.declaration.only(stored), id_columns=ids))
+        declaration = settings.declaration.only(stored)
+        return cls(spark, root, replace(settings, declaration=declaration, id_columns=ids, ids_per_folder=width))
 
     def prepare(self) -> None:
         """Get ready to change stored rows: finish interrupted rewrites, and make sure no column would be lost."""
         self.events.recover()
         self.metrics.recover()
-        if unknown := set(self._stored_columns()) - set(self.events.schema.names):
+        stored, width = self._stored_form()
+        if unknown := set(stored) - set(self.events.schema.names):
             raise ValueError(f"The events under {self.root} have columns that the settings lack: {sorted(unknown)}")
+        if stored and width != self.settings.ids_per_folder:
+            raise ValueError(f"The events under {self.root} were written with ids_per_folder = {width}")
+
+    def start_afresh(self) -> None:
+        """Get ready to replace all events: whatever jobs remember about the present ones no longer counts."""
+        self.mark_in_doubt()
+        files.write_text(self.spark, self._generation_file, uuid.uuid4().hex)
+
+    def is_in_step(self, derived: Dataset) -> bool:
+        """Whether a derived table with these columns is known to agree with the events."""
+        return self._note_for(derived) in self._notes()
+
+    @contextmanager
+    def changing(self, gained: DataFrame | None = None, lost: DataFrame | None = None) -> Iterator[None]:
+        """A block in which the events gain and lose the given rows. The metrics then move by the difference."""
+        group_by, trusted, counted = self.settings.group_by, self.is_in_step(self.metrics), None
+        if trusted and (gained is not None or lost is not None):
+            entries = self.metrics.read()
+            for rows, sign in ((gained, 1), (lost, -1)):
+                if rows is not None:
+                    entries = entries.union(rows.where(IS_ABANDONED).select(*group_by, F.lit(sign)))
+            totals = entries.groupBy(*group_by).agg(F.sum(ABANDONED_COUNT).alias(ABANDONED_COUNT))
+            counted = materialize(totals.where(F.col(ABANDONED_COUNT) > 0))
+        self.mark_in_doubt()
+        yield
+        if counted is not None:
+            self.write_metrics(counted)
+        elif trusted:
+            self.mark_in_step(self.metrics)
+        else:
+            self.refresh_metrics()
+
+    def mark_in_step(self, *derived: Dataset) -> None:
+        self._note_in_step(self._notes() | set(map(self._note_for, derived)))
+
+    def mark_in_doubt(self, derived: Dataset | None = None) -> None:
+        """Take away the note for one derived table, or by default for all."""
+        self._note_in_step(self._notes() - {self._note_for(derived)} if derived else set())
 
     def write_metrics(self, metrics: DataFrame) -> None:
-        """Replace the stored metrics."""
+        """Replace the stored metrics by counts that agree with the stored events."""
+        self.mark_in_doubt(self.metrics)
         one_row_per_folder = set(self.settings.group_by) == set(self.metrics.partition_by)
         self.metrics.replace(metrics, self.metrics.folder_by_folder if one_row_per_folder else None)
+        self.mark_in_step(self.metrics)
 
     def refresh_metrics(self, folders: Folders = None) -> None:
         """Count the metrics again from the stored events, in the given folders or everywhere."""
@@ -55,20 +110,33 @@ class Lake:
             self.metrics.rewrite(count_abandoned(self.events.read(folders), self.settings.group_by), folders)
 
     def bookkeeping(self, name: str, columns: str) -> Dataset:
-        """A table in which a job remembers what it has done to this lake."""
-        return Dataset(self.spark, f"{self.root}/bookkeeping/{name}", columns)
+        """A table in which a job remembers what it has done to this lake since the last full load."""
+        generation = files.read_text(self.spark, self._generation_file) or "first"
+        return Dataset(self.spark, f"{self.root}/bookkeeping/{generation}/{name}", columns)
+
+    def _note_for(self, derived: Dataset) -> str:
+        return f"{derived.path.removeprefix(self.root)} {derived.schema.names}"
+
+    def _notes(self) -> set[str]:
+        return set(files.read_text(self.spark, self._in_step_file).splitlines())
+
+    def _note_in_step(self, notes: set[str]) -> None:
+        if notes != self._notes():
+            files.write_text(self.spark, self._in_step_file, "\n".join(sorted(notes)))
 
-    def _dataset(self, name: str, types: dict[str, str]) -> Dataset:
+    def _dataset(self, name: str, types: dict[str, str], ranges: IdRanges | None = None) -> Dataset:
         schema = ", ".join(f"`{column}` {kind}" for column, kind in types.items())
         partition_by = tuple(column for column in self.settings.partition_by if column in types)
-        return Dataset(self.spark, f"{self.root}/{name}", schema, partition_by, compression=self.settings.compression)
+        path = f"{self.root}/{name}"
+        return Dataset(self.spark, path, schema, partition_by, compression=self.settings.compression, ranges=ranges)
 
-    def _stored_columns(self) -> list[str]:
-        if not self.events.exists():
-            return []
+    def _stored_form(self) -> tuple[list[str], int | None]:
+        """The columns of the stored events, and the width of their id ranges."""
         try:
-            return [name for name in self.spark.read.parquet(self.events.path).columns if not name.startswith("_")]
+            names = self.spark.read.parquet(self.events.path).columns if self.events.exists() else []
         except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return []
-            raise
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            names = []
+        shown = [name for name in names if not name.startswith("_") and not IdRanges.width_among([name])]
+        return shown, IdRanges.width_among(names)

@@ -1,6 +1,7 @@
 """The quarantine: rejected rows with their original text, and why, where and when they were rejected.
 
-Values are not masked, because they are there to be repaired. Restrict access to the folder accordingly.
+Values are not masked, because they are there to be repaired. Restrict access to the folder accordingly. Older
+rejects can be moved, masked, into a twin of their dataset.
 """
 
 import logging
@@ -23,6 +24,7 @@ from cartlake.storage.scratch import cached
 log = logging.getLogger(__name__)
 
 RUN_TIME = "_quarantine_ts"
+_MASKED_PREFIX = "masked_"
 
 
 def utc_time(run_time: datetime | None = None) -> datetime:
@@ -71,6 +73,14 @@ class Quarantine:
         stored = [self._as_stored(name) for name in dataset_names(self.spark, self.root)]
         return [dataset for dataset in stored if dataset]
 
+    def is_masked(self, dataset: Dataset) -> bool:
+        return dataset.path.startswith(f"{self.root}/{_MASKED_PREFIX}")
+
+    def masked_twin(self, dataset: Dataset) -> Dataset:
+        """Where the rows of one of the datasets go once their personal values are masked."""
+        path = f"{self.root}/{_MASKED_PREFIX}{dataset.path.rpartition('/')[2]}"
+        return Dataset(self.spark, path, dataset.schema, file_format=dataset.file_format)
+
     def write(self, rejects: DataFrame, run_time: datetime | None = None) -> int:
         """Store one run's rejects as the settings say, and return their number. No rejects, no files.
 

@@ -8,19 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.declarations import ABANDONED, CART, OPEN_STATUSES, PENDING
 from cartlake.functions.masking import MaskingKey
-from cartlake.functions.numbers import finite, total
+from cartlake.functions.numbers import binary_parts, finite, total
 from cartlake.operators.dedup import without_nearby_copies
 from cartlake.operators.validation import valid_rows
 from cartlake.storage.scratch import materialize
 from cartlake.streaming.job import StreamJob, each_batch, upserts
-from cartlake.streaming.tables import Alternating, KeyedTable
+from cartlake.streaming.tables import MANY_BUCKETS, Alternating, KeyedTable
 
 
 class OrderState(StreamJob):
     """One row per order, decided by its latest event in event time, so a late event never overwrites a newer one."""
 
-    def __init__(self, spark: SparkSession, root: str, key: MaskingKey, redelivery_window: str | None = None):
-        super().__init__(spark, root, redelivery_window)
+    def __init__(self, spark: SparkSession, root: str, key: MaskingKey):
+        super().__init__(spark, root)
         self.key = key
 
     @cached_property
@@ -29,7 +29,7 @@ class OrderState(StreamJob):
             "order_id bigint, last_event_id bigint, session_id string, order_status string, is_abandoned boolean, "
             "ever_abandoned boolean, opened_at timestamp, updated_at timestamp"
         )
-        return KeyedTable(self.spark, f"{self.root}/orders", columns, ["order_id"])
+        return KeyedTable(self.spark, f"{self.root}/orders", columns, ["order_id"], MANY_BUCKETS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """Minima and maxima are unmoved by copies, so redeliveries need no removing."""
@@ -60,8 +60,8 @@ class OrderState(StreamJob):
 class HeldStock(StreamJob):
     """The items that open carts hold per department. Closing a cart releases them, and resuming holds them again.
 
-    The contents of all carts are kept, but a micro-batch reads only those of the orders that it mentions. The view is
-    then summed afresh from the open carts, so values that come and go leave no residue in it.
+    The contents of all carts are kept, but a micro-batch reads only those of the orders that it mentions. The totals
+    move by the difference. Values are added exactly, as whole multiples of powers of two, so they leave no residue.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,8 +69,9 @@ class HeldStock(StreamJob):
         holding = "order_id bigint, product_department string, items bigint, value double"
         latest = "latest struct<order_date: timestamp, event_id: bigint, order_status: string>"
         keys = ["order_id", "product_department"]
-        self.contents = KeyedTable(spark, f"{root}/contents", f"{holding}, {latest}", keys)
-        self.open_carts = Alternating(spark, f"{root}/open_carts", holding)
+        self.contents = KeyedTable(spark, f"{root}/contents", f"{holding}, {latest}", keys, MANY_BUCKETS)
+        totals = "product_department string, power int, orders bigint, items bigint, multiple decimal(38,0)"
+        self.totals = Alternating(spark, f"{root}/totals", totals)
         self.view = self.dataset(
             "held_stock", "product_department string, open_orders bigint, held_items bigint, held_value double"
         )
@@ -92,21 +93,29 @@ class HeldStock(StreamJob):
 
     def _update(self, news: DataFrame, batch_id: int) -> None:
         news = materialize(self._summed(news))
-        contents = materialize(self._summed(self.contents.rows_of(news, before=batch_id).unionByName(news)))
+        known = materialize(self.contents.rows_of(news, before=batch_id))
+        contents = materialize(self._summed(known.unionByName(news)))
         self.contents.write(batch_id, contents)
-        # An order has one row per department here, however many events it had.
-        status = F.max("latest").over(Window.partitionBy("order_id"))["order_status"]
-        now_open = contents.withColumn("is_open", status.isin(*OPEN_STATUSES)).where("is_open AND items > 0")
-        still_open = self.open_carts.before(batch_id).join(news, "order_id", "left_anti")
-        held = self.open_carts.write(batch_id, still_open.union(now_open.select(*still_open.columns)))
+        entries = self.totals.before(batch_id).union(self._held(contents, 1)).union(self._held(known, -1))
+        sums = (F.sum(name).alias(name) for name in ("orders", "items", "multiple"))
+        held = entries.groupBy("product_department", "power").agg(*sums).where("orders > 0")
+        by_department = self.totals.write(batch_id, held).groupBy("product_department")
         self.view.replace(
-            held.groupBy("product_department").agg(
-                F.count("*").alias("open_orders"),
+            by_department.agg(
+                F.sum("orders").alias("open_orders"),
                 F.sum("items").alias("held_items"),
-                total("value").alias("held_value"),
+                F.sum(F.expr("double(multiple) * pow(2, power)")).alias("held_value"),
             )
         )
 
+    @staticmethod
+    def _held(contents: DataFrame, sign: int) -> DataFrame:
+        """What the open ones among some carts add to the totals. An order has one row per department here."""
+        status = F.max("latest").over(Window.partitionBy("order_id"))["order_status"]
+        held = contents.withColumn("is_open", status.isin(*OPEN_STATUSES)).where("is_open AND items > 0")
+        power, multiple = binary_parts(F.zeroifnull("value"))
+        return held.select("product_department", power, F.lit(sign), sign * F.col("items"), sign * multiple)
+
     @staticmethod
     def _summed(holdings: DataFrame) -> DataFrame:
         return holdings.groupBy("order_id", "product_department").agg(

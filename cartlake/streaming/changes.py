@@ -11,7 +11,7 @@ from cartlake.operators.validation import REASON, validate
 from cartlake.plans.changes import DELETE, row_changes
 from cartlake.storage.scratch import materialize
 from cartlake.streaming.job import StreamJob, each_batch
-from cartlake.streaming.tables import KeyedTable
+from cartlake.streaming.tables import MANY_BUCKETS, KeyedTable
 
 _COUNTS = ("initial_count", "abandoned_count")
 
@@ -27,7 +27,7 @@ class ChangeMetrics(StreamJob):
         super().__init__(spark, root)
         self.initial = initial
         row_columns = "row_id bigint, change_id bigint, counts boolean, product_department string"
-        self.rows = KeyedTable(spark, f"{root}/rows", row_columns, ["row_id"])
+        self.rows = KeyedTable(spark, f"{root}/rows", row_columns, ["row_id"], MANY_BUCKETS)
         metric_columns = "product_department string, initial_count bigint, abandoned_count bigint"
         self.metrics = KeyedTable(spark, f"{root}/metrics", metric_columns, ["product_department"])
 

@@ -11,10 +11,10 @@ from cartlake.functions.times import micros, period_number
 from cartlake.operators.validation import valid_rows
 from cartlake.storage.scratch import materialize
 from cartlake.streaming.job import StreamJob, each_batch
-from cartlake.streaming.tables import BatchLog, KeyedTable
+from cartlake.streaming.tables import MANY_BUCKETS, KeyedTable
 
 _ALERT_COLUMNS = "event_id bigint, order_id bigint, order_status string, alert_at timestamp"
-_BEFORE_ANY_TIME = -(2**62)
+_BEFORE_ANY_TIME, _AFTER_ANY_TIME = -(2**62), 2**62
 
 
 class IdleCarts(StreamJob):
@@ -22,7 +22,8 @@ class IdleCarts(StreamJob):
 
     The clock is the latest arrival time seen. Event time is cut into periods as long as the silence, so only an
     order's last event in a period can be followed by one. The job therefore keeps one row per order and period,
-    however many events a busy order has, and a micro-batch revisits only the orders that it mentions.
+    however many events a busy order has, and a micro-batch revisits only the orders that it mentions and those whose
+    ``timers`` it runs past.
 
     ``notices`` is the log of alerts ``raised`` and ``withdrawn``, for whatever sends reminders.
     """
@@ -34,12 +35,14 @@ class IdleCarts(StreamJob):
             "order_id bigint, period bigint, first_at timestamp, "
             "last struct<order_date: timestamp, event_id: bigint, order_status: string>, resumed_at timestamp"
         )
-        self.activity = KeyedTable(spark, f"{root}/activity", columns, ["order_id", "period"])
-        self.arrivals = BatchLog(spark, f"{root}/arrivals", "latest_micros bigint")
-        self.notices = BatchLog(spark, f"{root}/notices", f"{_ALERT_COLUMNS}, notice string, sequence bigint")
+        self.activity = KeyedTable(spark, f"{root}/activity", columns, ["order_id", "period"], MANY_BUCKETS)
+        self.timers = KeyedTable(spark, f"{root}/timers", "due bigint, order_id bigint", ["due", "order_id"])
+        self.arrivals = KeyedTable(spark, f"{root}/arrivals", "latest_micros bigint", ["latest_micros"])
+        notice = f"sequence bigint, {_ALERT_COLUMNS}, notice string"
+        self.notices = KeyedTable(spark, f"{root}/notices", notice, ["sequence", "event_id"], MANY_BUCKETS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": each_batch(stream, self._update, self.activity, self.arrivals, self.notices)}
+        return {"alerts": each_batch(stream, self._update, self.activity, self.timers, self.arrivals, self.notices)}
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
@@ -60,9 +63,10 @@ class IdleCarts(StreamJob):
         revised = self._per_period(known.drop("resumed_at").unionByName(news)).withColumn("resumed_at", resumed_at)
         self.activity.write(batch_id, revised.exceptAll(known))
 
-        step = micros(self.silence)
-        coming_due = self.activity.read(before=batch_id).where(F.col("period").between(then // step - 1, now // step))
-        others = coming_due.join(news.select("order_id").distinct(), "order_id", "left_anti")
+        waiting = self._alerts(revised, _AFTER_ANY_TIME).withColumn("due", F.unix_micros("alert_at"))
+        self.timers.write(batch_id, waiting.where(F.col("due") > now))
+        coming_due = self.timers.read(before=batch_id).where(F.col("due").between(then + 1, now))
+        others = self.activity.rows_of(materialize(coming_due.join(news, "order_id", "left_anti")), before=batch_id)
         old, new = self._alerts(known.unionByName(others), then), self._alerts(revised.unionByName(others), now)
         self.notices.write(batch_id, self._differences(old, new).withColumn("sequence", F.lit(batch_id)))
 

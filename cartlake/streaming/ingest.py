@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.declarations import ACTION_KEY, CART
 from cartlake.functions.masking import MaskingKey
-from cartlake.operators.batches import BatchStep, failed_batches
+from cartlake.operators.batches import BATCH_ERROR, BatchStep, failed_batches, length_error
 from cartlake.operators.dedup import first_rows, without_nearby_copies
-from cartlake.operators.events import ABANDONED_COUNT, count_abandoned, project, to_events
+from cartlake.operators.events import project, to_events
 from cartlake.operators.joins import lookup, near_ids, not_yet_stored
-from cartlake.operators.validation import REASON, rejects, valid_rows, validate
+from cartlake.operators.sizing import rebalanced
+from cartlake.operators.validation import REASON, raw, rejects, valid_rows, validate
 from cartlake.operators.verdicts import reject_batches
 from cartlake.settings import LoadSettings
 from cartlake.storage.dataset import Dataset
@@ -27,10 +28,14 @@ _DELIVERY = "delivery_id"
 
 
 class DeliveryIngest(StreamJob):
-    """The load, run continuously. Each delivery is one batch, and must arrive whole within one file.
+    """The load, run continuously. Each delivery is one batch.
 
-    A delivery on which one of the ``steps`` raises is quarantined whole, and the stream goes on; an error in writing
-    stops it. The job remembers deliveries rather than events, so it needs no state store.
+    A delivery that breaks ``max_length``, or on which one of the ``steps`` raises, is quarantined whole, and the stream
+    goes on; an error in writing stops it. A step must judge each row on its own, as it may be shown any part of a
+    delivery at a time.
+
+    A delivery that is divided over micro-batches loses nothing. Its later rows are duplicates if an earlier one has
+    their key, and are quarantined if it has failed by then; events that are already stored stay.
     """
 
     def __init__(
@@ -44,7 +49,8 @@ class DeliveryIngest(StreamJob):
         super().__init__(spark, root)
         self.key, self.steps, self.settings = key, steps, settings
         self.lake = Lake(spark, f"{root}/lake", settings)
-        self.deliveries = self.lake.bookkeeping("deliveries", f"{_DELIVERY} bigint, rows_in bigint")
+        columns = f"{_DELIVERY} bigint, `{settings.row_id}` bigint, {BATCH_ERROR} string"
+        self.received = self.lake.bookkeeping("received", columns)
 
     @property
     def quarantine(self) -> Quarantine:
@@ -58,38 +64,41 @@ class DeliveryIngest(StreamJob):
         return self.lake.events.read()
 
     def _ingest(self, event_sink: AppendOnce, reject_sink: AppendOnce, arrived: DataFrame, batch_id: int) -> None:
-        """A delivery is recorded as done last, so one that was stored in part is taken up again."""
-        settings, restarted = self.settings, event_sink.may_repeat
-        if self.deliveries.exists():
-            arrived = not_yet_stored(arrived, near_ids(self.deliveries.read(), arrived, _DELIVERY), [_DELIVERY])
-        rows = materialize(arrived.dropDuplicates([settings.row_id]))
-        sizes = rows.groupBy(_DELIVERY).agg(F.count("*").alias("rows_in"))
-        validated = validate(rows, settings.declaration)
-        if self.steps:
-            validated = reject_batches(validated, self._failures(rows, sizes), _DELIVERY)
+        """Events are recorded as received last, so those of a micro-batch that was stored in part come up again."""
+        settings, earlier = self.settings, self.received.empty()
+        rows = materialize(validate(arrived.dropDuplicates([settings.row_id]), settings.declaration))
+        if self.received.exists():
+            nearby, deliveries = near_ids(self.received.read(), rows, _DELIVERY), rows.select(_DELIVERY).distinct()
+            earlier = materialize(lookup(nearby, deliveries, [_DELIVERY], "left_semi"))
+        if continued := not earlier.isEmpty():
+            rows = materialize(rows.join(earlier, settings.row_id, "left_anti"))
+        failures = self._failures(rows, earlier)
+        validated = reject_batches(rows, failures, _DELIVERY)
         reject_sink.append(stamp(rejects(validated, settings.declaration, settings.source_ids), None))
-        valid = project(validated.where(F.isnull(REASON)), settings)
+        valid, action = project(validated.where(F.isnull(REASON)), settings), [_DELIVERY, *settings.dedup_key]
         if settings.dedup_key:
-            valid = first_rows(valid, [_DELIVERY, *settings.dedup_key], [settings.row_id])
-        events = to_events(valid, settings, self.key)
-        event_sink.append(events)
-        if restarted:
-            self.lake.refresh_metrics()
-        else:
-            self._add_to_metrics(events)
-        self.deliveries.append(sizes)
-
-    def _failures(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-        """A delivery with more than ``batch_size`` rows is shown to the steps in parts of about that size."""
-        part = F.pmod(F.xxhash64(self.settings.row_id), F.ceil(F.col("rows_in") / self.settings.batch_size))
-        parts = lookup(rows, sizes, [_DELIVERY]).withColumn("_part", part)
-        return materialize(failed_batches(parts, _DELIVERY, self.settings.declaration.names, self.steps, part="_part"))
-
-    def _add_to_metrics(self, events: DataFrame) -> None:
-        group_by = self.settings.group_by
-        counts = self.lake.metrics.read().unionByName(count_abandoned(events, group_by))
-        totals = counts.groupBy(*group_by).agg(F.sum(ABANDONED_COUNT).alias(ABANDONED_COUNT))
-        self.lake.write_metrics(materialize(totals))
+            valid = materialize(first_rows(valid, action, [settings.row_id]))
+        events = event_sink.unstored(to_events(valid, settings, self.key))
+        if settings.dedup_key and continued:
+            events = not_yet_stored(materialize(events), near_ids(self.lake.events.read(), earlier, _DELIVERY), action)
+        with self.lake.changing(gained=events):
+            self.lake.events.append(events)
+        self.received.append(lookup(rows, failures, [_DELIVERY], "left"), rebalanced)
+
+    def _failures(self, validated: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The error of each delivery that has failed, now or before."""
+        settings, names = self.settings, self.settings.declaration.names
+        rows = validated.select(_DELIVERY, settings.row_id, *(F.col(raw(name)).alias(name) for name in names))
+        errors = earlier.select(_DELIVERY, BATCH_ERROR)
+        if settings.max_length is not None:
+            errors = errors.union(rows.select(_DELIVERY, length_error(names, settings.max_length)))
+        if self.steps:
+            sizes = rows.groupBy(_DELIVERY).agg(F.count("*").alias("_size"))
+            part = F.pmod(F.xxhash64(settings.row_id), F.ceil(F.col("_size") / settings.batch_size))
+            parts = lookup(rows, sizes, [_DELIVERY]).withColumn("_part", part)
+            errors = errors.union(failed_batches(parts, _DELIVERY, names, self.steps, part="_part"))
+        failed = errors.where(F.isnotnull(BATCH_ERROR)).groupBy(_DELIVERY)
+        return materialize(failed.agg(F.min(BATCH_ERROR).alias(BATCH_ERROR)))
 
 
 class DistinctActions(StreamJob):
@@ -98,8 +107,8 @@ class DistinctActions(StreamJob):
     Sessions are masked before they reach the state store, so checkpoints hold none in clear.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: MaskingKey, redelivery_window: str | None = None):
-        super().__init__(spark, root, redelivery_window)
+    def __init__(self, spark: SparkSession, root: str, key: MaskingKey):
+        super().__init__(spark, root)
         self.key = key
 
     @cached_property
@@ -112,12 +121,7 @@ class DistinctActions(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         events = without_nearby_copies(valid_rows(stream, CART), ACTION_KEY)
-        masked = events.withColumn("session_id", self.key.digest("session_id"))
-        if self.redelivery_window is None:
-            firsts = masked.dropDuplicates(list(ACTION_KEY))
-        else:
-            recent = masked.withWatermark("arrived_at", self.redelivery_window)
-            firsts = recent.dropDuplicatesWithinWatermark(list(ACTION_KEY))
+        firsts = events.withColumn("session_id", self.key.digest("session_id")).dropDuplicates(list(ACTION_KEY))
         sink = AppendOnce(self.actions, "event_id")
         return {
             "actions": each_batch(firsts, lambda rows, batch_id: sink.append(materialize(rows))),

@@ -10,14 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartlake.declarations import CART
 from cartlake.operators.dedup import without_nearby_copies
 from cartlake.operators.validation import rejects, validate
-from cartlake.settings import LoadSettings
+from cartlake.settings import USUAL_IDS_PER_FOLDER, LoadSettings
 from cartlake.storage.dataset import Dataset
 from cartlake.storage.quarantine import Quarantine, stamp
 from cartlake.storage.scratch import materialize, scratch_scope
-from cartlake.streaming.tables import AppendOnce, BatchLog
+from cartlake.streaming.tables import AppendOnce, KeyedTable
 
 # Settings for a lake or quarantine that is fed by the live feed.
-FEED_SETTINGS = LoadSettings(row_id="event_id", id_columns=("event_id", "delivery_id"), quarantine_format="parquet")
+FEED_SETTINGS = LoadSettings(
+    row_id="event_id",
+    id_columns=("event_id", "delivery_id"),
+    ids_per_folder=USUAL_IDS_PER_FOLDER,
+    quarantine_format="parquet",
+)
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -29,14 +34,11 @@ _STATE_ON_DISK = {
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints under ``root``, and resumes from them when started again.
 
-    Args:
-        redelivery_window: How long after an event's ``arrived_at`` a copy of it can still be read, such as
-            ``"7 days"``. Event ids are then forgotten after that time, and anything read later still is dropped. By
-            default they are kept for good, so that files can be read in any order.
+    No job has a watermark. Event ids are remembered for good, so files can come in any order and none is too late.
     """
 
-    def __init__(self, spark: SparkSession, root: str, redelivery_window: str | None = None):
-        self.spark, self.root, self.redelivery_window = spark, root, redelivery_window
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -76,10 +78,7 @@ class StreamJob(ABC):
 
     def once(self, feed: DataFrame) -> DataFrame:
         """The feed without redelivered events."""
-        thinned = without_nearby_copies(feed, ["event_id"])
-        if self.redelivery_window is None:
-            return thinned.dropDuplicates(["event_id"])
-        return thinned.withWatermark("arrived_at", self.redelivery_window).dropDuplicates(["event_id", "arrived_at"])
+        return without_nearby_copies(feed, ["event_id"]).dropDuplicates(["event_id"])
 
     def quarantine_writer(self, feed: DataFrame) -> DataStreamWriter:
         """A query that adds each invalid event to the job's quarantine, once."""
@@ -88,19 +87,19 @@ class StreamJob(ABC):
         return each_batch(invalid, lambda rows, batch_id: sink.append(stamp(materialize(rows), None)))
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object], *logs: BatchLog) -> DataStreamWriter:
-    """A writer that hands each micro-batch to a function, which may write to the given logs and use scratch tables."""
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object], *tables: KeyedTable) -> DataStreamWriter:
+    """A writer that hands each micro-batch to a function, which may write to the given tables and use scratch ones."""
 
     @scratch_scope()
     def run(rows: DataFrame, batch_id: int) -> None:
-        for table in logs:
+        for table in tables:
             table.begin(batch_id)
         handle(rows, batch_id)
 
     return stream.writeStream.foreachBatch(run)
 
 
-def upserts(aggregate: DataFrame, table: BatchLog) -> DataStreamWriter:
+def upserts(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A writer that stores the rows of a streaming aggregate as they change."""
     return each_batch(aggregate, lambda rows, batch_id: table.write(batch_id, rows), table).outputMode("update")
 

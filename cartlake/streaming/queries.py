@@ -3,16 +3,18 @@
 A job starts afresh in a scratch folder. Given a ``root``, it keeps its state there, and the next call resumes from it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.masking import MaskingKey
-from cartlake.operators.batches import limit_length
 from cartlake.sources.shop import CHANGE_COLUMNS, FEED_COLUMNS, SAMPLE_KEY, stream_table, valid_cart_events
 from cartlake.storage.scratch import new_folder
 from cartlake.streaming.carts import HeldStock, OrderState
 from cartlake.streaming.changes import ChangeMetrics
 from cartlake.streaming.idle import IdleCarts
 from cartlake.streaming.ingest import DeliveryIngest, DistinctActions
+from cartlake.streaming.job import FEED_SETTINGS
 from cartlake.streaming.metrics import AbandonedValue, HourlyAbandonment, QualityAlerts
 from cartlake.streaming.recoveries import RecoveredCarts
 
@@ -26,12 +28,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def microbatch_ingest(
     spark: SparkSession, data_dir: str, root: str | None = None, secret: str = SAMPLE_KEY
 ) -> DataFrame:
-    """The events that the continuous load stores, with deliveries that hold over-long values quarantined whole.
-
-    A table's files may divide a delivery, so all files that are there are read together.
-    """
-    job = DeliveryIngest(spark, root or new_folder(spark), MaskingKey(secret), steps=[limit_length(1000)])
-    return job.drain(stream_table(spark, data_dir, "cart_feed", FEED_COLUMNS))
+    """The events that the continuous load stores, with deliveries that hold over-long values quarantined whole."""
+    settings = replace(FEED_SETTINGS, max_length=1000)
+    job = DeliveryIngest(spark, root or new_folder(spark), MaskingKey(secret), settings=settings)
+    return job.drain(_feed(spark, data_dir))
 
 
 def stream_dedup_actions(

@@ -13,7 +13,7 @@ from cartlake.operators.ordered import running_max
 from cartlake.operators.validation import valid_rows
 from cartlake.storage.scratch import materialize
 from cartlake.streaming.job import StreamJob, each_batch
-from cartlake.streaming.tables import BatchLog, KeyedTable
+from cartlake.streaming.tables import MANY_BUCKETS, KeyedTable
 
 # Kinds of ending. At one instant a payment sorts first, so it recovers only strictly earlier abandonments, and the
 # history sorts last, so it gets the credit where both sources have the abandonment.
@@ -31,11 +31,12 @@ class RecoveredCarts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, history: DataFrame, within: timedelta = timedelta(days=7)):
         super().__init__(spark, root)
         self.history, self.reach = history, micros(within)
-        self.endings = BatchLog(spark, f"{root}/endings", "order_id bigint, at bigint, kind int, event_id bigint")
+        ending, keys = "order_id bigint, at bigint, kind int, event_id bigint", ["order_id", "at", "kind", "event_id"]
+        self.endings = KeyedTable(spark, f"{root}/endings", ending, keys, MANY_BUCKETS)
         columns = (
             "event_id bigint, order_id bigint, completed_at timestamp, abandoned_at timestamp, abandoned_in string"
         )
-        self.recoveries = KeyedTable(spark, f"{root}/recoveries", columns, ["event_id"])
+        self.recoveries = KeyedTable(spark, f"{root}/recoveries", columns, ["event_id"], MANY_BUCKETS)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         status = F.col("order_status")
@@ -65,7 +66,7 @@ class RecoveredCarts(StreamJob):
             F.col("at").between(F.col("earliest_new") - self.reach, F.col("latest_new") + self.reach)
         )
         abandonment = F.when(F.col("kind") != _PAID, F.struct("at", "kind"))
-        marked = materialize(nearby.withColumn("abandonment", abandonment).distinct())
+        marked = materialize(nearby.withColumn("abandonment", abandonment))
         matched = running_max(marked, ["order_id"], ["at", "kind", "event_id"], latest="abandonment")
         recovered = matched.where(f"kind = {_PAID} AND at >= earliest_new AND at - latest.at <= {self.reach}")
         self.recoveries.write(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cartlake.operators.dedup import last_rows
 from cartlake.operators.joins import lookup, near_ids, not_yet_stored
@@ -15,9 +15,11 @@ from cartlake.operators.sizing import rebalanced
 from cartlake.storage import files
 from cartlake.storage.dataset import Dataset
 
-_MICROBATCH = "microbatch"
+_MICROBATCH, _BUCKET = "microbatch", "bucket"
 _SEED = -1
 FOLD_EVERY = 100
+# For tables with a row per order or per source row. A running job's number must not change.
+MANY_BUCKETS = 16
 
 
 class AppendOnce:
@@ -27,80 +29,76 @@ class AppendOnce:
     """
 
     def __init__(self, dataset: Dataset, id_column: str):
-        self.dataset, self.id_column, self.may_repeat = dataset, id_column, True
+        self.dataset, self.id_column, self._may_repeat = dataset, id_column, True
+
+    def unstored(self, rows: DataFrame) -> DataFrame:
+        """Those of a micro-batch's rows that no earlier attempt has stored. The caller must then store them."""
+        may_repeat, self._may_repeat = self._may_repeat, False
+        self.dataset.recover()
+        if may_repeat and self.dataset.exists():
+            return not_yet_stored(rows, near_ids(self.dataset.read(), rows, self.id_column), [self.id_column])
+        return rows
 
     def append(self, rows: DataFrame) -> None:
-        if self.may_repeat:
-            self.dataset.recover()
-            if self.dataset.exists():
-                rows = not_yet_stored(rows, near_ids(self.dataset.read(), rows, self.id_column), [self.id_column])
-        self.dataset.append(rows, None if self.dataset.partition_by else rebalanced)
-        self.may_repeat = False
+        self.dataset.append(self.unstored(rows), None if self.dataset.partition_by else rebalanced)
 
 
-class BatchLog:
-    """Rows filed under the micro-batch that wrote them, so that a write costs only as much as it adds.
+class KeyedTable:
+    """A table in which writing is an upsert: a key's row from a later micro-batch replaces the earlier ones.
 
-    Files are sorted by the first column, which lets ``rows_of`` skip most of them.
+    A write only appends. Rows are dealt into ``buckets`` by their first column, which must be among the keys, and are
+    sorted by it, so a lookup opens only the buckets of its ids and skips most pages there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        self.schema = StructType.fromDDL(columns)
-        stored_schema = StructType([*self.schema, StructField(_MICROBATCH, LongType())])
-        self._stored = Dataset(spark, path, stored_schema, (_MICROBATCH,))
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], buckets: int = 1):
+        self.schema, self.keys, self._buckets = StructType.fromDDL(columns), keys, buckets
+        self._first = self.schema.names[0]
+        self._stored = Dataset(spark, path, f"{columns}, {_MICROBATCH} bigint, {_BUCKET} int", [_BUCKET])
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        self._store(batch_id, rebalanced(rows.select(*self.schema.names)))
+        self._stored.append(self._with_buckets(rows).withColumn(_MICROBATCH, F.lit(batch_id)), self._sorted)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table has before the first micro-batch, unless an earlier start has done so."""
         marker = f"{self._stored.path}.seeded"
         if not files.exists(self._stored.spark, marker):
-            self._store(_SEED, rows)
+            self.write(_SEED, rows)
             files.write_text(self._stored.spark, marker, "")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a micro-batch."""
-        return self._resolve(self._entries(before))
+        """The table as it stands, or as it stood before a micro-batch. A filter on its keys reaches the files."""
+        return self._latest(self._stored.read(), before).select(*self.schema.names)
 
     def rows_of(self, ids: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, for those values of the first column, an integer, that ``ids`` has."""
-        name = self.schema.names[0]
-        nearby = near_ids(self._entries(before), ids, name)
-        return self._resolve(lookup(nearby, ids.select(name).distinct(), [name], "left_semi"))
+        entries, ids = self._stored.empty(), ids.select(self._first)
+        if self._stored.exists():
+            named = self._stored.read(self._stored.folders_of(self._with_buckets(ids)))
+            entries = lookup(near_ids(named, ids, self._first), ids.distinct(), [self._first], "left_semi")
+        return self._latest(entries, before).select(*self.schema.names)
 
     def begin(self, batch_id: int) -> None:
-        """Start a micro-batch. Every ``FOLD_EVERY`` of them, the earlier folders are folded into one."""
+        """Start a micro-batch. The buckets take turns to drop their replaced rows, each once in ``FOLD_EVERY``."""
         self._stored.recover()
-        if batch_id and batch_id % FOLD_EVERY == 0:
-            folded = self.read(before=batch_id).withColumn(_MICROBATCH, F.lit(batch_id - 1))
-            self._stored.rewrite(folded, layout=lambda rows: rows.orderBy(_MICROBATCH, *self.schema.names))
-
-    def _store(self, batch_id: int, rows: DataFrame) -> None:
-        filed, order = rows.withColumn(_MICROBATCH, F.lit(batch_id)), [_MICROBATCH, self.schema.names[0]]
-        self._stored.replace_folders(filed, lambda typed: typed.sortWithinPartitions(order))
-
-    def _entries(self, before: int | None) -> DataFrame:
-        entries = self._stored.read()
-        return entries if before is None else entries.where(F.col(_MICROBATCH) < before)
-
-    def _resolve(self, entries: DataFrame) -> DataFrame:
-        return entries.drop(_MICROBATCH)
-
+        due = [f"{_BUCKET}={number}" for number in range(-(batch_id + 1) % FOLD_EVERY, self._buckets, FOLD_EVERY)]
+        parts = [part for part in due if files.exists(self._stored.spark, f"{self._stored.path}/{part}")]
+        self._stored.revise(parts, lambda entries: self._latest(entries, batch_id), self._sorted)
 
-class KeyedTable(BatchLog):
-    """A log in which writing is an upsert: a key's row from a later micro-batch replaces the earlier ones."""
+    def _latest(self, entries: DataFrame, before: int | None) -> DataFrame:
+        earlier = entries if before is None else entries.where(F.col(_MICROBATCH) < before)
+        return last_rows(earlier, self.keys, [_MICROBATCH])
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
-        super().__init__(spark, path, columns)
-        self.keys = keys
+    def _with_buckets(self, rows: DataFrame) -> DataFrame:
+        first = F.col(self._first).cast(self.schema[self._first].dataType)
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(first), F.lit(self._buckets)))
 
-    def _resolve(self, entries: DataFrame) -> DataFrame:
-        return last_rows(entries, self.keys, [_MICROBATCH]).drop(_MICROBATCH)
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        dealt = self._stored.balanced(rows) if self._buckets > 1 else rebalanced(rows)
+        return dealt.sortWithinPartitions(_BUCKET, self._first)
 
 
 class Alternating:
-    """A table that each micro-batch derives anew from the one before. Two copies take turns, so the input stays."""
+    """A small table that each micro-batch derives from the one before. Two copies take turns, so the input stays."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         self.copies = [Dataset(spark, f"{path}/{name}", columns) for name in ("even", "odd")]

@@ -2,6 +2,8 @@
 
 import hashlib
 import hmac
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,3 +62,16 @@ def folders(dataset_path: str) -> set[str]:
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+@contextmanager
+def unreadable(folder: str | Path, names: Iterable[str]) -> Iterator[None]:
+    """Corrupt the rows of some Parquet files on purpose for a while, so that a job that reads them fails."""
+    contents = {path: path.read_bytes() for path in (Path(folder, name) for name in names)}
+    for path, content in contents.items():
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -11,6 +11,7 @@ import pytest
 
 from cartlake import CART, Field, Lake, LoadSettings
 from cartlake.cli import main
+from cartlake.plans.load import run_log_at
 from tests.helpers import cart, digest, rows_of, stored_files
 
 # Keys that are made up for the test.
@@ -45,18 +46,23 @@ def test_the_life_of_a_lake(spark, run, tmp_path, capsys):
     run(f"load --source @shop.db {stores} --audit @audit --batch-size 2 --settings @lake.toml --log-file @logs/run.log")
     shown = capsys.readouterr().out + (tmp_path / "logs/run.log").read_text()
     assert shown.count("total_in=3, total_out=2, quarantined=1, duplicates=0") == 2 and SECRET not in shown
+    assert "Rejected 1 rows at the stage validate_schema: schema_dtype_mismatch" in shown and "Wrote 2 rows" in shown
+    logged = rows_of(run_log_at(spark, f"{tmp_path}/lake/run_log").read().drop("run_time", "stage"))
+    assert logged == [(1, 1, "clean", 2), (1, 2, "schema_dtype_mismatch", 1)]
 
     fix = {"fix_id": 1, "row_id": 3, "column_name": "order_id", "new_value": "3", "fixed_at": datetime(2024, 1, 1)}
     write_parquet(tmp_path / "fixes", fix)
     write_parquet(tmp_path / "changes", misspelled | {"change_id": 1, "change_type": "UPDATE", "item_price": "4"})
     write_parquet(tmp_path / "requests", {"request_id": 1, "session_id": "S1", "request_type": "ERASE"})
     run(f"replay --fixes @fixes {stores}")
-    run("compact --lake @lake")
+    run("compact --lake @lake --report @report")
+    assert "TOYS,2,1" in next((tmp_path / "report").glob("*.csv")).read_text()
     assert len(stored_files(tmp_path / "lake/events")) == 2
     run(f"merge-changes --changes @changes {stores}")
     run("rename --lake @lake --name TOY TOYS")
     run(f"erase --requests @requests {stores}")
-    run("rotate-key --source @shop.db --lake @lake --crosswalk @crosswalk")
+    assert "TOYS,3,1,2,2" in capsys.readouterr().out
+    run("rotate-key --source @shop.db --also @fixes --also @changes --lake @lake --crosswalk @crosswalk")
     run("inspect --lake @lake")
     events = Lake.open(spark, f"{tmp_path}/lake").events.read()
     assert rows_of(events, "row_id", "session_id", "product_department", "item_price") == [
@@ -74,8 +80,11 @@ def test_increments_from_a_growing_database(spark, run, tmp_path):
 
 def test_ingest_drains_a_landing_folder(spark, run, tmp_path):
     write_parquet(tmp_path / "landing/1.parquet", cart(1, event_id=5, delivery_id=1))
-    run("ingest --landing @landing --root @stream")
-    assert rows_of(Lake.open(spark, f"{tmp_path}/stream/lake").metrics.read()) == [("TOYS", 1)]
+    write_parquet(tmp_path / "landing/2.parquet", cart(2, event_id=6, delivery_id=1))
+    write_parquet(tmp_path / "landing/3.parquet", cart(3, event_id=7, delivery_id=2, session_id="x" * 51))
+    (tmp_path / "feed.toml").write_text("max_length = 50")
+    run("ingest --landing @landing --root @stream --max-files 1 --settings @feed.toml")
+    assert rows_of(Lake.open(spark, f"{tmp_path}/stream/lake").metrics.read()) == [("TOYS", 2)]
 
 
 def test_a_load_fails_without_its_key_or_its_source(run, tmp_path, monkeypatch):

@@ -28,6 +28,15 @@ WITH_FIXED_ROWS = [
     quality.schema_drift_report,
     quality.schema_inference,
 ]
+WITH_BATCHES = [
+    operators.batch_assign,
+    operators.dedup_keep_first,
+    plans.abandoned_metrics,
+    plans.batch_audit,
+    plans.cart_lake_load,
+    plans.row_verdicts,
+    quality.dedup_policy_impact,
+]
 WITH_BUSY_JOIN_KEYS = [analytics.checkout_funnel, privacy.pii_key_rotation, privacy.privacy_access_report]
 
 
@@ -42,7 +51,7 @@ def test_on_awkward_rows(spark, shop, query):
     assert_same_table(query(spark, shop).toArrow(), expected)
 
 
-@pytest.mark.parametrize("query", [plans.cart_lake_load, plans.batch_audit, quality.dedup_policy_impact], ids=name_of)
+@pytest.mark.parametrize("query", WITH_BATCHES, ids=name_of)
 def test_over_several_batches(spark, samples, query):
     assert_matches_sql(query(spark, f"{samples}/sf0.01"), f"{samples}/sf0.01", sql_for(query))
 

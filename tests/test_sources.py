@@ -4,6 +4,7 @@ import sqlite3
 from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake import CART
 from cartlake.operators.validation import REASON, STAGE
@@ -11,7 +12,7 @@ from cartlake.plans.file_drops import ingest_lines, line_quarantine
 from cartlake.sources.databases import read_jdbc, read_sqlite
 from cartlake.sources.inline import inline_table
 from cartlake.sources.lines import LINE, WELL_FORMED, split_csv, split_json
-from tests.helpers import records, rows_of
+from tests.helpers import plan_of, records, rows_of
 
 # The table name is a made-up injection attempt.
 TABLE = 'odd "name"; DROP TABLE x --'
@@ -49,6 +50,15 @@ def test_a_table_without_ids_is_numbered_in_stored_order(spark, tmp_path, table)
     assert rows_of(scanned) == [(place, *row) for place, row in enumerate(rows, start=1)]
 
 
+@pytest.mark.parametrize("definition", ["(row_id INTEGER PRIMARY KEY, value)", "(row_id, value)", "(other, value)"])
+@pytest.mark.parametrize("table", [TABLE, "a_view"])
+def test_only_the_wanted_rows_and_columns_leave_the_database(spark, tmp_path, definition, table):
+    path = database(tmp_path, definition, enumerate("abcdefghi", 1), f"CREATE VIEW a_view AS SELECT * FROM {QUOTED}")
+    scanned = read_sqlite(spark, path, table, columns=["value", "absent"], after=6)
+    assert rows_of(scanned) == [(7, "g"), (8, "h"), (9, "i")] and "Filter" not in plan_of(scanned)
+    assert read_sqlite(spark, path, table, after=9).isEmpty()
+
+
 def test_an_empty_table_is_read_and_a_missing_one_fails(spark, tmp_path):
     path = database(tmp_path, "(row_id, value)")
     assert read_sqlite(spark, path, TABLE).isEmpty()
@@ -67,6 +77,15 @@ def test_jdbc_reads_over_several_connections(spark, tmp_path):
     assert rows_of(scanned) == rows_of(rows)
 
 
+def test_jdbc_ranges_stay_even_with_an_outlying_id(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/embedded;create=true"
+    inline_table(spark, zip([*range(119), 2**62]), "row_id bigint").coalesce(1).write.jdbc(url, '"events"')
+    shares = read_jdbc(spark, url, "events", connections=4).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in shares.collect()]
+    assert sum(counts) == 120 and max(counts) <= 40
+    assert rows_of(read_jdbc(spark, url, "events", after=117)) == [(118,), (2**62,)]
+
+
 def split(spark, splitter, lines) -> dict:
     given = inline_table(spark, [(line,) for line in lines], f"{LINE} string").repartition(2)
     return {
@@ -95,6 +114,9 @@ def test_json_lines(spark):
         r'{"session_id":"a\"1\\","order_id":7}': ("7", 'a"1\\'),
         r'{"session_id":"é 12","order_id":false}': ("false", "é 12"),
         '{"order_id":{"a":1},"session_id":[1,"2"]}': ('{"a":1}', '[1,"2"]'),
+        '{"order_id":[12345678901234567890.123],"session_id":[1e400]}': ("[12345678901234567890.123]", "[1e400]"),
+        '{"session_id":{ "a]\\"" :\t[1.0,{}] },"order_id":[]}': ("[]", '{ "a]\\"" :\t[1.0,{}] }'),
+        '{"x":' + "9" * 1200 + ',"order_id":' + "8" * 1200 + "}": ("8" * 1200, None),
         '{"order_id":1,"order_id":null,"session_id":"[5"}': (None, "[5"),
         '{"session_id":"' + r"\n1" * 50_000 + '","order_id":1}': ("1", "\n1" * 50_000),
         **dict.fromkeys(["[]", "[{}]", "null", "7", '"a"', '""', '{"order_id":1']),

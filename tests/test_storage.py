@@ -13,7 +13,7 @@ from cartlake import CART, LoadSettings, Quarantine
 from cartlake.operators.validation import REASON, STAGE
 from cartlake.sources.inline import inline_table
 from cartlake.storage import files
-from cartlake.storage.dataset import Dataset
+from cartlake.storage.dataset import Dataset, IdRanges, parts_of
 from cartlake.storage.quarantine import RUN_TIME
 from cartlake.storage.scratch import materialize, new_folder, scratch_scope, shared_root
 from tests.helpers import cart, folders, frame, rows_of, stored_files
@@ -109,6 +109,35 @@ def test_a_rewrite_that_is_stopped_later_is_finished_by_recovery(dataset, monkey
     assert rows_of(dataset.read()) == [(1, "C"), (2, "C"), (3, "it's/B"), (4, None), (5, "C")]
 
 
+def test_any_part_can_be_revised_in_place_or_emptied(spark, tmp_path, monkeypatch):
+    values = ["007", None, "", "A/B=C%41 +", "a\nb", "[a]*", "文具", "x" * 245]
+    dataset = Dataset(spark, f"{tmp_path}/table", COLUMNS, ["department"], ranges=IdRanges(("id",), 10))
+    rows = [(number, value) for value in values for number in (1, 2, 11, None)]
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "names_must_be_ascii", lambda *_: True)
+        dataset.replace(inline_table(spark, rows, COLUMNS))
+    parts, names = parts_of(dataset.located()), folders(dataset.path)
+    assert parts == parts_of(dataset.data_files()) and len(parts) == 3 * len(values)
+    dataset.revise(parts, lambda stored: stored.where("NOT department <=> '007' AND NOT id <=> 2 AND NOT id <=> 11"))
+    assert set(rows_of(dataset.read())) == {row for row in rows if row[0] in (1, None) and row[1] != "007"}
+    assert folders(dataset.path) == names - {"007"}
+
+
+def test_a_swap_that_is_killed_between_two_steps_loses_no_part(dataset, monkeypatch):
+    def killed(*_, **__):
+        work_folder = Path(dataset.path, ".spark-staging-killed")
+        work_folder.mkdir()
+        Path(dataset.path, "department=A").rename(work_folder / "department=A")
+        raise InterruptedError
+
+    before = rows_of(dataset.read())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Dataset, "_overwrite", killed)
+        dataset.revise(["department=A", "department=C"], lambda rows: rows)
+    dataset.recover()
+    assert rows_of(dataset.read()) == before
+
+
 def test_an_append_does_not_publish_what_a_killed_one_left(spark, dataset):
     leftover = Path(dataset.path, "_temporary/0/task_202401010000_0001_m_000000/department=A")
     spark.range(90, 91).write.parquet(str(leftover))

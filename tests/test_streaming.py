@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from cartlake.streaming.carts import HeldStock, OrderState
 from cartlake.streaming.changes import ChangeMetrics
 from cartlake.streaming.idle import IdleCarts
 from cartlake.streaming.ingest import DeliveryIngest, DistinctActions
+from cartlake.streaming.job import FEED_SETTINGS
 from cartlake.streaming.metrics import AbandonedValue, HourlyAbandonment, QualityAlerts
 from cartlake.streaming.recoveries import RecoveredCarts
 from tests.comparison import assert_matches_sql, run_sql, sorted_rows
@@ -184,17 +186,30 @@ def test_stock_is_released_and_held_again(spark, tmp_path, root):
     assert rows_of(landing.feed(job, event(4, "Checkout", 9))) == [("TOYS", 1, 1, 9.99)]
 
 
-@pytest.mark.parametrize("kind", [AbandonedValue, DistinctActions])
-def test_a_redelivery_window_bounds_what_is_remembered(spark, tmp_path, root, key, kind):
-    job = kind(spark, root, *([key] if kind is DistinctActions else []), redelivery_window="1 hour")
-    landing = Landing(spark, tmp_path)
-    running = job.start(landing.stream)
-    for events in ([0, 1, 2], [2, 3], [600], [601]):
-        landing.land(pa.Table.from_pylist([event(minute, "Abandoned", minute) for minute in events]))
-        running[0].processAllAvailable()
-    remembered = [operator.numRowsTotal for operator in running[0].recentProgress[-1].stateOperators]
-    for query in running:
-        query.stop()
-    assert max(remembered) == 2
-    assert job.result().count() == 6 if kind is DistinctActions else job.result().first().abandoned_count == 6
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+def test_a_huge_value_leaves_no_residue_in_the_held_stock(spark, tmp_path, root):
+    job, landing = HeldStock(spark, root), Landing(spark, tmp_path)
+    huge = [event(number, "Pending", number, order_id="2", item_price="1e308") for number in (2, 3)]
+    assert rows_of(landing.feed(job, event(1, "Pending", 0), *huge)) == [("TOYS", 2, 3, float("inf"))]
+    assert rows_of(landing.feed(job, event(4, "Completed", 5, order_id="2"))) == [("TOYS", 1, 1, 9.99)]
+
+
+def test_a_delivery_that_is_divided_over_files_loses_no_row(spark, tmp_path, root, key):
+    job = DeliveryIngest(spark, root, key, settings=replace(FEED_SETTINGS, max_length=50))
+    landing, invalid = Landing(spark, tmp_path), event(4, "Pending", 0, order_id="x")
+    sound = [event(1, "Abandoned", 0), event(2, "Abandoned", 1), event(3, "Abandoned", 0), invalid]
+    poisoned = [event(5, "Pending", 0, session_id="x" * 51), event(6, "Pending", 1)]
+    sound, poisoned = ([row | {"delivery_id": number} for row in rows] for number, rows in enumerate([sound, poisoned]))
+    landing.feed(job, sound[0], poisoned[0])
+    assert rows_of(landing.feed(job, *sound, poisoned[1]), "event_id") == [(1,), (2,)]
+    held = rows_of(job.quarantine.growing.read(), "event_id", STAGE)
+    assert held == [(4, "validate_schema"), (5, "batch_1"), (6, "batch_1")]
+    assert rows_of(job.lake.metrics.read()) == [("TOYS", 2)]
+
+
+def test_a_lookup_of_scattered_ids_opens_only_their_buckets(spark, root):
+    table = tables.KeyedTable(spark, root, "id bigint, value int", ["id"], tables.MANY_BUCKETS)
+    for batch_id in range(2):
+        table.write(batch_id, spark.range(0, 10**15, 10**12).selectExpr("id", f"{batch_id} AS value"))
+    found = table.rows_of(spark.range(0, 10**15, 4 * 10**14))
+    assert sorted(rows_of(found)) == [(number, 1) for number in range(0, 10**15, 4 * 10**14)]
+    assert len(found.inputFiles()) <= 6 < len(table.read().inputFiles()) / 4
