@@ -6,7 +6,7 @@ twice are cut out of the texts. Equal ones are merged, and those of an anchor th
 interval tree gives the maximal repeats with all their occurrences.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +15,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import GOLDEN, bounds_of, mix, owners, places, run_bounds
+from cartlake.llm.anchors import RUNS, anchor_runs, gram_length
+from cartlake.llm.arrays import bounds_of, owners, places, run_bounds
 from cartlake.llm.suffix_array import Suffixes
 from cartlake.llm.tables import stored, workspace
 from cartlake.llm.tasks import map_batches, map_groups
 
-_WINDOWS_AT_ONCE = 1 << 15
 _SEGMENT_SLICE_BYTES = 1 << 19
 _SPANS = "array<struct<start: long, stop: long>>"
 _DOCUMENT = ["doc_id", "version"]
@@ -78,11 +78,6 @@ class RepeatFinder:
             found = found.select("piece", "length", "place.*", "offset").withColumn("start", F.expr("start + offset"))
             return keep(_joined_up(stored(found.drop("offset").distinct())))
 
-    @property
-    def _gram_length(self) -> int:
-        """The largest power of two within a third of a window: rarely equal by chance, yet leaving few anchors."""
-        return 1 << max(self.min_length // 3, 1).bit_length() - 1
-
     def _segments(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Where the segments that may hold a repeat occur, and each distinct one with its ``first`` place."""
         texts = _versions(docs).where("doc_id IS NOT NULL")
@@ -102,10 +97,9 @@ class RepeatFinder:
         return occurrences.select(*_SEGMENT, "place", "size"), stored(segments)
 
     def _marks(self, texts: DataFrame) -> DataFrame:
-        """Per document, those of its segments whose anchor occurs more than once in the corpus."""
+        """Per document that has any, its ``runs`` and which of their anchors are ``shared`` with other places."""
         with workspace(texts.sparkSession) as keep:
-            columns = "doc_id long, version long, runs array<struct<anchor: long, start: int, count: int, grams: int>>"
-            runs = stored(map_batches(texts, self._anchored, columns))
+            runs = stored(map_batches(texts, self._anchored, f"doc_id long, version long, runs {RUNS}"))
             weights = runs.selectExpr("inline(runs)").groupBy("anchor").agg(F.sum("grams").alias("grams"))
             repeated = stored(weights.where("grams > 1").select("anchor"))
             anchors = runs.select("doc_id", F.explode("runs.anchor").alias("anchor"))
@@ -114,49 +108,13 @@ class RepeatFinder:
             return keep(runs.join(shared.hint("shuffle_hash"), "doc_id").dropDuplicates(_DOCUMENT))
 
     def _anchored(self, batch: pa.RecordBatch) -> list:
-        """Each text's runs of windows with one anchor, and at how many places of a run that gram stands."""
-        texts = batch["bytes"].to_pylist()
-        edges = bounds_of([len(text) for text in texts])
-        starts, grams, anchors = np.concatenate([*self._minimisers(b"".join(texts)), np.empty((3, 0), int)], axis=1)
-        window_stops = np.maximum(edges[1:] - self.min_length + 1, edges[:-1])
-        firsts = np.searchsorted(starts, edges[:-1], side="right") - 1
-        bounds = bounds_of(np.where(window_stops > edges[:-1], np.searchsorted(starts, window_stops) - firsts, 0))
-        text = owners(bounds)
-        own = firsts[text] + places(bounds)
-        stops = np.minimum(np.append(starts, edges[-1])[own + 1], window_stops[text])
-        starts, grams, anchors = np.maximum(starts[own], edges[text]), grams[own], anchors[own]
-        runs = run_bounds(text, anchors)
-        first, last = runs[:-1], runs[1:] - 1
-        fields = {
-            "anchor": anchors[first],
-            "start": starts[first] - edges[text[first]],
-            "count": stops[last] - starts[first],
-            "grams": 1 + (grams[first] != grams[last]),
-        }
-        listed = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return [batch["doc_id"], batch["version"], pa.ListArray.from_arrays(np.searchsorted(runs, bounds), listed)]
-
-    def _minimisers(self, data: bytes) -> Iterator[np.ndarray]:
-        """The windows at which the leftmost smallest gram changes, with the place and the hash of that gram."""
-        unit, grams_per_window = min(self._gram_length, 8), self.min_length - self._gram_length + 1
-        for base in range(0, len(data) - self.min_length + 1, _WINDOWS_AT_ONCE):
-            chunk = data[base : base + _WINDOWS_AT_ONCE + self.min_length - 1]
-            hashes, span = mix(np.ndarray(len(chunk) - unit + 1, f"<u{unit}", chunk, strides=1).astype(np.uint64)), unit
-            while span < self._gram_length:
-                hashes, span = hashes[:-span] * (GOLDEN + 2 * span) + hashes[span:], 2 * span
-            smallest, span = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64), 1
-            while span < grams_per_window:
-                step = min(span, grams_per_window - span)
-                smallest, span = np.minimum(smallest[:-step], smallest[step:]), span + step
-            starts = run_bounds(smallest)[:-1]
-            grams = (smallest[starts] & 0xFFFFFFFF).view(np.int64)
-            yield np.array([base + starts, base + grams, hashes[grams].view(np.int64)])
+        return [batch["doc_id"], batch["version"], anchor_runs(batch["bytes"].to_pylist(), self.min_length)]
 
     def _cut_out(self, batch: pa.RecordBatch) -> list:
         """The runs with a shared anchor as segments. A run is only cut where its text is periodic."""
         anchors, starts, counts, grams = (field.to_numpy() for field in batch["runs"].flatten().flatten())
         text = owners(bounds_of(batch["runs"].value_lengths().to_numpy()))
-        most = self.min_length - self._gram_length + 1
+        most = self.min_length - gram_length(self.min_length) + 1
         bounds = bounds_of(np.where(np.isin(anchors, batch["shared"].flatten().to_numpy()), -(-counts // most), 0))
         run, skipped = owners(bounds), places(bounds) * most
         starts, text = starts[run] + skipped, text[run]
