@@ -9,6 +9,7 @@ MAX_DISTANCE = 2
 
 # Up to this length a target is found through its deletion variants, whose number grows with the square of the length.
 _SHORT = 32
+_PARTS = 10
 
 
 def close_names(names: DataFrame, name: str, targets: DataFrame, target: str) -> DataFrame:
@@ -22,7 +23,7 @@ def _keyed(rows: DataFrame, name: str, slack: int) -> DataFrame:
     """One row per join key. With no slack they are a target's own keys; with slack, those a close target could have."""
     text, nothing = F.col(name), F.array().cast("array<string>")
     short = F.when(F.length(text) <= _SHORT + slack, _deletion_variants(text, MAX_DISTANCE)).otherwise(nothing)
-    long = F.when(F.length(text) > _SHORT - slack, _segments(text, slack)).otherwise(nothing)
+    long = F.when(F.length(text) > _SHORT - slack, _remainders(text, slack)).otherwise(nothing)
     return rows.withColumn("_key", F.explode(F.array_union(short, long)))
 
 
@@ -42,15 +43,24 @@ def _deletion_variants(text: Column, deletions: int) -> Column:
     return _for_each(0, F.length(text), deleting)
 
 
-def _segments(text: Column, slack: int) -> Column:
-    """The thirds of a target, tagged with its length. Two edits leave one untouched, and move it by two at most."""
-    parts = MAX_DISTANCE + 1
+def _remainders(text: Column, slack: int) -> Column:
+    """Hashes of what is left of a target without two of its parts, which two edits leave untouched for some choice.
 
-    def segment(size: Column, part: int, shift: Column) -> Column:
-        start, end = F.floor(size * part / parts), F.floor(size * (part + 1) / parts)
-        return F.format_string(f"%d:{part}:%s", size, F.substr(text, start + shift + 1, end - start))
+    What lies before the two parts keeps its distance from the start, and what lies after them from the end. What lies
+    between them moves by two at most. A key covers most of a name, so a common prefix is no reason to meet.
+    """
+
+    def without(size: Column, first: Column, second: Column) -> Column:
+        edges = [F.floor(size * part / _PARTS).cast("int") for part in (first, first + 1, second, second + 1)]
+        outside = F.xxhash64(size, first, second, F.left(text, edges[0]), F.right(text, size - edges[3]))
+
+        def key(shift: Column) -> Column:
+            between = F.substr(text, edges[1] + shift + 1, edges[2] - edges[1])
+            return F.array(F.xxhash64(outside, between).cast("string"))
+
+        return _for_each(-slack, slack, key)
 
     def of_length(size: Column) -> Column:
-        return _for_each(-slack, slack, lambda shift: F.array(*(segment(size, part, shift) for part in range(parts))))
+        return _for_each(1, _PARTS - 1, lambda last: _for_each(0, last - 1, lambda first: without(size, first, last)))
 
     return _for_each(F.length(text) - slack, F.length(text) + slack, of_length)

@@ -9,7 +9,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators import ordered, slices
+from cartlake.operators import ordered, similarity, slices
 from cartlake.operators.batches import BATCH_GROUP, BATCH_ID, number_batches
 from cartlake.operators.components import connected_components
 from cartlake.operators.dedup import without_nearby_copies
@@ -188,3 +188,8 @@ def test_close_names_finds_every_pair_within_two_edits(spark):
         "target",
     )
     assert set(rows_of(found)) == expected
+
+
+def test_long_names_with_a_common_prefix_share_no_join_key(spark):
+    names = spark.range(200).selectExpr("'SEASONAL OFFERS / GARDEN / ' || left(md5(string(id)), 14) AS name")
+    assert similarity._keyed(names, "name", slack=0).groupBy("_key").count().where("count > 1").isEmpty()
