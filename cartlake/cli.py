@@ -10,6 +10,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from cartlake.plans.load import Paths
 from cartlake.plans.maintenance import compact, inspect_lake, rename_departments
 from cartlake.plans.replay import fixes_as_rows, replay
 from cartlake.privacy.requests import erase_sessions
+from cartlake.privacy.retention import apply_retention
 from cartlake.privacy.rotation import crosswalk_at, rotate_key
 from cartlake.settings import DEFAULT_SETTINGS, LoadSettings
 from cartlake.sources.lines import LINE
@@ -52,6 +54,8 @@ _OPTIONS = {
     "changes": {"required": True, "help": "the change log, as Parquet"},
     "fixes": {"required": True, "help": "the staff's corrections, as Parquet"},
     "requests": {"required": True, "help": "the shoppers' requests, as Parquet"},
+    "mask-after": {"required": True, "type": float, "metavar": "DAYS", "help": "how long rejects stay in clear"},
+    "remove-after": {"required": True, "type": float, "metavar": "DAYS", "help": "how long rejects stay at all"},
     "crosswalk": {"required": True, "help": "a folder, apart from the lake, for the pairs of old and new digests"},
     "name": {
         "required": True,
@@ -133,6 +137,12 @@ def _erase(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings
     _report(erase_sessions(spark.read.parquet(args.requests), lake, quarantine, key), args.report)
 
 
+def _retain(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
+    """Mask the older rejects of a quarantine, and remove the oldest."""
+    key, quarantine = MaskingKey.from_environment(), Quarantine(spark, args.quarantine, settings)
+    print(apply_retention(quarantine, key, timedelta(days=args.mask_after), timedelta(days=args.remove_after)))
+
+
 def _rotate_key(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
     """Move a lake from the key in PII_SALT to the key in PII_SALT_NEXT."""
     keys = MaskingKey.from_environment(), MaskingKey.from_environment(variable=NEXT_KEY_VARIABLE)
@@ -185,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rename", _rename, "lake name")
     add("inspect", _inspect, "lake report")
     add("erase", _erase, "requests lake quarantine report")
+    add("retain", _retain, "quarantine mask-after remove-after")
     add("rotate-key", _rotate_key, "source table also lake crosswalk")
     return parser
 

@@ -181,11 +181,6 @@ class Dataset:
             self._end_rewrite()
         self._overwrite(rows, layout, "static")
 
-    def replace_folders(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the folders that these rows belong in, and leave all others."""
-        self._journal.require_own()
-        self._overwrite(rows, layout, "dynamic")
-
     def rewrite(self, rows: DataFrame, folders: Folders = None, layout: Layout | None = None) -> None:
         """Make the given folders hold exactly these rows, which may be computed from the dataset itself.
 

@@ -87,6 +87,13 @@ def test_ingest_drains_a_landing_folder(spark, run, tmp_path):
     assert rows_of(Lake.open(spark, f"{tmp_path}/stream/lake").metrics.read()) == [("TOYS", 2)]
 
 
+def test_rejects_are_masked_once_they_are_old_enough(run, tmp_path, capsys):
+    write_parquet(tmp_path / "source", cart(1, order_id="x"))
+    run("load --source @source --lake @lake --quarantine @held")
+    run("retain --quarantine @held --mask-after 0 --remove-after 1")
+    assert "removed=0, masked=1, in_clear=0" in capsys.readouterr().out
+
+
 def test_a_load_fails_without_its_key_or_its_source(run, tmp_path, monkeypatch):
     with pytest.raises(sqlite3.Error):
         run("load --source @absent.db --lake @lake --quarantine @held")

@@ -71,7 +71,7 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, dataset, tmp_path
     dataset.read().write.partitionBy("department").parquet(foreign.path)
     foreign.append(dataset.read())
     before = stored_files(foreign.path)
-    for overwrite in (foreign.replace, foreign.replace_folders, foreign.rewrite):
+    for overwrite in (foreign.replace, foreign.rewrite, lambda rows: foreign.revise(["department=A"], lambda _: rows)):
         with pytest.raises(FileExistsError):
             overwrite(dataset.read())
     assert stored_files(foreign.path) == before
