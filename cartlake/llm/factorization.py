@@ -30,19 +30,20 @@ def fit_machine(
     patterns: np.ndarray,
     totals: np.ndarray,
     positives: np.ndarray,
-    features: int,
+    weight_costs: np.ndarray,
+    factor_cost: float,
     rank: int,
-    penalty: float,
     steps: int,
 ) -> FactorizationMachine:
-    """Minimise the logistic loss by Adam, with ``penalty`` on the absolute weights and on the squared factors.
+    """Minimise the logistic loss by Adam, with a cost on the absolute weights and on the squared factors.
 
     Args:
         patterns: The distinct rows, as packed bits.
         totals: How often each occurs.
         positives: How often with label 1.
+        weight_costs: One for each feature.
     """
-    random = np.random.default_rng(0)
+    random, features = np.random.default_rng(0), len(weight_costs)
     parameters = random.normal(0, 0.02, (features + 1, rank + 1)).astype(np.float32)
     parameters[:, 0] = 0
     parameters[-1, 0] = np.log((positives.sum() + 0.5) / ((totals - positives).sum() + 1.5))
@@ -56,8 +57,8 @@ def fit_machine(
         errors = (scale * (totals[chosen] * _logistic(odds) - positives[chosen])).astype(np.float32)
         per_feature = errors @ present
         gradient[-1, 0] = errors.sum()
-        gradient[:-1, 0] = per_feature + penalty * np.sign(weights)
-        gradient[:-1, 1:] = present.T @ (errors[:, None] * sums) + (2 * penalty - per_feature[:, None]) * factors
+        gradient[:-1, 0] = per_feature + weight_costs * np.sign(weights)
+        gradient[:-1, 1:] = present.T @ (errors[:, None] * sums) + (2 * factor_cost - per_feature[:, None]) * factors
         mean += (1 - _DECAYS[0]) * (gradient - mean)
         spread += (1 - _DECAYS[1]) * (gradient**2 - spread)
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)

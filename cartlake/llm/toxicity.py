@@ -1,7 +1,8 @@
 """Score texts for toxicity with a factorization machine over hashed terms.
 
-A text's terms are its words and their first bytes, which stand in for stems. Besides a weight per term the machine
-learns what pairs of terms mean together, such as an insult with the name of a group.
+A text's terms are its words and their first bytes, which stand in for stems. A second and a third occurrence are terms
+of their own. Besides a weight per term the machine learns what pairs of terms mean together, such as an insult with
+the name of a group.
 """
 
 from dataclasses import dataclass
@@ -14,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import GOLDEN, bounds_of, distinct_per_list, mix, owners
+from cartlake.llm.arrays import GOLDEN, bounds_of, distinct_per_list, mix, owners, places
 from cartlake.llm.factorization import FactorizationMachine, fit_machine
 from cartlake.llm.tables import stored
 from cartlake.llm.tasks import SLICE_BYTES, column_function, map_batches
 from cartlake.llm.words import Words
 from cartlake.storage.scratch import scratch_scope
 
-_STEM_BYTES = 4
+_STEM_BYTES = 4, 6
+_COUNTED_OCCURRENCES = 3
+_OCCURRENCE_BITS = 2
 _SKETCH_SIZE = 4
 _SKETCH_WORDS = 5
 
@@ -45,7 +48,7 @@ class ToxicityModel:
         return docs.where(self._score(docs) < threshold)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        terms, bounds = _terms(Words.alphanumeric(texts))
+        terms, bounds = _terms(Words.alphanumeric(texts), among=self.terms)
         return self.machine.probabilities(*_features(self.terms, terms, bounds), len(texts))
 
     def _score(self, docs: DataFrame) -> Column:
@@ -61,14 +64,17 @@ class ToxicityLearner:
         max_terms: The most terms to use. The sample is fitted in one process, at one bit per document and term.
         min_association: The least G statistic between a term and the label. The default is significant at 0.1%.
         rank: The length of each term's factors. 0 gives plain logistic regression.
-        penalty: The cost of a unit of weight, against the loss summed over documents.
+        weight_cost: The cost of a unit of weight, against the loss summed over documents, for a term that is only just
+            significant. It falls with the square of the association, so a clear insult gets its full weight.
+        factor_cost: The same for squared factors. It is higher, so pairs explain only what single terms can't.
     """
 
     max_labelled: int = 50_000
     max_terms: int = 2048
     min_association: float = 10.83
     rank: int = 8
-    penalty: float = 0.5
+    weight_cost: float = 0.5
+    factor_cost: float = 2.0
     steps: int = 500
 
     @scratch_scope()
@@ -79,13 +85,14 @@ class ToxicityLearner:
         of a text count once, or all its words would look like evidence. Without labels no text is found toxic.
         """
         sample = _without_copies(self._sample(docs, labels))
-        terms = self._telling_terms(sample)
+        terms, associations = self._telling_terms(sample)
+        costs = self.weight_cost * (self.min_association / associations) ** 2, self.factor_cost
         patterns = map_batches(sample, partial(_patterns, terms), "pattern binary, toxic int")
         rows = patterns.groupBy("pattern").agg(F.count("*").alias("total"), F.sum("toxic").alias("toxic"))
         rows = rows.toArrow().sort_by("pattern")
         bits = np.frombuffer(b"".join(rows["pattern"].to_pylist()), np.uint8).reshape(len(rows), -(-len(terms) // 8))
         counts = rows["total"].to_numpy(), rows["toxic"].to_numpy()
-        return ToxicityModel(terms, fit_machine(bits, *counts, len(terms), self.rank, self.penalty, self.steps))
+        return ToxicityModel(terms, fit_machine(bits, *counts, *costs, self.rank, self.steps))
 
     def _sample(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
@@ -96,8 +103,8 @@ class ToxicityLearner:
         described = map_batches(texts, _describe, "toxic int, terms array<int>, sketch array<long>")
         return stored(described.withColumn("row", F.struct(F.xxhash64("terms"), F.monotonically_increasing_id())))
 
-    def _telling_terms(self, sample: DataFrame) -> pd.Index:
-        """The terms whose presence depends most on the label."""
+    def _telling_terms(self, sample: DataFrame) -> tuple[pd.Index, np.ndarray]:
+        """The terms whose presence depends most on the label, and how much."""
         documents, positives = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         counts = map_batches(sample, _count_terms, "term int, toxic long, clean long", 4 * SLICE_BYTES)
         counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -109,21 +116,30 @@ class ToxicityLearner:
         ]
         tested = counts.select("term", reduce(add, cells).alias("association"))
         telling = tested.where(F.col("association") >= self.min_association).orderBy(F.desc("association"), "term")
-        return pd.Index(telling.limit(self.max_terms).toArrow()["term"].to_numpy())
+        chosen = telling.limit(self.max_terms).toArrow()
+        return pd.Index(chosen["term"].to_numpy()), chosen["association"].to_numpy()
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of each word and of its stem, and the bounds between the texts."""
-    hashes = np.column_stack([words.hashes(), words.hashes(_STEM_BYTES)])
-    return (hashes.ravel() >> 32).astype(np.int32), 2 * words.bounds
+def _terms(words: Words, among: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct terms, and the bounds between the texts. ``among`` skips most that aren't of interest.
+
+    A term is 32 bits: the hash of a word or stem, and then the number of its occurrence.
+    """
+    forms = [words.hashes(), *(words.hashes(length) * (GOLDEN + 2 * length) for length in _STEM_BYTES)]
+    hashes = np.column_stack([(form >> 32).astype(np.int32) for form in forms]).ravel() >> _OCCURRENCE_BITS
+    bounds = len(forms) * words.bounds
+    if among is not None:
+        hits = ((among // (1 << _OCCURRENCE_BITS)).unique().get_indexer(hashes) >= 0).nonzero()[0]
+        hashes, bounds = hashes[hits], np.searchsorted(hits, bounds)
+    hashes, counts, bounds = distinct_per_list(hashes, bounds)
+    occurrences = bounds_of(np.minimum(counts, _COUNTED_OCCURRENCES))
+    return hashes[owners(occurrences)] << _OCCURRENCE_BITS | places(occurrences).astype(np.int32), occurrences[bounds]
 
 
 def _features(known: pd.Index, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a known term in it."""
+    """The pairs of a text and a known term in it."""
     features = known.get_indexer(terms)
-    hits = (features >= 0).nonzero()[0]
-    features, _, bounds = distinct_per_list(features[hits], np.searchsorted(hits, bounds))
-    return owners(bounds), features
+    return owners(bounds)[features >= 0], features[features >= 0]
 
 
 def _describe(batch: pa.RecordBatch) -> list:
