@@ -23,26 +23,36 @@ GIVEN_NAMES = {
 }
 NAME_GROUPS = {name.lower(): group for group, names in GIVEN_NAMES.items() for name in names}
 
+# Forms of address, and the gender that some of them show.
 _TITLES = r"(?:(?:Mr|Mrs|Ms|Mx|Dr|Prof|Mme|Sr|Sra)\.?|Herr|Frau|Madame|Monsieur|Señora?)"
+_TITLE_GENDERS = {
+    **dict.fromkeys("Frau Madame Mme Mrs Ms Señora Sra".split(), "female"),
+    **dict.fromkeys("Herr Monsieur Mr Señor Sr".split(), "male"),
+}
 _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
 _NAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*\b"
 _PERSON = regex.compile(
-    rf"\b(?:{_TITLES} (?:(?P<given>{_NAME}) )?|(?P<given>{_GIVEN}) (?:\p{{Lu}}\. )?)(?P<family>{_NAME})"
+    rf"\b(?:(?P<title>{_TITLES}) (?:(?P<given>{_NAME}) )?|(?P<given>{_GIVEN}) (?:\p{{Lu}}\. )?)(?P<family>{_NAME})"
 )
 _CAPITALISED = regex.compile(r"\b\p{Lu}(?:'\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*")
 _SECRET_NAMES = r"(?i:token|secret|passwd|password|(?:api|access|secret|private)[_-]?key)"
-_KEY_PREFIXES = r"(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk_live_|sk-)"
+_KEY_PREFIXES = r"(?:AIza|AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abp]-|sk_live_|sk-)"
+_STREETS = "(?:Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|St)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBER_START, _NUMBER_END = r"(?<![\w+])(?<!\d[.,-])", r"(?!\w|[.,-]\d)"
 
 
 class Entity(NamedTuple):
-    """A range of code points. Mentions of one thing have the same ``kind`` and ``value``, however they are written."""
+    """A range of code points. Mentions of one thing have the same ``kind`` and ``value``, however they are written.
+
+    A given name has a ``gender`` if a title before it in the same text shows one.
+    """
 
     start: int
     stop: int
     kind: str
     value: str
+    gender: str | None = None
 
 
 def luhn_remainder(digits: str) -> int:
@@ -59,6 +69,10 @@ def _symbols(text: str) -> str:
     return "".join(filter(str.isalnum, text))
 
 
+def _has_symbols(text: str) -> bool:
+    return any(map(str.isalnum, text))
+
+
 @dataclass(frozen=True)
 class _Detector:
     """``cue`` is a cheap test that a text must pass to be searched at all. The entity is group 1 of ``pattern``."""
@@ -83,18 +97,24 @@ class _NameDetector:
 
     @staticmethod
     def find(text: str) -> Iterator[Entity]:
-        kinds = {}
+        kinds, genders = {}, {}
         for match in _PERSON.finditer(text):
+            if match["title"] and match["given"] and (gender := _TITLE_GENDERS.get(match["title"].rstrip("."))):
+                genders.setdefault(match["given"].lower(), gender)
             for part in filter(match.group, ("family", "given")):
                 name = match[part].lower()
                 kinds.setdefault(name, "given_name" if name in NAME_GROUPS else f"{part}_name")
         for match in _CAPITALISED.finditer(text) if kinds else ():
             if (name := match[0].lower()) in kinds:
-                yield Entity(*match.span(), kinds[name], name)
+                yield Entity(*match.span(), kinds[name], name, genders.get(name))
 
 
 # Where two findings overlap, that of the earlier detector stands.
 _DETECTORS = [
+    _Detector("secret", "PRIVATE KEY-", r"PRIVATE KEY-----([\s\w+/=]++)(?=-----END)", str, _has_symbols),
+    _Detector("secret", "://", r"://[^\s/:@]*+:([^\s/@]++)@", str, _has_symbols),
+    _Detector("secret", r"\.eyJ", r"(?<![\w-])eyJ[\w-]++\.eyJ([\w-]++\.[\w-]++)", str),
+    _Detector("secret", "Bearer ", r"\bBearer (\w[\w.~+/-]{18,}[\w=]+)", str),
     _Detector("email", "@", r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@[\w-]++(?:\.[\w-]*\w)+)", str.lower, flags=re.UNICODE),
     _Detector("secret", _KEY_PREFIXES, rf"\b{_KEY_PREFIXES}([A-Za-z0-9][\w-]{{15,}})", str),
     _Detector(
@@ -102,7 +122,7 @@ _DETECTORS = [
         rf"""{_SECRET_NAMES}["']? ?[:=]""",
         rf"""{_SECRET_NAMES}["']? ?[:=] ?["']?((?<=["'])[^\s"']{{6,}}|(?=[^\s"']{{0,64}}\d)[\w+/=-]{{8,}})""",
         str,
-        lambda value: bool(_symbols(value)),
+        _has_symbols,
     ),
     _Detector(
         "iban",
@@ -118,6 +138,12 @@ _DETECTORS = [
         r"|[\da-f]{4}(?::[\da-f]{1,4}){0,5}:(?::[\da-f]{1,4}){1,6})(?![\w:])",
         str.lower,
     ),
+    _Detector(
+        "mac_address",
+        r"[:-][[:xdigit:]]{2}[:-]",
+        r"(?i)(?<![\w:-])([\da-f]{2}([:-])(?:[\da-f]{2}\2){4}[\da-f]{2})(?![\w:-])",
+        lambda text: _symbols(text).lower(),
+    ),
     _Detector(
         "card",
         r"\d{4}[ -]?\d{4}",
@@ -127,6 +153,9 @@ _DETECTORS = [
     _Detector("national_id", r"\d-\d\d-\d", rf"{_NUMBER_START}(\d{{3}}-\d\d-\d{{4}}){_NUMBER_END}"),
     _Detector("phone", r"\d{3}[ .-]\d{4}", rf"(?<!\w)((?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}){_NUMBER_END}"),
     _Detector("phone", r"\+\d", r"(?<!\w)\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?\d(?:[ .()-]{0,2}\d){6,11})(?!\w)"),
+    _Detector(
+        "street_address", r"\d [A-Z]", rf"{_NUMBER_START}(\d{{1,5}}(?: [A-Z][a-z]+){{1,3}}) {_STREETS}\b", str.lower
+    ),
     _NameDetector,
 ]
 

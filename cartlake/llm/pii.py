@@ -11,8 +11,9 @@ from cartlake.llm.entities import find_entities
 from cartlake.llm.surrogates import surrogate, written_like
 from cartlake.llm.tables import stored, workspace
 from cartlake.llm.tasks import column_function
+from cartlake.operators.joins import lookup
 
-_ENTITIES = "array<struct<start: int, stop: int, kind: string, value: string>>"
+_ENTITIES = "array<struct<start: int, stop: int, kind: string, value: string, gender: string>>"
 _REPLACED = "array<struct<start: int, stop: int, kind: string>>"
 
 
@@ -36,7 +37,7 @@ def replace_personal_data(docs: DataFrame, secret: str, spans: str | None = "rep
     searched = docs.select(F.struct("*").alias("row"), found.alias("entities"))
     affected = stored(searched.where("size(entities) > 0").withColumn("number", F.monotonically_increasing_id()))
     mentions = affected.selectExpr("number", "inline(entities)")
-    answered = mentions.join(surrogate_table(mentions, secret), ["kind", "value"])
+    answered = lookup(mentions, surrogate_table(mentions, secret), ["kind", "value"])
     edit = F.struct("start", "stop", "kind", "surrogate")
     edited = affected.join(answered.groupBy("number").agg(F.collect_list(edit).alias("edits")), "number")
     rewrite = column_function(spark, _rewrite, f"struct<text: string, spans: {_REPLACED}>")
@@ -53,22 +54,32 @@ def surrogate_table(entities: DataFrame, secret: str) -> DataFrame:
 
     Every entity proposes one. A proposal fails if it is taken or if a smaller value makes it too, and those that fail
     propose again. The table reverses the replacement, so it is as secret as the corpus.
+
+    If the mentions have a ``gender``, a given name that isn't a common one keeps the gender that most of them show.
     """
     propose = column_function(entities.sparkSession, partial(_proposals, secret.encode()), "string")
     with workspace(entities.sparkSession) as keep:
-        waiting = stored(entities.select("kind", "value").distinct())
+        waiting = stored(_with_usual_gender(entities))
         taken, settled = waiting.select(F.col("value").alias("surrogate")), []
         for attempt in count():
-            proposals = waiting.select("kind", "value", propose("kind", "value", F.lit(attempt)).alias("surrogate"))
+            proposal = propose("kind", "value", F.lit(attempt), "gender")
+            proposals = waiting.select("kind", "value", "gender", proposal.alias("surrogate"))
             claims = proposals.unionByName(taken, allowMissingColumns=True)
             turn = F.row_number().over(Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("value"), "kind"))
             judged = stored(claims.withColumn("granted", turn == 1).where("value IS NOT NULL"))
-            settled.append(judged.where("granted").drop("granted"))
+            settled.append(judged.where("granted").select("kind", "value", "surrogate"))
             waiting, taken = judged.where("NOT granted"), taken.union(settled[-1].select("surrogate"))
             if waiting.isEmpty():
                 return keep(reduce(DataFrame.union, settled))
 
 
+def _with_usual_gender(mentions: DataFrame) -> DataFrame:
+    """One row per entity. A tie, or no evidence, leaves its gender null."""
+    shown = F.col("gender") if "gender" in mentions.columns else F.lit("")
+    lead = F.count_if(shown == "female") - F.count_if(shown == "male")
+    return mentions.groupBy("kind", "value").agg(F.when(lead > 0, "female").when(lead < 0, "male").alias("gender"))
+
+
 def _proposals(secret: bytes, *columns: pa.Array) -> list[str]:
     return [surrogate(secret, *entity) for entity in zip(*(column.to_pylist() for column in columns))]
 

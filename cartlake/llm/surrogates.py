@@ -21,19 +21,21 @@ _SYMBOL_CLASSES = (
 # Endings of family names that show a gender, longer ones first.
 _GENDERED_ENDINGS = ("ская", "ский", "ова", "ева", "ина", "ová", "ska", "ski", "ов", "ев", "ин", "ος", "ου", "ης")
 _ATTEMPTS_PER_WIDTH = 4
-_LAID_OUT = ("card", "iban", "national_id", "phone")
+_LAID_OUT = ("card", "iban", "mac_address", "national_id", "phone")
+_CAPITALISED = ("family_name", "given_name", "street_address")
 
 
-def surrogate(secret: bytes, kind: str, value: str, attempt: int) -> str:
+def surrogate(secret: bytes, kind: str, value: str, attempt: int, gender: str | None = None) -> str:
     """A canonical value of the same kind, drawn from an HMAC of the original, which it says nothing about.
 
-    Each attempt gives another. Every few attempts they get wider, so that no format can run out of values.
+    Each attempt gives another. Every few attempts they get wider, so that no format can run out of values. A given
+    name keeps the gender with which it is usually used, or else the one that is passed.
     """
     random = Random(hmac.digest(secret, f"{kind}\0{attempt}\0{value}".encode(), "sha256"))
     wider = attempt // _ATTEMPTS_PER_WIDTH
     match kind:
-        case "given_name" if value in NAME_GROUPS:
-            return "-".join(random.choices(GIVEN_NAMES[NAME_GROUPS[value]], k=1 + wider)).lower()
+        case "given_name" if names := GIVEN_NAMES.get(NAME_GROUPS.get(value) or (_script_of(value[0]), gender)):
+            return "-".join(random.choices(names, k=1 + wider)).lower()
         case "given_name" | "family_name":
             return _name(random, value, wider)
         case "email":
@@ -42,6 +44,10 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int) -> str:
             return f"{_scrambled(random, mailbox + '0' * wider)}@{site}.example"
         case "ip_address":
             return _address(random, value, wider)
+        case "mac_address":
+            return random.randbytes(len(value) // 2 + wider).hex()
+        case "street_address":
+            return random.choice(string.digits[1:]) + _scrambled(random, "0" * wider + value[1:])
         case "card":
             body = value[0] + _scrambled(random, value[1:-1] + "0" * wider)
             return body + str(-luhn_remainder(body + "0") % 10)
@@ -58,10 +64,10 @@ def written_like(mention: str, kind: str, value: str) -> str:
     """A canonical value with the punctuation and the case of a mention."""
     if kind in _LAID_OUT:
         symbols = iter(value)
-        return "".join(next(symbols) if symbol.isalnum() else symbol for symbol in mention) + "".join(symbols)
+        value = "".join(next(symbols) if symbol.isalnum() else symbol for symbol in mention) + "".join(symbols)
     if kind != "secret" and mention.isupper():
         return value.upper()
-    return value.title() if kind.endswith("_name") else value
+    return value.title() if kind in _CAPITALISED else value
 
 
 def _name(random: Random, name: str, wider: int) -> str:
@@ -98,4 +104,8 @@ def _alike(symbol: str) -> str:
 
 
 def _sort_of(symbol: str) -> tuple[str, str]:
-    return unicodedata.category(symbol), unicodedata.name(symbol, "").partition(" ")[0]
+    return unicodedata.category(symbol), _script_of(symbol)
+
+
+def _script_of(symbol: str) -> str:
+    return unicodedata.name(symbol, "").partition(" ")[0]

@@ -25,6 +25,10 @@ MENTIONS = {
     "GB82 WEST 1234 5698 7654 32": [("iban", "GB82 WEST 1234 5698 7654 32")],
     "number 078-05-1120": [("national_id", "078-05-1120")],
     'token = "0123abcd0123abcd" AKIA' + "X" * 16: [("secret", "0123abcd0123abcd"), ("secret", "X" * 16)],
+    "postgres://shop:made-up@localhost:5432/carts": [("secret", "made-up")],
+    "-----BEGIN PRIVATE KEY-----\nMadeUp01\n-----END PRIVATE KEY-----": [("secret", "\nMadeUp01\n")],
+    "Bearer eyJhead.eyJclaims.signature, Bearer " + "x1" * 12: [("secret", "claims.signature"), ("secret", "x1" * 12)],
+    "00:00:5E:00:53:AF, 12 Old Mill Road": [("mac_address", "00:00:5E:00:53:AF"), ("street_address", "12 Old Mill")],
     "Anna Keller left. KELLER did.": [("given_name", "Anna"), ("family_name", "Keller"), ("family_name", "KELLER")],
     "Dr. Okafor и Ольга Петрова": [("family_name", "Okafor"), ("given_name", "Ольга"), ("family_name", "Петрова")],
 }
@@ -69,6 +73,36 @@ def test_mentions_of_one_entity_get_one_surrogate_in_their_own_formats(spark):
     assert all(rekeyed[n] != rerun[n] == row["text"] for n, row in result.items())
 
 
+def test_an_uncommon_given_name_keeps_the_gender_that_most_of_its_titles_show(spark):
+    texts = ["Mrs. Zuleika Dob", "Frau Zuleika Dob", "Mr Zuleika Dob", "Dr. Zuleika Dob", "Herr Фома Dob", "Mx Kit Dob"]
+    replaced = dict(rows_of(replace_personal_data(table(spark, enumerate(texts)), "key"), "doc_id", "text"))
+    *voted, titled, unknown = (replaced[number].split()[1].lower() for number in range(len(texts)))
+    assert len(set(voted)) == 1 and NAME_GROUPS[voted[0]] == ("LATIN", "female")
+    assert NAME_GROUPS[titled] == ("CYRILLIC", "male")
+    assert unknown != "kit" and unknown not in NAME_GROUPS
+
+
+@pytest.mark.parametrize(
+    ("text", "form"),
+    [
+        ("00-00-5E-00-53-AF", r"[0-9A-F]{2}(-[0-9A-F]{2}){5}"),
+        ("00:00:5e:00:53:af", r"[0-9a-f]{2}(:[0-9a-f]{2}){5}"),
+        ("12 Old Mill Road", r"[1-9]\d [A-Z][a-z]{2} [A-Z][a-z]{3}"),
+    ],
+)
+def test_addresses_keep_their_form(text, form):
+    ((found,),) = find_entities(pa.array([text]))
+    new = surrogate(b"key", found.kind, found.value, 0)
+    assert new != found.value and re.fullmatch(form, written_like(text[found.start : found.stop], found.kind, new))
+
+
+def test_an_entity_in_a_third_of_the_rows_needs_no_broadcast(spark, no_broadcasts):
+    texts = [f"user{number % 3 and number}@x.org" for number in range(900)]
+    replaced = dict(rows_of(replace_personal_data(table(spark, enumerate(texts)), "key"), "doc_id", "text"))
+    pairs = {(text, replaced[number]) for number, text in enumerate(texts)}
+    assert len(pairs) == len(set(replaced.values()) - set(texts)) == 601
+
+
 def test_a_format_that_is_nearly_used_up_still_gives_distinct_surrogates(spark):
     values = [f"{number:02}" for number in range(70)]
     entities = inline_table(spark, [("phone", value) for value in values * 2], "kind string, value string")
