@@ -1,6 +1,5 @@
 """Extract the article of each web page, with a wrapper that is inferred from all pages of its host."""
 
-import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,10 +26,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Each task aligns the pages that it reads, and the partial wrappers are then merged in two steps, so that no page is
     shuffled and a large host is no burden. A wrapper keeps its most frequent parts only, which bounds its size.
+    Partial wrappers are dealt by the task that made them, so one that is run again counts none of its pages twice.
     """
-    columns = "host string, wrapper binary, expression string"
+    columns = "host string, wrapper string, expression string"
     wrappers = map_batches(_with_hosts(pages), _align_pages, columns).drop("expression")
-    dealt = wrappers.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGED_AT_ONCE)))
+    dealt = wrappers.repartition("host", F.spark_partition_id() % _MERGED_AT_ONCE)
     wrappers = map_batches(dealt.sortWithinPartitions("host", "wrapper"), _merge, columns)
     keyed = wrappers.select("host", "wrapper", F.xxhash64("host").alias("key"))
     return stored(map_groups(keyed, ["key"], lambda batch, _: _merge(batch), columns, order=["wrapper"]))
@@ -47,7 +47,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     answered, also if it repeats another or has no id. Other columns are ignored.
 
     Args:
-        wrappers: An earlier result of ``infer_wrappers``. It holds pickles, so it must come from a trusted place.
+        wrappers: An earlier result of ``infer_wrappers``.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     wrapped = lookup(_with_hosts(pages, "page_id", "url"), wrappers.select("host", "wrapper"), ["host"], "left")
@@ -167,25 +167,25 @@ def _align_pages(batch: pa.RecordBatch) -> list:
 def _merge(batch: pa.RecordBatch) -> list:
     wrappers = defaultdict(Wrapper)
     for host, wrapper in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist()):
-        wrappers[host].merge(pickle.loads(wrapper))
+        wrappers[host].merge(Wrapper.from_json(wrapper))
     return _serialised(wrappers)
 
 
 def _serialised(wrappers: dict[str, Wrapper]) -> list:
     for wrapper in wrappers.values():
         wrapper.prune(_WRAPPER_PARTS)
-    return [list(wrappers), list(map(pickle.dumps, wrappers.values())), list(map(str, wrappers.values()))]
+    return [list(wrappers), list(map(Wrapper.to_json, wrappers.values())), list(map(str, wrappers.values()))]
 
 
 def _extract(batch: pa.RecordBatch) -> list:
-    texts, load = [], lru_cache(pickle.loads)
-    wrappers = batch["wrapper"].fill_null(pickle.dumps(Wrapper()))
+    texts, load = [], lru_cache(Wrapper.from_json)
+    wrappers = batch["wrapper"].fill_null(Wrapper().to_json())
     for html, wrapper in zip(batch["html"].to_pylist(), wrappers.to_pylist()):
         page = parse(html)
         try:
             texts.append(article_of(page, load(wrapper)))
         except KeyError:
-            widened = pickle.loads(wrapper)
+            widened = Wrapper.from_json(wrapper)
             widened.add_page(page)
             texts.append(article_of(page, widened))
     return [batch["page_id"], batch["url"], texts]

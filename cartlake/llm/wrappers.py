@@ -9,6 +9,7 @@ A wrapper starts empty and is aligned with one page after another, each mismatch
 Two wrappers are aligned in the same way, so each task can generalise its own share of a site.
 """
 
+import json
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -44,6 +45,15 @@ class Wrapper:
     text: int | None = None
     story: int | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The wrapper that ``to_json`` wrote."""
+        return cls._from_lists(*json.loads(text))
+
+    def to_json(self) -> str:
+        """Plain data, which is safe to store and to read from elsewhere."""
+        return json.dumps(self._as_lists(), separators=(",", ":"))
+
     def add_page(self, page: Element) -> None:
         """Generalise the expression so that it matches this page as well."""
         texts = list(_texts(page))
@@ -90,6 +100,16 @@ class Wrapper:
             terms.append(term if entries == self.count else f"({term})?")
         return f"<{self.label}>{''.join(terms)}</{self.label}>"
 
+    def _as_lists(self) -> list:
+        children = [child._as_lists() for child in self.children.values()]
+        steps = [[*step, count] for step, count in self.steps.items()]
+        return [self.label, self.count, children, steps, self.chars, self.linked, self.text, self.story]
+
+    @classmethod
+    def _from_lists(cls, label: str, count: int, children: list, steps: list, *seen: int | None) -> Self:
+        parts = {child[0]: cls._from_lists(*child) for child in children}
+        return cls(label, count, parts, Counter({(before, after): times for before, after, times in steps}), *seen)
+
     def _add(self, node: Element | Run, story: int) -> None:
         if node.label == TEXT:
             varies = self.count and self.text is None

@@ -101,6 +101,15 @@ def test_layouts(layout):
     assert tuple(article_of(parse(page), wrapper) for page in pages) == texts
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_wrapper_survives_being_stored_as_json(layout):
+    pages, texts = zip(*(page_of(layout, number) for number in range(20)))
+    wrapper = wrapper_of(*pages, "<div>" * 5000 + "deep")
+    restored = Wrapper.from_json(wrapper.to_json())
+    assert (str(restored), restored.to_json()) == (str(wrapper), wrapper.to_json())
+    assert tuple(article_of(parse(page), restored) for page in pages) == texts
+
+
 def test_hosts_are_told_apart_and_their_wrappers_serve_new_pages(spark, no_broadcasts):
     made = [(f"https://{layout}.example/{n}", *page_of(layout, n)) for n in range(16) for layout in LAYOUTS]
     pages = table(spark, [(n, url, page) for n, (url, page, _) in enumerate(made)], PAGES)
