@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.html_tree import RUNNING_TEXT, TEXT, Element, parse
+from cartlake.llm.html_tree import HEADINGS, RUNNING_TEXT, TEXT, Element, parse
 from cartlake.llm.tables import stored
 from cartlake.llm.tasks import map_batches, map_groups
 from cartlake.llm.wrappers import Wrapper
@@ -19,6 +19,7 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]*)"
 _WRAPPER_PARTS = 400
 _MERGED_AT_ONCE = 64
 _MARKED_BONUS = 10
+_BOXES = ("article", "div")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -84,13 +85,25 @@ class _Block(NamedTuple):
         """Whether the text is a paragraph or heading without a class, right inside an element other than the page."""
         return len(self.elements) > 2 and self.elements[-2] is body and self.elements[-1].label in RUNNING_TEXT
 
-    def in_record(self, below: int) -> bool:
-        """Whether the text lies in an item of a repeated group that has several fields, as a reader's comment has."""
-        nested = zip(self.parts[below:], self.parts[below + 1 :], self.elements[below + 1 :])
-        return any(
-            element.tag.name in ("article", "div") and part.label in parent.repeated and len(part.children) > 1
-            for parent, part, element in nested
-        )
+    def is_title_within(self, frame: tuple[Element, ...]) -> bool:
+        """Whether the text is a varying heading of any level inside the last of these elements, if not the page."""
+        is_heading = self.elements[-1].tag.name in HEADINGS
+        return is_heading and self.is_prose and len(frame) > 1 and frame[-1] in self.elements
+
+    def in_record(self, below: int, way_to_body: tuple[Element, ...]) -> bool:
+        """Whether the text lies in an item of a repeated group that is built like a reader's comment.
+
+        That is a box with several fields, a box in a container of its own, or a list entry that starts with a box.
+        """
+        for depth in range(below + 1, len(self.parts)):
+            part, name = self.parts[depth], self.elements[depth].tag.name
+            if part.label not in self.parts[depth - 1].repeated:
+                continue
+            if name in _BOXES and (len(part.children) > 1 or self.elements[depth - 1] not in way_to_body):
+                return True
+            if name == "li" and next(iter(part.children), "").startswith(_BOXES):
+                return True
+        return False
 
 
 def article_of(page: Element, wrapper: Wrapper) -> str:
@@ -107,12 +120,15 @@ def article_of(page: Element, wrapper: Wrapper) -> str:
         inside = [number for number, block in enumerate(blocks) if parts[-1] in block.parts]
     headlines = [number for number, block in enumerate(blocks[: inside[-1] + 1]) if block.is_headline]
     first = min([inside[0], *headlines[-1:]])
-    last_own = max(number for number in inside if blocks[number].parts[blocks[number].holder_depth] is parts[-1])
+    if first and not headlines and not articles and blocks[first - 1].is_title_within(elements[:-1]):
+        first -= 1
+    own = [number for number in inside if blocks[number].parts[blocks[number].holder_depth] is parts[-1]]
+    last_own = next((number for number in reversed(own) if not blocks[number].in_record(depth, elements)), own[-1])
     return "\n".join(
         block.text
         for number, block in enumerate(blocks[first : inside[-1] + 1], first)
         if block.is_prose or block.is_headline or block.is_paragraph_of(body)
-        if number <= last_own or not block.in_record(elements.index(articles[-1]) if articles else depth)
+        if number <= last_own or not block.in_record(elements.index(articles[-1]) if articles else depth, elements)
     )
 
 

@@ -30,6 +30,10 @@ LAYOUTS = {
     "<div class=qd>Share this story</div><ul class=qe>{menu}</ul><div class=qf>{comments}</div></div>"
     "<div class=qg>{short}</div>",
     "bare": "<div>{menu}</div><div><h1>{title}</h1>{lines}</div><div><p>{legal}</p></div>",
+    "unsigned": "<div class=qa>{menu}</div><div class=qb><h1>{title}</h1>{body}<div class=qc>{unsigned}</div></div>",
+    "threaded": "<div class=qa>{menu}</div><article><h1>{title}</h1>{body}<ol>{threaded}</ol></article>",
+    "subtitled": "<div class=qa><h1>Site</h1>{menu}</div><div class=qb><h2>{title}</h2><div class=qc>{body}</div></div>"
+    "<div class=qd>{legal}</div>",
     "table": "<form><table><tr><td colspan=2>{legal}<tr><td class=l>{menu}"
     "<td class=m><h1>{title}</h1>{body}<td class=r>{short}</table></form>",
 }
@@ -48,6 +52,8 @@ def page_of(layout: str, number: int) -> tuple[str, str]:
         "legal": prose(0, 300),
         "short": prose(rng.random(), 8),
         "long": prose(rng.random(), 200),
+        "unsigned": "".join(f"<div class=k><p>{prose(rng.random(), 40)}</div>" for _ in range(number % 5)),
+        "threaded": "".join(f"<li><div>{prose(n, 1)}</div><p>{prose(rng.random(), 9)}" for n in range(number % 5)),
     }
     return LAYOUTS[layout].format(title=title, number=number, **parts), "\n".join([title, *paragraphs])
 
@@ -84,6 +90,9 @@ def test_merged_wrappers_match_every_page_of_either(parts):
         ("<title>t</title><SCRIPT>'</p>'</SCRIPT><!-- <p>x --><P title='a>b'>y<style>p{}</style></P>", "y"),
         ("<article><p>a<span hidden>b</span><svg><text>c</text></svg><div style='display: none'><p>d</div>", "a"),
         ("<article><h1>t</h1><p><a href=x>link</a><ul><li>a<li>b</ul><table><tr><td>c<td>d", "t\nlink\na\nb\nc\nd"),
+        ("<article><h1>title</h1><p>some text<ul><li>a<ul><li>b</ul><li><p>c</ul>", "title\nsome text\na\nb\nc"),
+        ("<div class=a><h2>elsewhere</h2></div><div class=b><p>the whole text</div>", "the whole text"),
+        ("<article><div class=a><p>some text" + "<div class=b><pre>x</pre></div>" * 2, "some text\nx\nx"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 5000 + "deep", "deep"),
