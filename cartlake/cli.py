@@ -144,12 +144,13 @@ def _retain(spark: SparkSession, args: argparse.Namespace, settings: LoadSetting
 
 
 def _rotate_key(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
-    """Move a lake from the key in PII_SALT to the key in PII_SALT_NEXT."""
+    """Move a lake and its masked rejects from the key in PII_SALT to the key in PII_SALT_NEXT."""
     keys = MaskingKey.from_environment(), MaskingKey.from_environment(variable=NEXT_KEY_VARIABLE)
     sources = [open_source(spark, args.source, args.table, settings)]
     for rows in map(spark.read.parquet, args.also):
         sources.append(fixes_as_rows(rows, settings.declaration) if "new_value" in rows.columns else rows)
-    rotate_key(sources, Lake.open(spark, args.lake, settings), crosswalk_at(spark, args.crosswalk), *keys)
+    lake, crosswalk = Lake.open(spark, args.lake, settings), crosswalk_at(spark, args.crosswalk)
+    rotate_key(sources, lake, crosswalk, *keys, Quarantine(spark, args.quarantine, lake.settings))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace, settings: LoadSettings) -> None:
@@ -196,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     add("inspect", _inspect, "lake report")
     add("erase", _erase, "requests lake quarantine report")
     add("retain", _retain, "quarantine mask-after remove-after")
-    add("rotate-key", _rotate_key, "source table also lake crosswalk")
+    add("rotate-key", _rotate_key, "source table also lake quarantine crosswalk")
     return parser
 
 

@@ -45,9 +45,14 @@ def mask(rows: DataFrame, declaration: Declaration, key: MaskingKey) -> DataFram
     return rows.withColumns({field.name: key.digest(canonical_text(field)) for field in declaration.personal})
 
 
+def maskable_text(field: Field) -> Column:
+    """Over ``read_values``: a readable value's one spelling, or else its trimmed text."""
+    return F.coalesce(canonical_text(field), trimmed(raw(field.name)))
+
+
 def raw_digest(field: Field, key: MaskingKey) -> Column:
     """Over ``read_values``: a readable value's digest as in the lake, or else that of its trimmed text."""
-    return key.digest(F.coalesce(canonical_text(field), trimmed(raw(field.name))))
+    return key.digest(maskable_text(field))
 
 
 def mask_raw(rows: DataFrame, declaration: Declaration, key: MaskingKey) -> tuple[DataFrame, DataFrame]:

@@ -62,7 +62,7 @@ def test_the_life_of_a_lake(spark, run, tmp_path, capsys):
     run("rename --lake @lake --name TOY TOYS")
     run(f"erase --requests @requests {stores}")
     assert "TOYS,3,1,2,2" in capsys.readouterr().out
-    run("rotate-key --source @shop.db --also @fixes --also @changes --lake @lake --crosswalk @crosswalk")
+    run(f"rotate-key --source @shop.db --also @fixes --also @changes {stores} --crosswalk @crosswalk")
     run("inspect --lake @lake")
     events = Lake.open(spark, f"{tmp_path}/lake").events.read()
     assert rows_of(events, "row_id", "session_id", "product_department", "item_price") == [
