@@ -2,28 +2,32 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Every count is taken over the whole training corpus, and every word keeps its own. The most frequent words are
-broadcast; the rest stay in a table that is joined.
+Every count is taken over the whole training corpus, and every word keeps its own. The counts and classes of the most
+frequent words are broadcast; the rest stay in a table that is joined.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.exchange import best_classes, class_pairs, exchange
-from cartlake.llm.tables import stored
-from cartlake.llm.tasks import SLICE_BYTES, map_batches
+from cartlake.llm.arrays import bounds_of
+from cartlake.llm.exchange import exchange
+from cartlake.llm.tables import stored, workspace
+from cartlake.llm.tasks import SLICE_BYTES, map_batches, small_batches
+from cartlake.llm.word_classes import ShardedExchange
 from cartlake.llm.words import Words
+from cartlake.operators.slices import literal_array
 
 _END = 0
 _ADDED_COUNT = 0.5
 _COUNTING_BYTES = 2 * SLICE_BYTES
+_NUMBERED_AT_ONCE = 100_000
+_GAPPED = "codes binary, others array<long>"
 
 
 @dataclass(frozen=True)
@@ -36,23 +40,23 @@ class _Tables:
     log_steps: np.ndarray
 
     def score(self, batch: pa.RecordBatch) -> list:
-        """Per text its tokens, its sums over class steps and over counts of head words, and its other words."""
+        """Per text its tokens, its sums over counts of head words, their classes, and its other words."""
         tokens, bounds = _tokens(batch["text"])
         ranks = self.head.get_indexer(tokens)
-        classes, tail = self.classes[ranks], (ranks < 0).nonzero()[0]
-        per_token = (
-            self.log_steps[np.roll(classes, 1), classes],
-            np.log10(self.counts + _ADDED_COUNT)[ranks],
-            np.sign(self.counts)[ranks],
-        )
-        others = pa.ListArray.from_arrays(np.searchsorted(tail, bounds), tokens[tail])
+        per_token = np.log10(self.counts + _ADDED_COUNT)[ranks], np.sign(self.counts)[ranks]
         sums = [np.add.reduceat(values, bounds[:-1]) for values in per_token]
-        return [batch["doc_id"], np.diff(bounds), *sums, others]
+        classes = np.where(ranks < 0, -1, self.classes[ranks])
+        return [batch["doc_id"], np.diff(bounds), *sums, *_with_gaps(classes, tokens, bounds)]
+
+    def add_steps(self, batch: pa.RecordBatch) -> list:
+        """Put each text's sum over class steps in place of the last two columns, which hold its classes."""
+        classes, bounds = _filled(batch, np.int16, self.classes[-1])
+        return [*batch.columns[:-2], np.add.reduceat(self.log_steps[np.roll(classes, 1), classes], bounds[:-1])]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` holds the ``count`` of each hashed ``token``."""
+    """A fitted model. ``vocabulary`` holds the ``count`` and the ``class`` of each hashed ``token``."""
 
     vocabulary: DataFrame
     train_tokens: int
@@ -69,30 +73,36 @@ class ClassModel:
             ``doc_id``, ``n_tokens``, ``n_known``, the log10 probabilities ``base_score`` of a unigram model with the
             same smoothing and ``score`` of this one, and the ``perplexity`` per token.
         """
-        columns = "doc_id long, n_tokens long, steps double, emitted double, known long, others array<long>"
-        partly = map_batches(docs.select("doc_id", "text"), self.tables.score, columns)
-        partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
-        others = partly.select("row", F.explode("others").alias("token"))
-        others = others.join(self.vocabulary.hint("shuffle_hash"), "token")
-        found = others.groupBy("row").agg(
+        columns = "doc_id long, n_tokens long, emitted double, known long"
+        partly = _with_rows(docs.select("doc_id", "text"), self.tables.score, f"{columns}, {_GAPPED}")
+        found = _look_up(partly, self.vocabulary).groupBy("row").agg(
             _exact_sum(F.log10(F.col("count") / _ADDED_COUNT + 1)).alias("more_emitted"),
             F.count("*").alias("more_known"),
+            _fillings(F.nullif("class", F.lit(int(self.tables.classes[-1])))),
+        )
+        whole = partly.join(found, "row", "left").select(
+            "doc_id",
+            "n_tokens",
+            (F.col("emitted") + F.coalesce("more_emitted", F.lit(0.0))).alias("emitted"),
+            (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("known"),
+            "codes",
+            "fillings",
         )
-        emitted = F.col("emitted") + F.coalesce("more_emitted", F.lit(0.0))
         mass = self.train_tokens + _ADDED_COUNT * (self.distinct_tokens + 1)
-        scored = partly.join(found, "row", "left").select(
+        scored = map_batches(whole, self.tables.add_steps, f"{columns}, steps double").select(
             "doc_id",
             "n_tokens",
-            (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-            (emitted - F.col("n_tokens") * float(np.log10(mass))).alias("base_score"),
-            (emitted + F.col("steps")).alias("score"),
+            F.col("known").alias("n_known"),
+            (F.col("emitted") - F.col("n_tokens") * float(np.log10(mass))).alias("base_score"),
+            (F.col("emitted") + F.col("steps")).alias("score"),
         )
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The number of the class of each word."""
-        hashes = Words.between_spaces(pa.array(words)).hashes().view(np.int64)
-        return self.tables.classes[self.tables.head.get_indexer(hashes)].tolist()
+        hashes = Words.between_spaces(pa.array(words)).hashes().view(np.int64).tolist()
+        known = dict(self.vocabulary.where(F.col("token").isin(hashes)).select("token", "class").collect())
+        return [known.get(token, int(self.tables.classes[-1])) for token in hashes]
 
 
 @dataclass(frozen=True)
@@ -101,16 +111,14 @@ class BrownClustering:
 
     Attributes:
         classes: How many classes are learned. The end of a text has one more, and so have all rare words together.
-        core_words: How many of the most frequent words are exchanged, on their full bigram counts, until they settle.
-        placed_words: How many words get a class. Those beyond the core get one exchange step, from a further pass.
+        core_words: How many of the most frequent words are exchanged one by one, to start the sweeps over all words.
         min_count: How often a word must occur to get a class.
-        broadcast_words: How many counts are broadcast rather than joined. It doesn't change any score.
+        broadcast_words: How many counts and classes are broadcast rather than joined. It doesn't change any score.
         smoothing: The weight, in tokens, of the classes' overall shares in each row of transitions.
     """
 
     classes: int = 32
     core_words: int = 1024
-    placed_words: int = 65_536
     min_count: int = 8
     broadcast_words: int = 500_000
     smoothing: float = 32.0
@@ -118,25 +126,33 @@ class BrownClustering:
     def fit(self, docs: DataFrame) -> ClassModel:
         """Learn from the ``text`` of all rows, repeated ones as often as they come."""
         texts, end_class, rare_class = docs.select("text"), self.classes, self.classes + 1
-        vocabulary = stored(_counts(texts, lambda tokens: tokens).toDF("token", "count"))
+        vocabulary = stored(_counts(texts).toDF("token", "count"))
         histogram = sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)
         total, distinct = sum(count * words for count, words in histogram), sum(words for _, words in histogram)
         head, counts = self._head(vocabulary, histogram)
-        placed = min(self.placed_words, np.count_nonzero(counts[1:] >= self.min_count))
-        classes = np.full(len(counts), rare_class)
-        classes[: placed + 1] = [end_class, *self._cluster(texts, head[: placed + 1])]
-        pairs = _count_pairs(texts, head[: placed + 1], np.append(classes[: placed + 1], rare_class), rare_class + 1)
-        masses = np.bincount(classes, counts + _ADDED_COUNT * (counts > 0), rare_class + 1)
+        is_end = F.col("token") == _END
+        is_placed = ~is_end & (F.col("count") >= self.min_count)
+        words = vocabulary.where(is_placed)
+        vocabulary = vocabulary.where(~is_placed).withColumn("class", F.when(is_end, end_class).otherwise(rare_class))
+        classes, masses = np.full(len(counts), rare_class), np.zeros(rare_class + 1)
+        pairs = np.zeros((rare_class + 1, rare_class + 1))
+        if total:
+            placed_head = head[: 1 + np.count_nonzero(counts[1:-1] >= self.min_count)]
+            words, pairs = self._cluster(texts, words, placed_head, total)
+            vocabulary = vocabulary.unionByName(words)
+            top = words.where(F.col("count") >= int(counts[:-1].min())).orderBy(F.desc("count"), "token")
+            classes[: len(placed_head)] = [end_class, *top.limit(len(placed_head) - 1).toArrow()["class"].to_numpy()]
+            masses[end_class] = counts[0] + _ADDED_COUNT
+            for number, mass in words.groupBy("class").agg(F.sum(F.col("count") + _ADDED_COUNT)).collect():
+                masses[number] = mass
         masses[rare_class] = total + _ADDED_COUNT * (distinct + 1) - masses[:rare_class].sum()
-        if not total:
-            classes[:] = rare_class
         steps = (pairs / np.maximum(masses, _ADDED_COUNT) + self.smoothing / masses.sum())
         steps /= pairs.sum(axis=1, keepdims=True) + self.smoothing
         return ClassModel(vocabulary, total, distinct, _Tables(head, counts, classes.astype(np.int16), np.log10(steps)))
 
     def _head(self, vocabulary: DataFrame, histogram: list) -> tuple[pd.Index, np.ndarray]:
         """The end and then the most frequent words, with their counts and a last count of 0."""
-        limit, least = max(self.broadcast_words, self.placed_words), 0
+        limit, least = max(self.broadcast_words, self.core_words), 0
         for (least, _), reached in zip(histogram, np.cumsum([words for _, words in histogram])):
             if reached > limit:
                 break
@@ -147,19 +163,21 @@ class BrownClustering:
             return pd.Index([_END]), np.zeros(2, dtype=np.int64)
         return pd.Index(head["token"].to_numpy()), np.append(head["count"].to_numpy(), 0)
 
-    def _cluster(self, texts: DataFrame, tokens: pd.Index) -> np.ndarray:
-        """The classes of the words among ``tokens``, which are the end and then words by falling count."""
-        core, count = tokens[: self.core_words + 1], self.classes + 2
-        words = np.arange(1, len(core))
-        bigrams = _count_pairs(texts, core, np.arange(len(core) + 1), len(core) + 1)
-        dealt = np.array([self.classes, *words % self.classes, self.classes + 1])
-        classes = exchange(bigrams, dealt, words, self.classes)
-        if len(tokens) == len(core):
-            return classes[words]
-        neighbours = _dense(_counts(texts, partial(_neighbour_cells, tokens, classes, count)), (len(tokens), 2, count))
-        following, preceding = neighbours[len(core) :].transpose(1, 0, 2)
-        further = best_classes(class_pairs(bigrams, classes, count), following, preceding, self.classes)
-        return np.concatenate([classes[words], further])
+    def _cluster(self, texts: DataFrame, words: DataFrame, head: pd.Index, total: int) -> tuple[DataFrame, np.ndarray]:
+        """All ``words`` with their ``class``, and the class pairs. ``head`` is the end and the most frequent words."""
+        spark, core = texts.sparkSession, head[: self.core_words + 1]
+        movable = np.arange(1, len(core))
+        with workspace(spark) as keep, small_batches(spark):
+            numbered = spark.createDataFrame(pa.table({"token": head.to_numpy(), "code": np.arange(len(head))}))
+            symbols = words.count() + 2
+            tail = _numbered(words.join(numbered, "token", "left_anti"), len(head), symbols - 1)
+            coded = _coded(texts, head, tail, symbols - 1)
+            dealt = np.array([self.classes, *movable % self.classes, self.classes + 1])
+            start = exchange(_core_bigrams(coded, len(core)), dealt, movable, self.classes)
+            first_class = F.get(literal_array(start.tolist(), "int"), F.least("code", F.lit(len(core))).cast("int"))
+            numbered = numbered.unionByName(tail).withColumn("class", first_class)
+            classes, pairs = ShardedExchange(symbols, total, self.classes).run(coded, numbered)
+            return keep(words.join(classes, "token")), pairs
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,38 +186,91 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END), words.bounds + np.arange(len(texts) + 1)
 
 
-def _counts(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key that ``keys_of`` derives from the tokens occurs. Tasks add up before anything is shuffled."""
+def _counts(texts: DataFrame) -> DataFrame:
+    """How often each token occurs. Tasks add up before anything is shuffled."""
 
     def count(batch: pa.RecordBatch) -> tuple:
-        return np.unique(keys_of(_tokens(batch["text"])[0]), return_counts=True)
+        return np.unique(_tokens(batch["text"])[0], return_counts=True)
 
     counted = map_batches(texts, count, "key long, count long", _COUNTING_BYTES)
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _dense(counts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    table, cells = counts.toArrow(), np.zeros(shape)
-    cells.flat[table["key"].to_numpy()] = table["count"].to_numpy()
+def _numbered(words: DataFrame, start: int, stop: int) -> DataFrame:
+    """Each ``token`` with a ``code`` of its own from a range that is just long enough."""
+    if start == stop:
+        return words.select("token", F.lit(start).cast("long").alias("code")).limit(0)
+    buckets = -(-(stop - start) // _NUMBERED_AT_ONCE)
+    words = stored(words.select("token", F.pmod("token", F.lit(buckets)).cast("int").alias("bucket")))
+    sizes = dict(words.groupBy("bucket").count().collect())
+    firsts = literal_array((start + bounds_of([sizes.get(number, 0) for number in range(buckets)])).tolist(), "bigint")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("token")) - 1
+    return stored(words.select("token", (F.get(firsts, F.col("bucket")) + place).alias("code")))
+
+
+def _coded(texts: DataFrame, head: pd.Index, tail: DataFrame, rare: int) -> DataFrame:
+    """The ``codes`` of each text's tokens: a rank in ``head``, a code from ``tail``, or else ``rare``."""
+
+    def code(batch: pa.RecordBatch) -> list:
+        tokens, bounds = _tokens(batch["text"])
+        ranks = head.get_indexer(tokens).astype(np.int32)
+        return _with_gaps(np.where(ranks < 0, rare, ranks) if rare == len(head) else ranks, tokens, bounds)
+
+    if rare == len(head):
+        return stored(map_batches(texts, code, _GAPPED).select("codes"))
+    with workspace(texts.sparkSession) as keep:
+        partly = _with_rows(texts, code, _GAPPED)
+        found = stored(_look_up(partly, tail).groupBy("row").agg(_fillings(F.col("code"))))
+        whole = partly.join(found.hint("merge"), "row", "left").select("codes", "fillings")
+        return keep(map_batches(whole, lambda batch: [_per_text(*_filled(batch, np.int32, rare))], "codes binary"))
+
+
+def _core_bigrams(coded: DataFrame, core: int) -> np.ndarray:
+    """Bigram counts of the first ``core`` codes, and of one more that stands for all others."""
+
+    def count(batch: pa.RecordBatch) -> tuple:
+        codes = np.frombuffer(b"".join(batch["codes"].to_pylist()), np.int32).clip(max=core).astype(np.int64)
+        return np.unique(np.roll(codes, 1) * (core + 1) + codes, return_counts=True)
+
+    table = map_batches(coded, count, "key long, count long", _COUNTING_BYTES).groupBy("key").sum("count").toArrow()
+    cells = np.zeros((core + 1, core + 1))
+    cells.flat[table[0].to_numpy()] = table[1].to_numpy()
     return cells
 
 
-def _count_pairs(texts: DataFrame, known: pd.Index, symbols: np.ndarray, count: int) -> np.ndarray:
-    """Bigram counts of symbols. Each known token has its own entry of ``symbols``, and all others share the last."""
+def _per_text(codes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return [part.tobytes() for part in np.split(codes, bounds[1:-1])]
+
+
+def _with_gaps(codes: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> list:
+    """Each text's codes, of which the negative ones are gaps, and the tokens in those gaps."""
+    gaps = (codes < 0).nonzero()[0]
+    return [_per_text(codes, bounds), pa.ListArray.from_arrays(np.searchsorted(gaps, bounds), tokens[gaps])]
+
+
+def _with_rows(texts: DataFrame, function: Callable[[pa.RecordBatch], list], columns: str) -> DataFrame:
+    return stored(map_batches(texts, function, columns).withColumn("row", F.monotonically_increasing_id()))
+
+
+def _look_up(partly: DataFrame, words: DataFrame) -> DataFrame:
+    return partly.select("row", F.posexplode("others").alias("gap", "token")).join(words.hint("shuffle_hash"), "token")
 
-    def cells(tokens: np.ndarray) -> np.ndarray:
-        coded = symbols[known.get_indexer(tokens)]
-        return np.roll(coded, 1) * count + coded
 
-    return _dense(_counts(texts, cells), (count, count))
+def _fillings(code: Column) -> Column:
+    """The number of each gap of a text in the high half, and its code in the low half. Null codes are left out."""
+    return F.collect_list(F.shiftleft(F.col("gap").cast("long"), 32) + code).alias("fillings")
 
 
-def _neighbour_cells(known: pd.Index, core_classes: np.ndarray, count: int, tokens: np.ndarray) -> np.ndarray:
-    """For each known token beyond the core, a cell for the class that follows it and one for the class before it."""
-    ranks, core = known.get_indexer(tokens), len(core_classes) - 1
-    classes, wanted = core_classes[np.minimum(ranks, core)], (ranks >= core).nonzero()[0]
-    rows = 2 * count * ranks[wanted]
-    return np.concatenate([rows + classes[wanted + 1], rows + count + classes[wanted - 1]])
+def _filled(batch: pa.RecordBatch, kind: type, rare: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``codes`` of all texts with their ``fillings``, or else ``rare``, in the gaps, and the texts' bounds."""
+    texts = batch["codes"].to_pylist()
+    codes = np.frombuffer(b"".join(texts), kind).copy()
+    bounds, gaps = bounds_of([len(text) for text in texts]) // codes.itemsize, (codes < 0).nonzero()[0]
+    firsts = np.repeat(np.searchsorted(gaps, bounds[:-1]), batch["fillings"].value_lengths().fill_null(0).to_numpy())
+    fillings = batch["fillings"].flatten().to_numpy()
+    codes[gaps] = rare
+    codes[gaps[firsts + (fillings >> 32)]] = fillings & 0xFFFFFFFF
+    return codes, bounds
 
 
 def _exact_sum(values: Column) -> Column:

@@ -5,14 +5,14 @@ Up to a constant the log likelihood is ``sum f(pair count) - 2 * sum f(class cou
 
 import numpy as np
 
-_MOST_SWEEPS = 10
+MOST_SWEEPS = 10
 
 
 def exchange(bigrams: np.ndarray, classes: np.ndarray, movable: np.ndarray, open_classes: int) -> np.ndarray:
     """Move each of the ``movable`` words in turn to the best of the first ``open_classes``, until none moves."""
     classes, count = classes.copy(), max(classes.max() + 1, open_classes)
     pairs = class_pairs(bigrams, classes, count)
-    for _ in range(_MOST_SWEEPS):
+    for _ in range(MOST_SWEEPS):
         before = classes.copy()
         for word in movable:
             itself = bigrams[word, word]
@@ -43,6 +43,20 @@ def best_classes(pairs: np.ndarray, following: np.ndarray, preceding: np.ndarray
     return (following @ forwards[:open_classes].T + preceding @ backwards[:open_classes].T).argmax(axis=1)
 
 
+def best_move(
+    pairs: np.ndarray, own: int, following: np.ndarray, preceding: np.ndarray, itself: float, open_classes: int
+) -> int:
+    """The best class for a word of any frequency that is now in class ``own``, if all other words stay."""
+    others = pairs.copy()
+    _add(others, own, -following, -preceding, -itself)
+    return _gains(others, following, preceding, itself)[:open_classes].argmax()
+
+
+def likelihood(pairs: np.ndarray) -> float:
+    """The log likelihood of a text with these counts of class pairs, up to a constant."""
+    return _f(pairs).sum() - 2 * _f(pairs.sum(axis=1)).sum()
+
+
 def _add(pairs: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, itself: float) -> None:
     pairs[target] += following
     pairs[:, target] += preceding

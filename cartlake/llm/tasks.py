@@ -3,7 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from contextlib import contextmanager
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
@@ -21,6 +23,7 @@ from cartlake.storage.scratch import shared_root
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _contexts_with_package = WeakSet()
 
@@ -69,6 +72,22 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, columns)
 
 
+def map_runs(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[Iterator[dict]], Iterable[Sequence]], columns: str
+) -> DataFrame:
+    """Stream each run of adjacent rows with equal keys through ``function``, which yields arrays for ``columns``."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in _slices(batches, SLICE_BYTES) for record in batch.to_pylist())
+        for _, adjacent in groupby(records, itemgetter(*keys)):
+            for arrays in function(adjacent):
+                yield _record_batch(arrays, schema)
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(run, columns)
+
+
 def column_function(
     spark: SparkSession, function: Callable[..., Sequence], result: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -88,6 +107,17 @@ def column_function(
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """A block whose jobs send Python two slices at a time. Batches of long rows otherwise fill memory off the heap."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, so that it needn't be installed there."""
     context = spark.sparkContext

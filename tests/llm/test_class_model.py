@@ -56,12 +56,34 @@ def test_odd_rows_and_words_that_are_joined_instead_of_broadcast(spark):
     training = [prose(1, 300_000), "É é A a b", None, "", "rare " * 2, "rare " * 2]
     texts = [*training, "unseen RARE", " \t"]
     ids = [1, 2, 3, 4, 5, 5, None, None]
-    learner = BrownClustering(classes=2, core_words=5, placed_words=10, broadcast_words=20)
+    learner = BrownClustering(classes=2, core_words=5, broadcast_words=20)
     scored = learner.fit(table(spark, zip(ids, training))).score(table(spark, zip(ids, texts)))
     expected = sorted(((i, *s) for i, s in zip(ids, brute_force.unigram_scores(training, texts))), key=repr)
     assert rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score") == list(map(pytest.approx, expected))
 
 
+def test_every_frequent_word_of_a_large_vocabulary_gets_a_class(spark):
+    words = [f"w{number}" for number in range(70_000)]
+    docs = table(spark, [(number, " ".join(words)) for number in range(8)] + [(8, "seldom")])
+    model = BrownClustering(classes=2, core_words=4, broadcast_words=100).fit(docs)
+    assert set(model.classes_of(words[::200])) <= {0, 1} and model.classes_of(["seldom", "unseen"]) == [3, 3]
+
+
+def test_joined_classes_score_as_the_definition_says(spark):
+    texts = [f"{sentences(seed, 20)} once{seed} who1 who1" for seed in range(30)]
+    docs = table(spark, enumerate(texts))
+    model = BrownClustering(classes=3, core_words=6, broadcast_words=6).fit(docs)
+    words, ring, counts = np.unique(" ".join(f"{text} ." for text in texts).split(), False, True, True)
+    classes = np.array([3, *model.classes_of(words[1:].tolist())])
+    pairs, masses = np.zeros((5, 5)), np.bincount([*classes, 4], [*counts + 0.5, 0.5])
+    before, after = np.roll(classes[ring], 1), classes[ring]
+    np.add.at(pairs, (before, after), 1)
+    steps = (pairs + 32 * masses / masses.sum()) / (pairs.sum(axis=1, keepdims=True) + 32)
+    expected = np.log10(steps[before, after] * (counts[ring] + 0.5) / masses[after]).reshape(len(texts), -1).sum(axis=1)
+    assert dict(rows_of(model.score(docs), "doc_id", "score")) == pytest.approx(dict(enumerate(expected)))
+    assert sorted(tuple(set(model.classes_of(role))) for role in ROLES) == [(0,), (1,), (2,)]
+
+
 def test_a_model_of_nothing(spark):
     model = BrownClustering().fit(table(spark, []))
     assert model.score(table(spark, [])).isEmpty()
