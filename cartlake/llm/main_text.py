@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,22 +12,25 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.html_tree import HEADINGS, RUNNING_TEXT, TEXT, Element, parse
 from cartlake.llm.tables import stored
-from cartlake.llm.tasks import map_batches, map_groups
+from cartlake.llm.tasks import map_batches, map_groups, map_runs
 from cartlake.llm.wrappers import Wrapper
 from cartlake.operators.joins import lookup
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]*)"
-_WRAPPER_PARTS = 400
+# A longer wrapper is sent once per share of its host's pages, rather than with each of them.
+_CARRIED_BYTES = 32_768
+_PAGES_PER_SHARE = 2000
 _MERGED_AT_ONCE = 64
 _MARKED_BONUS = 10
 _BOXES = ("article", "div")
+_ARTICLES = "page_id long, url string, text string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` of the pages ``(url, html)``: its ``wrapper``, and the same as a readable ``expression``.
 
     Each task aligns the pages that it reads, and the partial wrappers are then merged in two steps, so that no page is
-    shuffled and a large host is no burden. A wrapper keeps its most frequent parts only, which bounds its size.
+    shuffled and a large host is no burden. A wrapper keeps every part of every template, however rare.
     Partial wrappers are dealt by the task that made them, so one that is run again counts none of its pages twice.
     """
     columns = "host string, wrapper string, expression string"
@@ -51,8 +55,19 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         wrappers: An earlier result of ``infer_wrappers``.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    wrapped = lookup(_with_hosts(pages, "page_id", "url"), wrappers.select("host", "wrapper"), ["host"], "left")
-    return map_batches(wrapped, _extract, "page_id long, url string, text string")
+    is_long = F.octet_length("wrapper") > _CARRIED_BYTES
+    page_count = F.get_json_object("wrapper", "$[1]").cast("long")
+    shares = F.when(is_long, F.floor(F.coalesce(page_count, F.lit(0)) / _PAGES_PER_SHARE) + 1)
+    carried = wrappers.select("host", F.when(~is_long, F.col("wrapper")).alias("wrapper"), shares.alias("shares"))
+    wrapped = lookup(_with_hosts(pages, "page_id", "url"), carried, ["host"], "left")
+    articles = map_batches(wrapped.where(F.isnull("shares")), _extract, _ARTICLES)
+    long = wrappers.where(is_long).select("host", "wrapper", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    if long.isEmpty():
+        return articles
+    share = F.pmod(F.xxhash64("page_id", "url", "html"), "shares")
+    dealt = wrapped.where(F.isnotnull("shares")).withColumn("share", share).unionByName(long, allowMissingColumns=True)
+    dealt = dealt.repartition("host", "share").sortWithinPartitions("host", "share", F.isnull("wrapper"))
+    return articles.union(map_runs(dealt, ["host", "share"], _extract_share, _ARTICLES))
 
 
 class _Block(NamedTuple):
@@ -188,20 +203,28 @@ def _merge(batch: pa.RecordBatch) -> list:
 
 
 def _serialised(wrappers: dict[str, Wrapper]) -> list:
-    for wrapper in wrappers.values():
-        wrapper.prune(_WRAPPER_PARTS)
     return [list(wrappers), list(map(Wrapper.to_json, wrappers.values())), list(map(str, wrappers.values()))]
 
 
 def _extract(batch: pa.RecordBatch) -> list:
-    texts, load = [], lru_cache(Wrapper.from_json)
-    wrappers = batch["wrapper"].fill_null(Wrapper().to_json())
-    for html, wrapper in zip(batch["html"].to_pylist(), wrappers.to_pylist()):
-        page = parse(html)
-        try:
-            texts.append(article_of(page, load(wrapper)))
-        except KeyError:
-            widened = Wrapper.from_json(wrapper)
-            widened.add_page(page)
-            texts.append(article_of(page, widened))
+    load, wrappers = lru_cache(Wrapper.from_json), batch["wrapper"].fill_null(Wrapper().to_json()).to_pylist()
+    texts = [_text_of(html, load(wrapper)) for html, wrapper in zip(batch["html"].to_pylist(), wrappers)]
     return [batch["page_id"], batch["url"], texts]
+
+
+def _extract_share(rows: Iterator[dict]) -> Iterator[list]:
+    """The first row holds the wrapper, and the others the pages."""
+    wrapper = Wrapper.from_json(next(rows)["wrapper"])
+    articles = ((row["page_id"], row["url"], _text_of(row["html"], wrapper)) for row in rows)
+    for some in batched(articles, 64):
+        yield list(zip(*some))
+
+
+def _text_of(html: str, wrapper: Wrapper) -> str:
+    page = parse(html)
+    try:
+        return article_of(page, wrapper)
+    except KeyError:
+        widened = Wrapper.from_json(wrapper.to_json())
+        widened.add_page(page)
+        return article_of(page, widened)

@@ -68,16 +68,6 @@ class Wrapper:
         for label, child in other.children.items():
             self.children[label].merge(child)
 
-    def prune(self, limit: int) -> None:
-        """Forget the rarest parts, so that at most ``limit`` are left."""
-        parts = [(parent, child) for parent in self._walk() for child in parent.children.values()]
-        for parent, child in sorted(parts, key=lambda part: -part[1].count)[limit:]:
-            del parent.children[child.label]
-        if len(parts) > limit:
-            for part in self._walk():
-                known = {"", *part.children}
-                part.steps = Counter({step: count for step, count in part.steps.items() if known.issuperset(step)})
-
     @property
     def constant(self) -> bool:
         """Whether different pages all have the same text here."""
@@ -156,11 +146,6 @@ class Wrapper:
                 yield labels[first : last + 1], entries, repeats
                 first, entries, repeats = number + 1, 0, 0
 
-    def _walk(self) -> Iterator[Self]:
-        yield self
-        for child in self.children.values():
-            yield from child._walk()
-
 
 def _texts(element: Element) -> Iterator[str]:
     for child in element.children:

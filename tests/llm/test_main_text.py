@@ -127,6 +127,16 @@ def test_hosts_are_told_apart_and_their_wrappers_serve_new_pages(spark, no_broad
     assert dict(rows_of(extract_main_text(pages, wrappers), "url", "text")) == {url: text for url, _, text in made}
 
 
+def test_rare_templates_of_a_host_with_very_many_parts(spark):
+    menus = "".join(f"<div class={name}>{name}</div>" for name in sorted(set(prose(0, 700).split())))
+    made = [(f"<nav>{menus}</nav><article><p>{prose(n, 40)}</article>", prose(n, 40)) for n in range(60)]
+    made += [page_of(layout, n) for layout in ("obscure", "named") for n in range(8)]
+    rows = [(n, "//large.example", page) for n, (page, _) in enumerate(made)]
+    pages = table(spark, [*rows, (-1, "//small.example", "<p>alone")], PAGES)
+    expected = {n: text for n, (_, text) in enumerate(made)} | {-1: "alone"}
+    assert sorted(rows_of(extract_main_text(pages), "page_id", "text")) == sorted(expected.items())
+
+
 def test_odd_rows(spark):
     lines = [prose(seed, 50) for seed in range(4000)]
     varied = "".join(f"<p class={line[:5]}>{line}" for line in lines)
