@@ -27,7 +27,7 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    patterns: np.ndarray,
+    patterns: list[np.ndarray],
     totals: np.ndarray,
     positives: np.ndarray,
     weight_costs: np.ndarray,
@@ -38,7 +38,7 @@ def fit_machine(
     """Minimise the logistic loss by Adam, with a cost on the absolute weights and on the squared factors.
 
     Args:
-        patterns: The distinct rows, as packed bits.
+        patterns: The distinct rows, each as the numbers of its features.
         totals: How often each occurs.
         positives: How often with label 1.
         weight_costs: One for each feature.
@@ -49,16 +49,20 @@ def fit_machine(
     parameters[-1, 0] = np.log((positives.sum() + 0.5) / ((totals - positives).sum() + 1.5))
     weights, factors = parameters[:-1, 0], parameters[:-1, 1:]
     mean, spread, gradient = np.zeros((3, *parameters.shape), dtype=np.float32)
+    lengths = np.array([len(pattern) for pattern in patterns])
     for step in range(1, steps + 1 if features else 0):
         chosen, scale = _minibatch(totals, random)
-        present = np.unpackbits(patterns[chosen], axis=1, count=features).astype(np.float32)
-        sums = present @ factors
-        odds = parameters[-1, 0] + present @ (weights - 0.5 * (factors**2).sum(axis=1)) + 0.5 * (sums**2).sum(axis=1)
+        rows = np.repeat(np.arange(len(chosen)), lengths[chosen])
+        present = np.concatenate([patterns[row] for row in chosen], dtype=np.intp)
+        sums = _sums(factors, present, rows, len(chosen))
+        alone = np.bincount(rows, (weights - 0.5 * (factors**2).sum(axis=1))[present], len(chosen))
+        odds = parameters[-1, 0] + alone + 0.5 * (sums**2).sum(axis=1)
         errors = (scale * (totals[chosen] * _logistic(odds) - positives[chosen])).astype(np.float32)
-        per_feature = errors @ present
+        per_feature = np.bincount(present, errors[rows], features)
+        per_factor = _sums(errors[:, None] * sums, rows, present, features)
         gradient[-1, 0] = errors.sum()
         gradient[:-1, 0] = per_feature + weight_costs * np.sign(weights)
-        gradient[:-1, 1:] = present.T @ (errors[:, None] * sums) + (2 * factor_cost - per_feature[:, None]) * factors
+        gradient[:-1, 1:] = per_factor + (2 * factor_cost - per_feature[:, None]) * factors
         mean += (1 - _DECAYS[0]) * (gradient - mean)
         spread += (1 - _DECAYS[1]) * (gradient**2 - spread)
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
@@ -68,6 +72,14 @@ def fit_machine(
     return FactorizationMachine(float(parameters[-1, 0]), weights.astype(float), factors.astype(float))
 
 
+def _sums(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """Add each source's row of ``values`` to its target's row of the result."""
+    sums = np.zeros((values.shape[1], count))
+    for total, column in zip(sums, values.T.astype(float, order="C")):
+        total += np.bincount(targets, column[sources], count)
+    return sums.T
+
+
 def _minibatch(totals: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Some rows, the more frequent the likelier, and the scales that keep their sum unbiased."""
     chances = np.minimum(1, _ROWS_PER_STEP * np.maximum(totals / totals.sum(), 1 / len(totals)))

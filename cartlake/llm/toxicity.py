@@ -57,11 +57,12 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityLearner:
-    """How a toxicity model is learned.
+    """How a toxicity model is learned. Every significant term is a feature of its own.
+
+    The sample is fitted in one process, which holds for each document only the significant terms that it has.
 
     Attributes:
         max_labelled: The most labelled documents to learn from; they are picked by a hash of their id.
-        max_terms: The most terms to use. The sample is fitted in one process, at one bit per document and term.
         min_association: The least G statistic between a term and the label. The default is significant at 0.1%.
         rank: The length of each term's factors. 0 gives plain logistic regression.
         weight_cost: The cost of a unit of weight, against the loss summed over documents, for a term that is only just
@@ -70,7 +71,6 @@ class ToxicityLearner:
     """
 
     max_labelled: int = 50_000
-    max_terms: int = 2048
     min_association: float = 10.83
     rank: int = 8
     weight_cost: float = 0.5
@@ -90,9 +90,9 @@ class ToxicityLearner:
         patterns = map_batches(sample, partial(_patterns, terms), "pattern binary, toxic int")
         rows = patterns.groupBy("pattern").agg(F.count("*").alias("total"), F.sum("toxic").alias("toxic"))
         rows = rows.toArrow().sort_by("pattern")
-        bits = np.frombuffer(b"".join(rows["pattern"].to_pylist()), np.uint8).reshape(len(rows), -(-len(terms) // 8))
+        present = [np.frombuffer(pattern.as_buffer(), np.int32) for pattern in rows["pattern"]]
         counts = rows["total"].to_numpy(), rows["toxic"].to_numpy()
-        return ToxicityModel(terms, fit_machine(bits, *counts, *costs, self.rank, self.steps))
+        return ToxicityModel(terms, fit_machine(present, *counts, *costs, self.rank, self.steps))
 
     def _sample(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
@@ -104,7 +104,7 @@ class ToxicityLearner:
         return stored(described.withColumn("row", F.struct(F.xxhash64("terms"), F.monotonically_increasing_id())))
 
     def _telling_terms(self, sample: DataFrame) -> tuple[pd.Index, np.ndarray]:
-        """The terms whose presence depends most on the label, and how much."""
+        """All terms whose presence depends on the label, and how much."""
         documents, positives = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         counts = map_batches(sample, _count_terms, "term int, toxic long, clean long", 4 * SLICE_BYTES)
         counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -116,7 +116,7 @@ class ToxicityLearner:
         ]
         tested = counts.select("term", reduce(add, cells).alias("association"))
         telling = tested.where(F.col("association") >= self.min_association).orderBy(F.desc("association"), "term")
-        chosen = telling.limit(self.max_terms).toArrow()
+        chosen = telling.toArrow()
         return pd.Index(chosen["term"].to_numpy()), chosen["association"].to_numpy()
 
 
@@ -170,7 +170,8 @@ def _count_terms(batch: pa.RecordBatch) -> list:
 
 
 def _patterns(known: pd.Index, batch: pa.RecordBatch) -> list:
-    present = np.zeros((len(batch), len(known)), dtype=bool)
+    """The numbers of each row's features, in the order of their terms."""
     terms = batch["terms"]
-    present[_features(known, terms.flatten().to_numpy(), bounds_of(terms.value_lengths().to_numpy()))] = True
-    return [[row.tobytes() for row in np.packbits(present, axis=1)], batch["toxic"]]
+    rows, features = _features(known, terms.flatten().to_numpy(), bounds_of(terms.value_lengths().to_numpy()))
+    patterns = np.split(features.astype(np.int32), np.searchsorted(rows, np.arange(1, len(batch))))
+    return [[pattern.tobytes() for pattern in patterns], batch["toxic"]]
