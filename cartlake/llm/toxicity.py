@@ -7,6 +7,7 @@ the name of a group.
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.arrays import GOLDEN, bounds_of, distinct_per_list, mix, owners, places
 from cartlake.llm.factorization import FactorizationMachine, fit_machine
 from cartlake.llm.tables import stored
-from cartlake.llm.tasks import SLICE_BYTES, column_function, map_batches
+from cartlake.llm.tasks import SLICE_BYTES, column_function, map_batches, map_groups
 from cartlake.llm.words import Words
 from cartlake.storage.scratch import scratch_scope
 
@@ -27,6 +28,8 @@ _COUNTED_OCCURRENCES = 3
 _OCCURRENCE_BITS = 2
 _SKETCH_SIZE = 4
 _SKETCH_WORDS = 5
+_SIGNATURE_BINS = 256
+_COPY_SIMILARITY = 0.75
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,7 @@ class ToxicityLearner:
         known = known.join(docs.select("doc_id").distinct(), "doc_id")
         picked = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(self.max_labelled))
         texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(picked), "doc_id")
-        described = map_batches(texts, _describe, "toxic int, terms array<int>, sketch array<long>")
+        described = map_batches(texts, _describe, "toxic int, terms array<int>, sketch array<long>, signature binary")
         return stored(described.withColumn("row", F.struct(F.xxhash64("terms"), F.monotonically_increasing_id())))
 
     def _telling_terms(self, sample: DataFrame) -> tuple[pd.Index, np.ndarray]:
@@ -143,7 +146,7 @@ def _features(known: pd.Index, terms: np.ndarray, bounds: np.ndarray) -> tuple[n
 
 
 def _describe(batch: pa.RecordBatch) -> list:
-    """Each text's distinct terms, and the smallest of its shingles under a few different orders."""
+    """Each text's distinct terms, the smallest of its shingles under a few different orders, and its signature."""
     words = Words.alphanumeric(batch["text"])
     terms, _, bounds = distinct_per_list(*_terms(words))
     shingles, shingle_bounds = words.shingle_sets(_SKETCH_WORDS)
@@ -152,17 +155,39 @@ def _describe(batch: pa.RecordBatch) -> list:
     for number in range(_SKETCH_SIZE):
         order = mix(order + GOLDEN)
         sketch[worded, number] = np.minimum.reduceat(order, shingle_bounds[:-1][worded])
-    return [batch["toxic"], pa.ListArray.from_arrays(bounds, terms), sketch.view(np.int64).tolist()]
+    signatures = _signatures(mix(order + GOLDEN), shingle_bounds)
+    return [batch["toxic"], pa.ListArray.from_arrays(bounds, terms), sketch.view(np.int64).tolist(), signatures]
+
+
+def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Each text's shingles dealt into bins, and of each bin 16 bits of the greatest. An empty bin holds 0."""
+    greatest = np.zeros((len(bounds) - 1) * _SIGNATURE_BINS, np.uint64)
+    np.maximum.at(greatest, owners(bounds) * _SIGNATURE_BINS + (shingles % _SIGNATURE_BINS).view(np.int64), shingles)
+    short = np.where(greatest > 0, greatest % 0xFFFF + 1, 0).astype(np.uint16)
+    return [signature.tobytes() for signature in short.reshape(-1, _SIGNATURE_BINS)]
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """Drop the rows that share a value of their sketch, and their label, with an earlier one."""
-    values = sample.select("row", "toxic", F.posexplode("sketch").alias("order", "smallest"))
-    firsts = values.groupBy("toxic", "order", "smallest").agg(F.min("row").alias("row"))
+    """Drop the copies of earlier rows with the same label. Sketches propose them, and signatures confirm them."""
+    values = sample.select("row", "toxic", "signature", F.explode("sketch").alias("smallest"))
+    values = values.groupBy("toxic", "smallest", "signature").agg(F.min("row").alias("row"))
+    firsts = map_groups(values, ["toxic", "smallest"], _originals, f"row {dict(sample.dtypes)['row']}", order=["row"])
     originals = firsts.groupBy("row").count().where(F.col("count") == _SKETCH_SIZE)
     return stored(sample.join(originals.hint("shuffle_hash"), "row", "left_semi").select("toxic", "terms"))
 
 
+def _originals(batch: pa.RecordBatch, bounds: np.ndarray) -> list:
+    """The rows that are no copy within their group. The share of equal bins estimates the Jaccard similarity."""
+    signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, _SIGNATURE_BINS)
+    kept = np.ones(len(batch), dtype=bool)
+    for low, high in pairwise(bounds):
+        for row in range(low + 1, high):
+            earlier, own = signatures[low:row][kept[low:row]], signatures[row]
+            used, unequal = ((earlier | own) > 0).sum(axis=1), (earlier != own).sum(axis=1)
+            kept[row] = (used - unequal < _COPY_SIMILARITY * used).all()
+    return [batch["row"].filter(kept).to_pylist()]
+
+
 def _count_terms(batch: pa.RecordBatch) -> list:
     labels = np.repeat(batch["toxic"].to_numpy(), batch["terms"].value_lengths().to_numpy())
     keys, counts = np.unique(batch["terms"].flatten().to_numpy().astype(np.int64) * 2 + labels, return_counts=True)
