@@ -1,6 +1,7 @@
 """Read HTML, however broken, as nested block elements with runs of text. Inline markup melts into the text."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -14,6 +15,7 @@ RUNNING_TEXT = HEADINGS | frozenset(
     "thead tr ul".split()
 )
 _LAYOUT = frozenset("article center div main section td".split())
+_CONTENT_TAGS = "article", "main"
 # Elements, roles and words in class names that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -79,20 +81,36 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The page without its comments, scripts, styles, controls and hidden parts."""
+    """The page without its comments, scripts, styles, controls and hidden parts.
+
+    Nesting is followed to any depth. So that the tree can be walked and stored, each text below level 100 hangs there
+    in just its own element and the nearest ``article`` or ``main``, and is furniture if anything around it is.
+    """
     builder, parts = _Builder(), _MARKUP.split(html)
     for text, source in zip(parts[::3], [*parts[2::3], "br"]):
         if text and not builder.unseen:
             builder.add_text(text)
         if source:
             builder.add_tag(_read_tag(source))
-    return builder.open[0]
+    return builder.finish()
+
+
+class _Deep(NamedTuple):
+    """Of the deep elements around a place: whether one is certainly furniture, the nearest suspect and content mark."""
+
+    furniture: bool = False
+    suspect: Element | None = None
+    content: Element | None = None
 
 
 class _Builder:
     def __init__(self) -> None:
         self.open, self.unseen = [Element(Tag("body"), "body")], []
         self._pieces, self._linked, self._in_link = [], 0, False
+        self._open_names = Counter(["body"])
+        # The open elements that may turn out to be no furniture, and what is known of those that are too deep.
+        self._suspects, self._deep = [], []
+        self._flattened = []
 
     def add_text(self, text: str) -> None:
         self._pieces.append(unescape(text))
@@ -112,44 +130,83 @@ class _Builder:
         elif tag.name == "a":
             self._in_link = bool(tag.label)
 
+    def finish(self) -> Element:
+        """The page. A suspect is cleared only along with all those around it, so the nearest one decides."""
+        for element, suspect in self._flattened:
+            element.furniture |= suspect.furniture
+        return self.open[0]
+
     def _stays_unseen(self, tag: Tag) -> bool:
         """Follow the tags inside a hidden element, which also ends where an element around it does."""
         if tag.closing and tag.name in self.unseen:
             while self.unseen.pop() != tag.name:
                 pass
-        elif tag.closing and any(element.tag.name == tag.name for element in self.open):
+        elif tag.closing and self._open_names[tag.name]:
             self.unseen.clear()
             return False
-        elif not tag.closing and (tag.block or tag.name == self.unseen[0]) and len(self.unseen) < _DEEPEST:
+        elif not tag.closing and (tag.block or tag.name == self.unseen[0]):
             self.unseen.append(tag.name)
         return True
 
     def _end_run(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.open[-1].children.append(Run(text, min(self._linked, len(text))))
+                self._holder().children.append(Run(text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
+    def _holder(self) -> Element:
+        """The element of the tree that takes the next text."""
+        if not self._deep:
+            return self.open[-1]
+        deep, parent, tag = self._deep[-1], self.open[_DEEPEST - 1], self.open[-1].tag
+        if deep.content:
+            if not parent.children or parent.children[-1].tag is not deep.content.tag:
+                parent.children.append(Element(deep.content.tag, deep.content.label))
+            parent = parent.children[-1]
+        if tag.name in _CONTENT_TAGS:
+            tag = _read_tag("p")
+        element = Element(tag, tag.label, deep.furniture)
+        parent.children.append(element)
+        if deep.suspect:
+            self._flattened.append((element, deep.suspect))
+        return element
+
     def _start(self, tag: Tag) -> None:
         ended = _IMPLIED_ENDS.get(tag.name, ())
         while (name := self.open[-1].tag.name) == "p" or name in ended or (name in HEADINGS and tag.name != "div"):
-            self.open.pop()
-        if tag.name in ("h1", "main"):
-            for element in self.open:
-                element.furniture = element.tag.furniture
+            self._pop()
+        while self._suspects and tag.name in ("h1", "main"):
+            cleared = self._suspects.pop()
+            cleared.furniture = cleared.tag.furniture
+        element = Element(tag, tag.label, tag.furniture or tag.suspect)
         if len(self.open) < _DEEPEST:
-            element = Element(tag, tag.label, tag.furniture or tag.suspect)
             self.open[-1].children.append(element)
-            self.open.append(element)
+        else:
+            outer = self._deep[-1] if self._deep else _Deep()
+            # A tag of its own tells this article from an equal one before it.
+            content = Element(tag._replace(), tag.label) if tag.name in _CONTENT_TAGS else outer.content
+            suspect = element if tag.suspect else outer.suspect
+            self._deep.append(_Deep(outer.furniture or tag.furniture, suspect, content))
+        self.open.append(element)
+        self._open_names[tag.name] += 1
+        if tag.suspect:
+            self._suspects.append(element)
+
+    def _pop(self) -> Element:
+        element = self.open.pop()
+        self._open_names[element.tag.name] -= 1
+        if self._deep:
+            self._deep.pop()
+        if self._suspects and self._suspects[-1] is element:
+            self._suspects.pop()
+        return element
 
     def _close(self, name: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            element = self.open[depth]
-            if element.tag.name == name:
-                if element.label in ("div", "td") and element.children:
-                    element.label += ":" + element.children[0].label.partition(":")[0]
-                del self.open[depth:]
-                return
+        if self._open_names[name]:
+            while (element := self._pop()).tag.name != name:
+                pass
+            if element.label in ("div", "td") and element.children:
+                element.label += ":" + element.children[0].label.partition(":")[0]
 
 
 @lru_cache(maxsize=4096)

@@ -103,6 +103,16 @@ def test_single_pages(page, text):
     assert article_of(parse(page), wrapper_of(page)) == text
 
 
+@pytest.mark.parametrize("depth", [0, 97, 98, 99, 100, 5000])
+def test_marks_and_end_tags_count_at_any_depth(depth):
+    page = "<div>" * depth + (
+        "<nav><p>menu</nav><form><article><h1>title</h1><p>first<div class=ad><div>buy</div>now</div>"
+        f"<div hidden>{'<div>' * 200}{'</div>' * 200}unseen</div><p>second</article></form>"
+        "<div class=comments><p>a remark</div><footer>legal</footer>"
+    )
+    assert article_of(parse(page), wrapper_of(page)) == "title\nfirst\nsecond"
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_layouts(layout):
     pages, texts = zip(*(page_of(layout, number) for number in range(20)))
