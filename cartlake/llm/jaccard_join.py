@@ -5,7 +5,8 @@ A tree lives in one task, so the corpus is first dealt into tiles such that any
 1. Shingles are ordered from rare to frequent. Two similar sets share one of the first few of each, their prefixes.
 2. Every shingle has a leader, the first document seen with it. A document joins the *block* of each leader of its
    prefix. The many shingles of one passage have few leaders, so a text is copied only a few times. Prefixes are a
-   little longer than they need be, which lets a document skip the blocks that only a stray phrase ties it to.
+   little longer than they need be, which lets a document give up a few shingles for *each* of its partners. So the
+   stray phrases that it shares with strangers, who grow in number with the corpus, don't have its text copied.
 3. A large block is cut into parts, and a *tile* is one part, or one against another.
 
 Within a tile the tree bounds overlaps, and the pairs that survive are verified on the sets themselves.
@@ -23,17 +24,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import owners, places
+from cartlake.llm.arrays import owners, places, run_bounds
 from cartlake.llm.components import smallest_reachable
-from cartlake.llm.rtree import RTree, count_vectors
+from cartlake.llm.rtree import RTree
 from cartlake.llm.tables import stored, workspace
 from cartlake.llm.tasks import map_batches, map_groups
 from cartlake.llm.words import Words
 from cartlake.operators.joins import lookup
 
 _FREQUENT_IN_SLICE = 3
-# A set may give up ``size * percent / _SPARE_DIVISOR`` shingles of its prefix: a fiftieth of the least overlap.
+# A set may give up ``size * percent / _SPARE_DIVISOR`` shingles per partner: a fiftieth of the least overlap.
 _SPARE_DIVISOR = 5000
+# Partners are told apart by one of so many bits. Those with the same bit count as one, which is on the safe side.
+_PARTNER_BITS = 64
+_POSTING = "shingle long, doc_id long, leader long, ties long"
 _BYTES_PER_EXTRA_SEAT = 16_384
 _ONE_GUEST_IN = 16
 _TILE = ["block", "probe_part", "index_part"]
@@ -132,15 +136,26 @@ class JaccardJoin:
         frequent = totals.orderBy(F.desc("total"), "led").limit(self.frequent_limit).toArrow()
         rising, leaders = (frequent[name].to_numpy()[::-1] for name in ("led", "leader"))
         ranking = partial(self._prefixes, pd.Index(rising), leaders)
-        postings = map_batches(named, ranking, "shingle long, doc_id long, leader long, ties long")
-        sharing = Window.partitionBy("shingle")
-        leader = F.coalesce("leader", F.when(F.count("*").over(sharing) > 1, F.min("doc_id").over(sharing)))
-        ties = postings.withColumn("block", leader).where("block IS NOT NULL").groupBy("doc_id", "block")
-        ties = ties.agg(F.sum(F.coalesce("ties", F.lit(1))).alias("ties"))
         sizes = originals.where("doc_id = original_id").groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
-        given_up = F.sum("ties").over(Window.partitionBy("doc_id").orderBy("ties", "block"))
-        needed = given_up * _SPARE_DIVISOR > F.col("size") * self.percent
-        return ties.join(sizes, "doc_id").withColumn("needed", needed).where("needed").select("doc_id", "block")
+        shared = stored(_shared(map_batches(named, ranking, _POSTING)).drop("block", "partners"))
+        ties = _shared(shared.join(sizes, "doc_id")).fillna({"ties": 1})
+        kept = map_groups(ties, ["doc_id"], self._without_spare_ties, _POSTING, order=["block", "partners"])
+        return _shared(kept).select("doc_id", "block").distinct()
+
+    def _without_spare_ties(self, batch: pa.RecordBatch, bounds: np.ndarray) -> list:
+        """Each document gives up its weakest ties, as long as no one partner loses more than the spare shingles."""
+        doc_ids, blocks, partners = (batch[name].to_numpy() for name in ("doc_id", "block", "partners"))
+        runs = run_bounds(doc_ids, blocks, partners)
+        strengths, owner = np.add.reduceat(batch["ties"].to_numpy(), runs[:-1]), owners(bounds)[runs[:-1]]
+        weak_first = np.lexsort((strengths, owner))
+        strengths, partners = strengths[weak_first], partners[runs[weak_first]]
+        spare, firsts = batch["size"].to_numpy()[runs[:-1]] * self.percent // _SPARE_DIVISOR, run_bounds(owner)[:-1]
+        needed = np.zeros(len(strengths), dtype=bool)
+        for bit in range(_PARTNER_BITS):
+            lost = (partners >> bit & 1) * strengths
+            so_far = np.cumsum(lost)
+            needed[weak_first[(lost > 0) & (so_far - (so_far - lost)[firsts][owner] > spare)]] = True
+        return batch.select(["shingle", "doc_id", "leader", "ties"]).filter(np.repeat(needed, np.diff(runs))).columns
 
     def _prefixes(self, frequent: pd.Index, leaders: np.ndarray, batch: pa.RecordBatch) -> list:
         """The rare shingles of each prefix, and the leaders of its frequent ones.
@@ -196,7 +211,7 @@ class JaccardJoin:
             probes, entries = probing[low:high].nonzero()[0], indexed[low:high].nonzero()[0]
             if len(probes) and len(entries) and (labels[low:high] != labels[low]).any():
                 edges = bounds[low : high + 1]
-                tree = RTree(count_vectors(shingles[edges[0] : edges[-1]], edges - edges[0]), entries)
+                tree = RTree.of_sets(shingles[edges[0] : edges[-1]], edges - edges[0], entries)
                 sets = [shingles[start:stop] for start, stop in pairwise(edges.tolist())]
                 yield labels[low:high], sets, tree.candidates(probes, self.percent)
 
@@ -229,6 +244,17 @@ def _originals(census: DataFrame) -> DataFrame:
     return stored(sets.join(firsts, "set_digest").drop("set_digest"))
 
 
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings whose shingle is frequent or has other holders, with its ``block`` and its ``partners`` as bits."""
+    sharing, rare = Window.partitionBy("shingle"), F.isnull("leader")
+    own = F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {_PARTNER_BITS})))")
+    holders, bits = F.count("*").over(sharing), F.bit_or(own).over(sharing)
+    others = F.when(F.bit_count(bits) == holders, bits.bitwiseXOR(own)).otherwise(bits)
+    block = F.coalesce("leader", F.when(holders > 1, F.min("doc_id").over(sharing)))
+    marked = postings.withColumns({"block": block, "partners": F.when(rare, others).otherwise(-1)})
+    return marked.where("block IS NOT NULL")
+
+
 def _part_counts(members: DataFrame, name: str) -> DataFrame:
     return stored(members.groupBy("block").agg(F.ceil(F.sum("share")).alias(name)))
 

@@ -6,8 +6,10 @@ than the sum of their coordinate minima, and the same holds against the upper co
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
+import pandas as pd
 
 from cartlake.llm.arrays import owners
 
@@ -15,10 +17,10 @@ _FAN_OUT = 16
 _FEWEST_GROUPS, _MOST_GROUPS = 32, 4096
 
 
-def count_vectors(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def count_vectors(tokens: np.ndarray, bounds: np.ndarray, groups: int | None = None) -> np.ndarray:
     """One point per set of hashed tokens. The bound is only tight with about as many groups as a set has tokens."""
     sets = len(bounds) - 1
-    groups = min(max(len(tokens) // sets, _FEWEST_GROUPS), _MOST_GROUPS)
+    groups = min(max(groups or len(tokens) // sets, _FEWEST_GROUPS), _MOST_GROUPS)
     counts = np.bincount(owners(bounds) * groups + tokens % groups, minlength=sets * groups)
     return counts.reshape(sets, groups).astype(np.min_scalar_type(counts.max()))
 
@@ -35,10 +37,28 @@ class _Node:
 class RTree:
     """A tree over some of the points, packed from the top by sorting on the widest dimension."""
 
-    def __init__(self, points: np.ndarray, indexed: np.ndarray):
-        self._points, self._sizes = points, points.sum(axis=1, dtype=np.int64)
+    def __init__(self, points: np.ndarray, indexed: np.ndarray, sizes: np.ndarray | None = None):
+        self._points, self._sizes = points, points.sum(axis=1, dtype=np.int64) if sizes is None else sizes
         self._root = self._pack(indexed)
 
+    @classmethod
+    def of_sets(cls, tokens: np.ndarray, bounds: np.ndarray, indexed: np.ndarray) -> Self:
+        """A tree that tells many near copies apart, which hashed groups are too blunt for.
+
+        A token of only one set adds to no overlap, and counts for its size alone. The others are dealt to the groups
+        in order of frequency, so that common ones don't share a group.
+        """
+        sizes = np.diff(bounds)
+        if len(sizes) <= _FAN_OUT:
+            return cls(count_vectors(tokens, bounds), indexed)
+        numbers, _ = pd.factorize(tokens)
+        holders = np.bincount(numbers)
+        ranks = np.empty_like(holders)
+        ranks[np.argsort(-holders)] = np.arange(len(holders))
+        shared = (holders[numbers] > 1).nonzero()[0]
+        groups = min(np.count_nonzero(holders > 1), len(tokens) // len(sizes))
+        return cls(count_vectors(ranks[numbers[shared]], np.searchsorted(shared, bounds), groups), indexed, sizes)
+
     def candidates(self, probes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Leaf by leaf, all pairs of a probe and an indexed point whose Jaccard similarity may reach ``percent``."""
         pending = [(self._root, probes)]

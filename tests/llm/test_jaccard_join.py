@@ -8,7 +8,7 @@ import pytest
 
 from cartlake.crosscheck import sql_for
 from cartlake.llm.components import smallest_reachable
-from cartlake.llm.jaccard_join import JaccardJoin, drop_near_duplicates
+from cartlake.llm.jaccard_join import JaccardJoin, _originals, drop_near_duplicates
 from cartlake.llm.queries import near_duplicate_groups
 from cartlake.llm.rtree import RTree, count_vectors
 from cartlake.llm.words import Words
@@ -86,3 +86,24 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     given = inline_table(spark, [(max(link), min(link)) for link in links], "node long, root long")
     roots = brute_force.components([*chain, 200, *range(100, 120)], links)
     assert dict(rows_of(smallest_reachable(given))) == {node: root for node, root in roots.items() if node != root}
+
+
+def test_phrases_shared_with_many_strangers_do_not_have_a_text_copied(spark):
+    # Made-up texts of so few different words that a fifth of their shingles also occur elsewhere by chance.
+    chance, join = random.Random(2), JaccardJoin(frequent_limit=0)
+    texts = [" ".join(chance.choices("abcdefghijklmn", k=1000)) for _ in range(120)]
+    docs = list(enumerate([*texts, texts[7][:1600], texts[90][400:]]))
+    given = table(spark, docs)
+    census = join._census(given)
+    assert join._members(given, census, _originals(census)).count() < 20
+    assert sorted(rows_of(join.groups(given))) == expected_groups(docs)
+
+
+def test_copies_that_are_not_quite_linked_are_told_apart_by_the_tree():
+    texts = [edited(prose(6, 400), seed, 5 + seed % 6) for seed in range(120)]
+    everyone = [True] * len(texts)
+    tile = pa.record_batch({"text": texts, "label": range(len(texts)), "probing": everyone, "indexed": everyone})
+    ((_, _, candidates),) = JaccardJoin()._tiles(tile, np.array([0, len(texts)]))
+    found = {pair for leaf in candidates for pair in zip(*leaf) if pair[0] < pair[1]}
+    similar = {pair[:2] for pair in brute_force.similar_pairs(list(enumerate(texts)))}
+    assert similar <= found and len(found) < 1.5 * len(similar)
