@@ -7,6 +7,7 @@ import pytest
 from cartlake import CART, LoadSettings
 from cartlake.analytics import abandonment, carts, shoppers
 from cartlake.operators.events import to_events
+from cartlake.operators.joins import near_ids
 from cartlake.operators.validation import valid_rows
 from cartlake.operators.verdicts import audit_batches, classify, kept_rows
 from cartlake.quality import rejects
@@ -53,3 +54,10 @@ def test_ordered_analyses_have_no_single_task_and_no_cross_join(source, key):
     by_session = [shoppers.visits(events, key), shoppers.bursts(events, key)]
     for result in (*by_session, carts.open_peaks(events), abandonment.cube(events)):
         assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(result))
+
+
+def test_the_filter_for_many_scattered_ids_is_small_enough_to_be_compiled_to_machine_code(spark):
+    wanted = spark.range(0, 1_000_000, 2000)
+    narrowed = near_ids(spark.range(1_000_000), wanted, "id")
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(narrowed, "codegen"))
+    assert int(size) < 8000 and wanted.exceptAll(narrowed).isEmpty()
