@@ -14,6 +14,8 @@ BATCH_ID = "batch_id"
 BATCH_GROUP = "_batch_group"
 BATCH_ERROR = "_batch_error"
 _TOO_LONG = "value too long"
+# A task holds the whole rows of its group in several sorts at once, at a kilobyte or more for each.
+_ROWS_PER_GROUP = 125_000
 
 # Looks at the raw rows of one batch, and raises to have the whole batch quarantined.
 BatchStep = Callable[[pa.Table], object]
@@ -24,7 +26,7 @@ def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
 
     A few passes over the id column alone find ids at which a batch starts, spaced evenly through the table. The
     full rows are then shuffled once, into groups of whole batches. ``BATCH_GROUP`` names the group: work per batch
-    that also partitions by it needs no further shuffle.
+    that also partitions by it needs no further shuffle. A larger source has more groups, not larger ones.
 
     The source must not change between the passes; land a live database table in files first.
     """
@@ -40,7 +42,7 @@ def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
 
 def _group_starts(ids: DataFrame, batch_size: int) -> list[tuple[int, int]]:
     """The first id and the number of the first batch that starts in each slice; at most ``MAX_SLICES`` pairs."""
-    cuts = [cut for (cut,) in cut_points(ids, [F.col("id")])]
+    cuts = [cut for (cut,) in cut_points(ids, [F.col("id")], most_rows=_ROWS_PER_GROUP)]
     sliced = with_slice_number(ids, "id", cuts, "slice")
     sizes = dict(sliced.groupBy("slice").count().collect())
     if sum(sizes.values()) <= batch_size:

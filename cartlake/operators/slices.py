@@ -18,16 +18,18 @@ _SAMPLES_PER_SLICE = 16
 _MIN_SAMPLES = 1024
 
 
-def cut_points(rows: DataFrame, position: Sequence[Column], slices_per_core: int = 1) -> list[tuple]:
+def cut_points(
+    rows: DataFrame, position: Sequence[Column], slices_per_core: int = 1, most_rows: float = math.inf
+) -> list[tuple]:
     """Ascending values of ``position``, a list of finite numbers, that cut the rows into even slices.
 
     The rows are read twice, so they should be stored or cached. However many there are, the sample that is
-    collected has about a million positions at most.
+    collected has about a million positions at most. ``most_rows`` asks for smaller slices than ``ROWS_PER_SLICE``.
     """
     positions = rows.select([value.alias(f"_{index}") for index, value in enumerate(position)])
     count = positions.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(MAX_SLICES, max(slices_per_core * cores, math.ceil(count / ROWS_PER_SLICE)))
+    slices = min(MAX_SLICES, max(slices_per_core * cores, math.ceil(count / min(most_rows, ROWS_PER_SLICE))))
     fraction = min(1.0, max(_MIN_SAMPLES, slices * _SAMPLES_PER_SLICE) / max(count, 1))
     sample = sorted(tuple(row) for row in positions.sample(fraction, seed=0).collect())
     return sorted({sample[len(sample) * index // slices] for index in range(1, slices)}) if sample else []

@@ -193,3 +193,10 @@ def test_close_names_finds_every_pair_within_two_edits(spark):
 def test_long_names_with_a_common_prefix_share_no_join_key(spark):
     names = spark.range(200).selectExpr("'SEASONAL OFFERS / GARDEN / ' || left(md5(string(id)), 14) AS name")
     assert similarity._keyed(names, "name", slack=0).groupBy("_key").count().where("count > 1").isEmpty()
+
+
+def test_a_large_source_is_numbered_in_small_groups_of_whole_batches(spark):
+    numbered = number_batches(spark.range(0, 9_000_000, 3), "id", 5000)
+    misplaced = F.count_if(F.expr(f"{BATCH_ID} != id div 15000 + 1"))
+    _, sizes, errors = zip(*numbered.groupBy(BATCH_GROUP).agg(F.count("*"), misplaced).collect())
+    assert sum(sizes) == 3_000_000 and max(sizes) < 300_000 and not any(errors)
