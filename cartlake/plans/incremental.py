@@ -20,7 +20,8 @@ from cartlake.operators.validation import REASON, rejects, validate, without_unn
 from cartlake.plans.load import Listener
 from cartlake.settings import USUAL_IDS_PER_FOLDER, LoadSettings
 from cartlake.sources.inline import inline_table
-from cartlake.storage.indexes import WEEK, ActionIndex, RejectIndex
+from cartlake.storage.dataset import as_given
+from cartlake.storage.indexes import ActionIndex, RejectIndex
 from cartlake.storage.lake import EVENTS, METRICS, Lake
 from cartlake.storage.quarantine import Quarantine, utc_time
 from cartlake.storage.scratch import materialize, scratch_scope
@@ -99,10 +100,11 @@ def _add_unknown(
     actions, held = ActionIndex(lake), RejectIndex(lake, quarantine)
     held.add_once(rejects(validated, settings.declaration, quarantine.ids), settings.row_id, run_time)
     firsts = first_rows(project(validated.where(F.isnull(REASON)), settings), settings.dedup_key, [settings.row_id])
-    events = actions.unknown(materialize(to_events(firsts.withColumn(WEEK, actions.week(key)), settings, key, [WEEK])))
-    with lake.changing(gained=events):
-        lake.events.append(events)
+    new = actions.unknown(materialize(actions.marked(firsts, key)))
+    with lake.changing(gained=to_events(new, settings, key)):
+        # Digests are long and don't compress, so rows are masked only after they are staged and shuffled.
+        lake.events.append(to_events(lake.events.balanced(project(new, settings)), settings, key), as_given)
         notify(EVENTS)
-        actions.add(events)
+        actions.add(new)
     lake.mark_in_step(actions.dataset, held.dataset)
     notify(METRICS)
