@@ -1,8 +1,12 @@
 """Decisions that depend on how large a DataFrame is."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# So many events take up a little over 100 MB in a sort or a hash table.
+ROWS_PER_TASK = 400_000
 _MIN_BYTES_PER_TASK = 256 * 1024
 _SPLITTABLE_BYTES_PER_CORE = 2 * 1024 * 1024
 
@@ -41,6 +45,11 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use every core, and for an even share of the rows to stay within ``ROWS_PER_TASK``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
 def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
     """Rows in partitions of a good size for files, with equal values of ``by`` together unless there are too many.
 

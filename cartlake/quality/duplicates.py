@@ -8,31 +8,58 @@ from pyspark.sql import functions as F
 from cartlake.declarations import ABANDONED
 from cartlake.functions.numbers import total
 from cartlake.operators.batches import BATCH_GROUP, BATCH_ID
+from cartlake.operators.sizing import tasks_for
 
+_SHORT_KEY = ("order_status", "order_date")
+_LONG_KEY = (*_SHORT_KEY, "session_id")
 
-def compare_dedup_policies(events: DataFrame) -> DataFrame:
+
+def compare_dedup_policies(events: DataFrame, row_count: int | None = None) -> DataFrame:
     """Rows kept and dropped under each scope and key, given valid rows from ``number_batches``.
 
     ``dropped_other_session`` counts rows lost to another shopper's action, which is the price of leaving the session
     out of the key.
+
+    Args:
+        row_count: About how many events there are, which saves counting them. It only sets the number of tasks.
     """
-    return _both_keys(events, "batch", [BATCH_GROUP, BATCH_ID]).union(_both_keys(events, "global", []))
+    tasks = tasks_for(events.sparkSession, events.count() if row_count is None else row_count)
+    actions = events.withColumns({"size": F.lit(1), "first_row_id": F.col("row_id")})
+    batch = [BATCH_GROUP, BATCH_ID]
+    in_batches = _per_short_key(_per_long_key(actions, batch), batch)
+    return _both_keys(in_batches, "batch").union(_both_keys(_over_all_batches(actions, tasks), "global"))
 
 
-def _both_keys(events: DataFrame, scope: str, within: Sequence[str]) -> DataFrame:
-    """Each group under the short key is a set of groups under the long one, so one chain of aggregates gives both."""
-    short_key = [*within, "order_status", "order_date"]
-    groups = (
-        events.groupBy(*short_key, "session_id")
-        .agg(F.count("*").alias("size"), F.min("row_id").alias("first_row_id"))
-        .groupBy(*short_key)
-        .agg(
-            F.sum("size").alias("size"),
-            F.count("*").alias("sessions"),
-            F.min_by("size", "first_row_id").alias("of_first_session"),
-        )
+def _over_all_batches(actions: DataFrame, tasks: int) -> DataFrame:
+    """Nearly every row has a key of its own, so the aggregates need more tasks as the source grows.
+
+    Each task reduces its rows before they are dealt out again, and so sends on a single row for a busy key.
+    """
+    task = F.pmod(F.hash(*_LONG_KEY), F.lit(tasks))
+    dealt = _per_long_key(actions, [BATCH_GROUP]).withColumn("_task", task).repartitionById(tasks, "_task")
+    shares = _per_short_key(_per_long_key(dealt, ["_task"]), ["_task"])
+    return _per_short_key(shares.repartition(tasks, *_SHORT_KEY), [])
+
+
+def _per_long_key(groups: DataFrame, within: Sequence[str]) -> DataFrame:
+    merged = groups.groupBy(*within, *_LONG_KEY).agg(
+        F.sum("size").alias("size"), F.min("first_row_id").alias("first_row_id")
+    )
+    return merged.withColumns({"sessions": F.lit(1), "of_first_session": F.col("size")})
+
+
+def _per_short_key(groups: DataFrame, within: Sequence[str]) -> DataFrame:
+    return groups.groupBy(*within, *_SHORT_KEY).agg(
+        F.sum("size").alias("size"),
+        F.min("first_row_id").alias("first_row_id"),
+        F.sum("sessions").alias("sessions"),
+        F.min_by("of_first_session", "first_row_id").alias("of_first_session"),
     )
 
+
+def _both_keys(groups: DataFrame, scope: str) -> DataFrame:
+    """Each group under the short key is a set of groups under the long one, so one chain of aggregates gives both."""
+
     def figures(dedup_key: str, kept: Column, lost_to_others: Column) -> Column:
         return F.struct(
             F.lit(scope).alias("scope"),
