@@ -129,7 +129,8 @@ def publish(
             if summary.total_out:
                 lake.start_afresh()
                 # Digests are long and don't compress, so rows are masked only after they are shuffled.
-                lake.events.replace(to_events(lake.events.balanced(kept), settings, key), as_given)
+                shares = lake.events.in_even_shares(kept, summary.total_out, settings.row_id)
+                lake.events.replace(to_events(shares, settings, key), as_given)
                 log.info("Wrote %d rows to %s", summary.total_out, lake.events.path)
                 notify(EVENTS)
             else:

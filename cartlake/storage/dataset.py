@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cartlake.operators.sizing import estimated_bytes, rebalanced
+from cartlake.operators.sizing import estimated_bytes, rebalanced, tasks_for
 from cartlake.storage import files, folder_names
 from cartlake.storage.journal import Journal, dataset_names
 
@@ -38,6 +38,7 @@ _CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": uui
 PART = "_part"
 
 _SMALL_WRITE_BYTES = 32 * 1024 * 1024
+_SMALL_WRITE_ROWS = 250_000
 _RANGE_PREFIX = "id_div_"
 _SPARK_STAGING = ".spark-staging"
 
@@ -156,6 +157,18 @@ class Dataset:
             return self.folder_by_folder(rows)
         return rebalanced(self._ranged(rows), *self._levels).select(*rows.columns)
 
+    def in_even_shares(self, rows: DataFrame, row_count: int, split_by: str) -> DataFrame:
+        """The layout for counted rows that grow before they are written, as masked ones do.
+
+        A task sorts all that it writes, and ``balanced`` goes by the compressed size of what is shuffled. Here a task
+        gets a bounded number of rows instead, with large folders cut into ranges of ``split_by``. The rows are read
+        twice, so they should be stored or cached.
+        """
+        if not self._levels or row_count <= _SMALL_WRITE_ROWS:
+            return self.balanced(rows)
+        tasks = tasks_for(self.spark, row_count)
+        return self._ranged(rows).repartitionByRange(tasks, *self._levels, split_by).select(*rows.columns)
+
     def folder_by_folder(self, rows: DataFrame) -> DataFrame:
         """The layout for few rows, where the cost lies in creating files and rebalancing would use one task."""
         tasks = self.spark.sparkContext.defaultParallelism
