@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.operators.sizing import in_bounded_splits
 from cartlake.operators.slices import cut_points, literal_array, with_slice_number
 
 BATCH_ID = "batch_id"
@@ -26,28 +27,36 @@ def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
 
     A few passes over the id column alone find ids at which a batch starts, spaced evenly through the table. The
     full rows are then shuffled once, into groups of whole batches. ``BATCH_GROUP`` names the group: work per batch
-    that also partitions by it needs no further shuffle. A larger source has more groups, not larger ones.
+    that also partitions by it needs no further shuffle. A larger source has more groups, not larger ones, and is
+    read in more tasks.
 
     The source must not change between the passes; land a live database table in files first.
     """
-    starts = _group_starts(rows.select(F.col(row_id).cast("bigint").alias("id")).dropna(), batch_size)
+    ids = rows.select(F.col(row_id).cast("bigint").alias("id")).dropna()
+    cuts, sizes = _even_slices(ids)
+    starts = _group_starts(ids, cuts, sizes, batch_size)
     first_batches = literal_array([1, *(batch for _, batch in starts)], "bigint")
     place = F.row_number().over(Window.partitionBy(BATCH_GROUP).orderBy(row_id)) - 1
     return (
-        with_slice_number(rows, row_id, [first_id for first_id, _ in starts], BATCH_GROUP)
+        with_slice_number(in_bounded_splits(rows, sum(sizes)), row_id, [first for first, _ in starts], BATCH_GROUP)
         .repartitionById(len(starts) + 1, BATCH_GROUP)
         .withColumn(BATCH_ID, F.get(first_batches, BATCH_GROUP) + F.call_function("div", place, F.lit(batch_size)))
     )
 
 
-def _group_starts(ids: DataFrame, batch_size: int) -> list[tuple[int, int]]:
-    """The first id and the number of the first batch that starts in each slice; at most ``MAX_SLICES`` pairs."""
+def _even_slices(ids: DataFrame) -> tuple[list[int], list[int]]:
+    """The ids that cut the table into slices of about one group, and the number of rows in each slice."""
     cuts = [cut for (cut,) in cut_points(ids, [F.col("id")], most_rows=_ROWS_PER_GROUP)]
-    sliced = with_slice_number(ids, "id", cuts, "slice")
-    sizes = dict(sliced.groupBy("slice").count().collect())
-    if sum(sizes.values()) <= batch_size:
+    sizes = dict(with_slice_number(ids, "id", cuts, "slice").groupBy("slice").count().collect())
+    return cuts, [sizes.get(index, 0) for index in range(len(cuts) + 1)]
+
+
+def _group_starts(ids: DataFrame, cuts: Sequence[int], sizes: Sequence[int], batch_size: int) -> list[tuple[int, int]]:
+    """The first id and the number of the first batch that starts in each slice; at most ``MAX_SLICES`` pairs."""
+    if sum(sizes) <= batch_size:
         return []
-    rows_before = literal_array(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0), "bigint")
+    sliced = with_slice_number(in_bounded_splits(ids, sum(sizes)), "id", cuts, "slice")
+    rows_before = literal_array(accumulate(sizes[:-1], initial=0), "bigint")
     place = F.row_number().over(Window.partitionBy("slice").orderBy("id")) - 1
     ranked = sliced.repartitionById(len(cuts) + 1, "slice").withColumn("place", place)
     ranked = ranked.withColumn("rank", F.get(rows_before, "slice") + F.col("place"))

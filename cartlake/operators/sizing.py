@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 400_000
 _MIN_BYTES_PER_TASK = 256 * 1024
 _SPLITTABLE_BYTES_PER_CORE = 2 * 1024 * 1024
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -50,6 +51,29 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
 
 
+def in_bounded_splits(rows: DataFrame, row_count: int) -> DataFrame:
+    """The same stored rows, read in as many tasks as their number calls for. Nothing is shuffled or copied.
+
+    Spark splits files by their compressed size, so one task may get many millions of rows, all of which it sorts
+    before a shuffle into many partitions. The session's setting counts when a scan is planned, so a large scan is
+    planned here and the setting put back. Later filters and projections don't reach its files: apply them first.
+    A Parquet row group is never divided.
+    """
+    spark = rows.sparkSession
+    tasks, before = tasks_for(spark, row_count), spark.conf.get(_LEAST_SPLITS, None)
+    if tasks <= int(before or spark.sparkContext.defaultParallelism) or not is_stored(rows):
+        return rows
+    spark.conf.set(_LEAST_SPLITS, tasks)
+    try:
+        scan = rows.select("*")._jdf.queryExecution().toRdd()
+    finally:
+        if before is None:
+            spark.conf.unset(_LEAST_SPLITS)
+        else:
+            spark.conf.set(_LEAST_SPLITS, before)
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan, rows._jdf.schema(), False), spark)
+
+
 def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
     """Rows in partitions of a good size for files, with equal values of ``by`` together unless there are too many.
 

@@ -81,7 +81,7 @@ def reject_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each choice of duplicate key and scope would keep of the source."""
-    source = read_table(spark, data_dir, "cart_events")
+    source = read_table(spark, data_dir, "cart_events").select("row_id", *CART.names)
     numbered = number_batches(source, "row_id", DEFAULT_SETTINGS.batch_size)
     return duplicates.compare_dedup_policies(valid_rows(numbered, CART), source.count())
 

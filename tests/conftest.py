@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartlake import MaskingKey, Paths
+from cartlake.operators import sizing
 from cartlake.sources.shop import SAMPLE_KEY
+from tests.large_source import ROWS_PER_TASK, write_source
 from tests.shop_data import build_empty_shop, build_shop
 
 
@@ -47,6 +49,16 @@ def empty_shop(samples, tmp_path_factory) -> str:
     return build_empty_shop(f"{samples}/sf0.001", tmp_path_factory.mktemp("empty_shop"))
 
 
+@pytest.fixture
+def large_shop(tmp_path_factory, monkeypatch) -> str:
+    """A current table and an archive that each hold three tasks' worth of rows for every core."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    folder = tmp_path_factory.mktemp("large_shop")
+    write_source(folder, "cart_events")
+    write_source(folder, "cart_archive", "Books", "Toys")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def key(spark) -> MaskingKey:
     return MaskingKey(SAMPLE_KEY)
