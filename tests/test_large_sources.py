@@ -5,6 +5,7 @@ import pytest
 from cartlake import load
 from cartlake.operators.batches import BATCH_ID, number_batches
 from cartlake.operators.sizing import in_bounded_splits
+from cartlake.plans import queries
 from cartlake.plans.load import RunSummary
 from cartlake.sources.shop import read_table
 from tests.helpers import plan_of, rows_of
@@ -34,3 +35,14 @@ def test_bounded_splits_leave_the_rows_and_the_session_as_they_were(spark, large
     assert session.conf.get(LEAST_SPLITS, None) == setting
     assert split.rdd.getNumPartitions() == 12
     assert split.schema == source.schema and rows_of(split) == rows_of(source)
+
+
+@pytest.fixture
+def guarded_shop(large_shop, monkeypatch) -> str:
+    monkeypatch.setattr(queries, "read_table", read_guarded)
+    return large_shop
+
+
+def test_a_backfill_starts_from_bounded_splits(spark, guarded_shop):
+    departments = queries.lake_department_backfill(spark, guarded_shop)
+    assert rows_of(departments) == [("ELECTRONICS", 12, 12, 12), ("TOYS", 1188, 0, 1188)]
