@@ -46,3 +46,7 @@ def guarded_shop(large_shop, monkeypatch) -> str:
 def test_a_backfill_starts_from_bounded_splits(spark, guarded_shop):
     departments = queries.lake_department_backfill(spark, guarded_shop)
     assert rows_of(departments) == [("ELECTRONICS", 12, 12, 12), ("TOYS", 1188, 0, 1188)]
+
+
+def test_a_department_read_starts_from_bounded_splits(spark, guarded_shop):
+    assert rows_of(queries.lake_department_read(spark, guarded_shop)) == [("TOYS", "ABANDONED", 1188, 1188)]
