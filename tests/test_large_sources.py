@@ -50,3 +50,8 @@ def test_a_backfill_starts_from_bounded_splits(spark, guarded_shop):
 
 def test_a_department_read_starts_from_bounded_splits(spark, guarded_shop):
     assert rows_of(queries.lake_department_read(spark, guarded_shop)) == [("TOYS", "ABANDONED", 1188, 1188)]
+
+
+def test_an_integrity_report_starts_from_bounded_splits(spark, guarded_shop):
+    report = queries.lake_integrity_report(spark, guarded_shop)
+    assert rows_of(report) == [("ELECTRONIC", 12, 0, 0, 12, 12, True), ("TOYS", 1188, 0, 0, 1188, 1188, True)]
