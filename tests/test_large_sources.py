@@ -55,3 +55,10 @@ def test_a_department_read_starts_from_bounded_splits(spark, guarded_shop):
 def test_an_integrity_report_starts_from_bounded_splits(spark, guarded_shop):
     report = queries.lake_integrity_report(spark, guarded_shop)
     assert rows_of(report) == [("ELECTRONIC", 12, 0, 0, 12, 12, True), ("TOYS", 1188, 0, 0, 1188, 1188, True)]
+
+
+def test_a_union_that_runs_later_still_reads_both_sources_in_bounded_splits(spark, guarded_shop):
+    events = queries.union_clean_batches(spark, guarded_shop)
+    assert spark.conf.get(LEAST_SPLITS, None) is None
+    expected = [(source, n, n) for source in ("cart_archive", "cart_events") for n in range(1, ROWS + 1)]
+    assert sorted(rows_of(events, "source", "row_id", "order_id")) == expected
