@@ -62,3 +62,8 @@ def test_a_union_that_runs_later_still_reads_both_sources_in_bounded_splits(spar
     assert spark.conf.get(LEAST_SPLITS, None) is None
     expected = [(source, n, n) for source in ("cart_archive", "cart_events") for n in range(1, ROWS + 1)]
     assert sorted(rows_of(events, "source", "row_id", "order_id")) == expected
+
+
+def test_a_failed_load_and_its_restart_both_read_bounded_splits(spark, guarded_shop):
+    counts = dict(rows_of(queries.load_failure_restart(spark, guarded_shop)))
+    assert counts == {"events": ROWS, "abandoned_metrics": 2, "quarantine_first_run": 0, "quarantine_second_run": 0}
