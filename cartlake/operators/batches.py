@@ -1,5 +1,6 @@
 """Number a source's rows in fixed-size batches, and find the batches on which a caller's step fails."""
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.sizing import in_bounded_splits
+from cartlake.operators.sizing import has_oversized_split, in_bounded_splits, widest_unsorted_shuffle
 from cartlake.operators.slices import cut_points, literal_array, with_slice_number
 
 BATCH_ID = "batch_id"
@@ -28,7 +29,7 @@ def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
     A few passes over the id column alone find ids at which a batch starts, spaced evenly through the table. The
     full rows are then shuffled once, into groups of whole batches. ``BATCH_GROUP`` names the group: work per batch
     that also partitions by it needs no further shuffle. A larger source has more groups, not larger ones, and is
-    read in more tasks.
+    read in more tasks. Only one whose files can't be split finely enough is shuffled twice.
 
     The source must not change between the passes; land a live database table in files first.
     """
@@ -37,11 +38,26 @@ def number_batches(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
     starts = _group_starts(ids, cuts, sizes, batch_size)
     first_batches = literal_array([1, *(batch for _, batch in starts)], "bigint")
     place = F.row_number().over(Window.partitionBy(BATCH_GROUP).orderBy(row_id)) - 1
-    return (
-        with_slice_number(in_bounded_splits(rows, sum(sizes)), row_id, [first for first, _ in starts], BATCH_GROUP)
-        .repartitionById(len(starts) + 1, BATCH_GROUP)
-        .withColumn(BATCH_ID, F.get(first_batches, BATCH_GROUP) + F.call_function("div", place, F.lit(batch_size)))
-    )
+    batch = F.get(first_batches, BATCH_GROUP) + F.call_function("div", place, F.lit(batch_size))
+    return _deal(rows, sum(sizes), row_id, [first for first, _ in starts], BATCH_GROUP).withColumn(BATCH_ID, batch)
+
+
+def _deal(rows: DataFrame, row_count: int, row_id: str, cuts: Sequence[int], name: str) -> DataFrame:
+    """The rows in one partition for each slice of their ids, with its number in the column ``name``.
+
+    A task sorts all that it sends to many partitions, and a Parquet row group can hand it millions of rows. Such a
+    source first goes to runs of neighbouring slices, few enough to need no sort. A task then sorts only one run.
+    """
+
+    def cut_at(source: DataFrame, points: Sequence[int]) -> DataFrame:
+        return with_slice_number(source, row_id, points, name).repartitionById(len(points) + 1, name)
+
+    slices_per_run = math.ceil((len(cuts) + 1) / widest_unsorted_shuffle(rows.sparkSession))
+    run_cuts = cuts[slices_per_run - 1 :: slices_per_run]
+    split = in_bounded_splits(rows, row_count)
+    if slices_per_run > 1 and has_oversized_split(rows, row_count, shares=len(run_cuts) + 1):
+        split = cut_at(split, run_cuts).drop(name)
+    return cut_at(split, cuts)
 
 
 def _even_slices(ids: DataFrame) -> tuple[list[int], list[int]]:
@@ -55,10 +71,9 @@ def _group_starts(ids: DataFrame, cuts: Sequence[int], sizes: Sequence[int], bat
     """The first id and the number of the first batch that starts in each slice; at most ``MAX_SLICES`` pairs."""
     if sum(sizes) <= batch_size:
         return []
-    sliced = with_slice_number(in_bounded_splits(ids, sum(sizes)), "id", cuts, "slice")
     rows_before = literal_array(accumulate(sizes[:-1], initial=0), "bigint")
     place = F.row_number().over(Window.partitionBy("slice").orderBy("id")) - 1
-    ranked = sliced.repartitionById(len(cuts) + 1, "slice").withColumn("place", place)
+    ranked = _deal(ids, sum(sizes), "id", cuts, "slice").withColumn("place", place)
     ranked = ranked.withColumn("rank", F.get(rows_before, "slice") + F.col("place"))
     starts = ranked.where(f"place < {batch_size} AND rank > 0 AND rank % {batch_size} = 0").select("id", "rank")
     return sorted((first_id, rank // batch_size + 1) for first_id, rank in starts.collect())

@@ -74,6 +74,18 @@ def in_bounded_splits(rows: DataFrame, row_count: int) -> DataFrame:
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan, rows._jdf.schema(), False), spark)
 
 
+def has_oversized_split(rows: DataFrame, row_count: int, shares: int) -> bool:
+    """Whether a task of ``in_bounded_splits`` still reads over twice its due, and over twice one of ``shares``."""
+    blanks = in_bounded_splits(rows.select(F.lit(0)), row_count)
+    (most,) = blanks.groupBy(F.spark_partition_id()).count().agg(F.zeroifnull(F.max("count"))).first()
+    return most > 2 * max(ROWS_PER_TASK, row_count / shares)
+
+
+def widest_unsorted_shuffle(spark: SparkSession) -> int:
+    """The most partitions to which a task writes its rows as they come, without holding them."""
+    return max(1, int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")))
+
+
 def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
     """Rows in partitions of a good size for files, with equal values of ``by`` together unless there are too many.
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartlake import MaskingKey, Paths
-from cartlake.operators import sizing
+from cartlake.operators import batches, sizing
 from cartlake.sources.shop import SAMPLE_KEY
+from tests import row_groups
 from tests.large_source import ROWS_PER_TASK, write_source
 from tests.shop_data import build_empty_shop, build_shop
 
@@ -59,6 +60,28 @@ def large_shop(tmp_path_factory, monkeypatch) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def unsplittable_shop(spark, tmp_path_factory, monkeypatch):
+    """A current table and an archive of one row group each. A task fails if it sorts a quarter of one for a shuffle."""
+    frame_type, threshold = type(spark.range(0)), "spark.shuffle.sort.bypassMergeThreshold"
+    repartition = frame_type.repartitionById
+
+    def guarded(rows, partitions, by):
+        sorts = partitions > row_groups.WIDEST_UNSORTED
+        return repartition(row_groups.at_most_per_task(rows, row_groups.ROWS // 4) if sorts else rows, partitions, by)
+
+    monkeypatch.setattr(frame_type, "repartitionById", guarded)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", row_groups.ROWS_PER_TASK)
+    monkeypatch.setattr(batches, "_ROWS_PER_GROUP", row_groups.ROWS_PER_TASK // 2)
+    folder = tmp_path_factory.mktemp("unsplittable_shop")
+    row_groups.write_row_group(folder, "cart_events")
+    row_groups.write_row_group(folder, "cart_archive", "Books", "Toys")
+    live_settings = spark.sparkContext._jsc.sc().conf()
+    live_settings.set(threshold, str(row_groups.WIDEST_UNSORTED))
+    yield str(folder)
+    live_settings.remove(threshold)
+
+
 @pytest.fixture(scope="session")
 def key(spark) -> MaskingKey:
     return MaskingKey(SAMPLE_KEY)
