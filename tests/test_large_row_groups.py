@@ -24,3 +24,7 @@ def test_the_same_rows_in_small_row_groups_are_shuffled_once(spark, unsplittable
 def test_a_backfill_sorts_no_whole_row_group(spark, unsplittable_shop):
     departments = queries.lake_department_backfill(spark, unsplittable_shop)
     assert rows_of(departments) == [("ELECTRONICS", 600, 600, 600), ("TOYS", 59_400, 0, 59_400)]
+
+
+def test_a_department_read_sorts_no_whole_row_group(spark, unsplittable_shop):
+    assert rows_of(queries.lake_department_read(spark, unsplittable_shop)) == [("TOYS", "ABANDONED", 59_400, 59_400)]
