@@ -28,3 +28,8 @@ def test_a_backfill_sorts_no_whole_row_group(spark, unsplittable_shop):
 
 def test_a_department_read_sorts_no_whole_row_group(spark, unsplittable_shop):
     assert rows_of(queries.lake_department_read(spark, unsplittable_shop)) == [("TOYS", "ABANDONED", 59_400, 59_400)]
+
+
+def test_an_integrity_report_sorts_no_whole_row_group(spark, unsplittable_shop):
+    expected = [("ELECTRONIC", 600, 0, 0, 600, 600, True), ("TOYS", 59_400, 0, 0, 59_400, 59_400, True)]
+    assert rows_of(queries.lake_integrity_report(spark, unsplittable_shop)) == expected
