@@ -33,3 +33,9 @@ def test_a_department_read_sorts_no_whole_row_group(spark, unsplittable_shop):
 def test_an_integrity_report_sorts_no_whole_row_group(spark, unsplittable_shop):
     expected = [("ELECTRONIC", 600, 0, 0, 600, 600, True), ("TOYS", 59_400, 0, 0, 59_400, 59_400, True)]
     assert rows_of(queries.lake_integrity_report(spark, unsplittable_shop)) == expected
+
+
+def test_a_union_sorts_no_whole_row_group_of_either_source(spark, unsplittable_shop):
+    events = queries.union_clean_batches(spark, unsplittable_shop)
+    expected = [(source, n, n) for source in ("cart_archive", "cart_events") for n in range(1, ROWS + 1)]
+    assert sorted(rows_of(events, "source", "row_id", "order_id")) == expected
