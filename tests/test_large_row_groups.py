@@ -39,3 +39,8 @@ def test_a_union_sorts_no_whole_row_group_of_either_source(spark, unsplittable_s
     events = queries.union_clean_batches(spark, unsplittable_shop)
     expected = [(source, n, n) for source in ("cart_archive", "cart_events") for n in range(1, ROWS + 1)]
     assert sorted(rows_of(events, "source", "row_id", "order_id")) == expected
+
+
+def test_a_failed_load_and_its_restart_sort_no_whole_row_group(spark, unsplittable_shop):
+    counts = dict(rows_of(queries.load_failure_restart(spark, unsplittable_shop)))
+    assert counts == {"events": ROWS, "abandoned_metrics": 2, "quarantine_first_run": 0, "quarantine_second_run": 0}
